@@ -7,6 +7,11 @@ _NUMBER_FORMATS = {
 }
 
 
+def text_literal(text: str) -> str:
+    """Any text as a constant. It is written in hexadecimal, so that data needs no escaping."""
+    return f"STRING(X'{text.encode().hex()}')"
+
+
 def decode_utf8(raw: str) -> str:
     """Bytes as text, with U+FFFD in place of whatever is malformed."""
     return f"make_valid_utf8(CAST({raw} AS STRING))"

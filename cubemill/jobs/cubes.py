@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cubemill.jobs.inputs import archived_trips, feed, ordered_feed, usable_archived_trips
-from cubemill.operators.cubes import build_cube
-from cubemill.operators.frames import union_all
+from cubemill.operators.cubes import build_cube, measure_cubes, stack_serving_cubes
+from cubemill.operators.frames import aggregate, union_all
 from cubemill.operators.trips import readable_trips, usable_trips
 from cubemill.plans.config import load_config
 from cubemill.plans.presets import HOURLY_LOCATION, LOCATION, PAYMENT, SERVING_CUBES, by_pickup_text
@@ -19,7 +19,7 @@ from cubemill.streaming.metrics import BatchCounts, CellOverwrites
 from cubemill.streaming.outputs import ToCube
 from cubemill.streaming.publishing import ServingTable
 from cubemill.streaming.runner import Concurrently, catch_up
-from cubemill.workspace import new_folder
+from cubemill.workspace import at_once, new_folder
 
 _SHIPMENT_MEASURES = (
     Measure("count"),
@@ -52,6 +52,28 @@ def cube_location(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_cube(archived_trips(spark, data_dir), by_pickup_text(LOCATION))
 
 
+def cubes_from_config(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build every valid cube of the table ``cube_specs`` from the archive's usable trips."""
+    config = load_config(read_table(spark, data_dir, "cube_specs"))
+    return measure_cubes(usable_archived_trips(spark, data_dir), config.cubes)
+
+
+def create_cube_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create both cube tables, load the archive into them, and report what they hold on reopening."""
+    root = new_folder(spark, "cube-tables")
+    trips = readable_trips(archived_trips(spark, data_dir))
+    at_once(spark, lambda spec: RunningCube(spark, root, spec).seed(trips), SERVING_CUBES)
+    stored = {spec: RunningCube(spark, root, spec).read() for spec in SERVING_CUBES}
+    return aggregate(
+        stack_serving_cubes(stored),
+        ["cube_name"],
+        "count(*) AS n_cells",
+        "sum(n_rows) AS n_trips",
+        "min(pickup_time) AS first_pickup",
+        "max(pickup_time) AS last_pickup",
+    )
+
+
 def cubes_over_lineitem(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two cubes of shipped order lines, built from specifications just as trip cubes are."""
     facts = read_table(spark, data_dir, "lineitem")

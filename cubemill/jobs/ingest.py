@@ -45,6 +45,16 @@ def stream_accumulated_cubes(spark: SparkSession, data_dir: str) -> DataFrame:
     return deployment.serving_cells()
 
 
+def stream_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the application and set its three outputs side by side for every pickup hour.
+
+    Where a cube covers less than the archive, a later batch has replaced cells.
+    """
+    deployment = Deployment(spark, Locations.under(new_folder(spark, "deployment")))
+    deployment.catch_up(feed(spark, data_dir))
+    return deployment.reconcile()
+
+
 def live_broker_to_keyed_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the application on a wall-clock trigger until it is idle; return the published cells.
 

@@ -36,6 +36,11 @@ def ordered_feed(data_dir: str) -> MessageLog:
     return MessageLog(table_path(data_dir, "trip_messages"))
 
 
+def retained_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages of the trip topic, as a batch DataFrame."""
+    return spread(ordered_feed(data_dir).snapshot(spark))
+
+
 def retained_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parsed lines of the trip topic, as a batch DataFrame."""
-    return parse_messages(spread(ordered_feed(data_dir).snapshot(spark)))
+    return parse_messages(retained_messages(spark, data_dir))

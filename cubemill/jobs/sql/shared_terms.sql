@@ -146,4 +146,49 @@ cube_facts AS NOT MATERIALIZED (
     FROM all_trips
     UNION ALL
     SELECT *, 'location', pulocationid, NULL, trip_distance FROM all_trips
+),
+-- Every measure of every valid cube in cube_specs.
+configured_measures AS (
+    WITH specs AS (
+        SELECT cube_name, time_grain, coalesce(dimension_list, []) AS dimensions, measure_list,
+            ['vendorid', 'passenger_count', 'ratecodeid', 'pulocationid', 'dolocationid', 'payment_type']
+                AS int_names,
+            int_names || ['trip_distance', 'fare_amount', 'extra', 'mta_tax', 'tip_amount',
+                'tolls_amount', 'improvement_surcharge', 'total_amount'] AS number_names
+        FROM cube_specs
+    ),
+    measures AS (
+        SELECT DISTINCT cube_name, time_grain, measure.agg,
+            list_transform(dimensions, lambda name: list_position(int_names, name)) AS dimension_places,
+            CASE WHEN measure.agg <> 'count' THEN list_position(number_names, measure.field_name) END AS place,
+            CASE WHEN measure.agg = 'count' THEN 'count'
+                ELSE measure.agg || '(' || measure.field_name || ')'
+            END AS measure_name
+        FROM (
+            SELECT *, unnest(measure_list) AS measure
+            FROM specs
+            WHERE coalesce(time_grain, 'day') IN ('second', 'minute', 'hour', 'day')
+                AND len(list_filter(dimensions, lambda name: list_contains(int_names, name))) = len(dimensions)
+                AND len(list_filter(measure_list, lambda m: m.agg = 'count'
+                    OR m.agg IN ('sum', 'avg', 'min', 'max') AND list_contains(number_names, m.field_name)
+                )) = len(measure_list)
+        )
+    ),
+    trips AS (
+        SELECT origin, pickup_time,
+            [vendorid, passenger_count, ratecodeid, pulocationid, dolocationid, payment_type] AS ints,
+            ints::DOUBLE[] || [trip_distance, fare_amount, extra, mta_tax, tip_amount, tolls_amount,
+                improvement_surcharge, total_amount] AS numbers,
+            unnest((SELECT list(measures) FROM measures), max_depth := 2)
+        FROM all_trips
+        WHERE pickup_time IS NOT NULL AND is_finite
+    )
+    SELECT origin, cube_name, date_trunc(time_grain, pickup_time) AS period_start,
+        coalesce(array_to_string(list_select(ints, dimension_places), ','), '') AS coords, measure_name,
+        CASE agg WHEN 'count' THEN count(*) WHEN 'sum' THEN sum(numbers[place])
+            WHEN 'avg' THEN avg(numbers[place]) WHEN 'min' THEN min(numbers[place])
+            ELSE max(numbers[place])
+        END AS measure_value
+    FROM trips
+    GROUP BY 1, 2, 3, 4, 5, agg
 )

@@ -2,12 +2,23 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cubemill.operators.frames import aggregate, union_all
+from cubemill.functions.text import text_literal
+from cubemill.functions.times import truncate
+from cubemill.operators.frames import aggregate, no_rows, union_all
 from cubemill.plans.presets import own_dimension
 from cubemill.plans.spec import CubeSpec
 
+_MEASURE_TYPES = {
+    "cube_name": "string",
+    "period_start": "timestamp_ntz",
+    "coords": "string",
+    "measure_name": "string",
+    "measure_value": "double",
+}
+
 
 def single_fact_cells(facts: DataFrame, spec: CubeSpec, *extra: str) -> DataFrame:
     """Each fact as a cell of its own, plus the ``extra`` expressions; no shuffle happens."""
@@ -54,17 +65,55 @@ def stack_serving_cubes(cubes: Mapping[CubeSpec, DataFrame]) -> DataFrame:
     )
 
 
-def one_row_per_measure(cells: DataFrame, spec: CubeSpec) -> DataFrame:
-    """Cells held as partials in a layout that suits any cube, whatever its columns.
+def list_measures(spark: SparkSession, cubes: Mapping[CubeSpec, DataFrame]) -> DataFrame:
+    """Cubes held as partials in a layout that suits them all: one row per cube, cell and measure.
 
-    The columns are ``period_start``, ``coords`` (the dimension values joined by commas),
-    ``measure_name`` and ``measure_value``.
+    ``coords`` holds a cell's dimension values, joined by commas.
     """
-    period = spec.time.name if spec.time else "CAST(NULL AS TIMESTAMP_NTZ)"
+    listed = (
+        cells.selectExpr(f"inline({_measure_rows(spec, spec.time and spec.time.name)})")
+        for spec, cells in cubes.items()
+    )
+    return union_all([no_rows(spark, _MEASURE_TYPES), *listed])
+
+
+def measure_cubes(facts: DataFrame, specs: Sequence[CubeSpec]) -> DataFrame:
+    """Many cubes from one scan and one shuffle, in the layout of :func:`list_measures`."""
+    if not specs:
+        return no_rows(facts.sparkSession, _MEASURE_TYPES)
+    periods = {s.time: f"{s.time.field}_{s.time.grain}" for s in specs if s.time}
+    for axis, name in periods.items():
+        facts = facts.withColumn(name, F.expr(truncate(axis.field, axis.grain)))
+
+    def grouped_by(spec: CubeSpec) -> frozenset[str]:
+        return frozenset({"always", periods.get(spec.time), *spec.dimensions} - {None})
+
+    groupings = dict.fromkeys(map(grouped_by, specs))
+    columns = {name: F.col(name) for name in sorted(frozenset().union(*groupings))}
+    partials = dict.fromkeys(partial for spec in specs for partial in spec.partials)
+    cells = (
+        facts.withColumn("always", F.lit(True))
+        .groupingSets([[columns[n] for n in sorted(names)] for names in groupings], *columns.values())
+        .agg(
+            F.grouping_id().alias("left_out"),
+            *(F.expr(f"{p.merged_by}({p.of_one_fact}) AS {p.name}") for p in partials),
+        )
+    )
+    cases = []
+    for names in groupings:
+        left_out = int("".join("0" if name in names else "1" for name in columns), 2)
+        rows = (_measure_rows(s, periods.get(s.time)) for s in specs if grouped_by(s) == names)
+        cases.append(f"WHEN {left_out} THEN concat({', '.join(rows)})")
+    return cells.selectExpr(f"inline(CASE left_out {' '.join(cases)} END)")
+
+
+def _measure_rows(spec: CubeSpec, period: str | None) -> str:
     coords = ", ".join(f"STRING({name})" for name in spec.dimensions) or "''"
-    measures = ", ".join(f"'{m.label}', DOUBLE({m.from_partials})" for m in spec.measures)
-    return cells.selectExpr(
-        f"{period} AS period_start",
-        f"concat_ws(',', {coords}) AS coords",
-        f"explode(map({measures})) AS (measure_name, measure_value)",
+    rows = (
+        f"struct({text_literal(spec.name)} AS cube_name, "
+        f"CAST({period or 'NULL'} AS TIMESTAMP_NTZ) AS period_start, "
+        f"concat_ws(',', {coords}) AS coords, '{measure.label}' AS measure_name, "
+        f"DOUBLE({measure.from_partials}) AS measure_value)"
+        for measure in spec.measures
     )
+    return f"array({', '.join(rows)})"

@@ -8,6 +8,7 @@ from datetime import datetime, time
 
 from pyspark.sql import DataFrame
 
+from cubemill.functions.text import text_literal
 from cubemill.functions.times import time_literal
 
 MAX_DAYS = 200
@@ -32,9 +33,9 @@ def on_same_day_texts(stored: DataFrame, new: DataFrame, column: str) -> DataFra
     if starts is None:
         return stored
     tests = (
-        f"startswith({column}, {_quoted(start)})"
+        f"startswith({column}, {text_literal(start)})"
         if len(start) == date_length
-        else f"{column} = {_quoted(start)}"
+        else f"{column} = {text_literal(start)}"
         for start in starts
     )
     return stored.where(" OR ".join(tests) or "false")
@@ -46,8 +47,3 @@ def _few_values(stored: DataFrame, new: DataFrame, expression: str) -> list | No
         return None
     values = [row[0] for row in new.selectExpr(expression).distinct().take(MAX_DAYS + 1)]
     return None if len(values) > MAX_DAYS or None in values else sorted(values)
-
-
-def _quoted(text: str) -> str:
-    """Text from the data as a constant, in hexadecimal so that it needs no escaping."""
-    return f"STRING(X'{text.encode().hex()}')"

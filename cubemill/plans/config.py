@@ -1,5 +1,6 @@
 """Trip cubes described by a configuration table."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
@@ -8,6 +9,8 @@ from cubemill.functions.times import GRAIN_SECONDS
 from cubemill.plans.spec import CubeSpec, Measure, TimeAxis
 from cubemill.schema import INT_COLUMNS, NUMERIC_COLUMNS
 
+log = logging.getLogger(__name__)
+
 # Each cube costs one write per micro-batch, so a longer configuration is a mistake.
 MAX_CUBES = 10_000
 
@@ -32,6 +35,7 @@ def load_config(table: DataFrame) -> CubeConfig:
         try:
             cubes.append(_to_spec(row))
         except ValueError as error:
+            log.warning("cube %r is rejected: %s", row.cube_name, error)
             rejected[row.cube_name] = str(error)
     return CubeConfig(tuple(cubes), rejected)
 

@@ -1,35 +1,19 @@
 """Keeping every cube that a configuration table describes."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cubemill.operators.cubes import one_row_per_measure
-from cubemill.operators.frames import no_rows, union_all
+from cubemill.operators.cubes import list_measures
 from cubemill.operators.trips import usable_trips
 from cubemill.plans.config import CubeConfig
 from cubemill.sinks.cubes import RunningCube
 from cubemill.streaming.outputs import ToCube
 from cubemill.streaming.runner import Concurrently, Read
 
-log = logging.getLogger(__name__)
-
-_MEASURE_TYPES = {
-    "cube_name": "string",
-    "period_start": "timestamp_ntz",
-    "coords": "string",
-    "measure_name": "string",
-    "measure_value": "double",
-}
-
 
 class ConfiguredCubes:
     """Running totals of the usable trips, in one table per valid cube, all fed by one stream."""
 
     def __init__(self, spark: SparkSession, folder: str, config: CubeConfig):
-        for name, reason in config.rejected.items():
-            log.warning("cube %r is rejected: %s", name, reason)
         self.spark = spark
         self.cubes = [RunningCube(spark, folder, spec) for spec in config.cubes]
 
@@ -38,8 +22,4 @@ class ConfiguredCubes:
 
     def measures(self) -> DataFrame:
         """One row per cube, cell and measure."""
-        stored = (
-            one_row_per_measure(cube.read(), cube.spec).withColumn("cube_name", F.lit(cube.spec.name))
-            for cube in self.cubes
-        )
-        return union_all([no_rows(self.spark, _MEASURE_TYPES), *stored])
+        return list_measures(self.spark, {cube.spec: cube.read() for cube in self.cubes})

@@ -79,15 +79,16 @@ class Deployment:
         self.quarantine = quarantine_table(spark, locations.quarantine)
 
         serving = RunningCube if accumulate else LatestCube
+        self.cubes = {spec.name: serving(spark, locations.cubes, spec) for spec in SERVING_CUBES}
+        self.extra_cubes = {
+            spec.name: RunningCube(spark, f"{locations.cubes}/extra", spec) for spec in extra_cubes
+        }
         self._to_cubes = [
-            *(ToCube(serving(spark, locations.cubes, s), readable_trips) for s in SERVING_CUBES),
-            *(ToCube(RunningCube(spark, locations.cubes, s), usable_trips) for s in extra_cubes),
+            *(ToCube(cube, readable_trips) for cube in self.cubes.values()),
+            *(ToCube(cube, usable_trips) for cube in self.extra_cubes.values()),
         ]
-        self.cubes = {to.cube.spec.name: to.cube for to in self._to_cubes}
-        if len(self.cubes) < len(self._to_cubes):
-            raise ValueError("every cube needs a name of its own")
         self.batch_counts = BatchCounts(spark, f"{locations.metrics}/batches")
-        self.cell_counts = CellCounts(spark, f"{locations.metrics}/cells", self._to_cubes)
+        self.cell_counts = CellCounts(spark, f"{locations.metrics}/cells")
         self.serving_tables = {
             spec: ServingTable(spark, store, spec, f"{locations.metrics}/rejected_cells")
             for spec in (SERVING_CUBES if store else ())
@@ -96,7 +97,8 @@ class Deployment:
 
         self._output: Output = Concurrently(
             InOrder(ToArchive(self.archive), *self._to_cubes, *publishers, *after),
-            InOrder(ToQuarantine(self.quarantine), self.batch_counts, self.cell_counts),
+            InOrder(ToQuarantine(self.quarantine), self.batch_counts),
+            self.cell_counts,
         )
         if drop_resent:
             self._output = ResendGate(self.archive, self._output)

@@ -3,16 +3,20 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cubemill.functions.times import seconds_between
+from cubemill.functions.text import text_literal
+from cubemill.functions.times import seconds_between, time_literal
+from cubemill.operators.cubes import stack_serving_cubes
 from cubemill.operators.frames import aggregate, union_all
 from cubemill.operators.parsing import IS_BAD_LINE, IS_TRIP
 from cubemill.operators.pruning import on_same_days
 from cubemill.operators.running import best_before
+from cubemill.operators.trips import readable_trips
+from cubemill.plans.presets import SERVING_CUBES
+from cubemill.plans.spec import CubeSpec
 from cubemill.schema import BATCH_SECONDS, BATCH_TYPES
 from cubemill.sinks.cubes import LatestCube
-from cubemill.sinks.parquet import totals_table
+from cubemill.sinks.parquet import ParquetTable, totals_table
 from cubemill.streaming.outputs import ToCube
 from cubemill.streaming.runner import Read
 
@@ -54,20 +58,34 @@ class BatchCounts:
 
 
 class CellCounts:
-    """The cells that each batch writes to each cube.
+    """The cells that each batch writes to each serving cube.
 
-    The stored cubes are not consulted, which keeps this cheap enough for every trigger. A cell of
-    a batch that comes in two reads is written twice and counts twice.
+    The stored cubes are not consulted, which keeps this cheap enough for every trigger. Only the
+    keys of the last batch are remembered, in case that batch goes on in the next read.
     """
 
-    def __init__(self, spark: SparkSession, path: str, cubes: Sequence[ToCube]):
-        self.cubes = cubes
-        self.table = totals_table(spark, path, _CUBE_BATCH_TYPES, {"n_cells": "bigint"})
+    _CELL = {
+        **_CUBE_BATCH_TYPES,
+        "pickup_time": "timestamp_ntz",
+        "dim_code": "int",
+        "ratecodeid": "int",
+    }
+
+    def __init__(self, spark: SparkSession, folder: str):
+        counts = {"n_cells": "bigint"}
+        self.table = totals_table(spark, f"{folder}/counts", _CUBE_BATCH_TYPES, counts)
+        self._last_batch = ParquetTable(spark, f"{folder}/last_batch", self._CELL)
 
     def write(self, read: Read) -> None:
-        if read.n_trips and self.cubes:
-            cells = (_batch_cells(to, read).select(*_CUBE_BATCH_TYPES) for to in self.cubes)
-            self.table.append(union_all(cells).selectExpr("*", "1L AS n_cells"), read.write_id)
+        if not read.n_trips:
+            return
+        trips = readable_trips(read.trips)
+        cells = stack_serving_cubes({spec: _batch_keys(trips, spec) for spec in SERVING_CUBES})
+        counted = self._last_batch.read(before=read.write_id)
+        new = cells.distinct().join(counted, list(self._CELL), "left_anti")
+        self.table.append(new.selectExpr("*", "1L AS n_cells"), read.write_id)
+        last = union_all([cells, counted]).where(f"batch_start = {time_literal(read.last_batch)}")
+        self._last_batch.replace(last.distinct(), read.write_id)
 
 
 class CellOverwrites:
@@ -93,18 +111,18 @@ class CellOverwrites:
 
     @staticmethod
     def _count(to: ToCube, read: Read) -> DataFrame:
-        key, cells = list(to.cube.key), _batch_cells(to, read)
+        key, cells = list(to.cube.key), _batch_keys(to.admit(read.trips), to.cube.spec).distinct()
         stored = on_same_days(to.cube.read(before=read.write_id), cells, key[0])
         compared = cells.join(stored.selectExpr(*key, "batch_start AS stored_batch"), key, "left")
         first_batch = f"min(batch_start) OVER (PARTITION BY {', '.join(key)})"
         return compared.where("NOT batch_start <=> stored_batch").selectExpr(
-            *_CUBE_BATCH_TYPES,
+            f"{text_literal(to.cube.spec.name)} AS cube_name",
+            "batch_start",
             "1L AS n_cells",
             f"BIGINT(stored_batch IS NULL AND batch_start = {first_batch}) AS n_inserted",
         )
 
 
-def _batch_cells(to: ToCube, read: Read) -> DataFrame:
-    """The distinct keys that each batch of a read has in a cube."""
-    keys = to.admit(read.trips).selectExpr("batch_start", *to.cube.spec.key_of_one_fact)
-    return keys.distinct().withColumn("cube_name", F.lit(to.cube.spec.name))
+def _batch_keys(trips: DataFrame, spec: CubeSpec) -> DataFrame:
+    """The batch of each trip and its key in a cube."""
+    return trips.selectExpr("batch_start", *spec.key_of_one_fact)
