@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from cubemill.jobs.catalog import JOBS
 from cubemill.plans.config import load_config
 from cubemill.schema import BATCH_SECONDS
+from cubemill.session import session_builder
 from cubemill.sinks.serving import CassandraStore
 from cubemill.sources.files import CsvFolder
 from cubemill.sources.messages import DEFAULT_TOPICS, KafkaTopics, MessageLog
@@ -31,7 +32,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _session() -> SparkSession:
-    return SparkSession.builder.appName("cubemill").getOrCreate()
+    return session_builder().getOrCreate()
 
 
 def _stream(arguments: argparse.Namespace) -> None:
@@ -40,7 +41,9 @@ def _stream(arguments: argparse.Namespace) -> None:
     if arguments.brokers:
         source = KafkaTopics(arguments.brokers, arguments.topics, arguments.max_per_read)
     else:
-        source = MessageLog(arguments.log, arguments.topics, max_files_per_read=arguments.max_per_read)
+        source = MessageLog(
+            arguments.log, arguments.topics, max_files_per_read=arguments.max_per_read
+        )
     store = None
     if arguments.keyspace:
         store = CassandraStore(spark, arguments.keyspace, replication_factor=arguments.replication)
@@ -75,9 +78,12 @@ def _compact(arguments: argparse.Namespace) -> None:
 
 def _run(arguments: argparse.Namespace) -> None:
     """Run one of the ready-made jobs over a data folder."""
-    result = JOBS[arguments.job](_session(), arguments.data)
-    if arguments.output:
-        result.write.parquet(arguments.output)
+    job, stores = JOBS[arguments.job], {"output_dir": arguments.root} if arguments.root else {}
+    if stores and "output_dir" not in inspect.signature(job).parameters:
+        raise SystemExit(f"{arguments.job} stores nothing, so it takes no --root")
+    result = job(_session(), arguments.data, **stores)
+    if arguments.result:
+        result.write.parquet(arguments.result)
     else:
         result.show(truncate=False)
 
@@ -110,7 +116,7 @@ def _parser() -> argparse.ArgumentParser:
     places = argparse.ArgumentParser(add_help=False)
     places.add_argument("--root", required=True, help="the folder under which all stores lie")
     for field in fields(Locations):
-        places.add_argument(f"--{field.name}", metavar="FOLDER", help=f"instead of ROOT/{field.name}")
+        places.add_argument(f"--{field.name}", metavar="DIR", help=f"instead of ROOT/{field.name}")
 
     cubes = argparse.ArgumentParser(add_help=False)
     cubes.add_argument("--accumulate", action="store_true", help="keep cells as running totals")
@@ -147,7 +153,8 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run)
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--data", required=True, help="the folder that holds the tables")
-    run.add_argument("--output", help="write the result here as Parquet instead of showing it")
+    run.add_argument("--root", help="keep the job's tables here instead of in the workspace")
+    run.add_argument("--result", help="write the result here as Parquet instead of showing it")
 
     command("jobs", _jobs)
     return parser

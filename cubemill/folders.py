@@ -28,10 +28,12 @@ class Folder:
             return []
         file_util = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil")
         arrays = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils")
+        paths = file_util.stat2Paths(self._fs.listStatus(self._root))
+        if not paths:
+            return []
         # Rendered in the JVM as {path,path}, so that a long listing reaches Python in one call.
-        listing = arrays.toString(file_util.stat2Paths(self._fs.listStatus(self._root)))
-        own_path = self._fs.makeQualified(self._root).toString()
-        return sorted(entry[:-1] for entry in listing.split(f"{own_path}/")[1:])
+        entries = arrays.toString(paths).split(f"{paths[0].getParent().toString()}/")
+        return sorted(entry[:-1] for entry in entries[1:])
 
     def holds(self, name: str) -> bool:
         return self._fs.exists(self._entry(name))

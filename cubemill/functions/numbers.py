@@ -18,6 +18,11 @@ def ratio(dividend: str, divisor: str) -> str:
     return f"CASE WHEN {divisor} > 0 THEN ({dividend}) / ({divisor}) END"
 
 
+def signed_log(value: str) -> str:
+    """A logarithmic scale that keeps the order of all numbers, zero and negative ones included."""
+    return f"(signum({value}) * log1p(abs({value})))"
+
+
 def cents(amount: str) -> str:
     """An amount in whole cents, halves away from zero; null beyond 18 digits."""
     return f"CAST(try_cast({amount} AS DECIMAL(18, 2)) * 100 AS BIGINT)"

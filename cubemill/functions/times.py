@@ -12,6 +12,7 @@ _READABLE = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 GRAIN_SECONDS = {"second": 1, "minute": 60, "hour": 3_600, "day": 86_400}
 GRAINS = (*GRAIN_SECONDS, "week", "month")
+HOUR_SLOTS = 48
 
 
 def time_literal(moment: date) -> str:

@@ -21,7 +21,7 @@ def feed_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A profile of each archive column, to choose dimensions and spot values that spoil measures."""
+    """Profile each archive column, to choose dimensions and spot values that spoil measures."""
     return profile_columns(archived_trips(spark, data_dir))
 
 

@@ -58,9 +58,11 @@ def cubes_from_config(spark: SparkSession, data_dir: str) -> DataFrame:
     return measure_cubes(usable_archived_trips(spark, data_dir), config.cubes)
 
 
-def create_cube_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create both cube tables, load the archive into them, and report what they hold on reopening."""
-    root = new_folder(spark, "cube-tables")
+def create_cube_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Create both cube tables if absent, load the archive once, and report what they hold."""
+    root = output_dir or new_folder(spark, "cube-tables")
     trips = readable_trips(archived_trips(spark, data_dir))
     at_once(spark, lambda spec: RunningCube(spark, root, spec).seed(trips), SERVING_CUBES)
     stored = {spec: RunningCube(spark, root, spec).read() for spec in SERVING_CUBES}
@@ -89,12 +91,14 @@ def cubes_over_lineitem(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def conform_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def conform_to_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the payment cube to its serving table, setting aside the cells that do not fit.
 
     Returns the stored and the rejected cells together, told apart by ``status``.
     """
-    root = new_folder(spark, "conformed")
+    root = output_dir or new_folder(spark, "conformed")
     table = ServingTable(spark, ParquetStore(spark, f"{root}/serving"), PAYMENT, f"{root}/rejects")
     table.upsert(cube_payment(spark, data_dir), "archive")
     stored = table.read().selectExpr("*", f"STRING({PICKUP}) AS pickup_text", "'stored' AS status")
@@ -102,27 +106,35 @@ def conform_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all([stored, table.rejects.read()]).selectExpr(*columns)
 
 
-def upsert_payment_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_payment_cube(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Upsert each batch's payment cells into a table that starts as the archive's cube."""
-    return _upsert_over_history(spark, data_dir, PAYMENT)
+    return _upsert_over_history(spark, data_dir, output_dir, PAYMENT)
 
 
-def upsert_location_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_location_cube(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Upsert each batch's location cells into a table that starts as the archive's cube."""
-    return _upsert_over_history(spark, data_dir, LOCATION)
+    return _upsert_over_history(spark, data_dir, output_dir, LOCATION)
 
 
-def _upsert_over_history(spark: SparkSession, data_dir: str, spec: CubeSpec) -> DataFrame:
-    root = new_folder(spark, "upserted")
+def _upsert_over_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None, spec: CubeSpec
+) -> DataFrame:
+    root = output_dir or new_folder(spark, "upserted")
     LatestCube(spark, root, spec).seed(readable_trips(archived_trips(spark, data_dir)))
     cube = LatestCube(spark, root, spec)
     catch_up(spark, feed(spark, data_dir), [ToCube(cube)], f"{root}/progress")
     return cube.cells("batch_start")
 
 
-def merge_feed_into_hourly_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_feed_into_hourly_cube(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Add streamed trips to the archive's hourly location cube without rescanning the archive."""
-    root = new_folder(spark, "merged")
+    root = output_dir or new_folder(spark, "merged")
     cube = RunningCube(spark, root, HOURLY_LOCATION)
     cube.seed(usable_archived_trips(spark, data_dir))
     catch_up(spark, feed(spark, data_dir), [ToCube(cube, usable_trips)], f"{root}/progress")
@@ -132,43 +144,51 @@ def merge_feed_into_hourly_cube(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-def stream_cubes_from_config(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_cubes_from_config(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep every valid cube of the table ``cube_specs``; one row per cube, cell and measure."""
     config = load_config(read_table(spark, data_dir, "cube_specs"))
-    root = new_folder(spark, "configured")
+    root = output_dir or new_folder(spark, "configured")
     cubes = ConfiguredCubes(spark, f"{root}/cubes", config)
     catch_up(spark, feed(spark, data_dir), [cubes], f"{root}/progress")
     return cubes.measures()
 
 
-def stream_batch_cubes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_batch_cubes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep every version of every serving cell, as each batch computed it alone."""
-    return _history(spark, data_dir).cells()
+    return _history(spark, data_dir, output_dir).cells()
 
 
-def cube_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+def cube_preview(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Up to 20 cells of each cube for every batch, as a check on the running job."""
-    return _history(spark, data_dir).preview()
+    return _history(spark, data_dir, output_dir).preview()
 
 
-def _history(spark: SparkSession, data_dir: str) -> CubeHistory:
-    root = new_folder(spark, "history")
+def _history(spark: SparkSession, data_dir: str, output_dir: str | None) -> CubeHistory:
+    root = output_dir or new_folder(spark, "history")
     history = CubeHistory(spark, f"{root}/cells")
     catch_up(spark, feed(spark, data_dir), [history], f"{root}/progress")
     return history
 
 
-def batch_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_row_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """What each five-second batch brought, including batches that brought no trips."""
-    root = new_folder(spark, "batch-counts")
+    root = output_dir or new_folder(spark, "batch-counts")
     counts = BatchCounts(spark, f"{root}/counts")
     catch_up(spark, feed(spark, data_dir), [counts], f"{root}/progress")
     return counts.report()
 
 
-def cube_cell_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def cube_cell_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """How many cells each batch writes to each cube, and how many of them replace a stored one."""
-    root = new_folder(spark, "cell-counts")
+    root = output_dir or new_folder(spark, "cell-counts")
     cubes = [ToCube(LatestCube(spark, f"{root}/cubes", spec)) for spec in SERVING_CUBES]
     counts = CellOverwrites(spark, f"{root}/counts", cubes)
     catch_up(spark, ordered_feed(data_dir), [Concurrently(counts, *cubes)], f"{root}/progress")

@@ -7,35 +7,45 @@ from cubemill.operators import fitting, sampling, sketches
 from cubemill.operators.trips import usable_trips
 from cubemill.plans import sizing
 from cubemill.schema import ROUTE
+from cubemill.sinks.parquet import save
 from cubemill.sources.tables import with_row_id
-from cubemill.workspace import materialize
+from cubemill.workspace import new_folder
 
 
-def approx_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_routes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Approximate routes served per day and payment type, with subtotals from stored sketches."""
     cell = ("pickup_day", "payment_type")
     cells = sketches.route_sketches(usable_archived_trips(spark, data_dir), cell)
-    return sketches.estimate_routes(materialize(cells, "route-sketches"), cell)
+    stored = save(cells, output_dir or new_folder(spark, "route-sketches"))
+    return sketches.estimate_routes(stored, cell)
 
 
-def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_amount_quantiles(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Approximate amount quantiles per zone and overall, from stored sketches per zone and day."""
     trips = usable_archived_trips(spark, data_dir)
     cells = sketches.amount_sketches(trips, ("pulocationid", "pickup_day"))
     return sketches.estimate_quantiles(
-        materialize(cells, "amount-sketches"),
+        save(cells, output_dir or new_folder(spark, "amount-sketches")),
         ["pulocationid"],
         {"p50_total": 0.5, "p90_total": 0.9, "p95_total": 0.95},
     )
 
 
 def stratified_trip_sample(
-    spark: SparkSession, data_dir: str, size: int = 100, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    size: int = 100,
+    seed: int = 0,
 ) -> DataFrame:
     """Store a weighted sample of trips per zone and rate code, for questions no cube covers."""
     trips = with_row_id(archived_trips(spark, data_dir))
     sample = sampling.stratified_sample(trips, ("pulocationid", "ratecodeid"), size, seed)
-    return materialize(sample, "trip-sample")
+    return save(sample, output_dir or new_folder(spark, "trip-sample"))
 
 
 def sampled_cube_estimates(
@@ -60,12 +70,13 @@ def choose_cubes_greedy(spark: SparkSession, data_dir: str, count: int = 5) -> D
     codes = ("vendorid", "payment_type", "ratecodeid")
     trips = usable_archived_trips(spark, data_dir)
     sizes = sizing.exact_sizes(trips, ("pickup_hour", *codes, *ROUTE), narrow=codes)
-    picks = ", ".join("({}, {}, {}L, {}L)".format(*pick) for pick in sizing.choose_greedily(sizes, count))
-    return spark.sql(f"SELECT * FROM VALUES {picks} AS picks({', '.join(sizing.Pick._fields)})")
+    picks = sizing.choose_greedily(sizes, count)
+    rows = ", ".join("({}, {}, {}L, {}L)".format(*pick) for pick in picks)
+    return spark.sql(f"VALUES {rows} AS picks({', '.join(sizing.Pick._fields)})")
 
 
 def estimate_cube_from_margins(spark: SparkSession, data_dir: str, sweeps: int = 10) -> DataFrame:
-    """The day, zone and payment cube as its three two-way cubes imply it, beside the true counts."""
+    """The day, zone and payment cube as its three two-way cubes imply it, and as it really is."""
     trips = usable_archived_trips(spark, data_dir)
     return fitting.fit_to_margins(trips, "pickup_day", "pulocationid", "payment_type", sweeps)
 

@@ -27,42 +27,51 @@ from cubemill.workspace import materialize, new_folder
 log = logging.getLogger(__name__)
 
 
-def stream_archive_and_cubes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_archive_and_cubes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Run the whole application over the retained log and return the stored serving cells.
 
     Every trip is archived. Each five-second batch is aggregated alone, and its cells replace the
     stored ones.
     """
-    deployment = Deployment(spark, Locations.under(new_folder(spark, "deployment")))
+    locations = Locations.under(output_dir or new_folder(spark, "deployment"))
+    deployment = Deployment(spark, locations)
     deployment.catch_up(feed(spark, data_dir))
     return deployment.serving_cells()
 
 
-def stream_accumulated_cubes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_accumulated_cubes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Run the application with cubes that are running totals, so late trips add to their cells."""
-    deployment = Deployment(spark, Locations.under(new_folder(spark, "totals")), accumulate=True)
+    locations = Locations.under(output_dir or new_folder(spark, "totals"))
+    deployment = Deployment(spark, locations, accumulate=True)
     deployment.catch_up(feed(spark, data_dir))
     return deployment.serving_cells()
 
 
-def stream_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_fan_out(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the application and set its three outputs side by side for every pickup hour.
 
     Where a cube covers less than the archive, a later batch has replaced cells.
     """
-    deployment = Deployment(spark, Locations.under(new_folder(spark, "deployment")))
+    locations = Locations.under(output_dir or new_folder(spark, "deployment"))
+    deployment = Deployment(spark, locations)
     deployment.catch_up(feed(spark, data_dir))
     return deployment.reconcile()
 
 
-def live_broker_to_keyed_store(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_broker_to_keyed_store(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Run the application on a wall-clock trigger until it is idle; return the published cells.
 
     It reads Kafka if the session sets ``spark.cubemill.brokers``, and else the retained log. It
     publishes to Cassandra if the session sets ``spark.cubemill.keyspace``, and else to keyed
     Parquet tables of the same layout.
     """
-    root = new_folder(spark, "live")
+    root = output_dir or new_folder(spark, "live")
     brokers = spark.conf.get("spark.cubemill.brokers", None)
     keyspace = spark.conf.get("spark.cubemill.keyspace", None)
     source = KafkaTopics(brokers) if brokers else feed(spark, data_dir)
@@ -81,20 +90,26 @@ def live_broker_to_keyed_store(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stream_raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_raw_archive(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Append every valid streamed trip to a Parquet archive, and return the archive."""
-    archive, _ = _sort_lines(spark, data_dir)
+    archive, _ = _sort_lines(spark, data_dir, output_dir)
     return archive.selectExpr(*TRIP_COLUMNS)
 
 
-def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_bad_lines(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep each malformed line with its position and reason while the trips flow on."""
-    _, quarantine = _sort_lines(spark, data_dir)
+    _, quarantine = _sort_lines(spark, data_dir, output_dir)
     return quarantine.selectExpr(*POSITION, "line_text", "reason", "bad_column")
 
 
-def _sort_lines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    locations = Locations.under(new_folder(spark, "lines"))
+def _sort_lines(
+    spark: SparkSession, data_dir: str, output_dir: str | None
+) -> tuple[DataFrame, DataFrame]:
+    locations = Locations.under(output_dir or new_folder(spark, "lines"))
     archive = archive_table(spark, locations.archive)
     quarantine = quarantine_table(spark, locations.quarantine)
     outputs = Concurrently(ToArchive(archive), ToQuarantine(quarantine))
@@ -103,25 +118,33 @@ def _sort_lines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
 
 
 def subscribe_topic_lines(
-    spark: SparkSession, data_dir: str, topics: str = "yellow,yellow_east"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    topics: str = "yellow,yellow_east",
 ) -> DataFrame:
     """Land every line of several topics with its position, field count and header mark."""
     messages = feed(spark, data_dir, topics).stream(spark)
-    return land(describe_lines(messages), new_folder(spark, "topic-lines"))
+    return land(describe_lines(messages), output_dir or new_folder(spark, "topic-lines"))
 
 
-def stream_drop_resent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_drop_resent_trips(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Archive only the first arrival of each trip, so that resends inflate nothing."""
-    locations = Locations.under(new_folder(spark, "first-arrivals"))
+    locations = Locations.under(output_dir or new_folder(spark, "first-arrivals"))
     archive = archive_table(spark, locations.archive)
     gate = ResendGate(archive, ToArchive(archive))
     catch_up(spark, ordered_feed(data_dir), [gate], locations.progress)
     return archive.read().selectExpr(*POSITION, "arrived_at", *TRIP_COLUMNS)
 
 
-def halt_on_bad_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest strictly, then report which batches are done, which one failed and which still wait."""
-    deployment = Deployment(spark, Locations.under(new_folder(spark, "strict")), strict=True)
+def halt_on_bad_batch(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Ingest strictly, then report which batches are done, which one failed and which wait."""
+    locations = Locations.under(output_dir or new_folder(spark, "strict"))
+    deployment = Deployment(spark, locations, strict=True)
     status = "'done'"
     try:
         deployment.catch_up(ordered_feed(data_dir))
@@ -143,14 +166,17 @@ def halt_on_bad_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay_from_earliest(
-    spark: SparkSession, data_dir: str, stop_at: datetime = datetime(2016, 2, 4)
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    stop_at: datetime = datetime(2016, 2, 4),
 ) -> DataFrame:
     """Show, per pickup day, what a replay does to stores that an earlier run had partly filled.
 
     The archive gains copies of the trips that arrived before ``stop_at``. The cubes come out as
     if there had been a single run.
     """
-    locations = Locations.under(new_folder(spark, "replay"))
+    locations = Locations.under(output_dir or new_folder(spark, "replay"))
     log_now = feed(spark, data_dir)
     Deployment(spark, locations).catch_up(replace(log_now, until=stop_at))
     deployment = Deployment(spark, locations)
@@ -167,19 +193,23 @@ def replay_from_earliest(
     return days.selectExpr("* EXCEPT (stored_passengers)", "stored_passengers")
 
 
-def upsert_raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_raw_trips(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep whole streamed trips by total amount and pickup time; the latest arrival wins."""
-    store = KeyedTrips(spark, new_folder(spark, "keyed-trips"))
+    store = KeyedTrips(spark, output_dir or new_folder(spark, "keyed-trips"))
     store.start(feed(spark, data_dir)).awaitTermination()
     return store.trips()
 
 
-def reload_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def reload_raw_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Drop a keyed trip table loaded from the archive and reload it from the stream.
 
     Returns the table's rows per pickup day before and after.
     """
-    store = KeyedTrips(spark, new_folder(spark, "reloaded-trips"))
+    store = KeyedTrips(spark, output_dir or new_folder(spark, "reloaded-trips"))
 
     def rows_per_day(name: str) -> DataFrame:
         return aggregate(with_pickup_time(store.trips()), ["pickup_day"], f"count(*) AS {name}")

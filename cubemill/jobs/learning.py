@@ -94,8 +94,10 @@ def zone_profile_clusters(
     return cluster_profiles(profiles, n_clusters)
 
 
-def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every streamed trip against the archive's normal trips, to catch faulty meters early."""
+def trip_anomaly_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Score every streamed trip against the archive's normal trips, to catch faulty meters."""
     normal = NormalTrips.learn(archived_trips(spark, data_dir))
     trips = valid_trips(parse_messages(feed(spark, data_dir).stream(spark)))
     scores = normal.score(trips).selectExpr(
@@ -111,4 +113,4 @@ def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "main_signal",
         "is_anomaly",
     )
-    return land(scores, new_folder(spark, "anomaly-scores"))
+    return land(scores, output_dir or new_folder(spark, "anomaly-scores"))

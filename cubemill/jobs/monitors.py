@@ -16,24 +16,30 @@ from cubemill.streaming.windows import BusySpells, ClosingWindows, SlidingZoneTo
 from cubemill.workspace import new_folder
 
 
-def stream_watermarked_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_watermarked_windows(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """A 15-minute payment cube whose windows close two hours behind the latest pickup."""
-    root = new_folder(spark, "closing-windows")
+    root = output_dir or new_folder(spark, "closing-windows")
     windows = ClosingWindows(spark, root)
     catch_up(spark, ordered_feed(data_dir), [windows], f"{root}/progress")
     return windows.cells()
 
 
-def stream_sliding_zone_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sliding_zone_totals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each zone's figures over 60-minute windows that advance every 15 minutes."""
-    totals = SlidingZoneTotals(spark, new_folder(spark, "sliding-windows"))
+    totals = SlidingZoneTotals(spark, output_dir or new_folder(spark, "sliding-windows"))
     totals.start(feed(spark, data_dir)).awaitTermination()
     return totals.cells()
 
 
-def stream_zone_busy_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_zone_busy_spells(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each zone's spells of pickups that are at most ten minutes apart."""
-    root = new_folder(spark, "spells")
+    root = output_dir or new_folder(spark, "spells")
     spells = BusySpells(spark, f"{root}/slots")
     catch_up(spark, feed(spark, data_dir), [spells], f"{root}/progress")
     return spells.spells()
@@ -42,19 +48,22 @@ def stream_zone_busy_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_demand_alerts(
     spark: SparkSession,
     data_dir: str,
+    output_dir: str | None = None,
     usual_weeks: tuple[date, date] = (date(2016, 1, 4), date(2016, 1, 31)),
 ) -> DataFrame:
     """Zone-hours with at least five pickups and over three times the usual for that hour."""
-    root = new_folder(spark, "alerts")
+    root = output_dir or new_folder(spark, "alerts")
     alerts = DemandAlerts(spark, root)
     alerts.usual.replace(usual_demand(archived_trips(spark, data_dir), *usual_weeks))
     catch_up(spark, ordered_feed(data_dir), [alerts], f"{root}/progress")
     return alerts.table.read()
 
 
-def stream_match_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_match_reversals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each negative correction with the trip it cancels, if that arrived within a day of it."""
-    root = new_folder(spark, "reversals")
+    root = output_dir or new_folder(spark, "reversals")
     archive = archive_table(spark, f"{root}/archive")
     reversals = ReversalMatches(spark, root, archive)
     outputs = Concurrently(ToArchive(archive), reversals)
@@ -62,17 +71,21 @@ def stream_match_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
     return reversals.matches()
 
 
-def stream_district_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_district_leaders(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The three busiest zones of each district and day, with their names."""
-    root = new_folder(spark, "leaders")
+    root = output_dir or new_folder(spark, "leaders")
     leaders = DistrictLeaders(spark, root, read_table(spark, data_dir, "taxi_zones"))
     catch_up(spark, feed(spark, data_dir), [leaders], f"{root}/progress")
     return leaders.ranking()
 
 
-def stream_heavy_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_heavy_routes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The routes with at least a thousandth of all trips, tracked in bounded memory."""
-    root = new_folder(spark, "heavy-routes")
+    root = output_dir or new_folder(spark, "heavy-routes")
     heavy = HeavyRoutes(spark, f"{root}/summary")
     catch_up(spark, feed(spark, data_dir), [heavy], f"{root}/progress")
     return heavy.routes()

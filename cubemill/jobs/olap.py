@@ -1,5 +1,6 @@
 """Slicing, rolling up and drilling through cubes."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,21 +18,25 @@ from cubemill.sources.tables import read_table
 from cubemill.workspace import at_once, new_folder
 
 
-def ordered_cube_slice(spark: SparkSession, data_dir: str) -> DataFrame:
+def ordered_cube_slice(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Serve the point reads of ``cube_requests``: one pickup time's cells, in serving order."""
-    cubes = _store_cubes(readable_trips(archived_trips(spark, data_dir)), *SERVING_CUBES)
+    cubes = _store_cubes(readable_trips(archived_trips(spark, data_dir)), output_dir)
     return answer_points(read_table(spark, data_dir, "cube_requests"), cubes)
 
 
-def answer_range_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def answer_range_requests(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Answer the time-range questions of ``cube_requests`` from the cubes, without any trip."""
-    cubes = _store_cubes(usable_archived_trips(spark, data_dir), *SERVING_CUBES)
+    cubes = _store_cubes(usable_archived_trips(spark, data_dir), output_dir)
     return answer_ranges(read_table(spark, data_dir, "cube_requests"), cubes)
 
 
-def time_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def time_rollup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The stored per-second payment cube rolled up to minutes, hours, days, weeks and months."""
-    cells = _store_cubes(usable_archived_trips(spark, data_dir), PAYMENT)[PAYMENT]
+    cells = _store_cubes(usable_archived_trips(spark, data_dir), output_dir, [PAYMENT])[PAYMENT]
     periods = rollups.roll_up_time(cells, PAYMENT, ("minute", "hour", "day", "week", "month"))
     layout = replace(
         PAYMENT,
@@ -42,15 +47,20 @@ def time_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return finish_cells(periods, layout)
 
 
-def drill_across_cubes(spark: SparkSession, data_dir: str) -> DataFrame:
+def drill_across_cubes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Hourly ratios of revenue, passengers and miles, which neither stored cube holds alone."""
-    cubes = _store_cubes(usable_archived_trips(spark, data_dir), *SERVING_CUBES)
+    cubes = _store_cubes(usable_archived_trips(spark, data_dir), output_dir)
     return rollups.drill_across(cubes[PAYMENT], cubes[LOCATION])
 
 
-def _store_cubes(trips: DataFrame, *specs: CubeSpec) -> dict[CubeSpec, DataFrame]:
+def _store_cubes(
+    trips: DataFrame, output_dir: str | None, specs: Sequence[CubeSpec] = SERVING_CUBES
+) -> dict[CubeSpec, DataFrame]:
+    """The stored partials of each cube, which is built from the trips unless it exists."""
     spark = trips.sparkSession
-    root = new_folder(spark, "cubes")
+    root = output_dir or new_folder(spark, "cubes")
     cubes = [RunningCube(spark, root, spec) for spec in specs]
     at_once(spark, lambda cube: cube.seed(trips), cubes)
     return {cube.spec: cube.read() for cube in cubes}

@@ -11,10 +11,14 @@ from cubemill.workspace import new_folder
 
 
 def source_messages(
-    spark: SparkSession, data_dir: str, topics: str = "yellow,yellow_east"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    topics: str = "yellow,yellow_east",
 ) -> DataFrame:
     """Mirror the subscribed topics, byte for byte, into a log that can be replayed; list it."""
-    mirror = land(feed(spark, data_dir, topics).stream(spark), new_folder(spark, "mirror"))
+    messages = feed(spark, data_dir, topics).stream(spark)
+    mirror = land(messages, output_dir or new_folder(spark, "mirror"))
     return mirror.selectExpr(
         "* EXCEPT (msg_key, msg_value)",
         "octet_length(msg_key) AS n_key_bytes",
@@ -47,7 +51,7 @@ def drop_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many lines of each sender are trips, headers or bad in each way, to find faulty senders."""
+    """How many lines of each sender are trips, headers or bad in each way."""
     lines = retained_lines(spark, data_dir).where("line_no IS NOT NULL")
     return aggregate(lines, ["sender", "kind", "bad_column"], "count(*) AS n_lines")
 

@@ -12,9 +12,9 @@ from cubemill.operators.parsing import bad_lines, valid_trips
 from cubemill.operators.trips import usable_trips
 from cubemill.plans.presets import LOCATION, PAYMENT, SERVING_CUBES
 from cubemill.plans.spec import CubeSpec
-from cubemill.schema import POSITION, TRIP_COLUMNS, TRIP_TYPES
+from cubemill.schema import POSITION, TRIP_COLUMNS
 from cubemill.sinks.cubes import LatestCube
-from cubemill.sinks.parquet import ParquetTable
+from cubemill.sinks.parquet import save
 from cubemill.sinks.trips import archive_table, daily_archive_table, quarantine_table
 from cubemill.sources.tables import read_table
 from cubemill.streaming.runner import new_run_id
@@ -23,50 +23,58 @@ from cubemill.upkeep.cubes import AgeingCube, PiecewiseCube, repair_cells
 from cubemill.workspace import cached, new_folder
 
 
-def dedupe_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedupe_archive(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the archive anew with each distinct trip once, and ``n_copies``, how often it stood."""
-    types = {**TRIP_TYPES, "n_copies": "bigint"}
-    cleaned = ParquetTable(spark, new_folder(spark, "cleaned-archive"), types)
-    cleaned.replace(count_copies(archived_trips(spark, data_dir)))
-    return cleaned.read()
+    cleaned = count_copies(archived_trips(spark, data_dir))
+    return save(cleaned, output_dir or new_folder(spark, "cleaned-archive"))
 
 
-def compact_archive_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def compact_archive_by_day(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Rewrite the archive into a few files per pickup day, and describe what was written."""
-    daily = daily_archive_table(spark, new_folder(spark, "daily-archive"))
+    daily = daily_archive_table(spark, output_dir or new_folder(spark, "daily-archive"))
     rewrite_by_day(archived_trips(spark, data_dir), daily)
     return describe_days(daily.read())
 
 
-def append_unseen_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_unseen_trips(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Catch a copy of the archive up from the retained log; returns the trips that it lacked."""
-    archive = archive_table(spark, new_folder(spark, "caught-up-archive"))
-    archive.append(archived_trips(spark, data_dir))
+    archive = archive_table(spark, output_dir or new_folder(spark, "caught-up-archive"))
+    archive.append(archived_trips(spark, data_dir), "copy")
     appended = append_unseen(archive, valid_trips(retained_lines(spark, data_dir)))
     return appended.selectExpr(*TRIP_COLUMNS)
 
 
-def salvage_quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def salvage_quarantined_lines(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Recover the trips that were sent with quotes, or with blanks or semicolons as separators."""
-    root = new_folder(spark, "salvage")
+    root = output_dir or new_folder(spark, "salvage")
     quarantine = quarantine_table(spark, f"{root}/quarantine")
-    quarantine.append(bad_lines(retained_lines(spark, data_dir)))
+    quarantine.append(bad_lines(retained_lines(spark, data_dir)), "retained_log")
     recovered = salvage(quarantine, archive_table(spark, f"{root}/archive"))
     return recovered.selectExpr(*POSITION, *TRIP_COLUMNS)
 
 
-def load_files_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_files_by_header(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Archive exports whose columns were reordered or extended, going by each file's header."""
-    root = new_folder(spark, "by-header")
+    root = output_dir or new_folder(spark, "by-header")
     archive = archive_table(spark, f"{root}/archive")
     lines = spread(read_table(spark, data_dir, "trip_file_lines"))
     load_by_header(lines, archive, quarantine_table(spark, f"{root}/quarantine"), "exports")
     return archive.read().selectExpr("file_name", "file_line_no AS line_no", *TRIP_COLUMNS)
 
 
-def repair_replaced_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_replaced_cells(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Correct the serving cells that lost trips when a later batch replaced them, and list them."""
-    root = new_folder(spark, "repaired")
+    root = output_dir or new_folder(spark, "repaired")
     reports = {}
     with cached(usable_trips(valid_trips(retained_lines(spark, data_dir)))) as trips:
         for spec in SERVING_CUBES:
@@ -90,10 +98,13 @@ def _describe_repairs(repairs: DataFrame, spec: CubeSpec) -> DataFrame:
 
 
 def fold_finished_batches(
-    spark: SparkSession, data_dir: str, before: datetime = datetime(2016, 2, 6)
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    before: datetime = datetime(2016, 2, 6),
 ) -> DataFrame:
     """Store the payment cube as per-batch pieces, fold the old ones together, return the pieces."""
-    cube = PiecewiseCube(spark, new_folder(spark, "pieces"), PAYMENT)
+    cube = PiecewiseCube(spark, output_dir or new_folder(spark, "pieces"), PAYMENT)
     cube.add(usable_trips(valid_trips(retained_lines(spark, data_dir))), "retained_log")
     cube.fold(before)
     return cube.read().selectExpr(
@@ -109,11 +120,12 @@ def fold_finished_batches(
 def age_out_cube_cells(
     spark: SparkSession,
     data_dir: str,
+    output_dir: str | None = None,
     days_before: date = date(2016, 1, 18),
     hours_before: date = date(2016, 1, 29),
 ) -> DataFrame:
     """Store the location cube by the second, then coarsen its older cells to hours and days."""
-    cube = AgeingCube(spark, new_folder(spark, "ageing"), LOCATION)
+    cube = AgeingCube(spark, output_dir or new_folder(spark, "ageing"), LOCATION)
     cube.add(usable_archived_trips(spark, data_dir), "archive")
     cube.age(days_before, hours_before)
     return finish_cells(cube.table.read(), cube.spec, "time_grain", "n_rows").selectExpr(

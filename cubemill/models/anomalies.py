@@ -1,15 +1,15 @@
 """How far a trip lies from what the archive shows to be normal for its rate code.
 
-Each *signal* is a quantity that a sound meter keeps in a narrow band, such as the fare's distance
-from the tariff or the speed. The band is learned as quantiles, so the archive's own faulty trips
-hardly move it. A trip's score is its largest deviation, in units of about one standard deviation.
+Each *signal* is a quantity that a sound meter keeps in a narrow band, such as the speed or the
+fare's distance from the tariff. Bands are learned as percentiles, so the archive's own faulty trips
+hardly move them. A trip's score is its largest deviation, roughly in standard deviations.
 """
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from cubemill.functions.numbers import all_finite
+from cubemill.functions.numbers import all_finite, is_finite, signed_log
 from cubemill.models.fares import fit_tariffs
 from cubemill.operators.frames import aggregate, aggregate_subsets, compute_once
 from cubemill.operators.running import exact_percentiles
@@ -21,30 +21,20 @@ ANOMALY_THRESHOLD = 6.0
 # The score of a trip that cannot be measured at all, and the most that any trip gets.
 MAX_SCORE = 1_000.0
 
-# The 1st and 99th percentiles of a normal distribution lie this many deviations from its median.
-_TAIL_DEVIATIONS = 2.326
-
-
-def _signed_log(value: str) -> str:
-    return f"signum({value}) * log1p(abs({value}))"
-
-
-@dataclass(frozen=True)
-class _Signal:
-    sql: str
-    # Differences below this mean nothing: it is the least deviation, and sets the histogram's step.
-    resolution: float
-
-
 _TARIFF = "(base_fare + per_mile * trip_distance + per_minute * duration / 60)"
+# Each signal is divided by the least difference that means anything. No band is narrower than that.
 _SIGNALS = {
-    "fare_off_tariff": _Signal(f"fare_amount - {_TARIFF}", 0.25),
-    "total_off_charges": _Signal(f"total_amount - ({' + '.join(CHARGES)})", 0.02),
-    "speed": _Signal("ln(greatest(trip_distance, 0.01D) / greatest(duration, 1))", 0.1),
-    "duration": _Signal(_signed_log("duration"), 0.1),
-    "total": _Signal(_signed_log("total_amount"), 0.1),
-    "tip_share": _Signal("tip_amount / greatest(abs(fare_amount), 1)", 0.1),
+    "fare_off_tariff": f"(fare_amount - {_TARIFF}) / 0.25D",
+    "total_off_charges": f"(total_amount - ({' + '.join(CHARGES)})) / 0.02D",
+    "speed": "ln(greatest(trip_distance, 0.01D) / greatest(duration, 1)) / 0.1D",
+    "duration": f"{signed_log('duration')} / 0.1D",
+    "total": f"{signed_log('total_amount')} / 0.1D",
+    "tip_share": "tip_amount / greatest(abs(fare_amount), 1) / 0.1D",
 }
+_VALUES = f"array({', '.join(_SIGNALS.values())})"
+
+# The 1st and 99th percentiles of a normal distribution lie this many deviations from its median.
+_TAIL_DEVIATIONS = 2.326
 
 
 @dataclass(frozen=True)
@@ -56,66 +46,58 @@ class NormalTrips:
 
     @classmethod
     def learn(cls, archive: DataFrame, min_trips: int = 100) -> "NormalTrips":
-        """Learn from an archive. Rate codes with fewer trips are judged by the bands of all."""
+        """Learn from an archive. Rate codes with fewer trips get the bands of all trips."""
         trips = usable_trips(archive)
-        coefficients = ("ratecodeid", "base_fare", "per_mile", "per_minute")
-        tariffs = materialize(fit_tariffs(trips).select(*coefficients), "tariffs")
-        steps = ", ".join(
-            f"rint(least(greatest(({signal.sql}) / {signal.resolution / 4}D, -1e9), 1e9)) "
-            f"* {signal.resolution / 4}D + 0 * ({signal.sql})"
-            for signal in _SIGNALS.values()
-        )
+        tariffs = materialize(fit_tariffs(trips).drop("n_trips", "rmse"), "tariffs")
         values = (
             with_duration(trips)
             .where("duration IS NOT NULL")
             .join(tariffs, "ratecodeid", "left")
-            .selectExpr("ratecodeid", f"posexplode(array({steps})) AS (signal, value)")
+            .selectExpr("ratecodeid", f"posexplode({_VALUES}) AS (signal, exact)")
+            .where(is_finite("exact"))
         )
-        counts = aggregate(values, ["ratecodeid", "signal", "value"], "count(*) AS n")
         histogram = aggregate_subsets(
-            counts.where(all_finite(["value"])),
+            aggregate(values, ["ratecodeid", "signal", "rint(exact) AS value"], "count(*) AS n"),
             ["ratecodeid"],
             "sum(n) AS n",
             within=["signal", "value"],
         )
-        quantiles = exact_percentiles(
+        percentiles = exact_percentiles(
             histogram, ["ratecodeid", "signal"], {"low": 1, "middle": 50, "high": 99}, "sum(n) AS n"
         )
+        band = (
+            f"struct(middle, greatest((middle - low) / {_TAIL_DEVIATIONS}D, 1) AS below, "
+            f"greatest((high - middle) / {_TAIL_DEVIATIONS}D, 1) AS above)"
+        )
         bands = aggregate(
-            quantiles.where(f"n >= {min_trips} OR ratecodeid IS NULL"),
+            percentiles.where(f"n >= {min_trips} OR ratecodeid IS NULL"),
             ["ratecodeid"],
-            "map_from_entries(collect_list(struct(signal, struct(low, middle, high)))) AS bands",
+            f"map_from_entries(collect_list(struct(signal, {band}))) AS bands",
         )
         return cls(tariffs, materialize(bands, "bands"))
 
     def score(self, trips: DataFrame) -> DataFrame:
         """Add ``anomaly_score``, its ``main_signal`` and ``is_anomaly`` to valid trips."""
-        overall = self.bands.where("ratecodeid IS NULL").select("bands").scalar()
         rows = (
             with_duration(with_pickup_time(trips))
             .join(self.tariffs, "ratecodeid", "left")
             .join(self.bands, "ratecodeid", "left")
-            .withColumn("overall", overall)
+            .withColumn("overall", self.bands.where("ratecodeid IS NULL").select("bands").scalar())
+        )
+        bands = ", ".join(f"coalesce(bands[{i}], overall[{i}])" for i in range(len(_SIGNALS)))
+        deviations = (
+            f"zip_with({_VALUES}, array({bands}), (value, band) -> "
+            "greatest((band.middle - value) / band.below, (value - band.middle) / band.above, 0))"
         )
-        deviations = []
-        for place, (name, signal) in enumerate(_SIGNALS.items()):
-            band = f"coalesce(bands[{place}], overall[{place}])"
-            offset = f"(({signal.sql}) - {band}.middle)"
-            tail = f"abs(IF({offset} < 0, {band}.low, {band}.high) - {band}.middle)"
-            unit = f"greatest({tail} / {_TAIL_DEVIATIONS}D, {signal.resolution}D)"
-            deviations.append(_finding(f"coalesce(abs({offset}) / {unit}, 0)", name))
-        worst = (
-            f"CASE WHEN NOT {all_finite(DOUBLE_COLUMNS)} THEN {_finding(MAX_SCORE, 'not_finite')} "
-            f"WHEN duration IS NULL THEN {_finding(MAX_SCORE, 'unreadable_time')} "
-            f"ELSE greatest({', '.join(deviations)}) END"
+        defect = (
+            f"CASE WHEN NOT {all_finite(DOUBLE_COLUMNS)} THEN 'not_finite' "
+            "WHEN duration IS NULL THEN 'unreadable_time' END"
         )
-        return compute_once(rows, {"worst": worst}).selectExpr(
+        largest = f"least(array_max(deviations), {MAX_SCORE}D)"
+        worst = "INT(array_position(deviations, array_max(deviations)))"
+        return compute_once(rows, {"deviations": deviations, "defect": defect}).selectExpr(
             *trips.columns,
-            f"least(worst.score, {MAX_SCORE}D) AS anomaly_score",
-            "worst.signal AS main_signal",
-            f"worst.score > {ANOMALY_THRESHOLD}D AS is_anomaly",
+            f"IF(defect IS NULL, {largest}, {MAX_SCORE}D) AS anomaly_score",
+            f"coalesce(defect, elt({worst}, {', '.join(map(repr, _SIGNALS))})) AS main_signal",
+            f"anomaly_score > {ANOMALY_THRESHOLD}D AS is_anomaly",
         )
-
-
-def _finding(score: str | float, signal: str) -> str:
-    return f"struct(DOUBLE({score}) AS score, '{signal}' AS signal)"

@@ -2,21 +2,21 @@
 
 A zone's rhythm is the share of its trips in each of 48 slots: the hours of a working day and of a
 weekend day. Most zones have too few trips to show theirs clearly. But zones differ from the city in
-only a few ways, which all zones together reveal, so each rhythm is shrunk towards the city's along
-those directions, the more so the fewer trips it has.
+only a few ways, which all zones together reveal. So only those ways are kept, and each rhythm is
+shrunk towards the city's, the more so the fewer trips it rests on.
 """
 
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cubemill.functions.times import hour_slot, time_literal
+from cubemill.functions.times import HOUR_SLOTS, hour_slot, time_literal
 from cubemill.operators.frames import aggregate
 from cubemill.workspace import materialize
 
-_SLOTS = 48
-
 
 def forecast_demand(
     hourly: DataFrame, history: tuple[date, date], horizon: tuple[date, date]
@@ -29,21 +29,16 @@ def forecast_demand(
         horizon: The first and last day to forecast.
     """
     past = hourly.where(f"CAST(pickup_hour AS DATE) BETWEEN '{history[0]}' AND '{history[1]}'")
-    rhythms = materialize(_rhythms(past), "rhythms")
-    city = _city_slots(hourly.sparkSession, past, history)
-    rates = rhythms.selectExpr("pulocationid", "shares AS rates")
-    if (moments := _second_moments(rhythms)).any():
-        rates = _smoothed_rates(rhythms, moments, city)
-    hours = rates.selectExpr("*", f"explode({_hours(horizon)}) AS pickup_hour")
-    return hours.selectExpr(
+    zones = _with_rates(materialize(_rhythms(past), "rhythms"), _typical_city_hours(past, history))
+    return zones.selectExpr("*", f"explode({_hours(horizon)}) AS pickup_hour").selectExpr(
         "pulocationid", "pickup_hour", f"rates[{hour_slot('pickup_hour')}] AS forecast_trips"
     )
 
 
 def _hours(days: tuple[date, date]) -> str:
     first, last = days
-    n_hours = 24 * ((last - first).days + 1)
-    return f"transform(sequence(0, {n_hours - 1}), i -> {time_literal(first)} + i * INTERVAL 1 HOUR)"
+    numbers = f"sequence(0, {24 * (last - first).days + 23})"
+    return f"transform({numbers}, number -> {time_literal(first)} + number * INTERVAL 1 HOUR)"
 
 
 def _rhythms(past: DataFrame) -> DataFrame:
@@ -61,63 +56,53 @@ def _rhythms(past: DataFrame) -> DataFrame:
         "sum(n) AS n",
         "map_from_entries(collect_list(struct(slot, n))) AS by_slot",
     )
-    shares = f"transform(sequence(0, {_SLOTS - 1}), slot -> coalesce(by_slot[slot], 0) / n)"
+    shares = f"transform(sequence(0, {HOUR_SLOTS - 1}), slot -> coalesce(by_slot[slot], 0) / n)"
     return zones.selectExpr("pulocationid", "n", f"{shares} AS shares")
 
 
-def _city_slots(spark: SparkSession, past: DataFrame, history: tuple[date, date]) -> np.ndarray:
-    """The city's trips in a typical hour of each slot: the median, which an outage does not move."""
-    silent = spark.sql(f"SELECT explode({_hours(history)}) AS pickup_hour, 0L AS n_trips")
+def _typical_city_hours(past: DataFrame, history: tuple[date, date]) -> np.ndarray:
+    """The city's trips in one hour of each slot: the median, which an outage does not move."""
+    silent = past.sparkSession.sql(f"SELECT explode({_hours(history)}) pickup_hour, 0L n_trips")
     counts = past.select("pickup_hour", "n_trips").unionByName(silent)
     hours = aggregate(counts, ["pickup_hour"], "sum(n_trips) AS n_trips")
-    typical = np.zeros(_SLOTS)
+    typical = np.zeros(HOUR_SLOTS)
     for slot, n_trips in aggregate(hours, [hour_slot("pickup_hour")], "median(n_trips)").collect():
         typical[slot] = n_trips
     return typical
 
 
 def _second_moments(rhythms: DataFrame) -> np.ndarray:
-    """The trip-weighted sum over zones of the outer product of their shares, less its noise."""
+    """The sum over zones of the outer product of their shares, weighted by their trips."""
     by_slot = rhythms.selectExpr("*", "posexplode(shares) AS (slot, share)")
-    sums = ", ".join(f"sum(n * share * shares[{other}])" for other in range(_SLOTS))
-    moments = np.zeros((_SLOTS, _SLOTS))
+    sums = ", ".join(f"sum(n * share * shares[{other}])" for other in range(HOUR_SLOTS))
+    moments = np.zeros((HOUR_SLOTS, HOUR_SLOTS))
     for slot, row in aggregate(by_slot, ["slot"], f"array({sums})").collect():
         moments[slot] = row
     return moments
 
 
-def _smoothed_rates(rhythms: DataFrame, moments: np.ndarray, city: np.ndarray) -> DataFrame:
-    """Per zone, its expected trips in one hour of each slot, as the array ``rates``."""
-    n_trips = moments.sum()
-    mean = moments.sum(axis=1) / n_trips
+def _with_rates(rhythms: DataFrame, typical: np.ndarray) -> DataFrame:
+    """Add ``rates``, the zone's expected trips in one hour of each slot."""
+    moments, n_zones = _second_moments(rhythms), max(rhythms.count(), 1)
+    slot_trips = moments.sum(axis=1)
+    n_trips = max(slot_trips.sum(), 1)
+    city = slot_trips / n_trips
+    per_hour = np.divide(typical, slot_trips, out=np.zeros(HOUR_SLOTS), where=slot_trips > 0)
+
     # In these units, the shares of a zone with n trips have a sampling variance of 1 / n.
-    unit = np.sqrt(np.maximum(mean, 1e-12))
-    covariance = (moments / n_trips - np.outer(mean, mean)) / np.outer(unit, unit)
-    variances, directions = np.linalg.eigh(covariance)
-    n_zones = rhythms.count()
+    unit = np.sqrt(np.maximum(city, 1e-12))
+    covariance = (moments / n_trips - np.outer(city, city)) / np.outer(unit, unit)
+    variances, ways = np.linalg.eigh(covariance)
+    # Sampling alone gives variances up to this bound (Marchenko and Pastur, 1967).
     noise = n_zones / n_trips
-    # Sampling noise alone gives variances up to this bound (Marchenko and Pastur, 1967).
-    is_real = variances > noise * (1 + np.sqrt(_SLOTS / n_zones)) ** 2
+    is_real = variances > noise * (1 + np.sqrt(HOUR_SLOTS / n_zones)) ** 2
     signal = np.where(is_real, variances - noise, 0.0)
 
-    scores = (
-        f"zip_with({_product(directions.T / unit, 'deviations')}, {_array(signal)}, "
-        "(score, signal) -> score * signal / (signal + 1 / n))"
-    )
-    per_hour = np.divide(city, mean * n_trips, out=np.zeros(_SLOTS), where=mean > 0)
-    smooth = f"zip_with({_product(directions * unit[:, None], 'scores')}, {_array(mean)}, (a, b) -> a + b)"
-    return rhythms.selectExpr(
-        "pulocationid",
-        f"zip_with(shares, {_array(mean)}, (a, b) -> a - b) AS deviations",
-        f"{scores} AS scores",
-        f"zip_with({smooth}, {_array(per_hour)}, (a, b) -> n * greatest(a, 0) * b) AS rates",
-    )
-
-
-def _array(values: np.ndarray) -> str:
-    return f"from_json('{values.tolist()}', '{'array<' * values.ndim}double{'>' * values.ndim}')"
-
+    @F.pandas_udf("array<double>")
+    def rates(n: pd.Series, shares: pd.Series) -> pd.Series:
+        trips = n.to_numpy()[:, None]
+        scores = (np.stack(shares) - city) / unit @ ways
+        smoothed = city + (scores * signal / (signal + 1 / trips)) @ ways.T * unit
+        return pd.Series(list(trips * smoothed.clip(0) * per_hour))
 
-def _product(matrix: np.ndarray, vector: str) -> str:
-    dot = f"aggregate(zip_with(row, {vector}, (a, b) -> a * b), 0D, (a, b) -> a + b)"
-    return f"transform({_array(matrix)}, row -> {dot})"
+    return rhythms.withColumn("rates", rates("n", "shares"))

@@ -1,106 +1,103 @@
-"""Linear models of single trips: how long one takes, and whether it is paid by card.
+"""Generalized linear models of single trips: how long one takes, and whether it is paid by card.
 
-Features are coarse, so trips collapse into weighted cells and the optimizer iterates over those.
-Its work is bounded by the number of feature combinations, not by the size of the archive. Categories
-are hashed, which needs no vocabulary and gives an unseen zone no effect of its own.
+Features are coarse, so trips collapse into weighted cells and the solver passes over those. Its
+work is bounded by the number of feature combinations, not by the size of the archive.
 """
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml import Model
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cubemill.functions.times import hour_slot
-from cubemill.operators.frames import aggregate
+from cubemill.functions.times import HOUR_SLOTS, hour_slot
+from cubemill.operators.frames import aggregate, spread
 from cubemill.schema import CARD, ROUTE
 from cubemill.workspace import cached
 
-_LOG_MILES = "ln(least(greatest(trip_distance, 0.1D), 100D))"
+# Zones are told apart by their id modulo this. That needs no vocabulary, and an unseen zone simply
+# has no effect of its own.
+_ZONE_SLOTS = 509
+
+# From 0 at a tenth of a mile to just under 7 at a hundred miles.
+_LOG_DISTANCE = "ln(10 * least(greatest(trip_distance, 0.1D), 100D))"
+
+# Each category with its number of values.
 _CATEGORIES = {
-    "from_zone": "pulocationid",
-    "slot": hour_slot("pickup_time"),
-    "distance_band": f"floor({_LOG_MILES} * 2)",
+    "zone_slot": (f"pmod(pulocationid, {_ZONE_SLOTS})", _ZONE_SLOTS),
+    "hour_slot": (hour_slot("pickup_time"), HOUR_SLOTS),
+    "distance_band": (f"INT({_LOG_DISTANCE} * 2)", 14),
 }
-_NUMBERS = {"log_miles": f"rint({_LOG_MILES} * 8) / 8"}
+_NUMBERS = {"log_distance": f"rint({_LOG_DISTANCE} * 8) / 8"}
 
-# Each effect is shrunk as if this many further trips had shown none.
-_PRIOR_TRIPS = 2.0
-_MAX_ITERATIONS = 30
+_PENALTY = 0.001
 
 
 @dataclass(frozen=True)
-class _Features:
-    categories: Mapping[str, str]
-    numbers: Mapping[str, str]
+class _Regression:
+    """A ridge-penalised model over the categories and the given numeric features."""
 
-    @property
-    def expressions(self) -> list[str]:
-        return [f"{sql} AS {name}" for name, sql in {**self.categories, **self.numbers}.items()]
-
-    def vectorize(self, rows: DataFrame) -> DataFrame:
-        hasher = FeatureHasher(
-            inputCols=[*self.categories, *self.numbers],
-            categoricalCols=list(self.categories),
-            outputCol="features",
-            numFeatures=2**15,
-        )
-        return hasher.transform(rows)
+    family: str
+    numbers: Mapping[str, str]
+    untrained_guess: float
 
-    def fit(self, estimator_type: type, cells: DataFrame) -> Model | None:
-        """Fit to cells of features, ``label`` and ``weight``; None if there are none."""
+    def fit(self, trips: DataFrame, observed: list[str], label: str) -> PipelineModel | None:
+        """Fit to the aggregate ``label`` of each cell; None if there are no trips."""
+        # A trip that was archived many times is still one observation.
+        distinct = trips.select("pickup_time", *ROUTE, "trip_distance", *observed).distinct()
+        cells = aggregate(distinct, self._features, f"{label} AS label", "count(*) AS weight")
         with cached(cells):
-            n_trips = cells.selectExpr("sum(weight)").first()[0]
-            if not n_trips:
+            if not cells.count():
                 return None
-            estimator = estimator_type(
-                weightCol="weight",
-                regParam=_PRIOR_TRIPS / n_trips,
-                standardization=False,
-                maxIter=_MAX_ITERATIONS,
-                tol=1e-4,
-            )
-            return estimator.fit(self.vectorize(cells))
+            for name, (_, size) in _CATEGORIES.items():
+                cells = cells.withMetadata(name, {"ml_attr": {"type": "nominal", "num_vals": size}})
+            return self._pipeline().fit(spread(cells))
 
-    def apply(self, model: Model, trips: DataFrame) -> DataFrame:
-        return model.transform(self.vectorize(trips.selectExpr("*", *self.expressions)))
+    def predict(self, model: PipelineModel | None, trips: DataFrame) -> DataFrame:
+        """Add ``prediction``."""
+        if model is None:
+            return trips.withColumn("prediction", F.lit(self.untrained_guess))
+        scored = model.transform(trips.selectExpr("*", *self._features))
+        return scored.select(*trips.columns, "prediction")
 
-
-def _without_copies(trips: DataFrame, *columns: str) -> DataFrame:
-    """A trip that was archived many times is still one observation."""
-    return trips.selectExpr("pickup_time", *ROUTE, "trip_distance", *columns).distinct()
+    @property
+    def _features(self) -> list[str]:
+        categories = {name: sql for name, (sql, _) in _CATEGORIES.items()}
+        return [f"{sql} AS {name}" for name, sql in {**categories, **self.numbers}.items()]
+
+    def _pipeline(self) -> Pipeline:
+        flags = [f"{name}_flags" for name in _CATEGORIES]
+        return Pipeline(
+            stages=[
+                OneHotEncoder(inputCols=list(_CATEGORIES), outputCols=flags, dropLast=False),
+                VectorAssembler(inputCols=[*flags, *self.numbers], outputCol="features"),
+                GeneralizedLinearRegression(
+                    family=self.family, weightCol="weight", regParam=_PENALTY, maxIter=5
+                ),
+            ]
+        )
 
 
 @dataclass(frozen=True)
 class DurationModel:
     """The logarithm of a trip's duration as the sum of a distance, an hour and a zone effect."""
 
-    model: Model | None
+    model: PipelineModel | None
 
-    _FEATURES = _Features(_CATEGORIES, _NUMBERS)
-    _UNTRAINED_SECONDS = 600.0
+    _REGRESSION = _Regression("gaussian", _NUMBERS, untrained_guess=math.log(600))
 
     @classmethod
     def fit(cls, rides: DataFrame) -> "DurationModel":
         """Learn from trips that have a positive ``duration``."""
-        cells = aggregate(
-            _without_copies(rides, "duration"),
-            cls._FEATURES.expressions,
-            "avg(ln(duration)) AS label",
-            "count(*) AS weight",
-        )
-        return cls(cls._FEATURES.fit(LinearRegression, cells))
+        return cls(cls._REGRESSION.fit(rides, ["duration"], "avg(ln(duration))"))
 
     def predict(self, trips: DataFrame) -> DataFrame:
         """Add ``predicted_seconds``."""
-        if self.model is None:
-            return trips.withColumn("predicted_seconds", F.lit(self._UNTRAINED_SECONDS))
-        scored = self._FEATURES.apply(self.model, trips)
+        scored = self._REGRESSION.predict(self.model, trips)
         return scored.selectExpr(*trips.columns, "exp(prediction) AS predicted_seconds")
 
 
@@ -108,25 +105,22 @@ class DurationModel:
 class CardModel:
     """The log-odds of paying by card as the sum of a distance, hour, zone and party-size effect."""
 
-    model: Model | None
+    model: PipelineModel | None
 
-    _FEATURES = _Features(_CATEGORIES, {**_NUMBERS, "party": "least(greatest(passenger_count, 0), 9)"})
+    _REGRESSION = _Regression(
+        "binomial",
+        {**_NUMBERS, "party_size": "least(greatest(passenger_count, 0), 9)"},
+        untrained_guess=0.5,
+    )
 
     @classmethod
     def fit(cls, trips: DataFrame) -> "CardModel":
         """Learn from trips that were paid by card or in cash."""
-        cells = aggregate(
-            _without_copies(trips, "passenger_count", "payment_type"),
-            [*cls._FEATURES.expressions, f"DOUBLE(payment_type = {CARD}) AS label"],
-            "count(*) AS weight",
-        )
-        # Declared, because MLlib would otherwise count the classes that happen to occur.
-        two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-        return cls(cls._FEATURES.fit(LogisticRegression, cells.withMetadata("label", two_classes)))
+        # Kept just inside 0 and 1, so that the odds stay finite where all pay alike.
+        card_share = f"(count_if(payment_type = {CARD}) + 0.001D) / (count(*) + 0.002D)"
+        return cls(cls._REGRESSION.fit(trips, ["passenger_count", "payment_type"], card_share))
 
     def predict(self, trips: DataFrame) -> DataFrame:
         """Add ``card_probability``."""
-        if self.model is None:
-            return trips.withColumn("card_probability", F.lit(0.5))
-        chance = vector_to_array("probability")[1].alias("card_probability")
-        return self._FEATURES.apply(self.model, trips).select(*trips.columns, chance)
+        scored = self._REGRESSION.predict(self.model, trips)
+        return scored.withColumnRenamed("prediction", "card_probability")

@@ -43,11 +43,10 @@ def cluster_profiles(zones: DataFrame, n_clusters: int, seed: int = 0) -> DataFr
 
 def _best_of_k_means(zones: DataFrame, n_clusters: int, seed: int) -> DataFrame:
     """Add ``cluster`` from the tightest of several fits that leave no cluster empty."""
-    fits = []
+    k_means, fits = KMeans(k=n_clusters, initSteps=3, predictionCol="cluster"), []
     with cached(zones.withColumn("features", array_to_vector("profile"))) as points:
         for attempt in range(_MAX_ATTEMPTS):
-            k_means = KMeans(k=n_clusters, seed=seed + attempt, initSteps=3, predictionCol="cluster")
-            model = k_means.fit(points)
+            model = k_means.setSeed(seed + attempt).fit(points)
             if all(model.summary.clusterSizes):
                 fits.append(model)
             if len(fits) == _RESTARTS:

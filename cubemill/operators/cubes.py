@@ -90,10 +90,11 @@ def measure_cubes(facts: DataFrame, specs: Sequence[CubeSpec]) -> DataFrame:
 
     groupings = dict.fromkeys(map(grouped_by, specs))
     columns = {name: F.col(name) for name in sorted(frozenset().union(*groupings))}
+    sets = [[columns[name] for name in sorted(names)] for names in groupings]
     partials = dict.fromkeys(partial for spec in specs for partial in spec.partials)
     cells = (
         facts.withColumn("always", F.lit(True))
-        .groupingSets([[columns[n] for n in sorted(names)] for names in groupings], *columns.values())
+        .groupingSets(sets, *columns.values())
         .agg(
             F.grouping_id().alias("left_out"),
             *(F.expr(f"{p.merged_by}({p.of_one_fact}) AS {p.name}") for p in partials),

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cubemill.functions.times import to_seconds
 from cubemill.operators.frames import aggregate
@@ -14,15 +15,14 @@ LATE_AFTER_SECONDS = 3 * 3_600
 _PARTITION = ("topic", "partition_no")
 
 
-def offset_gaps(messages: DataFrame, block_bits: int = 20) -> DataFrame:
+def offset_gaps(messages: DataFrame, block_bits: int = 14) -> DataFrame:
     """Per topic partition: its range of offsets, its size and the gaps in it.
 
-    No partition is sorted whole. Gaps are found first inside blocks of ``2 ** block_bits``
-    offsets and then between the blocks.
+    No partition is sorted whole. Gaps are found inside blocks of ``2 ** block_bits`` offsets, then
+    inside blocks of as many blocks, and last between those.
     """
     stretches = messages.selectExpr(
         *_PARTITION,
-        f"shiftright(msg_offset, {block_bits}) AS block",
         "msg_offset AS first_offset",
         "msg_offset AS last_offset",
         "1L AS n_messages",
@@ -31,7 +31,10 @@ def offset_gaps(messages: DataFrame, block_bits: int = 20) -> DataFrame:
         "0L AS n_missing",
         "0L AS longest_gap",
     )
-    return _join_stretches(_join_stretches(stretches, (*_PARTITION, "block")), _PARTITION)
+    for bits in (block_bits, 2 * block_bits):
+        in_blocks = stretches.withColumn("block", F.shiftright("first_offset", bits))
+        stretches = _join_stretches(in_blocks, (*_PARTITION, "block"))
+    return _join_stretches(stretches, _PARTITION)
 
 
 def _join_stretches(stretches: DataFrame, keys: Sequence[str]) -> DataFrame:

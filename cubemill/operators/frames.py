@@ -28,6 +28,13 @@ def aggregate_subsets(
     return rows.groupingSets(sets, *columns.values()).agg(*map(F.expr, aggregates))
 
 
+def with_subtotal_copies(rows: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """Each row once per subset of the dimensions, with null in those outside the subset."""
+    for name in dimensions:
+        rows = rows.selectExpr(f"* EXCEPT ({name})", f"explode(array({name}, NULL)) AS {name}")
+    return rows
+
+
 def compute_once(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     """Add costly columns so that each is evaluated once per row.
 

@@ -42,7 +42,7 @@ def split_fields(lines: DataFrame) -> DataFrame:
 
 
 def type_fields(lines: DataFrame) -> DataFrame:
-    """Bind ``fields`` to the trip columns by position and judge each line.
+    """Bind ``fields`` to the trip columns by position and classify each line.
 
     Adds the 17 typed columns, ``kind`` and ``bad_column``. The kind is ``trip``, ``header``, or
     the reason for rejecting the line: ``field_count``, or ``bad_number``, in which case
@@ -68,7 +68,7 @@ def type_fields(lines: DataFrame) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Split, type and judge every ``line_text``; see :func:`type_fields`."""
+    """Split, type and classify every ``line_text``; see :func:`type_fields`."""
     return type_fields(split_fields(lines))
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from cubemill.functions.numbers import ceil_div, cents
 from cubemill.functions.times import from_seconds, to_seconds
-from cubemill.operators.frames import aggregate, aggregate_subsets, top_per_group
-from cubemill.operators.running import exact_percentiles
+from cubemill.operators.frames import aggregate, top_per_group, with_subtotal_copies
+from cubemill.operators.running import FRACTION_BUCKET, WHOLE_NUMBER_BUCKET, exact_percentiles
 from cubemill.operators.trips import with_duration
 from cubemill.schema import CARD, CASH, DISPUTE, NO_CHARGE, ROUTE, TRIP_COLUMNS
 from cubemill.workspace import materialize
@@ -96,18 +96,16 @@ def route_statistics(trips: DataFrame) -> DataFrame:
         )
     )
     day, duration, total = (f"FILTER (WHERE measure = {place})" for place in range(3))
-    histogram = aggregate_subsets(
-        aggregate(measured, (*ROUTE, "measure", "value"), "count(*) AS n"),
-        ["dolocationid"],
-        "sum(n) AS n",
-        within=["pulocationid", "measure", "value"],
-    )
+    entry = (*ROUTE, "measure", "value")
+    per_route = aggregate(measured, entry, "count(*) AS n")
+    histogram = aggregate(with_subtotal_copies(per_route, ["dolocationid"]), entry, "sum(n) AS n")
     statistics = exact_percentiles(
         histogram,
         (*ROUTE, "measure"),
         {"p50": 50, "p90": 90},
         "sum(n) AS n_trips",
         "count(*) AS n_values",
+        bucket=f"IF(measure = 2, {FRACTION_BUCKET}, {WHOLE_NUMBER_BUCKET})",
     )
     return aggregate(
         statistics,

@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 from cubemill.functions.numbers import ratio
 from cubemill.functions.times import readable_time, standard_spelling, time_literal, truncate
 from cubemill.operators.cubes import merge_cells, merges_of, partial_cells
-from cubemill.operators.frames import aggregate, aggregate_subsets, compute_once
+from cubemill.operators.frames import (
+    aggregate,
+    aggregate_subsets,
+    compute_once,
+    with_subtotal_copies,
+)
 from cubemill.operators.trips import with_zone_names
 from cubemill.plans.presets import by_pickup_text
 from cubemill.plans.spec import CubeSpec
@@ -101,9 +106,7 @@ def large_subtotals(
     is_large = f"n_trips * {one_in} >= {total}"
 
     large = aggregate_subsets(finest, wide, _N_TRIPS).where(is_large)
-    copies = finest
-    for name in wide:
-        copies = copies.selectExpr(f"* EXCEPT ({name})", f"explode(array({name}, NULL)) AS {name}")
+    copies = with_subtotal_copies(finest, wide)
     combination = f"struct({', '.join(wide)}) AS combination"
     survivors = copies.selectExpr("*", combination).join(
         F.broadcast(large.selectExpr(combination)), "combination", "left_semi"

@@ -5,9 +5,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cubemill.functions.numbers import ceil_div
+from cubemill.functions.numbers import ceil_div, signed_log
 from cubemill.operators.frames import aggregate
 
+# Buckets for the values of a histogram: 65,536 whole numbers, or fractions within about 1.5%.
+WHOLE_NUMBER_BUCKET = "floor(value / 65536)"
+FRACTION_BUCKET = f"floor({signed_log('value')} * 64)"
+
 
 def running_sum(
     rows: DataFrame, keys: Sequence[str], order: str, bucket: str, value: str
@@ -41,15 +45,18 @@ def best_before(
 
 
 def exact_percentiles(
-    histogram: DataFrame, keys: Sequence[str], percents: Mapping[str, int], *others: str
+    histogram: DataFrame,
+    keys: Sequence[str],
+    percents: Mapping[str, int],
+    *others: str,
+    bucket: str = WHOLE_NUMBER_BUCKET,
 ) -> DataFrame:
     """Exact percentiles per group from a histogram of finite ``value`` and its count ``n``.
 
     Percentile p of N values is the one at position ceil(p * N / 100) in ascending order.
-    ``others`` are further aggregates over the histogram.
+    ``others`` are further aggregates over the histogram. The ``bucket`` only decides how a large
+    group is shared out among tasks.
     """
-    # About 0.4% of a value's magnitude wide, so no range of values needs to be known beforehand.
-    bucket = "floor(signum(value) * log1p(abs(value)) * 256)"
     ranked = running_sum(histogram, keys, "value", bucket, "n")
     picks = (
         f"min(IF(running_sum >= {ceil_div(f'{percent} * group_sum', 100)}, value, NULL)) AS {name}"

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cubemill.functions.times import GRAIN_SECONDS, to_seconds
-from cubemill.operators.frames import aggregate, aggregate_subsets
+from cubemill.operators.frames import aggregate, aggregate_subsets, compute_once, spread, union_all
 from cubemill.operators.sketches import HLL_BITS
 from cubemill.workspace import materialize
 
@@ -27,23 +27,29 @@ class Pick(NamedTuple):
 def estimate_sizes(trips: DataFrame, grains: Sequence[str], dimensions: Sequence[str]) -> DataFrame:
     """``approx_cells`` for each ``time_grain`` and ``dimension_mask``, from one scan.
 
-    Each task keeps one sketch per candidate, so no trip is shuffled.
+    Each task keeps one sketch per candidate, and only the sketches meet.
     """
     masks = range(1 << len(dimensions))
-    hashes = (
-        f"xxhash64({', '.join(['0', *_members(dimensions, mask)])}) AS hash_{mask}"
-        for mask in masks
+    facts = spread(trips.selectExpr(f"{to_seconds('pickup_time')} AS second", *dimensions))
+    hashes = {f"hash_{m}": f"xxhash64({', '.join(['0', *_members(dimensions, m)])})" for m in masks}
+    periods = ", ".join(f"second DIV {GRAIN_SECONDS[grain]}" for grain in grains)
+    cells = (
+        compute_once(facts, hashes)
+        .selectExpr(*hashes, f"posexplode(array({periods})) AS (grain, period)")
+        .selectExpr("grain", *(f"{name} ^ period AS {name}" for name in hashes))
     )
-    hashed = trips.selectExpr(f"{to_seconds('pickup_time')} AS second", *hashes)
-    candidates = (
-        f"struct('{grain}' AS time_grain, {mask} AS dimension_mask, count(*) AS n_trips, "
-        f"hll_sketch_estimate(hll_sketch_agg(hash_{mask} ^ (second DIV {GRAIN_SECONDS[grain]}), "
-        f"{HLL_BITS})) AS approx_cells)"
-        for grain in grains
-        for mask in masks
+    even_if_empty = trips.sparkSession.range(len(grains)).selectExpr("INT(id) AS grain")
+    sizes = ", ".join(f"hll_sketch_estimate(hll_sketch_agg({name}, {HLL_BITS}))" for name in hashes)
+    return aggregate(
+        union_all([cells, even_if_empty]),
+        ["grain"],
+        "count(hash_0) AS n_trips",
+        f"array({sizes}) AS sizes",
+    ).selectExpr(
+        f"elt(grain + 1, {', '.join(map(repr, grains))}) AS time_grain",
+        "inline(transform(sizes, (size, mask) -> "
+        "struct(mask AS dimension_mask, n_trips, size AS approx_cells)))",
     )
-    sizes = hashed.selectExpr(f"array({', '.join(candidates)}) AS sizes")
-    return sizes.selectExpr("inline(sizes)")
 
 
 def exact_sizes(

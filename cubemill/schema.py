@@ -57,6 +57,9 @@ ARRIVAL_ORDER = tuple(ARRIVAL_TYPES)
 BATCH_SECONDS = 5
 BATCH_TYPES = {"batch_start": "timestamp_ntz"}
 
+# A run is one pass over a stream, however often it is stopped and resumed. A replay is a new run.
+RUN_TYPES = {"run_id": "bigint"}
+
 # Where a streamed line came from.
 ORIGIN_TYPES = {"topic": "string", **ARRIVAL_TYPES, **BATCH_TYPES}
 

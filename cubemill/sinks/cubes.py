@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cubemill.operators.cubes import finish_cells, single_fact_cells
 from cubemill.plans.spec import CubeSpec
-from cubemill.schema import TRIP_TYPES
+from cubemill.schema import BATCH_TYPES, RUN_TYPES, TRIP_TYPES
 from cubemill.sinks.parquet import KeyedTable
 
 
@@ -38,7 +38,7 @@ class CubeTable(KeyedTable):
             descending=spec.dimensions[:1],
             version=tuple(self.version_types),
             combine={**spec.merges, **dict.fromkeys(self.tally_types, "sum")},
-            together=1 if spec.time and spec.time.grain == "second" else None,
+            together=[spec.time.name] if spec.time else (),
             meaning=f"{spec.time.field} by {spec.time.grain}" if spec.time else "",
         )
 
@@ -78,7 +78,7 @@ class LatestCube(CubeTable):
     leaves the cube as it was. History without a ``batch_start`` is older than any batch.
     """
 
-    version_types = {"batch_start": "timestamp_ntz", "run_id": "bigint"}
+    version_types = {**BATCH_TYPES, **RUN_TYPES}
 
     def seed(self, facts: DataFrame, write_id: str = "seed", run_id: int = 0) -> None:
         if "batch_start" not in facts.columns:

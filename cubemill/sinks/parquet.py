@@ -12,11 +12,11 @@ import json
 import re
 import time
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import takewhile
+from itertools import dropwhile, takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cubemill.folders import Folder
@@ -90,6 +90,13 @@ class ParquetTable:
         """The rows that one write brought."""
         return self._read([part for part in self._parts() if part.write_id == write_id][:1])
 
+    def appended_after(self, write_id: str) -> DataFrame:
+        """The rows that were appended after a given write."""
+        parts = list(dropwhile(lambda part: part.write_id != write_id, self._parts()))
+        if not parts or parts[-1].number - parts[0].number >= len(parts):
+            raise LookupError(f"{self.path} no longer tells what was appended after {write_id}")
+        return self._read([part for part in parts[1:] if part.since == part.number])
+
     def append(self, rows: DataFrame, write_id: str | None = None) -> None:
         """Add rows, unless a write with this id has already succeeded."""
         if not self.holds(write_id):
@@ -231,7 +238,8 @@ class KeyedTable(ParquetTable):
         descending: Key columns that are sorted downwards.
         version: Columns whose greatest values, compared in order, mark the row that wins.
         combine: For the other columns, the aggregate that combines rows of equal key and version.
-        together: How many leading key columns decide the file of a row; by default all do.
+        together: Leading key columns. Rows that agree in them go to the same file.
+        in_ranges: Sort across files too, at the cost of a pass that samples the keys.
         **options: As for :class:`ParquetTable`. Partition columns must lead the key.
     """
 
@@ -245,7 +253,8 @@ class KeyedTable(ParquetTable):
         descending: Sequence[str] = (),
         version: Sequence[str] = (),
         combine: Mapping[str, str] | None = None,
-        together: int | None = None,
+        together: Sequence[str] = (),
+        in_ranges: bool = False,
         **options,
     ):
         if not version and not combine:
@@ -255,10 +264,18 @@ class KeyedTable(ParquetTable):
         self._descending = tuple(descending)
         self._version = tuple(version)
         self._combine = dict(combine or {})
-        self._together = together
+        self._together = tuple(together)
+        self._in_ranges = in_ranges
 
-    def _read(self, parts: Sequence[_Part]) -> DataFrame:
-        rows = super()._read(parts)
+    def read_some(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Like ``narrow(read())``, but narrowing the stored rows before they are shuffled.
+
+        For a key that it keeps, ``narrow`` may drop only versions that cannot win.
+        """
+        return self._read(self._live_parts(), narrow)
+
+    def _read(self, parts: Sequence[_Part], narrow=lambda rows: rows) -> DataFrame:
+        rows = narrow(super()._read(parts))
         if len(parts) <= 1:
             return rows
         if self._combine and self._version and self.key:
@@ -270,13 +287,17 @@ class KeyedTable(ParquetTable):
         if not self.key:
             return self._newest(self._combined(rows))
         order = [F.desc(name) if name in self._descending else F.asc(name) for name in self.key]
-        ranges = order[: self._together]
         if self._combine:
-            rows = self._newest(self._combined(rows).repartitionByRange(*ranges))
+            rows = self._newest(self._distributed(self._combined(rows), order))
         else:
-            rows = self._newest(rows).repartitionByRange(*ranges)
+            rows = self._distributed(self._newest(rows), order)
         return rows.sortWithinPartitions(*order)
 
+    def _distributed(self, rows: DataFrame, order: Sequence[Column]) -> DataFrame:
+        if self._in_ranges:
+            return rows.repartitionByRange(*order)
+        return rows.repartition(*self._together) if self._together else rows
+
     def _combined(self, rows: DataFrame) -> DataFrame:
         if not self._combine:
             return rows
@@ -293,8 +314,26 @@ class KeyedTable(ParquetTable):
 
 
 def totals_table(
-    spark: SparkSession, path: str, key_types: Mapping[str, str], sum_types: Mapping[str, str]
+    spark: SparkSession,
+    path: str,
+    key_types: Mapping[str, str],
+    sum_types: Mapping[str, str],
+    version_types: Mapping[str, str] | None = None,
 ) -> KeyedTable:
-    """A keyed table in which the values written under one key add up."""
-    combine = dict.fromkeys(sum_types, "sum")
-    return KeyedTable(spark, path, {**key_types, **sum_types}, tuple(key_types), combine=combine)
+    """A keyed table in which the values written under one key, and its newest version, add up."""
+    version_types = version_types or {}
+    return KeyedTable(
+        spark,
+        path,
+        {**key_types, **sum_types, **version_types},
+        tuple(key_types),
+        version=tuple(version_types),
+        combine=dict.fromkeys(sum_types, "sum"),
+    )
+
+
+def save(rows: DataFrame, path: str) -> DataFrame:
+    """Make rows the whole content of the table at a path, and read them back."""
+    table = ParquetTable(rows.sparkSession, path, dict(rows.dtypes))
+    table.replace(rows)
+    return table.read()

@@ -52,7 +52,7 @@ class ParquetStore:
             (PICKUP, *spec.dimensions),
             descending=spec.dimensions[:1],
             version=["written_at"],
-            together=1,
+            together=[PICKUP],
         )
 
     def upsert(self, spec: CubeSpec, rows: DataFrame, write_id: str) -> None:

@@ -42,5 +42,6 @@ def keyed_trip_table(spark: SparkSession, path: str) -> KeyedTable:
         TRIP_KEY,
         descending=[PICKUP],
         version=ARRIVAL_ORDER,
+        in_ranges=True,
         optional=ARRIVAL_ORDER,
     )

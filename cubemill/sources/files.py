@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cubemill.operators.parsing import parse_lines
 
+# By default a file stream ignores a new file dated a week before the newest one that it has seen.
+ANY_FILE_AGE = "36500d"
+
 # What Spark calls the folder of an empty partition value.
 _EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 
@@ -26,7 +29,7 @@ class CsvFolder:
     max_files_per_read: int | None = None
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        reader = spark.readStream.option("recursiveFileLookup", True)
+        reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
         if self.max_files_per_read:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_read)
         lines = reader.text(self.path, lineSep="\n")

@@ -11,6 +11,7 @@ from cubemill.folders import Folder
 from cubemill.functions.times import time_literal
 from cubemill.operators.parsing import parse_messages
 from cubemill.schema import MESSAGE_TYPES, ddl
+from cubemill.sources.files import ANY_FILE_AGE
 
 DEFAULT_TOPICS = "yellow"
 
@@ -36,7 +37,7 @@ class MessageLog:
     max_bytes_per_read: int | None = None
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        reader = spark.readStream.schema(ddl(MESSAGE_TYPES))
+        reader = spark.readStream.schema(ddl(MESSAGE_TYPES)).option("maxFileAge", ANY_FILE_AGE)
         if self.max_files_per_read:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_read)
         if self.max_bytes_per_read:
@@ -81,6 +82,8 @@ class KafkaTopics:
             "kafka.bootstrap.servers": self.brokers,
             "subscribe": self.topics,
             "startingOffsets": "earliest",
+            # Splits a busy topic partition among tasks.
+            "maxRecordsPerPartition": "250000",
         }
         if self.max_messages_per_read:
             options["maxOffsetsPerTrigger"] = str(self.max_messages_per_read)

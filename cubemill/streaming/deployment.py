@@ -122,7 +122,7 @@ class Deployment:
                 "ask for a replay to read the source from its start again"
             )
         if archived:
-            self._fill_new_cubes(archived, run_id or 0)
+            self._fill_cubes(archived, run_id or 0)
         outputs = [self._gate or self._output]
         progress = self.locations.progress
         return runner.start(self.spark, source, outputs, progress, trigger_seconds, replay)
@@ -162,12 +162,16 @@ class Deployment:
             location.selectExpr(hour, "1L location_cells", "n_rows location_trips"),
         )
 
-    def _fill_new_cubes(self, archived: str, run_id: int) -> None:
-        """Seed never-written cubes under the id of the archive's latest write.
+    def _fill_cubes(self, archived: str, run_id: int) -> None:
+        """Give a new cube, or one that was left out for a while, the archived trips that it lacks.
 
-        If that write belongs to a read which is about to be retried, the cube then skips it just
-        as the archive does, so there is neither a gap nor an overlap.
+        They are written under the id of the archive's latest write. If that belongs to a read which
+        is about to be retried, the cube then skips the read just as the archive does, so there is
+        neither a gap nor an overlap.
         """
         for to in self._to_cubes:
-            if to.cube.last_write_id() is None:
+            applied = to.cube.last_write_id()
+            if applied is None:
                 to.cube.seed(to.admit(self.archive.read()), archived, run_id)
+            elif applied != archived and to.cube in self.extra_cubes.values():
+                to.cube.seed(to.admit(self.archive.appended_after(applied)), archived, run_id)

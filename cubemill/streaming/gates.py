@@ -4,9 +4,8 @@ from pyspark.sql import Row, SparkSession
 
 from cubemill.functions.times import time_literal
 from cubemill.operators.archive import unseen_trips
-from cubemill.operators.frames import no_rows
 from cubemill.operators.parsing import IS_BAD_LINE, IS_TRIP
-from cubemill.schema import ARRIVAL_ORDER, ORIGIN_TYPES, TRIP_TYPES
+from cubemill.schema import ARRIVAL_ORDER, ORIGIN_TYPES, RUN_TYPES, TRIP_TYPES
 from cubemill.sinks.parquet import ParquetTable
 from cubemill.streaming.runner import Output, Read, deliver
 
@@ -40,12 +39,12 @@ class StrictGate:
     def __init__(self, spark: SparkSession, path: str, output: Output):
         self.output = output
         self.error: BadLineError | None = None
-        self._waiting = ParquetTable(spark, path, _LINE_TYPES)
+        self._waiting = ParquetTable(spark, path, {**_LINE_TYPES, **RUN_TYPES})
 
     def write(self, read: Read) -> None:
         if self._waiting.holds(read.write_id):
             return
-        lines = self._waiting.read().unionByName(read.lines.selectExpr(*_LINE_TYPES))
+        lines = read.of_this_run(self._waiting.read()).unionByName(read.lines)
         culprit = None
         if read.n_bad_lines:
             culprit = read.lines.where(IS_BAD_LINE).orderBy(*ARRIVAL_ORDER).first()
@@ -54,15 +53,15 @@ class StrictGate:
         if culprit:
             self.error = BadLineError(culprit)
             raise self.error
-        self._waiting.replace(lines.where(f"batch_start >= {held_from}"), read.write_id)
+        held = lines.where(f"batch_start >= {held_from}")
+        self._waiting.replace(read.with_run_id(held), read.write_id)
 
     def finish(self, run_id: int) -> None:
         """Release the last batch of a stream that has ended."""
-        lines = self._waiting.read()
+        lines = self._waiting.read().where(f"run_id = {run_id}").drop("run_id")
         if not lines.isEmpty():
-            write_id = f"{self._waiting.last_write_id()}_rest"
-            deliver(lines, run_id, write_id, self.output)
-            self._waiting.replace(no_rows(lines.sparkSession, _LINE_TYPES), write_id)
+            deliver(lines, run_id, f"{self._waiting.last_write_id()}_rest", self.output)
+            self._waiting.clear()
 
 
 class ResendGate:

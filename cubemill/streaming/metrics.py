@@ -1,4 +1,4 @@
-"""What each batch brought and wrote, kept in metrics tables."""
+"""What each batch brought and wrote, kept in metrics tables. A replay counts its batches afresh."""
 
 from collections.abc import Sequence
 
@@ -14,7 +14,7 @@ from cubemill.operators.running import best_before
 from cubemill.operators.trips import readable_trips
 from cubemill.plans.presets import SERVING_CUBES
 from cubemill.plans.spec import CubeSpec
-from cubemill.schema import BATCH_SECONDS, BATCH_TYPES
+from cubemill.schema import BATCH_SECONDS, BATCH_TYPES, RUN_TYPES
 from cubemill.sinks.cubes import LatestCube
 from cubemill.sinks.parquet import ParquetTable, totals_table
 from cubemill.streaming.outputs import ToCube
@@ -34,7 +34,8 @@ class BatchCounts:
     }
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = totals_table(spark, path, BATCH_TYPES, dict.fromkeys(self._COUNTED, "bigint"))
+        counts = dict.fromkeys(self._COUNTED, "bigint")
+        self.table = totals_table(spark, path, BATCH_TYPES, counts, RUN_TYPES)
 
     @classmethod
     def count(cls, lines: DataFrame) -> DataFrame:
@@ -43,7 +44,7 @@ class BatchCounts:
         return aggregate(lines, ["batch_start"], *counts)
 
     def write(self, read: Read) -> None:
-        self.table.append(self.count(read.lines), read.write_id)
+        self.table.append(read.with_run_id(self.count(read.lines)), read.write_id)
 
     def report(self) -> DataFrame:
         """The counts with ``skipped`` (no trips) and ``idle_before`` (silent spans before it)."""
@@ -53,7 +54,10 @@ class BatchCounts:
         )
         spans = f"{seconds_between('previous', 'batch_start')} DIV {BATCH_SECONDS}"
         return batches.selectExpr(
-            *self.table.types, "n_trips = 0 AS skipped", f"coalesce({spans} - 1, 0) AS idle_before"
+            "batch_start",
+            *self._COUNTED,
+            "n_trips = 0 AS skipped",
+            f"coalesce({spans} - 1, 0) AS idle_before",
         )
 
 
@@ -73,19 +77,22 @@ class CellCounts:
 
     def __init__(self, spark: SparkSession, folder: str):
         counts = {"n_cells": "bigint"}
-        self.table = totals_table(spark, f"{folder}/counts", _CUBE_BATCH_TYPES, counts)
-        self._last_batch = ParquetTable(spark, f"{folder}/last_batch", self._CELL)
+        self.table = totals_table(spark, f"{folder}/counts", _CUBE_BATCH_TYPES, counts, RUN_TYPES)
+        self._last_batch = ParquetTable(spark, f"{folder}/last_batch", {**self._CELL, **RUN_TYPES})
 
     def write(self, read: Read) -> None:
         if not read.n_trips:
             return
         trips = readable_trips(read.trips)
         cells = stack_serving_cubes({spec: _batch_keys(trips, spec) for spec in SERVING_CUBES})
-        counted = self._last_batch.read(before=read.write_id)
+        counted = read.of_this_run(self._last_batch.read(before=read.write_id))
         new = cells.distinct().join(counted, list(self._CELL), "left_anti")
-        self.table.append(new.selectExpr("*", "1L AS n_cells"), read.write_id)
+        self.table.append(read.with_run_id(new.selectExpr("*", "1L AS n_cells")), read.write_id)
         last = union_all([cells, counted]).where(f"batch_start = {time_literal(read.last_batch)}")
-        self._last_batch.replace(last.distinct(), read.write_id)
+        self._last_batch.replace(read.with_run_id(last.distinct()), read.write_id)
+
+    def report(self) -> DataFrame:
+        return self.table.read().drop("run_id")
 
 
 class CellOverwrites:
@@ -100,22 +107,26 @@ class CellOverwrites:
             raise ValueError("only cubes over time in which the latest batch wins have overwrites")
         self.cubes = cubes
         counts = {"n_cells": "bigint", "n_inserted": "bigint"}
-        self.table = totals_table(spark, path, _CUBE_BATCH_TYPES, counts)
+        self.table = totals_table(spark, path, _CUBE_BATCH_TYPES, counts, RUN_TYPES)
 
     def write(self, read: Read) -> None:
         if read.n_trips and not self.table.holds(read.write_id):
-            self.table.append(union_all(self._count(to, read) for to in self.cubes), read.write_id)
+            counts = union_all(self._count(to, read) for to in self.cubes)
+            self.table.append(read.with_run_id(counts), read.write_id)
 
     def report(self) -> DataFrame:
-        return self.table.read().selectExpr("*", "n_cells - n_inserted AS n_replaced")
+        counts = self.table.read().drop("run_id")
+        return counts.selectExpr("*", "n_cells - n_inserted AS n_replaced")
 
     @staticmethod
     def _count(to: ToCube, read: Read) -> DataFrame:
         key, cells = list(to.cube.key), _batch_keys(to.admit(read.trips), to.cube.spec).distinct()
         stored = on_same_days(to.cube.read(before=read.write_id), cells, key[0])
-        compared = cells.join(stored.selectExpr(*key, "batch_start AS stored_batch"), key, "left")
+        versions = stored.selectExpr(*key, "batch_start AS stored_batch", "run_id")
+        counted_before = f"batch_start <=> stored_batch AND run_id <=> {read.run_id}"
         first_batch = f"min(batch_start) OVER (PARTITION BY {', '.join(key)})"
-        return compared.where("NOT batch_start <=> stored_batch").selectExpr(
+        new = cells.join(versions, key, "left").where(f"NOT ({counted_before})")
+        return new.selectExpr(
             f"{text_literal(to.cube.spec.name)} AS cube_name",
             "batch_start",
             "1L AS n_cells",

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cubemill.functions.times import time_literal
 from cubemill.operators.conform import FITS, conform
 from cubemill.operators.cubes import finish_cells
 from cubemill.operators.pruning import on_same_days
 from cubemill.plans.spec import CubeSpec
 from cubemill.schema import PICKUP
-from cubemill.sinks.cubes import CubeTable
+from cubemill.sinks.cubes import CubeTable, LatestCube
 from cubemill.sinks.parquet import ParquetTable
 from cubemill.sinks.serving import ServingStore
 from cubemill.streaming.runner import Read
@@ -57,6 +58,13 @@ class ToServingTable:
             return
         spec = self.cube.spec
         touched = self.cube.written_by(read.write_id).select(*spec.key)
-        stored = on_same_days(self.cube.read(), touched, spec.time.name)
-        cells = finish_cells(stored.join(touched, list(spec.key), "left_semi"), spec)
+
+        def only_touched(stored: DataFrame) -> DataFrame:
+            if isinstance(self.cube, LatestCube):
+                stored = stored.where(f"batch_start >= {time_literal(read.first_batch)}")
+            else:
+                stored = on_same_days(stored, touched, spec.time.name)
+            return stored.join(touched, list(spec.key), "left_semi")
+
+        cells = finish_cells(self.cube.read_some(only_touched), spec)
         self.table.upsert(cells.withColumnRenamed(spec.time.name, PICKUP), read.write_id)

@@ -57,6 +57,14 @@ class Read:
     def trips(self) -> DataFrame:
         return valid_trips(self.lines)
 
+    def with_run_id(self, rows: DataFrame) -> DataFrame:
+        """Mark rows as belonging to this read's run."""
+        return rows.selectExpr("*", f"{self.run_id}L AS run_id")
+
+    def of_this_run(self, rows: DataFrame) -> DataFrame:
+        """The marked rows that this read's run left behind, without the mark."""
+        return rows.where(f"run_id = {self.run_id}").drop("run_id")
+
 
 class Output(Protocol):
     """Something that a stream keeps up to date. Writing a read again must change nothing."""
@@ -135,6 +143,8 @@ def start(
     run_id = progress.open_run(replay)
 
     def on_read(rows: DataFrame, read_no: int) -> None:
+        # This is the stream's own session. A read is cached too briefly to repay compression.
+        rows.sparkSession.conf.set("spark.sql.inMemoryColumnarStorage.compressed", False)
         lines = source.parse(spread(rows))
         deliver(lines, run_id, f"run{run_id}_read{read_no}", InOrder(*outputs))
 

@@ -53,13 +53,13 @@ class ClosingWindows:
         trips = usable_trips(read.trips)
         self._clock.replace(self._advance_clock(trips, read.write_id), read.write_id)
         closes_at = f"window_start + INTERVAL {self.window_seconds + self.delay_seconds} SECONDS"
-        judged = (
+        timed = (
             trips.join(self._clock.read(), "batch_start")
             .selectExpr("*", f"{floor_time('pickup_time', self.window_seconds)} AS window_start")
             .selectExpr("*", f"({closes_at} <= earlier_pickup) IS TRUE AS is_late")
         )
-        self.late_trips.append(judged.where("is_late"), read.write_id)
-        cells = judged.selectExpr(
+        self.late_trips.append(timed.where("is_late"), read.write_id)
+        cells = timed.selectExpr(
             *self._KEY,
             "BIGINT(NOT is_late) AS n_trips",
             "BIGINT(is_late) AS n_late",

@@ -56,6 +56,8 @@ class PiecewiseCube:
     the removal of the old pieces that follows may fail or be repeated without harm.
     """
 
+    _FOLD_TYPES = {"n_batches": "bigint", "folded_before": "timestamp_ntz", "pickup_day": "date"}
+
     def __init__(self, spark: SparkSession, folder: str, spec: CubeSpec):
         self.spec = spec
         types = spec.stored_types(TRIP_TYPES)
@@ -69,9 +71,10 @@ class PiecewiseCube:
         self.folded = KeyedTable(
             spark,
             f"{folder}/folded",
-            {**types, "n_batches": "bigint", "folded_before": "timestamp_ntz", "pickup_day": "date"},
+            {**types, **self._FOLD_TYPES},
             ("pickup_day", *spec.key),
             combine={**spec.merges, "n_batches": "sum", "folded_before": "max"},
+            in_ranges=True,
             partition_by=["pickup_day"],
         )
         self._horizon: datetime | None = None
@@ -80,27 +83,30 @@ class PiecewiseCube:
 
     def add(self, facts: DataFrame, write_id: str, run_id: int = 0) -> None:
         """Store the pieces of facts that carry a ``batch_start``."""
-        pieces = single_fact_cells(facts, self.spec, "batch_start")
-        if self._horizon and not facts.where(f"NOT {self._counts}").isEmpty():
-            overdue = partial_cells(facts.where(f"NOT {self._counts}"), self.spec, ["batch_start"])
-            self._append_folded(overdue, self._horizon, write_id)
-        self.recent.append(pieces.where(self._counts), write_id)
+        if self.recent.holds(write_id):
+            return
+        overdue = facts.where(f"NOT {self._is_unfolded}")
+        if self._horizon and not overdue.isEmpty():
+            pieces = partial_cells(overdue, self.spec, per=["batch_start"])
+            self._append_folded(pieces, self._horizon, write_id)
+        timely = facts.where(self._is_unfolded)
+        self.recent.append(single_fact_cells(timely, self.spec, "batch_start"), write_id)
 
     def fold(self, before: datetime) -> None:
         """Fold the pieces of all batches that start before a time into one piece per cell."""
         if self._horizon is None or self._horizon < before:
-            due = self.recent.read().where(self._counts)
+            due = self.recent.read().where(self._is_unfolded)
             self._append_folded(due.where(f"batch_start < {time_literal(before)}"), before)
             self._horizon = before
-        self.recent.replace(self.recent.read().where(self._counts))
+        self.recent.replace(self.recent.read().where(self._is_unfolded))
 
     def read(self) -> DataFrame:
         """All pieces with ``n_batches``. A folded piece has no ``batch_start``."""
-        recent = self.recent.read().where(self._counts).selectExpr("*", "1L AS n_batches")
+        recent = self.recent.read().where(self._is_unfolded).selectExpr("*", "1L AS n_batches")
         return union_all([recent, self.folded.read().drop("folded_before", "pickup_day")])
 
     @property
-    def _counts(self) -> str:
+    def _is_unfolded(self) -> str:
         return f"(batch_start >= {time_literal(self._horizon)})" if self._horizon else "true"
 
     def _append_folded(
@@ -137,5 +143,5 @@ class AgeingCube:
         self.table.append(single_fact_cells(facts, self.spec, grain), write_id)
 
     def age(self, days_before: date, hours_before: date) -> None:
-        """Merge the cells before the first date into days, and those before the second into hours."""
+        """Merge cells before the first date into days, and those before the second into hours."""
         self.table.replace(coarsen_by_age(self.table.read(), days_before, hours_before))

@@ -1,8 +1,8 @@
 import os
 
 import pytest
-from pyspark.sql import SparkSession
 
+from cubemill.session import session_builder
 from tests import made_up
 
 
@@ -10,12 +10,14 @@ from tests import made_up
 def spark(tmp_path_factory):
     # A zone with daylight saving, so that any dependence on the session's zone shows.
     return (
-        SparkSession.builder.master("local[*]")
+        session_builder()
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("workspace")))
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.default.parallelism", "3")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.debug.maxToStringFields", "100")
         .config("spark.sql.ui.retainedExecutions", "20")
         .getOrCreate()
     )

@@ -55,8 +55,9 @@ _TABLES = {
 
 
 def trip(pickup="2016-01-01 00:00:00", dropoff="2016-01-01 00:10:00", **changes) -> dict:
-    values = (1, str(pickup), str(dropoff), 1, 1.5, 1, "N", 100, 200, 1, 8.2, 0.0, 0.5, 1.0, 0.0, 0.3)
-    return {**dict(zip(TRIP_COLUMNS, (*values, 10.0))), **changes}
+    ride = (1, str(pickup), str(dropoff), 1, 1.5, 1, "N", 100, 200, 1)
+    amounts = (8.2, 0.0, 0.5, 1.0, 0.0, 0.3, 10.0)
+    return {**dict(zip(TRIP_COLUMNS, ride + amounts)), **changes}
 
 
 def line(**changes) -> str:

@@ -19,8 +19,9 @@ def test_jobs_are_listed_with_their_purpose(capsys):
 
 def test_a_job_writes_its_result(spark, awkward_dir, tmp_path):
     output = str(tmp_path / "cube")
-    main(["run", "cube_payment", "--data", awkward_dir, "--output", output])
-    assert_same_rows(spark.read.parquet(output), duck(awkward_dir).sql(defining_sql("cube_payment")))
+    main(["run", "cube_payment", "--data", awkward_dir, "--result", output])
+    expected = duck(awkward_dir).sql(defining_sql("cube_payment"))
+    assert_same_rows(spark.read.parquet(output), expected)
 
 
 def test_streaming_replaying_and_compacting(spark, awkward_dir, tmp_path, capsys):

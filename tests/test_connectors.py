@@ -14,6 +14,7 @@ def test_kafka_is_read_from_the_earliest_offset_of_every_topic():
         "kafka.bootstrap.servers": "broker:9092",
         "subscribe": "yellow,green",
         "startingOffsets": "earliest",
+        "maxRecordsPerPartition": "250000",
         "maxOffsetsPerTrigger": "500",
     }
 

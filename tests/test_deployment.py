@@ -73,9 +73,9 @@ class Site:
 
     def crash_at(self, cube_name, **options):
         deployment = self.open(**options)
-        with mock.patch.object(deployment.cubes[cube_name], "add", side_effect=OSError("disk gone")):
-            with pytest.raises(StreamingQueryException, match="disk gone"):
-                deployment.catch_up(self.log)
+        crash = mock.patch.object(deployment.cubes[cube_name], "add", side_effect=OSError("gone"))
+        with crash, pytest.raises(StreamingQueryException, match="OSError: gone"):
+            deployment.catch_up(self.log)
         return deployment
 
 
@@ -104,7 +104,7 @@ def test_a_late_trip_replaces_or_adds_to_its_cell(site, accumulate, expected):
     assert deployment.archive.read().count() == 6
     batches = sorted(deployment.batch_counts.report().collect())
     assert [(row.n_trips, row.skipped) for row in batches] == [(4, False), (2, False), (0, True)]
-    written = sorted(deployment.cell_counts.table.read().collect())
+    written = sorted(deployment.cell_counts.report().collect())
     assert [(row.cube_name, row.n_cells) for row in written] == [
         ("location", 2),
         ("location", 2),
@@ -118,7 +118,7 @@ def test_cells_of_a_batch_in_two_reads_are_counted_once(site):
     site.send(0, SECOND)
     deployment = site.run()
     assert cells(deployment) == ACCUMULATED
-    counts = {row.cube_name: row.n_cells for row in deployment.cell_counts.table.read().collect()}
+    counts = {row.cube_name: row.n_cells for row in deployment.cell_counts.report().collect()}
     assert counts == {"payment": 4, "location": 3}
 
 
@@ -154,6 +154,8 @@ def test_a_replay_copies_the_archive_and_leaves_the_cubes(site):
     replayed = site.run(replay=True)
     assert replayed.archive.read().count() == 12
     assert cells(replayed) == REPLACED
+    assert [row.n_trips for row in sorted(replayed.batch_counts.report().collect())] == [4, 2]
+    assert [row.n_cells for row in sorted(replayed.cell_counts.report().collect())] == [2, 2, 3, 2]
 
 
 def test_lost_progress_causes_no_silent_replay(site, tmp_path):
@@ -182,6 +184,13 @@ def test_a_cube_added_after_a_crash_has_no_gap_or_overlap(site):
     assert cube.cells("n_seeded").collect() == [(MIDNIGHT, 200, 7, 7.0, 24.0, 6)]
 
 
+def test_a_cube_that_was_left_out_for_a_while_catches_up(site):
+    for batch_no, extra_cubes in enumerate([[HOURLY_DROPOFF], [], [HOURLY_DROPOFF]]):
+        site.send(batch_no, SECOND)
+        deployment = site.run(extra_cubes=extra_cubes)
+    assert deployment.extra_cubes[HOURLY_DROPOFF.name].cells().first().n_trips == 6
+
+
 def test_the_merge_mode_of_stored_cubes_cannot_change(site):
     site.open()
     with pytest.raises(ValueError, match="different table"):

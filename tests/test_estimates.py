@@ -1,6 +1,7 @@
 """Sketches, samples and cube planning against exact counts and brute force."""
 
 import itertools
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -9,7 +10,7 @@ import pytest
 from cubemill.jobs import estimates
 from cubemill.operators.sampling import stratified_sample
 from cubemill.plans.sizing import choose_greedily, exact_sizes
-from cubemill.schema import TRIP_COLUMNS
+from cubemill.schema import ROUTE, TRIP_COLUMNS
 from tests.compare import ask, duck
 
 
@@ -50,7 +51,7 @@ def test_route_counts_and_their_subtotals_are_close(spark, data_dir):
 
 def test_quantiles_are_within_their_rank_error(spark, data_dir, trips):
     rows = estimates.approx_amount_quantiles(spark, data_dir).collect()
-    assert sorted(map(str, (row[0] for row in rows))) == sorted(map(str, {*trips.pulocationid, None}))
+    assert Counter(row.pulocationid for row in rows) == Counter({*trips.pulocationid, None})
     for zone, n_trips, *quantiles in rows:
         amounts = (trips if zone is None else trips[trips.pulocationid == zone]).total_amount
         assert n_trips == len(amounts)
@@ -72,7 +73,7 @@ def test_cube_sizes_are_close(spark, data_dir, trips):
 
 
 def test_greedy_choice_matches_brute_force(spark, data_dir, trips):
-    names = ("pickup_hour", "vendorid", "payment_type", "ratecodeid", "pulocationid", "dolocationid")
+    names = ("pickup_hour", "vendorid", "payment_type", "ratecodeid", *ROUTE)
     sizes = [n_cells(trips, members(names, mask)) for mask in range(64)]
 
     def cost(stored):
@@ -154,8 +155,8 @@ def test_sample_depends_on_the_seed_but_not_on_partitioning(spark):
 def test_sampled_estimates_lie_within_five_standard_errors(spark, data_dir):
     exact = ask(
         data_dir,
-        "SELECT pickup_day, payment_type, count(*), sum(passenger_count), sum(passenger_count ** 2) "
-        "FROM usable_archived GROUP BY ALL HAVING count(*) >= 200",
+        "SELECT pickup_day, payment_type, count(*), sum(passenger_count), "
+        "sum(passenger_count ** 2) FROM usable_archived GROUP BY ALL HAVING count(*) >= 200",
     ).fetchall()
     rows = estimates.sampled_cube_estimates(spark, data_dir).collect()
     assert sorted(rows) == sorted(estimates.sampled_cube_estimates(spark, data_dir).collect())

@@ -1,6 +1,7 @@
 """Loading CSV files from a folder."""
 
 import gzip
+import os
 from datetime import datetime
 
 from cubemill.plans.presets import PAYMENT
@@ -26,6 +27,7 @@ def test_each_file_is_loaded_once_across_restarts(spark, tmp_path):
     load()
     (drops / "depot" / "again.csv.gz").write_bytes(gzip.compress(EXPORT.encode()))
     (drops / "header.csv").write_text(f"{HEADER}\n")
+    os.utime(drops / "header.csv", (1e9, 1e9))
     load()
     loader = load()
 

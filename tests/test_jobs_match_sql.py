@@ -22,3 +22,22 @@ def test_job_matches_its_sql(spark, request, tables, name):
 def test_other_jobs_cope_with_empty_tables(spark, empty_dir, name):
     fixed_sizes = {"approx_cube_sizes": 64, "choose_cubes_greedy": 6}
     assert len(JOBS[name](spark, empty_dir).collect()) == fixed_sizes.get(name, 0)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "upsert_payment_cube",
+        "merge_feed_into_hourly_cube",
+        "halt_on_bad_batch",
+        "subscribe_topic_lines",
+        "stream_sliding_zone_totals",
+        "conform_to_table",
+        "fold_finished_batches",
+        "dedupe_archive",
+    ],
+)
+def test_running_again_on_the_same_stores_changes_nothing(spark, awkward_dir, tmp_path, name):
+    JOBS[name](spark, awkward_dir, output_dir=str(tmp_path))
+    again = JOBS[name](spark, awkward_dir, output_dir=str(tmp_path))
+    assert_same_rows(again, duck(awkward_dir).sql(defining_sql(name)))

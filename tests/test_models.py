@@ -1,4 +1,4 @@
-"""Learned models, judged on trips that they have not seen."""
+"""Learned models, measured on trips that they have not seen."""
 
 from datetime import datetime, timedelta
 
@@ -112,8 +112,8 @@ def test_demand_forecast_beats_last_week_and_the_mean(spark, request, tables):
 @both_tables
 def test_zone_clusters_are_tight_and_numbered_in_order(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    trips = ask(data_dir, "SELECT pulocationid, hour(pickup_time) AS hour FROM usable_archived").df()
-    counts = pd.crosstab(trips.pulocationid, trips.hour)
+    trips = ask(data_dir, "SELECT pulocationid, hour(pickup_time) AS h FROM usable_archived").df()
+    counts = pd.crosstab(trips.pulocationid, trips.h)
     counts = counts[counts.sum(axis=1) >= 50]
     profiles = counts.div(counts.sum(axis=1), axis=0)
 
@@ -133,7 +133,8 @@ def test_few_profiles_get_a_cluster_each(spark, tmp_path):
         for zone, hour in enumerate([9, 3, 9, 3, 3, 9])
         for _ in range(50 + zone)
     ]
-    zones = learning.zone_profile_clusters(spark, made_up.write_tables(tmp_path, trip_archive=trips))
+    data_dir = made_up.write_tables(tmp_path, trip_archive=trips)
+    zones = learning.zone_profile_clusters(spark, data_dir)
     assert [row[2:] for row in sorted(zones.collect())] == [(n, 0) for n in [1, 2, 1, 2, 2, 1]]
 
 

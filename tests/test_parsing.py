@@ -1,7 +1,7 @@
 """The rules for lines, fields and numbers. All corrupted text here is made up for the tests."""
 
-import math
 from datetime import datetime
+from math import inf
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -56,10 +56,11 @@ def test_each_line_gets_its_verdict(spark):
 
 
 def test_numbers_are_read_in_all_their_spellings(spark):
-    doubles = {".5": 0.5, "5.": 5, "+1E2": 100, " -3\t": -3, "-Infinity": -math.inf, "1e999": math.inf}
+    doubles = {".5": 0.5, "5.": 5, "+1E2": 100, " -3\t": -3, "-Infinity": -inf, "1e999": inf}
     ints = {"0077": 77, "+1": 1, "-2147483648": -(2**31)}
     body = [*(line(extra=text) for text in doubles), *(line(vendorid=text) for text in ints)]
-    trips = valid_trips(parse_messages(messages_of(spark, ["\n".join(body)]))).sort("line_no").collect()
+    messages = messages_of(spark, ["\n".join(body)])
+    trips = valid_trips(parse_messages(messages)).sort("line_no").collect()
     assert [row.extra for row in trips[: len(doubles)]] == [*doubles.values()]
     assert [row.vendorid for row in trips[len(doubles) :]] == [*ints.values()]
 
@@ -70,10 +71,11 @@ def test_columns_that_a_query_ignores_are_validated_too(spark):
 
 
 _SNIPPETS = st.sampled_from([b"\n", b",", b"\r", b"a", b" ", "é".encode(), b"\xff", b"\xe2\x82"])
+_VALUES = st.none() | st.lists(_SNIPPETS, max_size=8).map(b"".join)
 
 
 @settings(max_examples=8, deadline=None, database=None)
-@given(st.lists(st.none() | st.lists(_SNIPPETS, max_size=8).map(b"".join), min_size=40, max_size=60))
+@given(st.lists(_VALUES, min_size=40, max_size=60))
 def test_cutting_agrees_with_plain_python(spark, values):
     expected = [
         (offset, line_no, text, len(cut(text, ",")))
@@ -82,7 +84,8 @@ def test_cutting_agrees_with_plain_python(spark, values):
         for line_no, text in enumerate(cut(value.decode(errors="replace"), "\n"), 1)
     ]
     lines = describe_lines(messages_of(spark, values))
-    assert sorted(lines.select("msg_offset", "line_no", "line_text", "n_fields").collect()) == expected
+    found = lines.select("msg_offset", "line_no", "line_text", "n_fields").collect()
+    assert sorted(found) == expected
 
 
 def test_only_real_times_in_the_one_format_are_readable(spark):

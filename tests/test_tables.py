@@ -26,8 +26,8 @@ def part_folders(table):
 
 def stored_files(table, *columns):
     """The rows of each data file, in the order in which they are stored."""
-    files = (pq.read_table(path, columns=[*columns]) for path in Path(table.path).rglob("*.parquet"))
-    return [list(zip(*file.to_pydict().values())) for file in files]
+    files = map(pq.read_table, Path(table.path).rglob("*.parquet"))
+    return [list(zip(*file.select(columns).to_pydict().values())) for file in files]
 
 
 @pytest.fixture
@@ -95,7 +95,8 @@ def test_compaction_keeps_the_last_write_recognisable(spark, table):
 def test_the_highest_version_wins_whatever_the_order_of_writes(spark, tmp_path):
     types = {"id": "int", "version": "int", "text": "string"}
     table = KeyedTable(spark, str(tmp_path), types, ["id"], version=["version"])
-    for values in ("(1, 5, 'new'), (1, 4, 'old'), (NULL, NULL, 'old')", "(1, 3, 'old'), (NULL, 0, 'new')"):
+    first = "(1, 5, 'new'), (1, 4, 'old'), (NULL, NULL, 'old')"
+    for values in (first, "(1, 3, 'old'), (NULL, 0, 'new')"):
         table.append(spark.sql(f"FROM VALUES {values} AS rows(id, version, text) SELECT *"))
     assert set(table.read().collect()) == {(1, 5, "new"), (None, 0, "new")}
 

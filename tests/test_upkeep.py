@@ -82,8 +82,9 @@ def test_an_interrupted_salvage_moves_each_line_once(spark, awkward_dir, lines,
 def test_loading_by_header_quarantines_all_else_but_name_lines(spark, awkward_dir, tmp_path):
     quarantine = quarantine_table(spark, str(tmp_path / "quarantine"))
     archive = archive_table(spark, str(tmp_path / "archive"))
+    exports = read_table(spark, awkward_dir, "trip_file_lines")
     for _ in range(2):
-        load_by_header(read_table(spark, awkward_dir, "trip_file_lines"), archive, quarantine, "load")
+        load_by_header(exports, archive, quarantine, "load")
     others = ask(awkward_dir, "SELECT count(*) FROM file_fields WHERE NOT is_name_line").fetchall()
     assert [(archive.read().count() + quarantine.read().count(),)] == others
 
