@@ -6,6 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_SPREAD_BYTES_PER_TASK = 128 * 2**10
+_MAX_SPREAD_BYTES = 2**30
+
 
 def aggregate(rows: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
     """``GROUP BY`` with keys and aggregates given as SQL text."""
@@ -82,6 +85,13 @@ def no_rows(spark: SparkSession, types: Mapping[str, str]) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal out a scan that has too few partitions to keep even half of the cores busy."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    """Deal out a small scan that has too few partitions for the costly work ahead of it.
+
+    Large inputs are left alone, since they split well by themselves, and so are tiny ones.
+    """
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if size > _MAX_SPREAD_BYTES:
+        return rows
+    wanted = min(size // _SPREAD_BYTES_PER_TASK, rows.sparkSession.sparkContext.defaultParallelism)
+    is_worth_it = wanted > 1 and wanted >= 2 * rows.rdd.getNumPartitions()
+    return rows.repartition(wanted) if is_worth_it else rows

@@ -1,7 +1,8 @@
-"""Stored cubes. Files hold the cells of one time together, in serving order."""
+"""Stored cubes. Files are in serving order, and the cells of one second share a file."""
 
 import hashlib
 import re
+from abc import ABC, abstractmethod
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from cubemill.schema import BATCH_TYPES, RUN_TYPES, TRIP_TYPES
 from cubemill.sinks.parquet import KeyedTable
 
 
-class CubeTable(KeyedTable):
+class CubeTable(KeyedTable, ABC):
     """The partials of one cube, in a sub-folder of ``folder`` named after it.
 
     Serving order is by time, then the first dimension descending, then the others ascending.
@@ -38,7 +39,7 @@ class CubeTable(KeyedTable):
             descending=spec.dimensions[:1],
             version=tuple(self.version_types),
             combine={**spec.merges, **dict.fromkeys(self.tally_types, "sum")},
-            together=[spec.time.name] if spec.time else (),
+            together=spec.key[:1] if spec.time and spec.time.grain == "second" else (),
             meaning=f"{spec.time.field} by {spec.time.grain}" if spec.time else "",
         )
 
@@ -46,13 +47,13 @@ class CubeTable(KeyedTable):
         """The key and the measures of every cell, then the ``extra`` expressions."""
         return finish_cells(self.read(), self.spec, *extra)
 
+    @abstractmethod
     def seed(self, facts: DataFrame, write_id: str = "seed", run_id: int = 0) -> None:
         """Load the history that precedes the stream."""
-        raise NotImplementedError
 
+    @abstractmethod
     def add(self, facts: DataFrame, write_id: str, run_id: int) -> None:
         """Apply the facts that one read of a stream brought."""
-        raise NotImplementedError
 
 
 class RunningCube(CubeTable):

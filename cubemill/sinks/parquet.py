@@ -16,7 +16,7 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import dropwhile, takewhile
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cubemill.folders import Folder
@@ -205,7 +205,10 @@ class ParquetTable:
         self._retire([part for part in live if part.number >= since])
 
     def _merge(self, parts: Sequence[_Part]) -> None:
-        self._write(self._read(parts).hint("rebalance"), parts[-1].write_id, since=parts[0].since)
+        self._write(self._rows_to_merge(parts), parts[-1].write_id, since=parts[0].since)
+
+    def _rows_to_merge(self, parts: Sequence[_Part]) -> DataFrame:
+        return self._read(parts).hint("rebalance")
 
     def _merge_small_parts(self) -> None:
         while len(newest := self._live_parts()[-self.merge_fan_in :]) == self.merge_fan_in:
@@ -284,19 +287,16 @@ class KeyedTable(ParquetTable):
         return self._newest(self._combined(rows))
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
-        if not self.key:
-            return self._newest(self._combined(rows))
+        rows = self._newest(self._combined(rows))
         order = [F.desc(name) if name in self._descending else F.asc(name) for name in self.key]
-        if self._combine:
-            rows = self._newest(self._distributed(self._combined(rows), order))
-        else:
-            rows = self._distributed(self._newest(rows), order)
-        return rows.sortWithinPartitions(*order)
-
-    def _distributed(self, rows: DataFrame, order: Sequence[Column]) -> DataFrame:
         if self._in_ranges:
-            return rows.repartitionByRange(*order)
-        return rows.repartition(*self._together) if self._together else rows
+            rows = rows.repartitionByRange(*order)
+        elif self._together:
+            rows = rows.repartition(*self._together)
+        return rows.sortWithinPartitions(*order) if order else rows
+
+    def _rows_to_merge(self, parts: Sequence[_Part]) -> DataFrame:
+        return super()._read(parts)
 
     def _combined(self, rows: DataFrame) -> DataFrame:
         if not self._combine:

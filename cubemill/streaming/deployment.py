@@ -1,7 +1,7 @@
 """The application: archive every streamed trip and keep the serving cubes up to date."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +18,7 @@ from cubemill.sinks.cubes import LatestCube, RunningCube
 from cubemill.sinks.serving import ServingStore
 from cubemill.sinks.trips import archive_table, quarantine_table
 from cubemill.streaming import runner
-from cubemill.streaming.gates import ResendGate, StrictGate
+from cubemill.streaming.gates import BatchGate, ResendGate
 from cubemill.streaming.metrics import BatchCounts, CellCounts
 from cubemill.streaming.outputs import ToArchive, ToCube, ToQuarantine
 from cubemill.streaming.publishing import ServingTable, ToServingTable
@@ -37,7 +37,7 @@ class Locations:
 
     @classmethod
     def under(cls, root: str) -> "Locations":
-        return cls(**{name: f"{root}/{name}" for name in cls.__dataclass_fields__})
+        return cls(**{field.name: f"{root}/{field.name}" for field in fields(cls)})
 
 
 class Deployment:
@@ -95,16 +95,14 @@ class Deployment:
         }
         publishers = [ToServingTable(self.cubes[s.name], t) for s, t in self.serving_tables.items()]
 
-        self._output: Output = Concurrently(
+        output: Output = Concurrently(
             InOrder(ToArchive(self.archive), *self._to_cubes, *publishers, *after),
             InOrder(ToQuarantine(self.quarantine), self.batch_counts),
             self.cell_counts,
         )
         if drop_resent:
-            self._output = ResendGate(self.archive, self._output)
-        self._gate = None
-        if strict:
-            self._gate = StrictGate(spark, f"{locations.progress}/waiting", self._output)
+            output = ResendGate(self.archive, output)
+        self._gate = BatchGate(spark, f"{locations.progress}/waiting", output, strict)
 
     def start(
         self, source: Source, trigger_seconds: float | None = BATCH_SECONDS, replay: bool = False
@@ -123,9 +121,8 @@ class Deployment:
             )
         if archived:
             self._fill_cubes(archived, run_id or 0)
-        outputs = [self._gate or self._output]
         progress = self.locations.progress
-        return runner.start(self.spark, source, outputs, progress, trigger_seconds, replay)
+        return runner.start(self.spark, source, [self._gate], progress, trigger_seconds, replay)
 
     def catch_up(self, source: Source, replay: bool = False) -> None:
         """Stream everything that the source holds now, then stop.
@@ -136,11 +133,10 @@ class Deployment:
         try:
             self.start(source, None, replay).awaitTermination()
         except StreamingQueryException as failure:
-            if self._gate and self._gate.error:
+            if self._gate.error:
                 raise self._gate.error from failure
             raise
-        if self._gate:
-            self._gate.finish(self.progress.current_run())
+        self._gate.finish(self.progress.current_run())
 
     def serving_cells(self) -> DataFrame:
         """The stored cells of the payment and location cubes in one table."""

@@ -14,6 +14,7 @@ _LINE_TYPES = {
     **dict.fromkeys(("sender", "line_text", "kind", "bad_column"), "string"),
     **TRIP_TYPES,
 }
+_RELEASED = "_released"
 
 
 class BadLineError(ValueError):
@@ -28,40 +29,51 @@ class BadLineError(ValueError):
         )
 
 
-class StrictGate:
-    """Lets only whole, faultless batches through and stops the stream at the first other one.
+class BatchGate:
+    """If ``strict``, lets only whole, faultless batches through and stops at the first other one.
 
-    The last batch of a read may continue in the next, so its lines wait in a table until a later
-    batch begins or :meth:`finish` says that none will. After a failure, ``error`` tells why; a
-    restart meets the same line and stops again without writing anything twice.
+    The last batch of a read may go on in the next, so its lines wait in a table until a later batch
+    begins or :meth:`finish` says that none will. After a stop, ``error`` tells why. A strict
+    restart meets the same line and stops again. A lenient one takes up exactly where that left off.
     """
 
-    def __init__(self, spark: SparkSession, path: str, output: Output):
+    def __init__(self, spark: SparkSession, path: str, output: Output, strict: bool):
         self.output = output
+        self.strict = strict
         self.error: BadLineError | None = None
         self._waiting = ParquetTable(spark, path, {**_LINE_TYPES, **RUN_TYPES})
 
     def write(self, read: Read) -> None:
-        if self._waiting.holds(read.write_id):
-            return
-        lines = read.of_this_run(self._waiting.read()).unionByName(read.lines)
+        if self.strict or self._waiting.holds(read.write_id):
+            self._write_by_batch(read)
+        else:
+            self.finish(read.run_id)
+            self.output.write(read)
+
+    def finish(self, run_id: int) -> None:
+        """Release the batch that is waiting, if there is one."""
+        held_by = self._waiting.last_write_id()
+        if held_by and not held_by.endswith(_RELEASED):
+            lines = self._waiting.read().where(f"run_id = {run_id}")
+            deliver(lines.drop("run_id"), run_id, held_by + _RELEASED, self.output)
+            self._waiting.replace(lines.limit(0), held_by + _RELEASED)
+
+    def _write_by_batch(self, read: Read) -> None:
+        run_id, write_id = read.run_id, read.write_id
+        lines = read.of_this_run(self._waiting.read(before=write_id)).unionByName(read.lines)
         culprit = None
         if read.n_bad_lines:
             culprit = read.lines.where(IS_BAD_LINE).orderBy(*ARRIVAL_ORDER).first()
-        held_from = time_literal(culprit.batch_start if culprit else read.last_batch)
-        deliver(lines.where(f"batch_start < {held_from}"), read.run_id, read.write_id, self.output)
-        if culprit:
+        held = time_literal(culprit.batch_start if culprit else read.last_batch)
+
+        self._waiting.replace(read.with_run_id(lines.where(f"batch_start = {held}")), write_id)
+        deliver(lines.where(f"batch_start < {held}"), run_id, write_id, self.output)
+        if not self.strict:
+            self.finish(run_id)
+            deliver(lines.where(f"batch_start > {held}"), run_id, f"{write_id}_rest", self.output)
+        elif culprit:
             self.error = BadLineError(culprit)
             raise self.error
-        held = lines.where(f"batch_start >= {held_from}")
-        self._waiting.replace(read.with_run_id(held), read.write_id)
-
-    def finish(self, run_id: int) -> None:
-        """Release the last batch of a stream that has ended."""
-        lines = self._waiting.read().where(f"run_id = {run_id}").drop("run_id")
-        if not lines.isEmpty():
-            deliver(lines, run_id, f"{self._waiting.last_write_id()}_rest", self.output)
-            self._waiting.clear()
 
 
 class ResendGate:

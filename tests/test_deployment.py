@@ -208,6 +208,20 @@ def test_strict_mode_writes_nothing_of_a_batch_that_fails_in_a_later_read(site):
         assert site.open().archive.read().count() == 4
 
 
+@pytest.mark.parametrize("files_per_read", [1, 9])
+def test_a_lenient_restart_takes_up_where_strict_mode_stopped(site, files_per_read):
+    site.log = MessageLog(site.log.path, max_files_per_read=files_per_read)
+    site.send(0, FIRST[:3])
+    site.send(1, FIRST[3:])
+    site.send(1, [SECOND[0], "not a trip"])
+    site.send(2, SECOND[1:])
+    with pytest.raises(BadLineError):
+        site.run(strict=True, accumulate=True)
+    deployment = site.run(accumulate=True)
+    assert cells(deployment) == ACCUMULATED
+    assert (deployment.archive.read().count(), deployment.quarantine.read().count()) == (6, 1)
+
+
 def test_strict_mode_releases_the_last_batch_when_the_log_ends(site):
     site.send(0, FIRST)
     site.run(strict=True)
