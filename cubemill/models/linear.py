@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cubemill.functions.times import HOUR_SLOTS, hour_slot
 from cubemill.operators.frames import aggregate, spread
 from cubemill.schema import CARD, ROUTE
-from cubemill.workspace import cached
+from cubemill.workspace import materialize
 
 # Zones are told apart by their id modulo this. That needs no vocabulary, and an unseen zone simply
 # has no effect of its own.
@@ -50,12 +50,12 @@ class _Regression:
         # A trip that was archived many times is still one observation.
         distinct = trips.select("pickup_time", *ROUTE, "trip_distance", *observed).distinct()
         cells = aggregate(distinct, self._features, f"{label} AS label", "count(*) AS weight")
-        with cached(cells):
-            if not cells.count():
-                return None
-            for name, (_, size) in _CATEGORIES.items():
-                cells = cells.withMetadata(name, {"ml_attr": {"type": "nominal", "num_vals": size}})
-            return self._pipeline().fit(spread(cells))
+        cells = materialize(cells, "training-cells")
+        if cells.isEmpty():
+            return None
+        for name, (_, size) in _CATEGORIES.items():
+            cells = cells.withMetadata(name, {"ml_attr": {"type": "nominal", "num_vals": size}})
+        return self._pipeline().fit(spread(cells))
 
     def predict(self, model: PipelineModel | None, trips: DataFrame) -> DataFrame:
         """Add ``prediction``."""

@@ -37,7 +37,7 @@ class ServingTable:
             self.store.upsert(self.spec, fitted.where(FITS), write_id)
             misfits = fitted.where(f"NOT {FITS}")
             if not misfits.isEmpty():
-                self.rejects.append(misfits, write_id)
+                self.rejects.append(misfits.hint("rebalance"), write_id)
 
     def read(self) -> DataFrame:
         return self.store.read(self.spec)

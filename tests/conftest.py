@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -38,3 +39,20 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return made_up.write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="module")
+def run_ahead(request):
+    """Starts the work of all selected cases of a parametrized test on a few threads.
+
+    Tiny Spark jobs mostly wait, so running several at once shortens the suite a lot. The fixture
+    gives a function from a test and its work to the futures of the results, by test id.
+    """
+    pool = ThreadPoolExecutor(5)
+
+    def start(test, work):
+        cases = (item for item in request.session.items if item.function is test)
+        return {case.nodeid: pool.submit(work, **case.callspec.params) for case in cases}
+
+    yield start
+    pool.shutdown(cancel_futures=True)

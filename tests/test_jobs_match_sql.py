@@ -4,40 +4,63 @@ import pytest
 
 from cubemill.jobs import defining_sql, has_defining_sql
 from cubemill.jobs.catalog import JOBS
+from cubemill.workspace import new_folder
 from tests.compare import assert_same_rows, duck
 
 DEFINED = [name for name in JOBS if has_defining_sql(name)]
+REPEATED = [
+    "upsert_payment_cube",
+    "merge_feed_into_hourly_cube",
+    "halt_on_bad_batch",
+    "subscribe_topic_lines",
+    "stream_sliding_zone_totals",
+    "conform_to_table",
+    "fold_finished_batches",
+    "dedupe_archive",
+]
+
+
+@pytest.fixture(scope="module")
+def folders(awkward_dir, sample_dir, empty_dir):
+    return {"awkward": awkward_dir, "sample": sample_dir, "empty": empty_dir}
+
+
+@pytest.fixture(scope="module")
+def results(spark, folders, run_ahead):
+    def run(tables, name):
+        return JOBS[name](spark, folders[tables]).toArrow()
+
+    def run_twice(name):
+        stores = new_folder(spark, name)
+        JOBS[name](spark, folders["awkward"], output_dir=stores)
+        return JOBS[name](spark, folders["awkward"], output_dir=stores).toArrow()
+
+    return {
+        **run_ahead(test_job_matches_its_sql, run),
+        **run_ahead(test_other_jobs_cope_with_empty_tables, lambda name: run("empty", name)),
+        **run_ahead(test_running_again_on_the_same_stores_changes_nothing, run_twice),
+    }
+
+
+@pytest.fixture
+def result(request, results):
+    return results.pop(request.node.nodeid).result()
 
 
 @pytest.mark.parametrize("name", DEFINED)
-@pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir", "empty_dir"])
-def test_job_matches_its_sql(spark, request, tables, name):
-    data_dir = request.getfixturevalue(tables)
+@pytest.mark.parametrize("tables", ["awkward", "sample", "empty"])
+def test_job_matches_its_sql(result, folders, tables, name):
     # Least squares loses digits to cancellation, which plain sums do not.
     tolerance = 1e-6 if name == "fare_model" else 1e-9
-    assert_same_rows(JOBS[name](spark, data_dir), duck(data_dir).sql(defining_sql(name)), tolerance)
+    assert_same_rows(result, duck(folders[tables]).sql(defining_sql(name)), tolerance)
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in DEFINED])
-def test_other_jobs_cope_with_empty_tables(spark, empty_dir, name):
+def test_other_jobs_cope_with_empty_tables(result, name):
     fixed_sizes = {"approx_cube_sizes": 64, "choose_cubes_greedy": 6}
-    assert len(JOBS[name](spark, empty_dir).collect()) == fixed_sizes.get(name, 0)
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "upsert_payment_cube",
-        "merge_feed_into_hourly_cube",
-        "halt_on_bad_batch",
-        "subscribe_topic_lines",
-        "stream_sliding_zone_totals",
-        "conform_to_table",
-        "fold_finished_batches",
-        "dedupe_archive",
-    ],
-)
-def test_running_again_on_the_same_stores_changes_nothing(spark, awkward_dir, tmp_path, name):
-    JOBS[name](spark, awkward_dir, output_dir=str(tmp_path))
-    again = JOBS[name](spark, awkward_dir, output_dir=str(tmp_path))
-    assert_same_rows(again, duck(awkward_dir).sql(defining_sql(name)))
+    assert result.num_rows == fixed_sizes.get(name, 0)
+
+
+@pytest.mark.parametrize("name", REPEATED)
+def test_running_again_on_the_same_stores_changes_nothing(result, awkward_dir, name):
+    assert_same_rows(result, duck(awkward_dir).sql(defining_sql(name)))
