@@ -7,10 +7,9 @@ dimensions. A null filter means any value, and one on a dimension that the cube
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cubemill.functions.times import to_seconds, to_seconds_up
-from cubemill.operators.cubes import finish_cells, stack_serving_cubes
+from cubemill.operators.cubes import finish_cells, merge_cells, merges_of, stack_serving_cubes
 from cubemill.operators.frames import aggregate, aggregate_subsets
 from cubemill.plans.presets import own_dimension
 from cubemill.plans.spec import CubeSpec
@@ -73,12 +72,16 @@ def answer_ranges(requests: DataFrame, cubes: Mapping[CubeSpec, DataFrame]) -> D
         f"{to_seconds_up('from_time')} AS from_second, {to_seconds_up('to_time')} AS to_second) "
         "AS question",
     )
-    runs = _runs_of_blocks(asked.where("is_valid").select("question").distinct())
-    wanted = materialize(runs.select("cube_name", "level", "parent").distinct(), "blocks")
-    blocks = _block_sums(stack_serving_cubes(cubes), wanted)
-
+    questions = asked.where("is_valid").select("question").distinct()
+    runs = materialize(_runs_of_blocks(questions), "block-runs")
+    blocks = stack_serving_cubes(
+        {
+            spec: _block_sums(cells, spec, runs.where(f"cube_name = '{spec.name}'"))
+            for spec, cells in cubes.items()
+        }
+    )
     same_filters = " AND ".join(f"question.{name} <=> {name}" for name in _FILTERS)
-    pieces = runs.join(blocks, ["cube_name", "level", "parent"]).where(
+    pieces = runs.join(blocks, ["cube_name", "parent"]).where(
         f"{same_filters} AND block >= from_block AND block < to_block"
     )
     answers = aggregate(pieces, ["question"], *(f"sum({name}) AS {name}" for name in _SUMS))
@@ -120,19 +123,24 @@ def _runs_of_blocks(questions: DataFrame) -> DataFrame:
         "struct(tail_start AS from_block, high AS to_block)))",
     )
     return runs.where("from_block < to_block").selectExpr(
-        "*", "question.cube_name", f"shiftright(from_block, {_LEVEL_BITS}) AS parent"
+        "*", "question.cube_name", f"{_parent_of('from_block')} AS parent"
     )
 
 
-def _block_sums(cells: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The sums of the blocks under wanted parents, with a null filter standing for any value."""
+def _block_sums(cells: DataFrame, spec: CubeSpec, runs: DataFrame) -> DataFrame:
+    """The partials of the blocks that runs may need, a null dimension standing for any value."""
+    parents = materialize(runs.select("parent").distinct(), "parent-blocks")
     timed = cells.selectExpr("*", f"{to_seconds('pickup_time')} AS second")
     enclosing = ", ".join(f"shiftright(second, {level * _LEVEL_BITS})" for level in range(_LEVELS))
-    placed = timed.selectExpr("*", f"posexplode(array({enclosing})) AS (level, block)")
-    needed = placed.withColumn("parent", F.shiftright("block", _LEVEL_BITS)).join(
-        wanted, ["cube_name", "level", "parent"], "left_semi"
+    needed = (
+        timed.selectExpr("*", f"posexplode(array({enclosing})) AS (level, block)")
+        .selectExpr("*", f"{_parent_of('block')} AS parent")
+        .join(parents, "parent", "left_semi")
     )
-    block = ("cube_name", "level", "parent", "block")
-    sums = [f"sum({name}) AS {name}" for name in _SUMS]
-    finest = aggregate(needed, (*block, *_FILTERS), *sums)
-    return aggregate_subsets(finest, _FILTERS, *sums, within=block)
+    finest = merge_cells(needed, spec, ("parent", "block", *spec.dimensions))
+    return aggregate_subsets(finest, spec.dimensions, *merges_of(spec), within=("parent", "block"))
+
+
+def _parent_of(block: str) -> str:
+    """The block one ``level`` up, as a number that no block of another level has."""
+    return f"shiftright({block}, {_LEVEL_BITS}) * {_LEVELS} + level"

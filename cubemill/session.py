@@ -5,6 +5,8 @@ from pyspark.sql import SparkSession
 _SETTINGS = {
     # Every read runs the same few dozen plans, whose generated code outgrows the default cache.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # Lets all streams of a session share that cache.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column costs several calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

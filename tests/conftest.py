@@ -17,7 +17,6 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("workspace")))
         .config("spark.default.parallelism", "3")
-        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.debug.maxToStringFields", "100")
         .config("spark.sql.ui.retainedExecutions", "20")
         .getOrCreate()
