@@ -19,6 +19,7 @@ from cubemill.streaming.deployment import Deployment, Locations
 from cubemill.streaming.file_loader import FileLoader
 from cubemill.streaming.gates import BadLineError
 from cubemill.streaming.history import ToConsole
+from cubemill.streaming.keyed_trips import KeyedTrips
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -38,12 +39,7 @@ def _session() -> SparkSession:
 def _stream(arguments: argparse.Namespace) -> None:
     """Archive a topic's trips and keep the cubes up to date."""
     spark = _session()
-    if arguments.brokers:
-        source = KafkaTopics(arguments.brokers, arguments.topics, arguments.max_per_read)
-    else:
-        source = MessageLog(
-            arguments.log, arguments.topics, max_files_per_read=arguments.max_per_read
-        )
+    source = _source(arguments)
     store = None
     if arguments.keyspace:
         store = CassandraStore(spark, arguments.keyspace, replication_factor=arguments.replication)
@@ -60,11 +56,17 @@ def _stream(arguments: argparse.Namespace) -> None:
         deployment.start(source, arguments.trigger_seconds, arguments.replay).awaitTermination()
 
 
+def _keep_trips(arguments: argparse.Namespace) -> None:
+    """Keep a topic's whole trips in a table keyed by total amount and pickup time."""
+    trips = KeyedTrips(_session(), arguments.root)
+    trips.start(_source(arguments), _trigger(arguments), arguments.drop).awaitTermination()
+
+
 def _load_files(arguments: argparse.Namespace) -> None:
     """Load a folder of CSV exports into the archive and the cubes, each file once."""
     loader = FileLoader(_session(), _locations(arguments))
     folder = CsvFolder(arguments.folder, arguments.max_per_read)
-    loader.watch(folder, None if arguments.once else arguments.trigger_seconds).awaitTermination()
+    loader.watch(folder, _trigger(arguments)).awaitTermination()
 
 
 def _compact(arguments: argparse.Namespace) -> None:
@@ -94,6 +96,16 @@ def _jobs(arguments: argparse.Namespace) -> None:
         print(f"{name:28} {inspect.getdoc(job).splitlines()[0]}")
 
 
+def _source(arguments: argparse.Namespace) -> KafkaTopics | MessageLog:
+    if arguments.brokers:
+        return KafkaTopics(arguments.brokers, arguments.topics, arguments.max_per_read)
+    return MessageLog(arguments.log, arguments.topics, max_files_per_read=arguments.max_per_read)
+
+
+def _trigger(arguments: argparse.Namespace) -> float | None:
+    return None if arguments.once else arguments.trigger_seconds
+
+
 def _deployment(arguments: argparse.Namespace, **options) -> Deployment:
     spark = _session()
     config = load_config(spark.read.parquet(arguments.config)) if arguments.config else None
@@ -113,6 +125,12 @@ def _locations(arguments: argparse.Namespace) -> Locations:
 
 
 def _parser() -> argparse.ArgumentParser:
+    feed = argparse.ArgumentParser(add_help=False)
+    source = feed.add_mutually_exclusive_group(required=True)
+    source.add_argument("--brokers", help="Kafka brokers, as host:port separated by commas")
+    source.add_argument("--log", help="a retained log kept as Parquet")
+    feed.add_argument("--topics", default=DEFAULT_TOPICS, help="separated by commas")
+
     places = argparse.ArgumentParser(add_help=False)
     places.add_argument("--root", required=True, help="the folder under which all stores lie")
     for field in fields(Locations):
@@ -135,11 +153,7 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=function)
         return added
 
-    stream = command("stream", _stream, places, cubes, pace)
-    source = stream.add_mutually_exclusive_group(required=True)
-    source.add_argument("--brokers", help="Kafka brokers, as host:port separated by commas")
-    source.add_argument("--log", help="a retained log kept as Parquet")
-    stream.add_argument("--topics", default=DEFAULT_TOPICS, help="separated by commas")
+    stream = command("stream", _stream, feed, places, cubes, pace)
     stream.add_argument("--replay", action="store_true", help="start from the earliest message")
     stream.add_argument("--strict", action="store_true", help="stop at the first bad line")
     stream.add_argument("--drop-resent", action="store_true", help="discard repeated trips")
@@ -147,6 +161,10 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--keyspace", help="also publish the cubes to this Cassandra keyspace")
     stream.add_argument("--replication", type=int, default=1, help="of a keyspace that is created")
 
+    keep = command("keep-trips", _keep_trips, feed, pace)
+    keep.add_argument("--root", required=True, help="a folder for the table and its progress alone")
+    keep.add_argument("--drop", action="store_true", help="empty the table and load it afresh")
+
     command("load-files", _load_files, places, pace).add_argument("folder")
     command("compact", _compact, places, cubes)
 

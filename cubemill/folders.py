@@ -71,5 +71,12 @@ class Folder:
             self._own_names.remove(name)
             self._fs.delete(self._entry(name), True)
 
+    def new_temporary_folder(self, prefix: str) -> str:
+        """Create a sub-folder that is removed when the application ends, and give its path."""
+        name = self.new_name(prefix)
+        self._fs.mkdirs(self._entry(name))
+        self._fs.deleteOnExit(self._entry(name))
+        return f"{self.path}/{name}"
+
     def _entry(self, name: str):
         return self._new_path(f"{self.path}/{name}")

@@ -1,7 +1,7 @@
 """Ready-made jobs. Each takes ``(spark, data_dir)`` and returns a DataFrame.
 
 ``data_dir`` holds the tables described in :mod:`cubemill.sources.tables`. A job that stores
-anything does so under ``output_dir``, by default a fresh folder of the shared workspace, and
+anything does so under ``output_dir``, by default a temporary folder of the shared workspace, and
 returns what it reads back. Given the same folder again, it carries on from what is stored there.
 
 Where plain SQL can state a job's result, ``sql/<job>.sql`` does so in DuckDB's dialect. It is an

@@ -63,17 +63,18 @@ def stream_fan_out(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def live_broker_to_keyed_store(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    brokers: str | None = None,
+    keyspace: str | None = None,
 ) -> DataFrame:
     """Run the application on a wall-clock trigger until it is idle; return the published cells.
 
-    It reads Kafka if the session sets ``spark.cubemill.brokers``, and else the retained log. It
-    publishes to Cassandra if the session sets ``spark.cubemill.keyspace``, and else to keyed
-    Parquet tables of the same layout.
+    It reads Kafka if ``brokers`` are given, and else the retained log. It publishes to Cassandra if
+    a ``keyspace`` is given, and else to keyed Parquet tables of the same layout.
     """
     root = output_dir or new_folder(spark, "live")
-    brokers = spark.conf.get("spark.cubemill.brokers", None)
-    keyspace = spark.conf.get("spark.cubemill.keyspace", None)
     source = KafkaTopics(brokers) if brokers else feed(spark, data_dir)
     store = CassandraStore(spark, keyspace) if keyspace else ParquetStore(spark, f"{root}/serving")
     deployment = Deployment(spark, Locations.under(root), store=store)

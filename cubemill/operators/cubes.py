@@ -85,6 +85,7 @@ def measure_cubes(facts: DataFrame, specs: Sequence[CubeSpec]) -> DataFrame:
     for axis, name in periods.items():
         facts = facts.withColumn(name, F.expr(truncate(axis.field, axis.grain)))
 
+    # With a constant in every grouping, a cube without key has no cell when there are no facts.
     def grouped_by(spec: CubeSpec) -> frozenset[str]:
         return frozenset({"always", periods.get(spec.time), *spec.dimensions} - {None})
 

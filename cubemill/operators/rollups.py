@@ -21,6 +21,8 @@ from cubemill.plans.spec import CubeSpec
 from cubemill.schema import PICKUP
 from cubemill.workspace import materialize
 
+_MAX_BROADCAST_CELLS = 100_000
+
 _TRIP_SUMS = (
     "count(*) AS n_trips",
     "sum(total_amount) AS sum_total_amount",
@@ -40,9 +42,7 @@ def roll_up_time(cells: DataFrame, spec: CubeSpec, grains: Sequence[str]) -> Dat
     Only the first grain is computed from all cells, and the others from its result.
     """
     time = spec.time.name
-    finest = merge_cells(
-        cells.withColumn(time, F.expr(truncate(time, grains[0]))), spec, spec.key
-    )
+    finest = merge_cells(cells.withColumn(time, F.expr(truncate(time, grains[0]))), spec, spec.key)
     periods = ", ".join(f"'{grain}', {grain}_start" for grain in grains)
     copies = _with_starts(finest, time, grains).selectExpr(
         "*", f"explode(map({periods})) AS (time_grain, period_start)"
@@ -105,12 +105,12 @@ def large_subtotals(
     total = finest.selectExpr("coalesce(sum(n_trips), 0)").first()[0]
     is_large = f"n_trips * {one_in} >= {total}"
 
-    large = aggregate_subsets(finest, wide, _N_TRIPS).where(is_large)
-    copies = with_subtotal_copies(finest, wide)
     combination = f"struct({', '.join(wide)}) AS combination"
-    survivors = copies.selectExpr("*", combination).join(
-        F.broadcast(large.selectExpr(combination)), "combination", "left_semi"
-    )
+    large = aggregate_subsets(finest, wide, _N_TRIPS).where(is_large).selectExpr(combination)
+    if one_in * 2 ** len(wide) <= _MAX_BROADCAST_CELLS:
+        large = F.broadcast(large)
+    copies = with_subtotal_copies(finest, wide).selectExpr("*", combination)
+    survivors = copies.join(large, "combination", "left_semi")
     cells = aggregate(survivors, (*wide, *narrow), _N_TRIPS, _REVENUE, _DISTANCE)
     measures = (_N_TRIPS, _MEAN_TOTAL, _DISTANCE)
     return aggregate_subsets(cells, narrow, *measures, within=wide).where(is_large)

@@ -84,4 +84,6 @@ def _within_and_before(
         f"{agg}(_total) OVER ({group}) AS _whole",
     )
     same_cell = F.expr(" AND ".join(f"{name} <=> _of_{name}" for name in cell))
-    return within.join(carried, same_cell).drop("_bucket", *(f"_of_{name}" for name in cell))
+    # Every row has a partner, but an outer join keeps the large side from ever being broadcast.
+    placed = within.join(carried, same_cell, "left")
+    return placed.drop("_bucket", *(f"_of_{name}" for name in cell))

@@ -4,6 +4,7 @@ Cubes are stored as *partials*: counts, sums, minima and maxima. Partials of the
 merged in any order and to any coarser grain, which finished means cannot.
 """
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -38,7 +39,11 @@ class Partial:
         if self.agg == "count":
             return "bigint"
         field_type = fact_types[self.field]
-        return "bigint" if self.agg == "sum" and field_type.endswith("int") else field_type
+        if self.agg != "sum":
+            return field_type
+        if field_type.startswith("decimal"):
+            return re.sub(r"\d+", "38", field_type, count=1)
+        return "bigint" if field_type.endswith("int") else "double"
 
 
 ROW_COUNT = Partial("count")
@@ -97,7 +102,10 @@ class TimeAxis:
 
 @dataclass(frozen=True)
 class CubeSpec:
-    """One cell per combination of time and dimensions that occurs, without subtotals."""
+    """One cell per combination of time and dimensions that occurs, without subtotals.
+
+    Dimensions and measured fields are plain column names, which need no quoting in SQL.
+    """
 
     name: str
     time: TimeAxis | None

@@ -68,7 +68,8 @@ class KafkaTopics:
     Attributes:
         brokers: Comma-separated ``host:port`` pairs.
         topics: Comma-separated topic names.
-        max_messages_per_read: Cut a backlog into reads of at most this many messages.
+        max_messages_per_read: Cut a backlog into reads of at most this many messages. Partitions
+            then advance unevenly, so leave it unset for outputs that rely on arrival order.
         extra_options: Further source options, such as ``kafka.security.protocol``.
     """
 

@@ -11,12 +11,14 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from cubemill.folders import Folder
+
 _MAX_THREADS = 8
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """The path of an unused folder that every executor can reach."""
-    return f"{_shared_root(spark)}/cubemill/{purpose}-{uuid.uuid4().hex[:12]}"
+    """The path of an unused folder that every executor can reach until the application ends."""
+    return f"{_own_root(spark, _shared_root(spark))}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -59,9 +61,9 @@ def _shared_root(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    return _single_machine_root()
+    return tempfile.gettempdir()
 
 
 @functools.cache
-def _single_machine_root() -> str:
-    return tempfile.mkdtemp(prefix="cubemill-")
+def _own_root(spark: SparkSession, shared_root: str) -> str:
+    return Folder(spark, shared_root).new_temporary_folder("cubemill")

@@ -1,5 +1,7 @@
 """The command line, run in the test session."""
 
+from datetime import datetime
+
 import pytest
 
 from cubemill.cli import main
@@ -7,8 +9,9 @@ from cubemill.jobs import defining_sql
 from cubemill.jobs.catalog import JOBS
 from cubemill.sinks.trips import archive_table
 from cubemill.streaming.deployment import Deployment, Locations
+from cubemill.streaming.keyed_trips import KeyedTrips
 from tests.compare import assert_same_rows, duck
-from tests.made_up import line
+from tests.made_up import add_to_log, arrow_table, line, message, trip
 
 
 def test_jobs_are_listed_with_their_purpose(capsys):
@@ -44,6 +47,17 @@ def test_a_strict_stream_exits_naming_the_bad_line(spark, awkward_dir, tmp_path)
         main(["stream", "--root", str(tmp_path), "--log", log, "--once", "--strict"])
 
 
+def test_the_keyed_trip_table_is_dropped_only_on_request(spark, tmp_path):
+    add_to_log(tmp_path / "log", [message(0, datetime(2016, 1, 1), line(total_amount=8))])
+    store = KeyedTrips(spark, str(tmp_path / "trips"))
+    store.load(spark.createDataFrame(arrow_table("trip_archive", [trip(total_amount=9.0)])))
+    command = ["keep-trips", "--log", str(tmp_path / "log"), "--root", store.folder, "--once"]
+    for options, amounts in [([], [8, 9]), (["--drop"], [8]), ([], [8])]:
+        main([*command, *options])
+        assert sorted(row.total_amount for row in store.trips().collect()) == amounts
+        assert [row.n_saved for row in store.saved.read().collect()] == [1]
+
+
 def test_files_are_loaded_into_a_chosen_archive(spark, tmp_path):
     exports, archive = tmp_path / "exports", str(tmp_path / "elsewhere")
     exports.mkdir()

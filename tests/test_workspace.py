@@ -8,7 +8,7 @@ from cubemill.workspace import materialize, new_folder
 
 
 def session_without_shared_folder(master):
-    session = mock.Mock()
+    session = mock.MagicMock()
     session.conf.get.return_value = None
     session.sparkContext.getCheckpointDir.return_value = None
     session.sparkContext.master = master
