@@ -134,7 +134,7 @@ def stream_drop_resent_trips(
 ) -> DataFrame:
     """Archive only the first arrival of each trip, so that resends inflate nothing."""
     locations = Locations.under(output_dir or new_folder(spark, "first-arrivals"))
-    archive = archive_table(spark, locations.archive)
+    archive = archive_table(spark, locations.archive, searchable=True)
     gate = ResendGate(archive, ToArchive(archive))
     catch_up(spark, ordered_feed(data_dir), [gate], locations.progress)
     return archive.read().selectExpr(*POSITION, "arrived_at", *TRIP_COLUMNS)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from cubemill.functions.times import readable_time
 from cubemill.operators.frames import aggregate, first_per_group
-from cubemill.operators.pruning import on_same_day_texts
+from cubemill.operators.pruning import at_same_time_texts
 from cubemill.operators.trips import readable_trips
 from cubemill.schema import PICKUP, TRIP_COLUMNS
 
@@ -22,7 +22,7 @@ def count_copies(trips: DataFrame) -> DataFrame:
 
 def unseen_trips(trips: DataFrame, archive: DataFrame, order: Sequence[str]) -> DataFrame:
     """Of each set of equal trips the first in ``order``, unless the archive holds that trip."""
-    known = on_same_day_texts(archive, trips, PICKUP).selectExpr(*TRIP_COLUMNS).distinct()
+    known = at_same_time_texts(archive, trips, PICKUP).selectExpr(*TRIP_COLUMNS).distinct()
     return first_per_group(trips, TRIP_COLUMNS, order).join(known, list(TRIP_COLUMNS), "left_anti")
 
 

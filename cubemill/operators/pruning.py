@@ -1,49 +1,58 @@
-"""Narrowing a large stored table to the days that a small set of new rows can match.
+"""Narrowing a large stored table to the rows that a few new rows can match.
 
-The filters reach the Parquet scan, which skips files and row groups by their statistics. They
-only save work: if the new rows touch too many days, the whole table is kept.
+A filter on the days of the new rows reaches the Parquet scan, which skips the pages of sorted files
+by their statistics. If the new rows are counted and found to be few, their times are also
+broadcast, so that hardly any stored row is shuffled. Both only save work: past their limits, more
+stored rows are kept.
 """
 
-from datetime import datetime, time
+from collections.abc import Callable
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cubemill.functions.text import text_literal
 from cubemill.functions.times import time_literal
+from cubemill.operators.frames import aggregate
 
 MAX_DAYS = 200
+MAX_BROADCAST_ROWS = 1_000_000
 
+_DATE_LENGTH = len("yyyy-MM-dd")
+
+
+def at_same_times(stored: DataFrame, new: DataFrame, column: str) -> DataFrame:
+    """At least the stored rows whose timestamp ``column`` equals that of a new row."""
+
+    def on_day(day: date) -> str:
+        end = datetime.combine(day, time.max)
+        return f"{column} BETWEEN {time_literal(day)} AND {time_literal(end)}"
+
+    return _narrow(stored, new, column, f"CAST({column} AS DATE)", on_day)
 
-def on_same_days(stored: DataFrame, new: DataFrame, column: str) -> DataFrame:
-    """The stored rows whose timestamp ``column`` lies on a day on which a new row's does."""
-    days = _few_values(stored, new, f"CAST({column} AS DATE)")
-    if days is None:
-        return stored
-    spans = (
-        f"{column} BETWEEN {time_literal(day)} AND {time_literal(datetime.combine(day, time.max))}"
-        for day in days
-    )
-    return stored.where(" OR ".join(spans) or "false")
-
-
-def on_same_day_texts(stored: DataFrame, new: DataFrame, column: str) -> DataFrame:
-    """The stored rows whose time text ``column``, readable or not, can equal a new row's."""
-    date_length = len("yyyy-MM-dd")
-    starts = _few_values(stored, new, f"left({column}, {date_length})")
-    if starts is None:
-        return stored
-    tests = (
-        f"startswith({column}, {text_literal(start)})"
-        if len(start) == date_length
-        else f"{column} = {text_literal(start)}"
-        for start in starts
-    )
-    return stored.where(" OR ".join(tests) or "false")
 
+def at_same_time_texts(stored: DataFrame, new: DataFrame, column: str) -> DataFrame:
+    """At least the stored rows whose time text, readable or not, equals that of a new row."""
 
-def _few_values(stored: DataFrame, new: DataFrame, expression: str) -> list | None:
-    """The distinct values of an expression, or None if filtering by them would not pay."""
+    def on_day(start: str) -> str:
+        if len(start) < _DATE_LENGTH:
+            return f"{column} = {text_literal(start)}"
+        return f"startswith({column}, {text_literal(start)})"
+
+    return _narrow(stored, new, column, f"left({column}, {_DATE_LENGTH})", on_day)
+
+
+def _narrow(
+    stored: DataFrame, new: DataFrame, column: str, day: str, on_day: Callable[..., str]
+) -> DataFrame:
     if not stored.inputFiles():
-        return None
-    values = [row[0] for row in new.selectExpr(expression).distinct().take(MAX_DAYS + 1)]
-    return None if len(values) > MAX_DAYS or None in values else sorted(values)
+        return stored
+    times = new.select(column).dropna()
+    days = dict(aggregate(times, [day], "count(*)").take(MAX_DAYS + 1))
+    if len(days) > MAX_DAYS:
+        return stored
+    stored = stored.where(" OR ".join(map(on_day, sorted(days))) or "false")
+    if sum(days.values()) > MAX_BROADCAST_ROWS:
+        return stored
+    return stored.join(F.broadcast(times.distinct()), column, "left_semi")

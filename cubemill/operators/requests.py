@@ -132,13 +132,11 @@ def _block_sums(cells: DataFrame, spec: CubeSpec, runs: DataFrame) -> DataFrame:
     parents = materialize(runs.select("parent").distinct(), "parent-blocks")
     timed = cells.selectExpr("*", f"{to_seconds('pickup_time')} AS second")
     enclosing = ", ".join(f"shiftright(second, {level * _LEVEL_BITS})" for level in range(_LEVELS))
-    needed = (
-        timed.selectExpr("*", f"posexplode(array({enclosing})) AS (level, block)")
-        .selectExpr("*", f"{_parent_of('block')} AS parent")
-        .join(parents, "parent", "left_semi")
-    )
-    finest = merge_cells(needed, spec, ("parent", "block", *spec.dimensions))
-    return aggregate_subsets(finest, spec.dimensions, *merges_of(spec), within=("parent", "block"))
+    copies = timed.selectExpr("*", f"posexplode(array({enclosing})) AS (level, block)")
+    keys = (f"{_parent_of('block')} AS parent", "block", *spec.dimensions)
+    # If the parents are few enough to be broadcast, Catalyst moves this join below the merge.
+    needed = merge_cells(copies, spec, keys).join(parents, "parent", "left_semi")
+    return aggregate_subsets(needed, spec.dimensions, *merges_of(spec), within=("parent", "block"))
 
 
 def _parent_of(block: str) -> str:

@@ -27,7 +27,8 @@ class Pick(NamedTuple):
 def estimate_sizes(trips: DataFrame, grains: Sequence[str], dimensions: Sequence[str]) -> DataFrame:
     """``approx_cells`` for each ``time_grain`` and ``dimension_mask``, from one scan.
 
-    Each task keeps one sketch per candidate, and only the sketches meet.
+    A cell is told by the hash of its dimensions, XORed with the number of its period. Each task
+    keeps one sketch of these per candidate, and only the sketches meet.
     """
     masks = range(1 << len(dimensions))
     facts = spread(trips.selectExpr(f"{to_seconds('pickup_time')} AS second", *dimensions))

@@ -45,6 +45,7 @@ class ParquetTable:
         path: The table's folder.
         types: The columns and their types. They must match those of an existing table.
         partition_by: Columns by which each part is laid out in sub-folders.
+        sort_by: Columns by which each file is sorted, so that filters on them skip pages.
         optional: Columns that written rows may lack. They are then null.
         meaning: Whatever else must match for old and new rows to be comparable.
     """
@@ -63,12 +64,14 @@ class ParquetTable:
         types: Mapping[str, str],
         *,
         partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
         optional: Collection[str] = (),
         meaning: str = "",
     ):
         self.spark = spark
         self.types = dict(types)
         self._partition_by = tuple(partition_by)
+        self._sort_by = tuple(sort_by)
         self._optional = frozenset(optional)
         self._folder = Folder(spark, path)
         self._complete: dict[str, _Part] = {}
@@ -188,7 +191,9 @@ class ParquetTable:
     def _arrange(self, rows: DataFrame) -> DataFrame:
         if self._partition_by:
             # Few files per partition, yet a very large partition is split among tasks.
-            return rows.hint("rebalance", *map(F.col, self._partition_by))
+            rows = rows.hint("rebalance", *map(F.col, self._partition_by))
+        if self._sort_by:
+            rows = rows.sortWithinPartitions(*self._partition_by, *self._sort_by)
         return rows
 
     def _write(self, rows: DataFrame, write_id: str | None, since: int | None = None) -> None:
@@ -270,12 +275,14 @@ class KeyedTable(ParquetTable):
         self._together = tuple(together)
         self._in_ranges = in_ranges
 
-    def read_some(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Like ``narrow(read())``, but narrowing the stored rows before they are shuffled.
+    def read_some(
+        self, narrow: Callable[[DataFrame], DataFrame], before: str | None = None
+    ) -> DataFrame:
+        """Like ``narrow(read(before))``, but narrowing the stored rows ahead of their shuffle.
 
         For a key that it keeps, ``narrow`` may drop only versions that cannot win.
         """
-        return self._read(self._live_parts(), narrow)
+        return self._read(self._live_parts(before), narrow)
 
     def _read(self, parts: Sequence[_Part], narrow=lambda rows: rows) -> DataFrame:
         rows = narrow(super()._read(parts))

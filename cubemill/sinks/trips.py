@@ -12,9 +12,13 @@ _ANY_ORIGIN = {**ORIGIN_TYPES, "file_name": "string", "file_line_no": "bigint"}
 TRIP_KEY = ("total_amount", PICKUP)
 
 
-def archive_table(spark: SparkSession, path: str) -> ParquetTable:
-    """An append-only table of trips and of where each came from."""
-    return ParquetTable(spark, path, {**TRIP_TYPES, **_ANY_ORIGIN}, optional=_ANY_ORIGIN)
+def archive_table(spark: SparkSession, path: str, searchable: bool = False) -> ParquetTable:
+    """An append-only table of trips and of where each came from.
+
+    If it is to be ``searchable`` by pickup, the files that it writes are sorted by that.
+    """
+    types, order = {**TRIP_TYPES, **_ANY_ORIGIN}, [PICKUP] if searchable else []
+    return ParquetTable(spark, path, types, sort_by=order, optional=_ANY_ORIGIN)
 
 
 def daily_archive_table(spark: SparkSession, path: str) -> ParquetTable:

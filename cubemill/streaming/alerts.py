@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cubemill.functions.times import hour_of_week
 from cubemill.operators.frames import aggregate
-from cubemill.operators.pruning import on_same_days
+from cubemill.operators.pruning import at_same_times
 from cubemill.operators.running import running_sum
 from cubemill.operators.trips import picked_up_between, usable_trips
 from cubemill.sinks.parquet import KeyedTable, ParquetTable, totals_table
@@ -60,9 +60,10 @@ class DemandAlerts:
     def _alerting_cells(self, write_id: str) -> DataFrame:
         """The cells that a read touched and that are over their limit, with what they lacked."""
         added = self._counts.written_by(write_id).withColumnRenamed("n_trips", "n_added")
-        totals = on_same_days(self._counts.read(), added, "pickup_hour").join(added, list(_CELL))
+        totals = self._counts.read_some(lambda rows: at_same_times(rows, added, "pickup_hour"))
         return (
-            totals.selectExpr("*", f"{hour_of_week('pickup_hour')} AS hour_of_week")
+            totals.join(added, list(_CELL))
+            .selectExpr("*", f"{hour_of_week('pickup_hour')} AS hour_of_week")
             .join(self.usual.read(), ["pulocationid", "hour_of_week"], "left")
             .fillna({"usual_trips": 0.0})
             .where(f"n_trips >= {self._needed}")

@@ -75,7 +75,7 @@ class Deployment:
         self.spark = spark
         self.locations = locations
         self.progress = Progress(spark, locations.progress)
-        self.archive = archive_table(spark, locations.archive)
+        self.archive = archive_table(spark, locations.archive, searchable=drop_resent)
         self.quarantine = quarantine_table(spark, locations.quarantine)
 
         serving = RunningCube if accumulate else LatestCube

@@ -80,7 +80,7 @@ class ResendGate:
     """Lets only the first of equal trips through, however far apart they arrive.
 
     The archive that ``output`` appends to serves as the memory, so trips are still recognised
-    after a restart and even after progress was lost. Only the pickup days of a read are searched.
+    after a restart and even after progress was lost. Only the pickups of a read are looked up.
     """
 
     def __init__(self, archive: ParquetTable, output: Output):

@@ -9,7 +9,7 @@ from cubemill.functions.times import seconds_between, time_literal
 from cubemill.operators.cubes import stack_serving_cubes
 from cubemill.operators.frames import aggregate, union_all
 from cubemill.operators.parsing import IS_BAD_LINE, IS_TRIP
-from cubemill.operators.pruning import on_same_days
+from cubemill.operators.pruning import at_same_times
 from cubemill.operators.running import best_before
 from cubemill.operators.trips import readable_trips
 from cubemill.plans.presets import SERVING_CUBES
@@ -98,7 +98,7 @@ class CellCounts:
 class CellOverwrites:
     """How many cells each batch has in each cube, how many are new and how many replace one.
 
-    Each read is checked against the stored cells of the pickup days that it touches, so a batch
+    Each read is checked against the stored cells of the pickup times that it touches, so a batch
     that comes in several reads is counted exactly.
     """
 
@@ -121,7 +121,7 @@ class CellOverwrites:
     @staticmethod
     def _count(to: ToCube, read: Read) -> DataFrame:
         key, cells = list(to.cube.key), _batch_keys(to.admit(read.trips), to.cube.spec).distinct()
-        stored = on_same_days(to.cube.read(before=read.write_id), cells, key[0])
+        stored = to.cube.read_some(lambda rows: at_same_times(rows, cells, key[0]), read.write_id)
         versions = stored.selectExpr(*key, "batch_start AS stored_batch", "run_id")
         counted_before = f"batch_start <=> stored_batch AND run_id <=> {read.run_id}"
         first_batch = f"min(batch_start) OVER (PARTITION BY {', '.join(key)})"

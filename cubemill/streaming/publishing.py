@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cubemill.functions.times import time_literal
 from cubemill.operators.conform import FITS, conform
 from cubemill.operators.cubes import finish_cells
-from cubemill.operators.pruning import on_same_days
+from cubemill.operators.pruning import at_same_times
 from cubemill.plans.spec import CubeSpec
 from cubemill.schema import PICKUP
 from cubemill.sinks.cubes import CubeTable, LatestCube
@@ -63,7 +63,7 @@ class ToServingTable:
             if isinstance(self.cube, LatestCube):
                 stored = stored.where(f"batch_start >= {time_literal(read.first_batch)}")
             else:
-                stored = on_same_days(stored, touched, spec.time.name)
+                stored = at_same_times(stored, touched, spec.time.name)
             return stored.join(touched, list(spec.key), "left_semi")
 
         cells = finish_cells(self.cube.read_some(only_touched), spec)

@@ -7,7 +7,7 @@ import pytest
 
 from cubemill.jobs import audits, cubes, olap, stages
 from cubemill.jobs.inputs import archived_trips
-from cubemill.operators.pruning import on_same_day_texts, on_same_days
+from cubemill.operators.pruning import at_same_time_texts, at_same_times
 from cubemill.operators.sampling import stratified_sample
 from cubemill.operators.trips import readable_trips
 from cubemill.plans.presets import PAYMENT
@@ -68,15 +68,18 @@ def test_time_filters_reach_the_files_of_a_cube_in_several_parts(
     cube.seed(trips, "second")
     one_time = cube.cells().where("pickup_time = TIMESTAMP_NTZ '2016-01-04'")
     assert "EqualTo(pickup_time" in pushed_filters(plan_of(one_time))
-    same_day = on_same_days(cube.read(), one_time, "pickup_time")
-    assert "GreaterThanOrEqual(pickup_time,2016-01-04" in pushed_filters(plan_of(same_day))
+
+    new = spark.range(1).selectExpr("make_timestamp_ntz(2016, 1, 4, 0, 0, id) AS pickup_time")
+    lookup = plan_of(cube.read_some(lambda stored: at_same_times(stored, new, "pickup_time")))
+    assert "GreaterThanOrEqual(pickup_time,2016-01-04" in pushed_filters(lookup)
+    assert "Exchange" in steps(lookup)[steps(lookup).index("BroadcastHashJoin") :]
 
 
 def test_day_filters_reach_the_files_of_the_archive(spark, sample_dir, plan_of):
     archive = archived_trips(spark, sample_dir)
     week = usual_demand(archive, date(2016, 1, 4), date(2016, 1, 10))
     assert f"GreaterThanOrEqual({PICKUP},2016-01-04)" in pushed_filters(plan_of(week))
-    same_day = on_same_day_texts(archive, archive.where(f"{PICKUP} LIKE '2016-01-04%'"), PICKUP)
+    same_day = at_same_time_texts(archive, archive.where(f"{PICKUP} LIKE '2016-01-04%'"), PICKUP)
     assert f"StringStartsWith({PICKUP},2016-01-04)" in pushed_filters(plan_of(same_day))
 
 
