@@ -16,7 +16,11 @@ def offset_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long after pickup each sender's trips arrive, and so how long cells keep changing."""
+    """How long after pickup each sender's trips arrive, and so how long cells keep changing.
+
+    Delays are in seconds and the percentiles are exact. A trip is early if it arrives before its
+    pickup, and late after three hours.
+    """
     return sender_delays(valid_trips(retained_lines(spark, data_dir)))
 
 
@@ -26,11 +30,17 @@ def archive_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_plausibility_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day and vendor, the archived trips that parsed but cannot be right."""
+    """Per day and vendor, the archived trips that parsed but cannot be right.
+
+    A trip can fail several checks: on its times, its amounts and its zones.
+    """
     zones = read_table(spark, data_dir, "taxi_zones")
     return check_plausibility(archived_trips(spark, data_dir), zones)
 
 
 def raw_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys under which the keyed trip table would silently lose different trips."""
+    """The keys under which the keyed trip table would silently lose different trips.
+
+    Copies of one trip are no collision. Run this before switching that table on.
+    """
     return key_collisions(archived_trips(spark, data_dir))

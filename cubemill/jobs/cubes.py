@@ -43,12 +43,18 @@ SHIPMENT_CUBES = (
 
 
 def cube_payment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean total amount and passengers per pickup text, payment type and rate code."""
+    """Mean total amount and passengers per pickup text, payment type and rate code.
+
+    The archive's pickups are grouped as they were sent, so unreadable ones form cells too.
+    """
     return build_cube(archived_trips(spark, data_dir), by_pickup_text(PAYMENT))
 
 
 def cube_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total distance and mean total amount per pickup text, pickup zone and rate code."""
+    """Total distance and mean total amount per pickup text, pickup zone and rate code.
+
+    The archive's pickups are grouped as they were sent, so unreadable ones form cells too.
+    """
     return build_cube(archived_trips(spark, data_dir), by_pickup_text(LOCATION))
 
 
@@ -77,7 +83,10 @@ def create_cube_tables(
 
 
 def cubes_over_lineitem(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two cubes of shipped order lines, built from specifications just as trip cubes are."""
+    """Two cubes of shipped order lines, built from specifications just as trip cubes are.
+
+    A dimension that a cube lacks is null in its rows. Measures skip nulls.
+    """
     facts = read_table(spark, data_dir, "lineitem")
     cubes = union_all(
         build_cube(facts, spec).selectExpr(f"'{spec.name}' AS cube_name", "*")
@@ -109,14 +118,22 @@ def conform_to_table(
 def upsert_payment_cube(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Upsert each batch's payment cells into a table that starts as the archive's cube."""
+    """Upsert each batch's payment cells into a table that starts as the archive's cube.
+
+    ``batch_start`` names the batch that last wrote a cell, and is null where the history still
+    stands.
+    """
     return _upsert_over_history(spark, data_dir, output_dir, PAYMENT)
 
 
 def upsert_location_cube(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Upsert each batch's location cells into a table that starts as the archive's cube."""
+    """Upsert each batch's location cells into a table that starts as the archive's cube.
+
+    ``batch_start`` names the batch that last wrote a cell, and is null where the history still
+    stands.
+    """
     return _upsert_over_history(spark, data_dir, output_dir, LOCATION)
 
 
@@ -133,7 +150,10 @@ def _upsert_over_history(
 def merge_feed_into_hourly_cube(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Add streamed trips to the archive's hourly location cube without rescanning the archive."""
+    """Add streamed trips to the archive's hourly location cube without rescanning the archive.
+
+    ``merge_action`` says whether the stream inserted a cell, updated it or left it as it was.
+    """
     root = output_dir or new_folder(spark, "merged")
     cube = RunningCube(spark, root, HOURLY_LOCATION)
     cube.seed(usable_archived_trips(spark, data_dir))
@@ -147,7 +167,11 @@ def merge_feed_into_hourly_cube(
 def stream_cubes_from_config(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep every valid cube of the table ``cube_specs``; one row per cube, cell and measure."""
+    """Keep every valid cube of the table ``cube_specs``; one row per cube, cell and measure.
+
+    Adding a cube then takes a row in that table and no code. Invalid rows are logged with their
+    reason and left out.
+    """
     config = load_config(read_table(spark, data_dir, "cube_specs"))
     root = output_dir or new_folder(spark, "configured")
     cubes = ConfiguredCubes(spark, f"{root}/cubes", config)
@@ -158,7 +182,10 @@ def stream_cubes_from_config(
 def stream_batch_cubes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep every version of every serving cell, as each batch computed it alone."""
+    """Keep every version of every serving cell, as each batch computed it alone.
+
+    Unlike the serving tables, this history loses nothing when a late trip replaces a cell.
+    """
     return _history(spark, data_dir, output_dir).cells()
 
 
@@ -177,7 +204,11 @@ def _history(spark: SparkSession, data_dir: str, output_dir: str | None) -> Cube
 def batch_row_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """What each five-second batch brought, including batches that brought no trips."""
+    """What each five-second batch brought, including batches that brought no trips.
+
+    ``idle_before`` counts the silent spans since the batch before, which shows when the feed
+    stalled.
+    """
     root = output_dir or new_folder(spark, "batch-counts")
     counts = BatchCounts(spark, f"{root}/counts")
     catch_up(spark, feed(spark, data_dir), [counts], f"{root}/progress")
@@ -187,7 +218,10 @@ def batch_row_counts(
 def cube_cell_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """How many cells each batch writes to each cube, and how many of them replace a stored one."""
+    """How many cells each batch writes to each cube, and how many of them replace a stored one.
+
+    Many replacements mean that late trips are displacing earlier ones.
+    """
     root = output_dir or new_folder(spark, "cell-counts")
     cubes = [ToCube(LatestCube(spark, f"{root}/cubes", spec)) for spec in SERVING_CUBES]
     counts = CellOverwrites(spark, f"{root}/counts", cubes)

@@ -15,7 +15,11 @@ from cubemill.workspace import new_folder
 def approx_distinct_routes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Approximate routes served per day and payment type, with subtotals from stored sketches."""
+    """Approximate routes served per day and payment type, with subtotals from stored sketches.
+
+    Exact distinct counts cannot be added up, but sketches can be merged. Estimates are usually
+    within 2%.
+    """
     cell = ("pickup_day", "payment_type")
     cells = sketches.route_sketches(usable_archived_trips(spark, data_dir), cell)
     stored = save(cells, output_dir or new_folder(spark, "route-sketches"))
@@ -25,7 +29,10 @@ def approx_distinct_routes(
 def approx_amount_quantiles(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Approximate amount quantiles per zone and overall, from stored sketches per zone and day."""
+    """Approximate amount quantiles per zone and overall, from stored sketches per zone and day.
+
+    Unlike the cubes' means, they are not distorted by a few huge amounts.
+    """
     trips = usable_archived_trips(spark, data_dir)
     cells = sketches.amount_sketches(trips, ("pulocationid", "pickup_day"))
     return sketches.estimate_quantiles(
@@ -42,7 +49,11 @@ def stratified_trip_sample(
     size: int = 100,
     seed: int = 0,
 ) -> DataFrame:
-    """Store a weighted sample of trips per zone and rate code, for questions no cube covers."""
+    """Store a weighted sample of trips per zone and rate code, for questions no cube covers.
+
+    Each stratum gives ``size`` trips, so rare ones are covered too. The weights add up to the size
+    of the archive.
+    """
     trips = with_row_id(archived_trips(spark, data_dir))
     sample = sampling.stratified_sample(trips, ("pulocationid", "ratecodeid"), size, seed)
     return save(sample, output_dir or new_folder(spark, "trip-sample"))
@@ -51,13 +62,21 @@ def stratified_trip_sample(
 def sampled_cube_estimates(
     spark: SparkSession, data_dir: str, one_in: int = 10, seed: int = 0
 ) -> DataFrame:
-    """A daily payment cube estimated from a tenth of the trips, with standard errors."""
+    """A daily payment cube estimated from a tenth of the trips, with standard errors.
+
+    Only sampled trips are parsed and grouped, which gives a quick first look. Small cells may be
+    missing.
+    """
     sample = sampling.bernoulli_sample(with_row_id(archived_trips(spark, data_dir)), one_in, seed)
     return sampling.estimate_totals(usable_trips(sample), ("pickup_day", "payment_type"), one_in)
 
 
 def approx_cube_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many cells each of 64 candidate cubes would have, before any is configured."""
+    """About how many cells each of 64 candidate cubes would have, before any is configured.
+
+    A candidate is a time grain with a ``dimension_mask``: 1 for payment type, 2 for rate code, 4
+    for pickup zone and 8 for dropoff zone. A cube with nearly as many cells as trips saves nothing.
+    """
     return sizing.estimate_sizes(
         usable_archived_trips(spark, data_dir),
         ("second", "minute", "hour", "day"),
@@ -66,7 +85,11 @@ def approx_cube_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def choose_cubes_greedy(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """The five extra cubes whose storage speeds up all groupings of six dimensions the most."""
+    """The five extra cubes whose storage speeds up all groupings of six dimensions the most.
+
+    ``dimension_mask`` adds 1 for the pickup hour, 2 for vendor, 4 for payment type, 8 for rate
+    code, 16 for pickup zone and 32 for dropoff zone.
+    """
     codes = ("vendorid", "payment_type", "ratecodeid")
     trips = usable_archived_trips(spark, data_dir)
     sizes = sizing.exact_sizes(trips, ("pickup_hour", *codes, *ROUTE), narrow=codes)
@@ -76,12 +99,18 @@ def choose_cubes_greedy(spark: SparkSession, data_dir: str, count: int = 5) -> D
 
 
 def estimate_cube_from_margins(spark: SparkSession, data_dir: str, sweeps: int = 10) -> DataFrame:
-    """The day, zone and payment cube as its three two-way cubes imply it, and as it really is."""
+    """The day, zone and payment cube as its three two-way cubes imply it, and as it really is.
+
+    If the two agree well, the large cube need not be stored.
+    """
     trips = usable_archived_trips(spark, data_dir)
     return fitting.fit_to_margins(trips, "pickup_day", "pulocationid", "payment_type", sweeps)
 
 
 def cube_exceptions(spark: SparkSession, data_dir: str, sweeps: int = 5) -> DataFrame:
-    """The hourly zone cube with hour and zone effects removed, marking the surprising cells."""
+    """The hourly zone cube with hour and zone effects removed, marking the surprising cells.
+
+    A cell is an exception if its count is off the expected one by more than a factor of e.
+    """
     trips = usable_archived_trips(spark, data_dir)
     return fitting.median_polish(trips, "pickup_hour", "pulocationid", sweeps)

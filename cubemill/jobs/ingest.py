@@ -94,7 +94,11 @@ def live_broker_to_keyed_store(
 def stream_raw_archive(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Append every valid streamed trip to a Parquet archive, and return the archive."""
+    """Append every valid streamed trip to a Parquet archive, and return the archive.
+
+    The archive is the record from which any cube can be rebuilt, so it keeps repeats, unreadable
+    times and implausible amounts. Bad lines go to the quarantine.
+    """
     archive, _ = _sort_lines(spark, data_dir, output_dir)
     return archive.selectExpr(*TRIP_COLUMNS)
 
@@ -102,7 +106,10 @@ def stream_raw_archive(
 def quarantine_bad_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep each malformed line with its position and reason while the trips flow on."""
+    """Keep each malformed line with its position and reason while the trips flow on.
+
+    One faulty sender then cannot stop the feed, and nothing that it sent is lost.
+    """
     _, quarantine = _sort_lines(spark, data_dir, output_dir)
     return quarantine.selectExpr(*POSITION, "line_text", "reason", "bad_column")
 
@@ -124,7 +131,10 @@ def subscribe_topic_lines(
     output_dir: str | None = None,
     topics: str = "yellow,yellow_east",
 ) -> DataFrame:
-    """Land every line of several topics with its position, field count and header mark."""
+    """Land every line of several topics with its position, field count and header mark.
+
+    ``topics`` is a comma-separated list. Nothing is validated, so this shows exactly what was sent.
+    """
     messages = feed(spark, data_dir, topics).stream(spark)
     return land(describe_lines(messages), output_dir or new_folder(spark, "topic-lines"))
 
@@ -132,7 +142,10 @@ def subscribe_topic_lines(
 def stream_drop_resent_trips(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Archive only the first arrival of each trip, so that resends inflate nothing."""
+    """Archive only the first arrival of each trip, so that resends inflate nothing.
+
+    Trips are the same if all 17 typed values are, whoever sent them and however far apart.
+    """
     locations = Locations.under(output_dir or new_folder(spark, "first-arrivals"))
     archive = archive_table(spark, locations.archive, searchable=True)
     gate = ResendGate(archive, ToArchive(archive))
@@ -143,7 +156,11 @@ def stream_drop_resent_trips(
 def halt_on_bad_batch(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Ingest strictly, then report which batches are done, which one failed and which wait."""
+    """Ingest strictly, then report which batches are done, which one failed and which wait.
+
+    This is for feeds in which a malformed line means that the whole batch is suspect. Nothing of
+    that batch or of any later one is stored.
+    """
     locations = Locations.under(output_dir or new_folder(spark, "strict"))
     deployment = Deployment(spark, locations, strict=True)
     status = "'done'"
@@ -197,7 +214,11 @@ def replay_from_earliest(
 def upsert_raw_trips(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep whole streamed trips by total amount and pickup time; the latest arrival wins."""
+    """Keep whole streamed trips by total amount and pickup time; the latest arrival wins.
+
+    Different trips can share that key. ``raw_key_collisions`` tells beforehand how many would be
+    lost.
+    """
     store = KeyedTrips(spark, output_dir or new_folder(spark, "keyed-trips"))
     store.start(feed(spark, data_dir)).awaitTermination()
     return store.trips()

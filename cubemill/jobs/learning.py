@@ -23,25 +23,38 @@ FIRST_SCORED_DAY = date(2016, 1, 25)
 
 
 def zone_flow_rank(spark: SparkSession, data_dir: str, iterations: int = 20) -> DataFrame:
-    """Rank zones by where cabs end up when they follow the archived flows from trip to trip."""
+    """Rank zones by where cabs end up when they follow the archived flows from trip to trip.
+
+    The scores add up to 1.
+    """
     return network.flow_scores(archived_trips(spark, data_dir), iterations)
 
 
 def quickest_zone_times(spark: SparkSession, data_dir: str, min_trips: int = 3) -> DataFrame:
-    """Travel times between zones, also for pairs without trips, by chaining observed routes."""
+    """Travel times between zones, also for pairs without trips, by chaining observed routes.
+
+    A route with at least ``min_trips`` trips is a link, whose time is their median duration.
+    """
     links = network.travel_links(usable_archived_trips(spark, data_dir), min_trips)
     return network.quickest_chains(links)
 
 
 def fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each rate code's base fare, price per mile and price per minute."""
+    """Each rate code's base fare, price per mile and price per minute.
+
+    The tariffs are learned from ordinary rides, and a large ``rmse`` marks a rate code without a
+    fixed one.
+    """
     return fit_tariffs(usable_archived_trips(spark, data_dir))
 
 
 def trip_duration_model(
     spark: SparkSession, data_dir: str, first_scored_day: date = FIRST_SCORED_DAY
 ) -> DataFrame:
-    """Predict the duration of later trips from their start time, pickup zone and distance."""
+    """Predict the duration of later trips from their start time, pickup zone and distance.
+
+    The model learns only from pickups before ``first_scored_day``, so its errors are honest.
+    """
     rides = ordinary_rides(usable_archived_trips(spark, data_dir))
     is_early = f"{PICKUP} < '{first_scored_day}'"
     later = rides.where(f"NOT {is_early}").selectExpr(
@@ -53,7 +66,11 @@ def trip_duration_model(
 def payment_type_model(
     spark: SparkSession, data_dir: str, first_scored_day: date = FIRST_SCORED_DAY
 ) -> DataFrame:
-    """The chance of payment by card, for later trips and for all trips of unknown payment type."""
+    """The chance of payment by card, for later trips and for all trips of unknown payment type.
+
+    With it, unknown payments can be shared out in the payment cube. The model learns only from
+    pickups before ``first_scored_day`` and never sees an amount, as tips would give cards away.
+    """
     trips = usable_archived_trips(spark, data_dir)
     is_early, is_known = f"{PICKUP} < '{first_scored_day}'", f"payment_type IN ({CARD}, {CASH})"
     open_cases = trips.where(f"{is_known} AND NOT {is_early} OR payment_type = {UNKNOWN_PAYMENT}")
@@ -97,7 +114,11 @@ def zone_profile_clusters(
 def trip_anomaly_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Score every streamed trip against the archive's normal trips, to catch faulty meters."""
+    """Score every streamed trip against the archive's normal trips, to catch faulty meters.
+
+    ``main_signal`` names what is most unusual about a trip, and ``is_anomaly`` marks those that
+    would distort the cubes' means.
+    """
     normal = NormalTrips.learn(archived_trips(spark, data_dir))
     trips = valid_trips(parse_messages(feed(spark, data_dir).stream(spark)))
     scores = normal.score(trips).selectExpr(

@@ -19,7 +19,11 @@ from cubemill.workspace import new_folder
 def stream_watermarked_windows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """A 15-minute payment cube whose windows close two hours behind the latest pickup."""
+    """A 15-minute payment cube whose windows close two hours behind the latest pickup.
+
+    Readers can rely on a closed window never changing. Trips that come too late for it are counted
+    in ``n_late`` and kept in a side table.
+    """
     root = output_dir or new_folder(spark, "closing-windows")
     windows = ClosingWindows(spark, root)
     catch_up(spark, ordered_feed(data_dir), [windows], f"{root}/progress")
@@ -29,7 +33,11 @@ def stream_watermarked_windows(
 def stream_sliding_zone_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Each zone's figures over 60-minute windows that advance every 15 minutes."""
+    """Each zone's figures over 60-minute windows that advance every 15 minutes.
+
+    This gives a current view of the last hour. Every usable trip lies in four windows, however late
+    it comes.
+    """
     totals = SlidingZoneTotals(spark, output_dir or new_folder(spark, "sliding-windows"))
     totals.start(feed(spark, data_dir)).awaitTermination()
     return totals.cells()
@@ -38,7 +46,11 @@ def stream_sliding_zone_totals(
 def stream_zone_busy_spells(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Each zone's spells of pickups that are at most ten minutes apart."""
+    """Each zone's spells of pickups that are at most ten minutes apart.
+
+    A spell is a stretch of unbroken demand. A late trip that closes a gap joins two spells into
+    one.
+    """
     root = output_dir or new_folder(spark, "spells")
     spells = BusySpells(spark, f"{root}/slots")
     catch_up(spark, feed(spark, data_dir), [spells], f"{root}/progress")
@@ -51,7 +63,11 @@ def stream_demand_alerts(
     output_dir: str | None = None,
     usual_weeks: tuple[date, date] = (date(2016, 1, 4), date(2016, 1, 31)),
 ) -> DataFrame:
-    """Zone-hours with at least five pickups and over three times the usual for that hour."""
+    """Zone-hours with at least five pickups and over three times the usual for that hour.
+
+    The usual is the archive's mean for the same zone, weekday and hour over ``usual_weeks``.
+    ``raised_at`` tells how early dispatchers could have known.
+    """
     root = output_dir or new_folder(spark, "alerts")
     alerts = DemandAlerts(spark, root)
     alerts.usual.replace(usual_demand(archived_trips(spark, data_dir), *usual_weeks))
@@ -62,7 +78,11 @@ def stream_demand_alerts(
 def stream_match_reversals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Each negative correction with the trip it cancels, if that arrived within a day of it."""
+    """Each negative correction with the trip it cancels, if that arrived within a day of it.
+
+    Either may come first. A reversal without an original keeps its row, with nulls, as it needs
+    looking into.
+    """
     root = output_dir or new_folder(spark, "reversals")
     archive = archive_table(spark, f"{root}/archive")
     reversals = ReversalMatches(spark, root, archive)
@@ -74,7 +94,10 @@ def stream_match_reversals(
 def stream_district_leaders(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The three busiest zones of each district and day, with their names."""
+    """The three busiest zones of each district and day, with their names.
+
+    Ties go to the smaller zone id, and zones without a district are ranked together.
+    """
     root = output_dir or new_folder(spark, "leaders")
     leaders = DistrictLeaders(spark, root, read_table(spark, data_dir, "taxi_zones"))
     catch_up(spark, feed(spark, data_dir), [leaders], f"{root}/progress")
@@ -84,7 +107,10 @@ def stream_district_leaders(
 def stream_heavy_routes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The routes with at least a thousandth of all trips, tracked in bounded memory."""
+    """The routes with at least a thousandth of all trips, tracked in bounded memory.
+
+    Counts may be slightly low, so only routes with twice that share are sure to be listed.
+    """
     root = output_dir or new_folder(spark, "heavy-routes")
     heavy = HeavyRoutes(spark, f"{root}/summary")
     catch_up(spark, feed(spark, data_dir), [heavy], f"{root}/progress")

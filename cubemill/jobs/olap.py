@@ -21,7 +21,10 @@ from cubemill.workspace import at_once, new_folder
 def ordered_cube_slice(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Serve the point reads of ``cube_requests``: one pickup time's cells, in serving order."""
+    """Serve the point reads of ``cube_requests``: one pickup time's cells, in serving order.
+
+    A request that matches no cell gives no rows.
+    """
     cubes = _store_cubes(readable_trips(archived_trips(spark, data_dir)), output_dir)
     return answer_points(read_table(spark, data_dir, "cube_requests"), cubes)
 
@@ -29,13 +32,20 @@ def ordered_cube_slice(
 def answer_range_requests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Answer the time-range questions of ``cube_requests`` from the cubes, without any trip."""
+    """Answer the time-range questions of ``cube_requests`` from the cubes, without any trip.
+
+    This is what the cubes are kept for. A request with an unknown cube, no start or a reversed
+    range is answered as ``invalid``.
+    """
     cubes = _store_cubes(usable_archived_trips(spark, data_dir), output_dir)
     return answer_ranges(read_table(spark, data_dir, "cube_requests"), cubes)
 
 
 def time_rollup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The stored per-second payment cube rolled up to minutes, hours, days, weeks and months."""
+    """The stored per-second payment cube rolled up to minutes, hours, days, weeks and months.
+
+    Every trip weighs the same in a mean, at every grain. Weeks start on Monday.
+    """
     cells = _store_cubes(usable_archived_trips(spark, data_dir), output_dir, [PAYMENT])[PAYMENT]
     periods = rollups.roll_up_time(cells, PAYMENT, ("minute", "hour", "day", "week", "month"))
     layout = replace(
@@ -50,7 +60,10 @@ def time_rollup(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 def drill_across_cubes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Hourly ratios of revenue, passengers and miles, which neither stored cube holds alone."""
+    """Hourly ratios of revenue, passengers and miles, which neither stored cube holds alone.
+
+    There is one row per hour and rate code. A ratio is null unless its divisor is above zero.
+    """
     cubes = _store_cubes(usable_archived_trips(spark, data_dir), output_dir)
     return rollups.drill_across(cubes[PAYMENT], cubes[LOCATION])
 
@@ -67,7 +80,10 @@ def _store_cubes(
 
 
 def merge_pickup_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payment cube by instant, so that spellings of one pickup time no longer split a cell."""
+    """The payment cube by instant, so that spellings of one pickup time no longer split a cell.
+
+    Text that is no time in any known spelling is gathered under a null ``pickup_time``.
+    """
     cells = rollups.merge_spellings(archived_trips(spark, data_dir), PAYMENT)
     return finish_cells(cells, PAYMENT, "n_rows", "n_spellings").selectExpr(
         *PAYMENT.key, "n_rows AS n_trips", "n_spellings", "avg_total_amount", "sum_passenger_count"
@@ -75,13 +91,20 @@ def merge_pickup_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cube_with_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full cube over day, payment type, zone and rate code, with every subtotal."""
+    """The full cube over day, payment type, zone and rate code, with every subtotal.
+
+    A null dimension stands for all its values, so a dashboard can look up any level directly.
+    """
     dimensions = ("pickup_day", "payment_type", "pulocationid", "ratecodeid")
     return rollups.all_subtotals(usable_archived_trips(spark, data_dir), dimensions)
 
 
 def iceberg_cube(spark: SparkSession, data_dir: str, one_in: int = 1_000) -> DataFrame:
-    """All combinations of five dimensions, keeping the cells with a thousandth of the trips."""
+    """All combinations of five dimensions, keeping the cells with a thousandth of the trips.
+
+    Smaller cells are many and seldom asked for. Their trips still count in the coarser cells. A
+    null dimension stands for all its values.
+    """
     trips = usable_archived_trips(spark, data_dir).selectExpr("*", "hour(pickup_time) hour_of_day")
     narrow = ("hour_of_day", "payment_type", "ratecodeid")
     cells = rollups.large_subtotals(trips, ROUTE, narrow, one_in)
@@ -89,36 +112,58 @@ def iceberg_cube(spark: SparkSession, data_dir: str, one_in: int = 1_000) -> Dat
 
 
 def district_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily totals up the hierarchy of zone, district and city."""
+    """Daily totals up the hierarchy of zone, district and city.
+
+    Zones that are unlisted or have no district form one district, whose name is null.
+    """
     zones = read_table(spark, data_dir, "taxi_zones")
     return rollups.roll_up_areas(usable_archived_trips(spark, data_dir), zones)
 
 
 def drill_through_top_cells(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
-    """The archived trips behind each day's three highest-earning hourly cells."""
+    """The archived trips behind each day's three highest-earning hourly cells.
+
+    They show whether a peak was real demand or one faulty fare.
+    """
     return reports.trips_of_top_cells(usable_archived_trips(spark, data_dir), count)
 
 
 def payment_mix_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payment types side by side per day and pickup zone, with card share and card tip rate."""
+    """Payment types side by side per day and pickup zone, with card share and card tip rate.
+
+    The tip rate covers card trips with a positive fare only, since cash tips are not recorded.
+    """
     return reports.payment_mix(usable_archived_trips(spark, data_dir))
 
 
 def top_zones_per_hour(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """The five busiest pickup zones of every hour, with their share of its trips."""
+    """The five busiest pickup zones of every hour, with their share of its trips.
+
+    Ties go to the smaller zone id.
+    """
     return reports.busiest_zones(usable_archived_trips(spark, data_dir), count)
 
 
 def zone_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each zone's trailing week, change from a week earlier and month-to-date revenue."""
+    """Each zone's trailing week, change from a week earlier and month-to-date revenue.
+
+    Spans go by the calendar, so a day without trips does not stretch them.
+    """
     return reports.zone_trends(usable_archived_trips(spark, data_dir))
 
 
 def route_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An origin-destination cube of exact percentiles and distinct days, which sums cannot give."""
+    """An origin-destination cube of exact percentiles and distinct days, which sums cannot give.
+
+    It covers usable trips with a positive duration. A null ``dolocationid`` is the pickup zone's
+    subtotal.
+    """
     return reports.route_statistics(usable_archived_trips(spark, data_dir))
 
 
 def trips_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trips and passengers on the road at every full minute, per vendor."""
+    """The trips and passengers on the road at every full minute, per vendor.
+
+    This measures the fleet's load. Trips that last over a day are taken to be errors and left out.
+    """
     return reports.under_way_by_minute(usable_archived_trips(spark, data_dir))

@@ -24,7 +24,10 @@ from cubemill.workspace import cached, new_folder
 
 
 def dedupe_archive(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the archive anew with each distinct trip once, and ``n_copies``, how often it stood."""
+    """Write the archive anew with each distinct trip once, and ``n_copies``, how often it stood.
+
+    Resends and replays leave copies behind, which would inflate any cube that is rebuilt later.
+    """
     cleaned = count_copies(archived_trips(spark, data_dir))
     return save(cleaned, output_dir or new_folder(spark, "cleaned-archive"))
 
@@ -32,7 +35,10 @@ def dedupe_archive(spark: SparkSession, data_dir: str, output_dir: str | None =
 def compact_archive_by_day(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Rewrite the archive into a few files per pickup day, and describe what was written."""
+    """Rewrite the archive into a few files per pickup day, and describe what was written.
+
+    Reads of a few days then skip the rest. Unreadable pickups share the partition of the null day.
+    """
     daily = daily_archive_table(spark, output_dir or new_folder(spark, "daily-archive"))
     rewrite_by_day(archived_trips(spark, data_dir), daily)
     return describe_days(daily.read())
@@ -41,7 +47,10 @@ def compact_archive_by_day(
 def append_unseen_trips(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Catch a copy of the archive up from the retained log; returns the trips that it lacked."""
+    """Catch a copy of the archive up from the retained log; returns the trips that it lacked.
+
+    This is the way back after saved progress was lost, when a plain replay would duplicate trips.
+    """
     archive = archive_table(spark, output_dir or new_folder(spark, "caught-up-archive"))
     archive.append(archived_trips(spark, data_dir), "copy")
     appended = append_unseen(archive, valid_trips(retained_lines(spark, data_dir)))
@@ -51,7 +60,10 @@ def append_unseen_trips(
 def salvage_quarantined_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Recover the trips that were sent with quotes, or with blanks or semicolons as separators."""
+    """Recover the trips that were sent with quotes, or with blanks or semicolons as separators.
+
+    They move from the quarantine to the archive. Nothing else is guessed, and other lines stay.
+    """
     root = output_dir or new_folder(spark, "salvage")
     quarantine = quarantine_table(spark, f"{root}/quarantine")
     quarantine.append(bad_lines(retained_lines(spark, data_dir)), "retained_log")
@@ -62,7 +74,11 @@ def salvage_quarantined_lines(
 def load_files_by_header(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Archive exports whose columns were reordered or extended, going by each file's header."""
+    """Archive exports whose columns were reordered or extended, going by each file's header.
+
+    A file without a header on its first line has the standard layout. Lines that fit neither as
+    names nor as trips are quarantined.
+    """
     root = output_dir or new_folder(spark, "by-header")
     archive = archive_table(spark, f"{root}/archive")
     lines = spread(read_table(spark, data_dir, "trip_file_lines"))
@@ -73,7 +89,10 @@ def load_files_by_header(
 def repair_replaced_cells(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Correct the serving cells that lost trips when a later batch replaced them, and list them."""
+    """Correct the serving cells that lost trips when a later batch replaced them, and list them.
+
+    The ``sum`` columns hold passengers for the payment cube and distance for the location cube.
+    """
     root = output_dir or new_folder(spark, "repaired")
     reports = {}
     with cached(usable_trips(valid_trips(retained_lines(spark, data_dir)))) as trips:
@@ -103,7 +122,10 @@ def fold_finished_batches(
     output_dir: str | None = None,
     before: datetime = datetime(2016, 2, 6),
 ) -> DataFrame:
-    """Store the payment cube as per-batch pieces, fold the old ones together, return the pieces."""
+    """Store the payment cube as per-batch pieces, fold the old ones together, return the pieces.
+
+    Reading the cube gets cheaper while no total changes. A folded piece has no ``batch_start``.
+    """
     cube = PiecewiseCube(spark, output_dir or new_folder(spark, "pieces"), PAYMENT)
     cube.add(usable_trips(valid_trips(retained_lines(spark, data_dir))), "retained_log")
     cube.fold(before)
@@ -124,7 +146,10 @@ def age_out_cube_cells(
     days_before: date = date(2016, 1, 18),
     hours_before: date = date(2016, 1, 29),
 ) -> DataFrame:
-    """Store the location cube by the second, then coarsen its older cells to hours and days."""
+    """Store the location cube by the second, then coarsen its older cells to hours and days.
+
+    This bounds the cube's growth, since nobody asks for last month by the second.
+    """
     cube = AgeingCube(spark, output_dir or new_folder(spark, "ageing"), LOCATION)
     cube.add(usable_archived_trips(spark, data_dir), "archive")
     cube.age(days_before, hours_before)

@@ -1,6 +1,8 @@
 """The command line, run in the test session."""
 
+import re
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -20,6 +22,11 @@ def test_jobs_are_listed_with_their_purpose(capsys):
     assert [name for name, purpose in listed] == list(JOBS)
 
 
+def test_the_guide_covers_every_job():
+    guide = (Path(__file__).parent.parent / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert re.findall(r"^### (\w+)", guide, re.MULTILINE) == list(JOBS)
+
+
 def test_a_job_writes_its_result(spark, awkward_dir, tmp_path):
     output = str(tmp_path / "cube")
     main(["run", "cube_payment", "--data", awkward_dir, "--result", output])
