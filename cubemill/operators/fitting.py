@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cubemill.operators.frames import aggregate
-from cubemill.workspace import materialize
+from cubemill.workspace import iterate, materialize
+
+_SWEEPS_PER_PLAN = 5
 
 
 def fit_to_margins(trips: DataFrame, first: str, second: str, third: str, sweeps: int) -> DataFrame:
@@ -24,17 +26,17 @@ def fit_to_margins(trips: DataFrame, first: str, second: str, third: str, sweeps
     a, b, c = (aggregate(counts, by, f"sum(n_trips) AS {name}") for name, by in margins.items())
     cells = b.join(c, second).join(a, [first, third]).join(counts, dimensions, "left")
 
-    cells = cells.withColumn("est_trips", F.lit(1.0))
-    scaled = {
-        name: F.expr(f"est_trips * {name} / sum(est_trips) OVER (PARTITION BY {', '.join(by)})")
+    to_a, to_b, to_c = (
+        F.expr(f"est_trips * {name} / sum(est_trips) OVER (PARTITION BY {', '.join(by)})")
         for name, by in margins.items()
-    }
-    for _ in range(sweeps):
-        cells = cells.withColumn("est_trips", scaled["margin_a"])
-        # Both other margins hold the second dimension, so one shuffle serves them.
-        cells = cells.repartition(second)
-        cells = cells.withColumn("est_trips", scaled["margin_b"])
-        cells = cells.withColumn("est_trips", scaled["margin_c"])
+    )
+
+    def sweep(cells: DataFrame) -> DataFrame:
+        # The last two margins both hold the second dimension, so one shuffle serves them.
+        cells = cells.withColumn("est_trips", to_a).repartition(second)
+        return cells.withColumn("est_trips", to_b).withColumn("est_trips", to_c)
+
+    cells = iterate(cells.withColumn("est_trips", F.lit(1.0)), sweep, sweeps, _SWEEPS_PER_PLAN)
     return cells.selectExpr(*dimensions, "est_trips", "coalesce(n_trips, 0) AS n_trips")
 
 
@@ -47,13 +49,15 @@ def median_polish(
     dimensions, ``n_trips``, ``residual``, ``expected_trips`` and ``is_exception``.
     """
     cells = aggregate(trips, [row, column], "count(*) AS n_trips", "ln(count(*)) AS residual")
-    steps = [
+    less_row, less_column = (
         F.expr(f"residual - median(residual) OVER (PARTITION BY {dimension})")
         for dimension in (row, column)
-    ]
-    for step in steps * sweeps:
-        cells = cells.withColumn("residual", step)
-    return cells.selectExpr(
+    )
+
+    def sweep(cells: DataFrame) -> DataFrame:
+        return cells.withColumn("residual", less_row).withColumn("residual", less_column)
+
+    return iterate(cells, sweep, sweeps, _SWEEPS_PER_PLAN).selectExpr(
         "*",
         "n_trips / exp(residual) AS expected_trips",
         f"abs(residual) > {threshold} AS is_exception",

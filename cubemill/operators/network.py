@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cubemill.operators.frames import aggregate, union_all
 from cubemill.operators.running import exact_percentiles
 from cubemill.operators.trips import with_duration
-from cubemill.workspace import materialize
+from cubemill.workspace import iterate, materialize
 
 # Links up to this number, some tens of MB, are sent to every executor.
 MAX_BROADCAST_LINKS = 500_000
@@ -42,12 +42,12 @@ def flow_scores(trips: DataFrame, iterations: int, damping: float = 0.85) -> Dat
     )
     edges = materialize(_flow_edges(routes, zones, nodes), "flow-edges")
     received = F.expr(f"sum({1 - damping}D * restart + {damping}D * share * score) AS score")
-    scores = nodes.selectExpr("node AS source", "size AS score")
-    for step in range(1, iterations + 1):
-        flows = edges.join(scores, "source")
-        scores = flows.groupBy(F.expr("target AS source")).agg(received)
-        if step % _STEPS_PER_PLAN == 0:
-            scores = materialize(scores, "flow-scores")
+
+    def flow(scores: DataFrame) -> DataFrame:
+        return edges.join(scores, "source").groupBy(F.expr("target AS source")).agg(received)
+
+    even_scores = nodes.selectExpr("node AS source", "size AS score")
+    scores = iterate(even_scores, flow, iterations, _STEPS_PER_PLAN)
     return zones.join(scores, F.expr("zone = source")).selectExpr(
         "INT(zone) AS locationid", "n_pickups", "n_dropoffs", "score AS flow_score"
     )

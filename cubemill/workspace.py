@@ -33,6 +33,17 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def iterate(
+    rows: DataFrame, step: Callable[[DataFrame], DataFrame], times: int, per_plan: int
+) -> DataFrame:
+    """Apply a step repeatedly, cutting lineage so that no plan holds more than ``per_plan``."""
+    for done in range(times):
+        if done and done % per_plan == 0:
+            rows = materialize(rows, "iteration")
+        rows = step(rows)
+    return rows
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows in memory or on disk for several actions. Lost partitions are recomputed."""
