@@ -61,7 +61,7 @@ class Folder:
 
     def new_name(self, prefix: str) -> str:
         """An unused name for an entry that the caller is about to write."""
-        name = f"{prefix}-{uuid.uuid4().hex[:8]}"
+        name = f"{prefix}-{uuid.uuid4().hex[:12]}"
         self._own_names.add(name)
         return name
 

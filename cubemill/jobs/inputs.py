@@ -31,7 +31,8 @@ def feed(spark: SparkSession, data_dir: str, topics: str = DEFAULT_TOPICS) -> Me
 def ordered_feed(data_dir: str) -> MessageLog:
     """The retained log for outputs that rely on arrival order.
 
-    Its files need not be in that order, so whatever is retained comes in one read.
+    Its files need not be in that order, so whatever is retained comes in one read. If that is
+    too large to cache, its parsed lines pass through the shared folder.
     """
     return MessageLog(table_path(data_dir, "trip_messages"))
 

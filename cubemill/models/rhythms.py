@@ -44,9 +44,10 @@ def cluster_profiles(zones: DataFrame, n_clusters: int, seed: int = 0) -> DataFr
 def _best_of_k_means(zones: DataFrame, n_clusters: int, seed: int) -> DataFrame:
     """Add ``cluster`` from the tightest of several fits that leave no cluster empty."""
     k_means, fits = KMeans(k=n_clusters, initSteps=3, predictionCol="cluster"), []
-    with cached(zones.withColumn("features", array_to_vector("profile"))) as points:
+    points = zones.withColumn("features", array_to_vector("profile"))
+    with cached(points) as training:
         for attempt in range(_MAX_ATTEMPTS):
-            model = k_means.setSeed(seed + attempt).fit(points)
+            model = k_means.setSeed(seed + attempt).fit(training)
             if all(model.summary.clusterSizes):
                 fits.append(model)
             if len(fits) == _RESTARTS:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 _SPREAD_BYTES_PER_TASK = 128 * 2**10
 _MAX_SPREAD_BYTES = 2**30
+# Spark stands in 8 EiB for an unknown size, and scales that down by the columns that are kept.
+_UNKNOWN_BYTES = 2**56
 
 
 def aggregate(rows: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
@@ -84,13 +86,23 @@ def no_rows(spark: SparkSession, types: Mapping[str, str]) -> DataFrame:
     return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
 
 
+def estimated_bytes(rows: DataFrame) -> int | None:
+    """The optimizer's rough guess at a size, or None if the source, like Kafka, tells it none."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    inputs = plan.collectLeaves()
+    # For a join it guesses the product of both sides, so their sum is taken if that is less.
+    input_bytes = sum(inputs.apply(i).stats().sizeInBytes() for i in range(inputs.size()))
+    size = min(plan.stats().sizeInBytes(), input_bytes)
+    return size if size < _UNKNOWN_BYTES else None
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal out a small scan that has too few partitions for the costly work ahead of it.
 
     Large inputs are left alone, since they split well by themselves, and so are tiny ones.
     """
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if size > _MAX_SPREAD_BYTES:
+    size = estimated_bytes(rows)
+    if size is None or size > _MAX_SPREAD_BYTES:
         return rows
     wanted = min(size // _SPREAD_BYTES_PER_TASK, rows.sparkSession.sparkContext.defaultParallelism)
     is_worth_it = wanted > 1 and wanted >= 2 * rows.rdd.getNumPartitions()

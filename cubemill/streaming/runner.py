@@ -177,7 +177,7 @@ def start_upserts(
     run_id = progress.open_run()
 
     def on_read(rows: DataFrame, read_no: int) -> None:
-        with cached(rows):
+        with cached(rows) as rows:
             # Counting also commits every state partition, even if the write is then skipped.
             if rows.count():
                 versioned = rows.selectExpr("*", f"{run_id}L AS run_id", f"{read_no}L AS read_no")

@@ -1,9 +1,7 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
-import functools
 import re
 import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -12,13 +10,20 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from cubemill.folders import Folder
+from cubemill.operators.frames import estimated_bytes
+
+# By the optimizer's estimate, which follows the compressed input. A cache takes several times that.
+CACHE_BYTES_PER_CORE = 256 * 2**20
 
 _MAX_THREADS = 8
 
+_own_roots: dict[tuple[str, str], Folder] = {}
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """The path of an unused folder that every executor can reach until the application ends."""
-    return f"{_own_root(spark, _shared_root(spark))}/{purpose}-{uuid.uuid4().hex[:12]}"
+    root = _own_root(spark)
+    return f"{root.path}/{root.new_name(purpose)}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -27,10 +32,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts lineage in a way that survives the loss of executors. It also shows the optimizer
     the true size of the rows, so they are broadcast in a join only if they really are small.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, purpose)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, new_folder(rows.sparkSession, purpose))
 
 
 def iterate(
@@ -46,12 +48,24 @@ def iterate(
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows in memory or on disk for several actions. Lost partitions are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+    """Compute rows once for the several actions inside the ``with`` block.
+
+    They are kept on the executors, where lost partitions are recomputed. Rows that would swamp the
+    executors' disks go to the shared folder as Parquet instead, until the block ends.
+    """
+    spark = rows.sparkSession
+    if (estimated_bytes(rows) or 0) <= CACHE_BYTES_PER_CORE * spark.sparkContext.defaultParallelism:
+        try:
+            yield rows.persist()
+        finally:
+            rows.unpersist()
+    else:
+        root = _own_root(spark)
+        name = root.new_name("cached")
+        try:
+            yield _written(rows, f"{root.path}/{name}")
+        finally:
+            root.remove_if_own(name)
 
 
 def at_once(spark: SparkSession, action: Callable, items: Iterable) -> list:
@@ -65,6 +79,11 @@ def at_once(spark: SparkSession, action: Callable, items: Iterable) -> list:
     return [outcome.result() for outcome in outcomes]
 
 
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -75,6 +94,10 @@ def _shared_root(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-@functools.cache
-def _own_root(spark: SparkSession, shared_root: str) -> str:
-    return Folder(spark, shared_root).new_temporary_folder("cubemill")
+def _own_root(spark: SparkSession) -> Folder:
+    """This application's sub-folder of the shared folder."""
+    shared = _shared_root(spark)
+    key = (spark.sparkContext.applicationId, shared)
+    if key not in _own_roots:
+        _own_roots[key] = Folder(spark, Folder(spark, shared).new_temporary_folder("cubemill"))
+    return _own_roots[key]

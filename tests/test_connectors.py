@@ -7,6 +7,8 @@ from cubemill.plans.presets import LOCATION, PAYMENT
 from cubemill.schema import MESSAGE_TYPES
 from cubemill.sinks.serving import CassandraStore, serving_types
 from cubemill.sources.messages import KafkaTopics, from_kafka_records
+from cubemill.streaming.deployment import Deployment, Locations
+from tests.made_up import line
 
 
 def test_kafka_is_read_from_the_earliest_offset_of_every_topic():
@@ -58,3 +60,34 @@ def test_the_location_table_declares_its_measured_columns():
         "sum_trip_distance",
         "avg_total_amount",
     ]
+
+
+class TickingBroker(KafkaTopics):
+    """Stands in for a broker: Spark's rate source, dressed up as made-up Kafka records."""
+
+    def stream(self, spark):
+        ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 10).load()
+        return from_kafka_records(
+            ticks.selectExpr(
+                "'yellow' AS topic",
+                "0 AS `partition`",
+                "value AS `offset`",
+                "`timestamp`",
+                "BINARY(NULL) AS key",
+                f"BINARY('{line()}') AS value",
+            )
+        )
+
+
+def test_an_endless_source_can_be_stopped_at_any_moment_and_resumed(spark, tmp_path):
+    for _ in range(2):
+        deployment = Deployment(spark, Locations.under(str(tmp_path)), accumulate=True)
+        query = deployment.start(TickingBroker("unused"), trigger_seconds=0.1)
+        try:
+            while not query.lastProgress:
+                assert not query.awaitTermination(0.5)
+        finally:
+            query.stop()
+    offsets = sorted(row.msg_offset for row in deployment.archive.read().collect())
+    assert len(offsets) >= 20 and offsets == list(range(len(offsets)))
+    assert deployment.cubes["payment"].read().first().n_rows in (len(offsets), len(offsets) - 10)

@@ -1,10 +1,15 @@
 """Where working files go."""
 
+from pathlib import Path
 from unittest import mock
 
 import pytest
 
+from cubemill import workspace
+from cubemill.jobs import defining_sql
+from cubemill.jobs.catalog import JOBS
 from cubemill.workspace import materialize, new_folder
+from tests.compare import assert_same_rows, duck
 
 
 def session_without_shared_folder(master):
@@ -21,6 +26,17 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     assert rows.count() == 3
 
 
+@pytest.mark.parametrize("name", ["stream_drop_resent_trips", "repair_replaced_cells"])
+def test_rows_too_large_to_cache_pass_through_the_shared_folder(
+    spark, awkward_dir, monkeypatch, name
+):
+    monkeypatch.setattr(workspace, "CACHE_BYTES_PER_CORE", 0)
+    with mock.patch.object(type(spark.range(1)), "persist", side_effect=AssertionError):
+        result = JOBS[name](spark, awkward_dir)
+    assert_same_rows(result, duck(awkward_dir).sql(defining_sql(name)))
+    assert not any(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/cached-*"))
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_gets_a_local_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
