@@ -8,11 +8,11 @@ from cubemill.schema import DROPOFF, PICKUP, TRIP_COLUMNS
 from cubemill.workspace import materialize
 
 _TRIP_NAMES = f"array({', '.join(map(repr, TRIP_COLUMNS))})"
-_FIELDS_AS_NAMES = "transform(fields, field -> lower(trim(field)))"
-# The pattern spares ordinary lines the comparison of every field.
+# The fields in lower case and without surrounding spaces. A run of spaces is scanned only once.
+_FIELDS_AS_NAMES = "split(lower(trim(line_text)), '(?:(?<! ) ++)?, *+')"
+# Ordinary lines hold no underscore, which spares them the comparison of every field.
 _IS_NAME_LINE = (
-    f"(line_text RLIKE '(?i){TRIP_COLUMNS[0]}' "
-    f"AND size(array_except({_TRIP_NAMES}, {_FIELDS_AS_NAMES})) = 0)"
+    f"(contains(line_text, '_') AND size(array_except({_TRIP_NAMES}, {_FIELDS_AS_NAMES})) = 0)"
 )
 
 

@@ -1,4 +1,4 @@
-"""The application on a hand-made feed whose results can be checked by eye."""
+"""The application on a feed that is made up for the tests, whose results can be checked by eye."""
 
 from datetime import datetime, timedelta
 from pathlib import Path

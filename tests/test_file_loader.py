@@ -11,6 +11,7 @@ from cubemill.streaming.file_loader import FileLoader
 from tests.made_up import HEADER, line
 
 MIDNIGHT, NOON = datetime(2016, 1, 1), datetime(2016, 1, 1, 12)
+# Made up for the test, as are its blank line and its broken number.
 EXPORT = "\r\n".join([HEADER, line(), line(pickup=NOON), line(pickup="noon"), "", line(extra="?")])
 
 

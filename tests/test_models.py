@@ -140,6 +140,7 @@ def test_few_profiles_get_a_cluster_each(spark, tmp_path):
 
 def test_faulty_meters_are_flagged_for_the_right_reason(spark, sample_dir, tmp_path):
     sound = ride(10, 2.5, 10.5, total_amount=12.3)
+    # Made up for the test.
     faults = {
         "fare_off_tariff": {"fare_amount": 105.0, "total_amount": 106.8},
         "total_off_charges": {"total_amount": 15.3},
