@@ -1,6 +1,7 @@
 """Keyed stores from which dashboards read finished cells, one pickup time at a time."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,14 +75,26 @@ class CassandraStore:
 
     Cassandra has no time without a zone, so pickups are taken to be in the session's time zone,
     which should be UTC.
+
+    Attributes:
+        spark: The session.
+        keyspace: The keyspace, which is created if absent.
+        catalog: The name under which the connector is registered.
+        replication_factor: That of a keyspace which has to be created.
+        table_names: The table of each cube that is not simply named after it.
+        labelled_measures: Name measure columns like ``avg(total_amount)``, as tables do that were
+            made for Spark's unaliased aggregates, instead of ``avg_total_amount``.
     """
 
     spark: SparkSession
     keyspace: str
     catalog: str = "cassandra"
     replication_factor: int = 1
+    table_names: Mapping[str, str] = field(default_factory=dict)
+    labelled_measures: bool = False
 
     def create_if_absent(self, spec: CubeSpec) -> None:
+        columns = ddl({self._column(spec, name): kind for name, kind in self._types(spec).items()})
         first, *others = spec.dimensions
         clustering = ",".join([f"{first}.desc", *(f"{name}.asc" for name in others)])
         self.spark.sql(
@@ -89,26 +102,34 @@ class CassandraStore:
             f"(class = 'SimpleStrategy', replication_factor = '{self.replication_factor}')"
         )
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._table(spec)} ({ddl(self._types(spec))}) "
+            f"CREATE TABLE IF NOT EXISTS {self._table(spec)} ({columns}) "
             f"USING cassandra PARTITIONED BY ({PICKUP}) "
             f"TBLPROPERTIES (clustering_key = '{clustering}')"
         )
 
     def upsert(self, spec: CubeSpec, rows: DataFrame, write_id: str) -> None:
+        columns = (
+            f"CAST({name} AS {kind}) AS {self._column(spec, name)}"
+            for name, kind in self._types(spec).items()
+        )
+        writer = rows.selectExpr(*columns).writeTo(self._table(spec))
         # Leaving nulls unset keeps the never-written columns from piling up tombstones.
-        writer = _cast(rows, self._types(spec)).writeTo(self._table(spec))
         writer.option("spark.cassandra.output.ignoreNulls", "true").append()
 
     def read(self, spec: CubeSpec) -> DataFrame:
-        return _cast(self.spark.table(self._table(spec)), serving_types(spec))
+        columns = (
+            f"CAST({self._column(spec, name)} AS {kind}) AS {name}"
+            for name, kind in serving_types(spec).items()
+        )
+        return self.spark.table(self._table(spec)).selectExpr(*columns)
 
     def _table(self, spec: CubeSpec) -> str:
-        return f"{self.catalog}.{self.keyspace}.{spec.name}"
+        return f"{self.catalog}.{self.keyspace}.{self.table_names.get(spec.name, spec.name)}"
+
+    def _column(self, spec: CubeSpec, name: str) -> str:
+        labels = {measure.name: f"`{measure.label}`" for measure in spec.measures}
+        return labels.get(name, name) if self.labelled_measures else name
 
     @staticmethod
     def _types(spec: CubeSpec) -> dict[str, str]:
         return {**serving_types(spec), PICKUP: "timestamp"}
-
-
-def _cast(rows: DataFrame, types: dict[str, str]) -> DataFrame:
-    return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in types.items()))

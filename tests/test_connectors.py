@@ -4,10 +4,11 @@ from datetime import datetime
 from unittest import mock
 
 from cubemill.plans.presets import LOCATION, PAYMENT
-from cubemill.schema import MESSAGE_TYPES
+from cubemill.schema import MESSAGE_TYPES, ddl
 from cubemill.sinks.serving import CassandraStore, serving_types
 from cubemill.sources.messages import KafkaTopics, from_kafka_records
 from cubemill.streaming.deployment import Deployment, Locations
+from tests.compare import assert_same_rows
 from tests.made_up import line
 
 
@@ -47,7 +48,24 @@ def test_keyspace_and_table_are_created_only_if_absent():
 
 def test_spark_can_parse_the_statements_for_cassandra(spark):
     parser = spark._jsparkSession.sessionState().sqlParser()
-    CassandraStore(mock.Mock(sql=parser.parsePlan), "cubes").create_if_absent(LOCATION)
+    session = mock.Mock(sql=parser.parsePlan)
+    CassandraStore(session, "cubes").create_if_absent(LOCATION)
+    CassandraStore(session, "cubes", labelled_measures=True).create_if_absent(LOCATION)
+
+
+def test_cells_go_to_and_come_from_a_table_with_other_names(spark):
+    cells = spark.createDataFrame(
+        [(datetime(2016, 1, 1), 1, 2, None, None, 7.5, 3)], ddl(serving_types(PAYMENT))
+    )
+    session = mock.Mock()
+    store = CassandraStore(session, "old", table_names={"payment": "paid"}, labelled_measures=True)
+    with mock.patch.object(type(cells), "writeTo", autospec=True) as write_to:
+        store.upsert(PAYMENT, cells, "write")
+    written, table = write_to.call_args.args
+    assert table == "cassandra.old.paid"
+    assert written.columns[-2:] == ["avg(total_amount)", "sum(passenger_count)"]
+    session.table.return_value = written
+    assert_same_rows(store.read(PAYMENT), cells)
 
 
 def test_the_location_table_declares_its_measured_columns():
