@@ -19,6 +19,10 @@ class Folder:
     def create(self) -> None:
         self._fs.mkdirs(self._root)
 
+    def uri(self) -> str:
+        """The path with its scheme, which means the same on every machine."""
+        return self._fs.makeQualified(self._root).toString()
+
     def is_file(self) -> bool:
         return self._fs.isFile(self._root)
 
