@@ -12,10 +12,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     A component is named by one of its nodes. Links may repeat; those from a node to itself or to
     null join nothing. A node that is absent from the result is alone.
 
-    Each pass unites every node with the neighbour that draws the lowest lot, itself included, and
-    redirects the links to these parents. Fresh lots shrink any graph, long chains too, by a
-    constant factor per pass. The paths from nodes to their roots are compressed at the end. A hub's
-    neighbours are reduced before the shuffle and never listed.
+    Each pass unites every node with a parent at most two links away, chosen by lot, and redirects
+    the links to the parents. Fresh lots shrink any graph, long chains too, by a constant factor per
+    pass. The paths from nodes to their roots are compressed at the end. A hub's neighbours are
+    reduced before the shuffle and never listed.
     """
     edges = _distinct_edges(links)
     levels = []
@@ -44,7 +44,10 @@ def _distinct_edges(links: DataFrame) -> DataFrame:
 
 
 def _choose_parents(edges: DataFrame, seed: int) -> DataFrame:
-    winner = f"IF(xxhash64(a, {seed}) <= xxhash64(b, {seed}), a, b) AS winner"
-    offers = edges.selectExpr("explode(array(a, b)) AS node", winner)
-    best = F.expr(f"min_by(winner, xxhash64(winner, {seed})) AS component")
-    return stage(offers.groupBy("node").agg(best), "parents")
+    """The luckier of a node's luckiest neighbour and that one's. A star so unites in one pass."""
+    neighbours = edges.selectExpr("stack(2, a, b, b, a) AS (node, other)")
+    luckiest = F.expr(f"min_by(other, xxhash64(other, {seed})) AS near")
+    hooks = stage(neighbours.groupBy("node").agg(luckiest), "hooks")
+    paths = hooks.join(hooks.toDF("near", "far"), "near")
+    parent = f"IF(xxhash64(near, {seed}) < xxhash64(far, {seed}), near, far) AS component"
+    return stage(paths.selectExpr("node", parent), "parents")
