@@ -1,5 +1,6 @@
 """Fuzzy deduplication of lines by MinHash, in DataFrame operations alone."""
 
+import string
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,9 @@ from cubemill.operators.frames import compute_once
 _DIGEST = ["digest_high", "digest_low"]
 
 _RANK_BITS = 24
+_BIN_SHIFT = 48
 _CONTENDERS_PER_BIN = 3
+_PROBES, _PROBE_BYTES = 4, 12
 _PARITY_WORDS = 16
 _LINES_PER_SLICE = 512
 _ROUNDING = 1e-9
@@ -55,7 +58,7 @@ def drop_similar_lines(
     becomes empty. Rows equal in id and text are one document and are all rewritten alike.
     """
     lines = _lines(documents)
-    members = _shared_buckets(stage(_band_keys(lines, similarity), "bands"))
+    members = _shared_buckets(stage(_buckets(lines, similarity), "bands"))
     suspects = _suspects(lines, members)
     numbered = members.join(suspects.select(*_DIGEST, "node", "centrality"), _DIGEST).drop(*_DIGEST)
     groups = _similar_groups(stage(numbered, "members"), suspects, similarity)
@@ -75,61 +78,62 @@ def _lines(documents: DataFrame) -> DataFrame:
     texts = documents.select(row_key().alias("key"), "text")
     lines = texts.select("key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     digest = {name: F.xxhash64(F.lit(name), "line") for name in _DIGEST}
-    return lines.where(F.col("line").rlike(r"[^\x20\x09-\x0D]")).withColumns(digest)
+    return lines.where(F.ltrim("line", F.lit(string.whitespace)) != "").withColumns(digest)
 
 
-def _fixed_width(line: str) -> str:
-    """Four bytes per character, so that a shingle is cut out without scanning up to it."""
-    return f"encode(make_valid_utf8({line}), 'UTF-32')"
+def _shingles(line: str, chars: int) -> str:
+    """Every run of ``chars`` characters, or the whole line if it is shorter."""
+    pattern = rf"(?s)(?=(.{{{chars}}}|\A.+))."
+    return f"regexp_extract_all({line}, r'{pattern}', 1)"
 
 
-def _shingle_starts(wide: str, chars: int) -> str:
-    return f"sequence(1, greatest(length({wide}) - {4 * chars - 1}, 1), 4)"
-
-
-def _shingle(wide: str, chars: int) -> str:
-    return f"xxhash64(substring({wide}, start, {4 * chars}))"
-
-
-def _shingle_set(wide: str, chars: int) -> str:
-    starts = _shingle_starts(wide, chars)
-    return f"array_distinct(transform({starts}, start -> {_shingle(wide, chars)}))"
+def _about_n_shingles(chars: int) -> str:
+    """The length of ``line`` tells its distinct shingles, unless a few probes show that it repeats."""
+    places = (f"octet_length(line) DIV {_PROBES} * {i} + 1" for i in range(_PROBES))
+    recurs = (
+        f"contains(STRING(substring(BINARY(line), {place} + 1)), "
+        f"STRING(substring(BINARY(line), {place}, {_PROBE_BYTES})))"
+        for place in places
+    )
+    counted = f"size(array_distinct({_shingles('line', chars)}))"
+    return f"IF({' OR '.join(recurs)}, {counted}, greatest(length(wide) DIV 2 - {chars - 1}, 1))"
 
 
-def _band_keys(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The digest of each distinct line with ``buckets``, one hash per band of its signature.
+def _buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """For each distinct line and each band of its MinHash signature, the digest and a ``bucket``.
 
-    The signature comes from one permutation: a shingle's hash names a bin and a rank, and each bin
-    keeps its least rank. Taking the minimum of ``(bin XOR i, rank)`` makes an empty bin i borrow
-    from the nearest filled one. In a long line only low ranks have a chance, so the others are left
-    out ahead of the aggregate.
+    Instead of one hash per shingle and value, a shingle's hash names one bin of the signature and a
+    rank, and each bin keeps its least rank (Dahlgaard et al., 2017). A short line throws its shingles
+    several times, at ever higher ranks, to fill the bins. In a long one only low ranks have a chance,
+    so the others are left out ahead of the aggregate. The minimum of ``(bin XOR i, rank)`` makes a
+    bin i that stays empty borrow from another of its band.
     """
-    chars, bins = similarity.shingle_chars, similarity.bands * similarity.rows_per_band
-    # Repetitive lines have far fewer distinct shingles than characters, as their words betray.
-    n_shingles = f"least(length(wide) DIV 4, {chars} * size(array_distinct(split(line, ' '))))"
-    wide = lines.selectExpr(*_DIGEST, "line", f"{_fixed_width('line')} AS wide").selectExpr(
-        *_DIGEST, "wide", f"{_CONTENDERS_PER_BIN * bins << _RANK_BITS}L DIV {n_shingles} AS rank_limit"
+    chars, bands, rows = similarity.shingle_chars, similarity.bands, similarity.rows_per_band
+    contenders = _CONTENDERS_PER_BIN * bands * rows
+    # At two bytes per character, a shingle is cut out without scanning the line up to it.
+    wide = lines.dropDuplicates(_DIGEST).selectExpr(
+        *_DIGEST,
+        "encode(line, 'UTF-16BE') AS wide",
+        f"{(contenders << _RANK_BITS) - 1}L DIV {_about_n_shingles(chars)} AS last_rank",
     )
-    starts = wide.selectExpr("*", f"explode({_shingle_starts('wide', chars)}) AS start")
-    shingles = starts.selectExpr("*", f"explode(array({_shingle('wide', chars)})) AS shingle")
-    rank = f"(shingle & {2**_RANK_BITS - 1})"
-    bin_no = f"shiftright(shiftrightunsigned(shingle, 32) * {bins}, 32)"
-    contenders = shingles.where(f"{rank} <= rank_limit").selectExpr(
-        *_DIGEST, f"shiftleft({bin_no}, {_RANK_BITS}) | {rank} AS ticket"
+    throws = wide.selectExpr("*", f"explode(sequence(0, INT(last_rank >> {_RANK_BITS}))) AS throw")
+    starts = f"explode(sequence(1, greatest(length(wide) - {2 * chars - 1}, 1), 2)) AS start"
+    hashed = throws.selectExpr("*", starts).selectExpr(
+        "*", f"xxhash64(substring(wide, start, {2 * chars}), throw) AS hash"
     )
-    minima = (F.expr(f"min(ticket ^ {i << _RANK_BITS}L) AS bin_{i}") for i in range(bins))
-    signatures = contenders.groupBy(*_DIGEST).agg(*minima)
-    # Near bins may borrow the same shingle, so a band takes bins that lie far apart.
-    buckets = (
-        F.xxhash64(F.lit(band), *(f"bin_{i}" for i in range(band, bins, similarity.bands)))
-        for band in range(similarity.bands)
+    rank = f"((BIGINT(throw) << {_RANK_BITS}) | (hash & {2**_RANK_BITS - 1}))"
+    tickets = hashed.where(f"{rank} <= last_rank").selectExpr(
+        *_DIGEST,
+        f"((hash >>> 44) * {bands}) >> 20 AS band",
+        f"(((((hash >> {_RANK_BITS}) & {2**20 - 1}) * {rows}) >> 20) << {_BIN_SHIFT}) | {rank} ticket",
     )
-    return signatures.select(*_DIGEST, F.array(*buckets).alias("buckets"))
+    minima = (F.expr(f"min(ticket ^ {i << _BIN_SHIFT}L)") for i in range(rows))
+    buckets = tickets.groupBy(*_DIGEST, "band").agg(F.xxhash64("band", *minima).alias("bucket"))
+    return buckets.drop("band")
 
 
-def _shared_buckets(band_keys: DataFrame) -> DataFrame:
+def _shared_buckets(members: DataFrame) -> DataFrame:
     """``bucket``, its ``bucket_size`` and a member's digest, for buckets of two lines or more."""
-    members = band_keys.select(*_DIGEST, F.explode("buckets").alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.count("*").alias("bucket_size"))
     shared = stage(sizes.where("bucket_size > 1"), "buckets")
     return stage(members.join(shared, "bucket"), "members")
@@ -140,11 +144,40 @@ def _suspects(lines: DataFrame, members: DataFrame) -> DataFrame:
 
     Of many variants of one line, the most central is the one that meets the most others.
     """
-    wanted = stage(members.groupBy(*_DIGEST).agg(F.sum("bucket_size").alias("centrality")), "wanted")
+    centrality = F.sum("bucket_size").alias("centrality")
+    wanted = stage(members.groupBy(*_DIGEST).agg(centrality), "wanted")
     texts = lines.select(*_DIGEST, "line").join(wanted, _DIGEST).distinct()
     return stage(texts.withColumn("node", F.monotonically_increasing_id()), "suspects")
 
 
+def _parity_masks(lines: DataFrame, chars: int) -> DataFrame:
+    """``node``, ``n_shingles`` and a ``mask`` in which each distinct shingle has flipped one bit."""
+    shingle = f"explode_outer(array_distinct({_shingles('line', chars)})) AS shingle"
+    flips = lines.selectExpr("node", shingle).selectExpr(
+        "node",
+        "hash(shingle) AS hash",
+        f"(hash >> 6) & {_PARITY_WORDS - 1} AS word",
+        "1L << (hash & 63) AS flip",
+    )
+    words = (F.expr(f"bit_xor(flip * BIGINT(word = {i}))") for i in range(_PARITY_WORDS))
+    return flips.groupBy("node").agg(F.count("*").alias("n_shingles"), F.array(*words).alias("mask"))
+
+
+def _may_be_similar(similarity: LineSimilarity) -> Column:
+    """Compares the masks in the structs ``one`` and ``other``, and never rules out a similar pair.
+
+    Each bit in which two masks differ proves a shingle that only one of the lines has.
+    """
+    words = (f"bit_count(one.mask[{i}] ^ other.mask[{i}])" for i in range(_PARITY_WORDS))
+    at_least = F.expr(f"greatest(abs(one.n_shingles - other.n_shingles), {' + '.join(words)})")
+    return at_least <= _allowed_difference(F.expr("one.n_shingles + other.n_shingles"), similarity)
+
+
+def _allowed_difference(n_both: Column, similarity: LineSimilarity) -> Column:
+    """The most shingles that may be in just one of two similar sets whose sizes add to ``n_both``."""
+    return n_both * ((1 - similarity.threshold) / (1 + similarity.threshold)) + _ROUNDING
+
+
 def _similar_groups(
     members: DataFrame, suspects: DataFrame, similarity: LineSimilarity
 ) -> DataFrame:
@@ -154,88 +187,74 @@ def _similar_groups(
     Lines are first compared with the most central line of their bucket, which settles most of any
     large family. Only lines that are still apart after that are compared with each other.
     """
-    pivots = members.groupBy("bucket").agg(F.max(F.struct("centrality", "node")).node.alias("b"))
-    spokes = members.join(stage(pivots, "pivots"), "bucket").selectExpr("node AS a", "b")
-    families = connected_components(_verified(spokes, suspects, similarity))
+    masks = stage(_parity_masks(suspects, similarity.shingle_chars), "masks")
+    spokes = _verified(_pairs_with_pivots(members, masks, similarity), suspects, similarity)
+    families = connected_components(spokes)
 
-    rest = _verified(_pairs_still_apart(members, families, suspects, similarity), suspects, similarity)
+    rest = _verified(_pairs_still_apart(members, families, masks, similarity), suspects, similarity)
     merged = connected_components(relabel(relabel(rest, "a", families), "b", families))
     newcomers = merged.join(families, "node", "left_anti")
     components = relabel(families, "component", merged).unionByName(newcomers)
     return stage(suspects.join(components, "node").select(*_DIGEST, "component"), "groups")
 
 
-def _verified(pairs: DataFrame, suspects: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The distinct pairs of nodes ``a``, ``b`` whose full shingle sets reach the threshold."""
-    pairs = pairs.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-    for side in "ab":
-        pairs = pairs.join(suspects.selectExpr(f"node AS {side}", f"line AS line_{side}"), side)
-    wide = pairs.selectExpr("a", "b", *(f"{_fixed_width(f'line_{s}')} AS wide_{s}" for s in "ab"))
-    sets = compute_once(
-        wide, {f"set_{s}": _shingle_set(f"wide_{s}", similarity.shingle_chars) for s in "ab"}
+def _pairs_with_pivots(members: DataFrame, masks: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Each line as ``one`` with the most central of its bucket as ``other``, if they may be similar."""
+    pivot = F.max(F.struct("centrality", "node")).node.alias("pivot")
+    pivots = stage(members.groupBy("bucket").agg(pivot), "pivots")
+    spokes = members.join(pivots, "bucket").where("node <> pivot").select("node", "pivot").distinct()
+    return (
+        spokes.join(masks.selectExpr("node", "struct(*) AS one"), "node")
+        .join(masks.selectExpr("node AS pivot", "struct(*) AS other"), "pivot")
+        .where(_may_be_similar(similarity))
     )
-    n_both = F.size("set_a") + F.size("set_b")
-    n_different = 2 * F.size(F.array_union("set_a", "set_b")) - n_both
-    similar = sets.where(n_different <= _allowed_difference(n_both, similarity))
-    return stage(similar.select("a", "b"), "links")
-
-
-def _allowed_difference(n_both: Column, similarity: LineSimilarity) -> Column:
-    """The most shingles that may be in just one of two similar sets whose sizes add to ``n_both``."""
-    return n_both * ((1 - similarity.threshold) / (1 + similarity.threshold)) + _ROUNDING
 
 
 def _pairs_still_apart(
-    members: DataFrame, families: DataFrame, suspects: DataFrame, similarity: LineSimilarity
+    members: DataFrame, families: DataFrame, masks: DataFrame, similarity: LineSimilarity
 ) -> DataFrame:
-    """Pairs ``a``, ``b`` that share a bucket, belong to different families and may be similar.
+    """Lines ``one`` and ``other`` that share a bucket, are of different families and may be similar.
 
     Only lines outside a bucket's largest family look for partners, and a large bucket is searched
-    in slices. Each differing bit of two parity masks proves a shingle that only one line has, so
-    the masks rule out nearly all dissimilar pairs and never a similar one.
+    in slices.
     """
     placed = relabel(members.withColumn("family", F.col("node")), "family", families)
     counts = placed.groupBy("bucket", "family").count()
     largest = F.max(F.struct("count", "family")).family.alias("largest")
     mixed = counts.groupBy("bucket").agg(largest, F.count("*").alias("n")).where("n > 1").drop("n")
     unsettled = stage(placed.join(stage(mixed, "mixed"), "bucket"), "unsettled")
-    masks = _parity_masks(suspects.join(unsettled, "node", "left_semi"), similarity.shingle_chars)
-    masked = unsettled.join(stage(masks, "masks"), "node").selectExpr(
+    masked = unsettled.join(masks, "node").selectExpr(
         "bucket",
         "largest",
-        f"CAST(bucket_size DIV {_LINES_PER_SLICE} + 1 AS INT) AS n_slices",
+        f"INT(bucket_size DIV {_LINES_PER_SLICE} + 1) AS n_slices",
         "struct(node, family, n_shingles, mask) AS line",
     )
     seekers = masked.where("line.family <> largest").selectExpr(
-        "bucket", "explode(sequence(0, n_slices - 1)) AS slice", "line AS seeker"
+        "bucket", "explode(sequence(0, n_slices - 1)) AS slice", "line AS one"
     )
     sought = masked.selectExpr(
         "bucket", "pmod(hash(line.node), n_slices) AS slice", "largest", "line AS other"
     )
-    differing_bits = sum(
-        F.expr(f"bit_count(seeker.mask[{i}] ^ other.mask[{i}])") for i in range(_PARITY_WORDS)
-    )
-    allowed = _allowed_difference(F.expr("seeker.n_shingles + other.n_shingles"), similarity)
-    return (
-        seekers.join(sought, ["bucket", "slice"])
-        .where("other.family = largest OR other.family > seeker.family")
-        .where(F.expr("abs(seeker.n_shingles - other.n_shingles)") <= allowed)
-        .where(differing_bits <= allowed)
-        .selectExpr("seeker.node AS a", "other.node AS b")
+    pairs = seekers.join(sought, ["bucket", "slice"])
+    return pairs.where("other.family = largest OR other.family > one.family").where(
+        _may_be_similar(similarity)
     )
 
 
-def _parity_masks(lines: DataFrame, chars: int) -> DataFrame:
-    """``node``, ``n_shingles`` and a ``mask`` in which each distinct shingle has flipped one bit."""
-    wide = lines.selectExpr("node", f"{_fixed_width('line')} AS wide")
-    shingles = wide.selectExpr("node", f"explode({_shingle_set('wide', chars)}) AS shingle")
-    flips = shingles.selectExpr(
-        "node",
-        f"shiftright(shingle, 6) & {_PARITY_WORDS - 1} AS word",
-        "shiftleft(1L, CAST(shingle & 63 AS INT)) AS flip",
+def _verified(pairs: DataFrame, suspects: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The nodes ``a`` and ``b`` of the distinct pairs whose full shingle sets reach the threshold."""
+    pairs = pairs.selectExpr(
+        "least(one.node, other.node) AS a",
+        "greatest(one.node, other.node) AS b",
+        "one.n_shingles + other.n_shingles AS n_both",
     )
-    words = (F.expr(f"bit_xor(IF(word = {i}, flip, 0L))") for i in range(_PARITY_WORDS))
-    return flips.groupBy("node").agg(F.count("*").alias("n_shingles"), F.array(*words).alias("mask"))
+    pairs = stage(pairs.distinct(), "candidates")
+    for side in "ab":
+        pairs = pairs.join(suspects.selectExpr(f"node AS {side}", f"line AS line_{side}"), side)
+    shingles = (_shingles(f"line_{side}", similarity.shingle_chars) for side in "ab")
+    n_different = F.expr(f"2 * size(array_union({', '.join(shingles)})) - n_both")
+    similar = pairs.where(n_different <= _allowed_difference(F.col("n_both"), similarity))
+    return stage(similar.select("a", "b"), "links")
 
 
 def _surplus_lines(lines: DataFrame, groups: DataFrame) -> DataFrame:
