@@ -144,10 +144,10 @@ class _Words:
         hashes = self.hashes[first:stop]
         return hashes if span == 1 else _scramble(hashes[:-1] * _ODD + hashes[1:])
 
-    def shingles(self, first: int, stop: int, length: int) -> Counter:
+    def shingles(self, first: int, stop: int, length: int) -> list[bytes]:
         places = zip(self._starts[first:stop].tolist(), self._stops[first:stop].tolist())
         words = [self._data[start:end] for start, end in places]
-        return Counter(map(b" ".join, zip(*(words[i:] for i in range(length)))))
+        return list(map(b" ".join, zip(*(words[i:] for i in range(length)))))
 
     def _hash_words(self) -> np.ndarray:
         """Adds up a scrambled value for every eight bytes of a word."""
@@ -235,21 +235,36 @@ class _ItemIndex:
                     yield size, first + windows, entries
 
     def _best_window(self, words: _Words, text: int, item: int, starts: set) -> tuple[float, int]:
-        """The similarity and start of the best item-sized window, each cut to fit the text."""
-        first, stop = self._words.bounds[item : item + 2]
-        length = min(self._matching.shingle_words, stop - first)
+        """The similarity and start of the best item-sized window that overlaps a candidate.
+
+        The window slides a word at a time, so each shingle is weighed on entering and on leaving.
+        """
+        first, stop = self._words.bounds[item : item + 2].tolist()
+        low, high = words.bounds[text : text + 2].tolist()
+        size = stop - first
+        length = min(self._matching.shingle_words, size)
         wanted = self._words.shingles(first, stop, length)
-        low, high = words.bounds[text : text + 2]
-        best = (0.0, low)
-        for start in sorted(starts):
-            held = words.shingles(max(start, low), min(start + stop - first, high), length)
-            similarity = _weight(wanted & held) / _weight(wanted)
-            if similarity > best[0]:
-                best = (similarity, max(start, low))
-            if similarity == 1:
-                break
-        return best
-
-
-def _weight(shingles: Counter) -> int:
-    return sum(len(shingle) * count for shingle, count in shingles.items())
+        best_weight, best_start = 0, low
+        for begin, end in _stretches(sorted(starts), size, low, high):
+            shingles, lacking, weight = words.shingles(begin, end, length), Counter(wanted), 0
+            for place, entering in enumerate(shingles):
+                if place >= len(wanted):
+                    lacking[leaving := shingles[place - len(wanted)]] += 1
+                    weight -= len(leaving) * (lacking[leaving] > 0)
+                weight += len(entering) * (lacking[entering] > 0)
+                lacking[entering] -= 1
+                if weight > best_weight:
+                    best_weight, best_start = weight, begin + max(place + 1 - len(wanted), 0)
+        return best_weight / sum(map(len, wanted)), best_start
+
+
+def _stretches(starts: list[int], size: int, low: int, high: int) -> list[list[int]]:
+    """The ranges of words, between two bounds, that overlap windows at the ascending starts."""
+    stretches = []
+    for start in starts:
+        begin, end = max(start - size, low), min(start + 2 * size, high)
+        if stretches and begin <= stretches[-1][1]:
+            stretches[-1][1] = end
+        else:
+            stretches.append([begin, end])
+    return stretches
