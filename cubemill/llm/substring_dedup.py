@@ -57,7 +57,7 @@ def drop_repeated_passages(documents: DataFrame, chunking: Chunking = Chunking()
     repeated = chunks.join(stage(owners.where("n > 1").drop("n"), "owners"), _DIGEST)
     entry = F.expr("struct(start, stop, n_words, owner <=> key.doc_id AS is_owner)")
     listed = repeated.groupBy("key").agg(
-        F.sort_array(F.collect_list(entry)).alias("chunks"), F.sum("n_words").alias("n_words")
+        F.sort_array(F.collect_set(entry)).alias("chunks"), F.sum("n_words").alias("n_words")
     )
     affected = stage(listed.where(F.col("n_words") >= chunking.min_words).drop("n_words"), "repeats")
 
