@@ -22,7 +22,14 @@ TURN_FIELDS = {
     "loop": ("index", "index0", "first", "last", "length"),
 }
 
-_TAG = re.compile(r"(\s*)\{([{%#])(-?)(.*?)(-?)[}%#]\}(?=(\s*))", re.DOTALL)
+_QUOTED = r""""(?:\\.|[^"\\])*"|'(?:\\.|[^'\\])*'"""
+_OPENING = re.compile(r"\{([{%#])(-?)")
+# By the second character of a tag's bracket: its content, and its end with any white space it strips.
+_RESTS = {
+    "{": re.compile(rf"""((?:{_QUOTED}|[^"'])*?)(?:-\}}\}}\s*|\}}\}})"""),
+    "%": re.compile(rf"""((?:{_QUOTED}|[^"'])*?)(?:-%\}}\s*|%\}})"""),
+    "#": re.compile(r"(.*?)(?:-#\}\s*|#\})", re.DOTALL),
+}
 _BLOCK_ENDS = {"elif", "else", "endif", "endgeneration", "for", "endfor"}
 _FILTERS = {
     "trim": str.strip,
@@ -152,17 +159,18 @@ def fold(node):
 def _tokens(source: str) -> Iterator[tuple[str, str]]:
     """Pairs of a kind, which for a statement is its keyword, and the text that goes with it."""
     done = 0
-    for tag in _TAG.finditer(source):
-        _, bracket, strips_before, inside, strips_after, space_after = tag.groups()
-        if text := source[done : tag.start() if strips_before else tag.end(1)]:
+    while opening := _OPENING.search(source, done):
+        bracket, strips = opening.groups()
+        text = source[done : opening.start()]
+        if text := text.rstrip() if strips else text:
             yield "<text>", text
+        if not (rest := _RESTS[bracket].match(source, opening.end())):
+            raise TemplateError("a tag is not closed")
         if bracket == "{":
-            yield "<value>", inside
+            yield "<value>", rest[1]
         elif bracket == "%":
-            yield re.match(r"\s*(\w*)(.*)", inside, re.DOTALL).groups()
-        done = tag.end() + (len(space_after) if strips_after else 0)
-    if re.search(r"\{[{%#]", source[done:]):
-        raise TemplateError("a tag is not closed")
+            yield re.match(r"\s*(\w*)(.*)", rest[1], re.DOTALL).groups()
+        done = rest.end()
     if source[done:]:
         yield "<text>", source[done:]
     yield "<end>", ""
@@ -234,8 +242,7 @@ def _expression(text: str, names: dict):
         return Apply(function, tuple(map(convert, operands)))
 
     # A filter binds more tightly than a sum, as Python's @ does and its | does not.
-    quoted_or_bar = r"""("(?:\\.|[^"\\])*"|'(?:\\.|[^'\\])*')|\|"""
-    rewritten = re.sub(quoted_or_bar, lambda found: found[1] or "@", text)
+    rewritten = re.sub(rf"({_QUOTED})|\|", lambda found: found[1] or "@", text)
     try:
         return convert(ast.parse(f"({rewritten})", mode="eval").body)
     except SyntaxError as error:
