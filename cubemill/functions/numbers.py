@@ -24,8 +24,19 @@ def signed_log(value: str) -> str:
 
 
 def cents(amount: str) -> str:
-    """An amount in whole cents, halves away from zero; null beyond 18 digits."""
-    return f"CAST(try_cast({amount} AS DECIMAL(18, 2)) * 100 AS BIGINT)"
+    """An amount in whole cents, halves away from zero, as a decimal of up to 34 digits."""
+    exact = _cast_or_fail(amount, "DECIMAL(34, 2)")
+    return f"CAST({exact} * 100 AS DECIMAL(34, 0))"
+
+
+def as_bigint(number: str) -> str:
+    """A whole number as a bigint. One that is too large fails the query, in ANSI mode or not."""
+    return _cast_or_fail(number, "BIGINT")
+
+
+def _cast_or_fail(value: str, kind: str) -> str:
+    failure = f"raise_error(concat({value}, ' does not fit {kind}'))"
+    return f"coalesce(try_cast({value} AS {kind}), IF({value} IS NULL, NULL, {failure}))"
 
 
 def ceil_div(dividend: str, divisor: int) -> str:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cubemill.functions.times import HOUR_SLOTS, hour_slot
 from cubemill.operators.frames import aggregate, spread
-from cubemill.schema import CARD, ROUTE
+from cubemill.schema import CARD
 from cubemill.workspace import materialize
 
 # Zones are told apart by their id modulo this. That needs no vocabulary, and an unseen zone simply
@@ -45,11 +45,9 @@ class _Regression:
     numbers: Mapping[str, str]
     untrained_guess: float
 
-    def fit(self, trips: DataFrame, observed: list[str], label: str) -> PipelineModel | None:
+    def fit(self, trips: DataFrame, label: str) -> PipelineModel | None:
         """Fit to the aggregate ``label`` of each cell; None if there are no trips."""
-        # A trip that was archived many times is still one observation.
-        distinct = trips.select("pickup_time", *ROUTE, "trip_distance", *observed).distinct()
-        cells = aggregate(distinct, self._features, f"{label} AS label", "count(*) AS weight")
+        cells = aggregate(trips, self._features, f"{label} AS label", "count(*) AS weight")
         cells = materialize(cells, "training-cells")
         if cells.isEmpty():
             return None
@@ -93,7 +91,7 @@ class DurationModel:
     @classmethod
     def fit(cls, rides: DataFrame) -> "DurationModel":
         """Learn from trips that have a positive ``duration``."""
-        return cls(cls._REGRESSION.fit(rides, ["duration"], "avg(ln(duration))"))
+        return cls(cls._REGRESSION.fit(rides, "avg(ln(duration))"))
 
     def predict(self, trips: DataFrame) -> DataFrame:
         """Add ``predicted_seconds``."""
@@ -118,7 +116,7 @@ class CardModel:
         """Learn from trips that were paid by card or in cash."""
         # Kept just inside 0 and 1, so that the odds stay finite where all pay alike.
         card_share = f"(count_if(payment_type = {CARD}) + 0.001D) / (count(*) + 0.002D)"
-        return cls(cls._REGRESSION.fit(trips, ["passenger_count", "payment_type"], card_share))
+        return cls(cls._REGRESSION.fit(trips, card_share))
 
     def predict(self, trips: DataFrame) -> DataFrame:
         """Add ``card_probability``."""

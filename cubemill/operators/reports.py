@@ -7,7 +7,7 @@ is bounded by the calendar and the number of zones, however many trips a zone ha
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cubemill.functions.numbers import ceil_div, cents
+from cubemill.functions.numbers import as_bigint, ceil_div, cents
 from cubemill.functions.times import from_seconds, to_seconds
 from cubemill.operators.frames import aggregate, top_per_group, with_subtotal_copies
 from cubemill.operators.running import FRACTION_BUCKET, WHOLE_NUMBER_BUCKET, exact_percentiles
@@ -70,14 +70,15 @@ def zone_trends(trips: DataFrame) -> DataFrame:
 def trips_of_top_cells(trips: DataFrame, count: int) -> DataFrame:
     """The trips behind each day's highest-earning cells of hour, pickup zone and rate code.
 
-    Earnings are summed in whole cents, so ranks do not depend on the order of addition.
+    Earnings are summed in whole cents, so ranks do not depend on the order of addition. No amount
+    is left out: a returned sum that does not fit a bigint is an error.
     """
     cell = ["pickup_hour", "pulocationid", "ratecodeid"]
-    cells = aggregate(trips, cell, f"try_sum({cents('total_amount')}) AS cell_cents")
+    cells = aggregate(trips, cell, f"sum({cents('total_amount')}) AS cell_cents")
     day = "CAST(pickup_hour AS DATE)"
     best = top_per_group(cells, [day], ["cell_cents DESC", *cell], count, "cell_rank")
     return trips.join(materialize(best, "top-cells"), cell).selectExpr(
-        "pickup_hour", "cell_rank", "cell_cents", *TRIP_COLUMNS
+        "pickup_hour", "cell_rank", f"{as_bigint('cell_cents')} AS cell_cents", *TRIP_COLUMNS
     )
 
 

@@ -89,6 +89,16 @@ def test_models_cope_with_a_history_of_one_trip(spark, tmp_path, payment_type):
     assert len(forecast) == 168 and forecast.forecast_trips.between(0, 1).all()
 
 
+def test_repeated_trips_count_in_training(spark, tmp_path):
+    history = [ride(10, 2.0, 9.0, payment_type=1)] * 3 + [ride(160, 2.0, 9.0, payment_type=2)]
+    later = ride(20, 2.0, 9.0, datetime(2016, 1, 26, 12))
+    data_dir = made_up.write_tables(tmp_path, trip_archive=[*history, later])
+    (duration,) = learning.trip_duration_model(spark, data_dir).collect()
+    (card,) = learning.payment_type_model(spark, data_dir).collect()
+    assert duration.predicted_seconds == pytest.approx(1200, rel=0.01)
+    assert card.card_probability == pytest.approx(0.75, abs=0.01)
+
+
 @both_tables
 def test_demand_forecast_beats_last_week_and_the_mean(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
