@@ -2,18 +2,16 @@
 
 A filter on the days of the new rows reaches the Parquet scan, which skips the pages of sorted files
 by their statistics. If the new rows are counted and found to be few, their times are also
-broadcast, so that hardly any stored row is shuffled. Both only save work: past their limits, more
-stored rows are kept.
+broadcast, so that hardly any stored row is shuffled. Both only save work, and each applies whether
+or not the other does.
 """
 
-from collections.abc import Callable
-from datetime import date, datetime, time
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cubemill.functions.text import text_literal
-from cubemill.functions.times import time_literal
 from cubemill.operators.frames import aggregate
 
 MAX_DAYS = 200
@@ -22,14 +20,47 @@ MAX_BROADCAST_ROWS = 1_000_000
 _DATE_LENGTH = len("yyyy-MM-dd")
 
 
-def at_same_times(stored: DataFrame, new: DataFrame, column: str) -> DataFrame:
-    """At least the stored rows whose timestamp ``column`` equals that of a new row."""
+@dataclass(frozen=True)
+class DaySpans:
+    """At most ``MAX_DAYS`` spans of days that cover the times of ``n_rows`` rows.
+
+    Days are counted from 1970. The calendar bounds how many of them are collected.
+    """
+
+    spans: tuple[tuple[int, int], ...]
+    has_null: bool
+    n_rows: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, column: str) -> "DaySpans":
+        day = f"unix_date(CAST({column} AS DATE))"
+        counts = dict(aggregate(rows, [day], "count(*)").collect())
+        days = sorted(counts.keys() - {None})
+        gaps = [(before, after) for before, after in zip(days, days[1:]) if after - before > 1]
+        widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_DAYS - 1])
+        ends = [*days[:1], *(end for gap in widest for end in gap), *days[-1:]]
+        return cls(tuple(zip(ends[::2], ends[1::2])), None in counts, sum(counts.values()))
 
-    def on_day(day: date) -> str:
-        end = datetime.combine(day, time.max)
-        return f"{column} BETWEEN {time_literal(day)} AND {time_literal(end)}"
+    def contain(self, column: str, kind: str = "DATE") -> str:
+        """A condition on a column of dates, or of times if that is its ``kind``."""
 
-    return _narrow(stored, new, column, f"CAST({column} AS DATE)", on_day)
+        def start_of(day: int) -> str:
+            return f"CAST(date_from_unix_date({day}) AS {kind})"
+
+        cases = [
+            f"{column} >= {start_of(first)} AND {column} < {start_of(last + 1)}"
+            for first, last in self.spans
+        ]
+        return f"({' OR '.join([*cases, f'{column} IS NULL' if self.has_null else 'false'])})"
+
+
+def at_same_times(stored: DataFrame, new: DataFrame, column: str) -> DataFrame:
+    """At least the stored rows whose timestamp ``column`` equals that of a new row."""
+    if not stored.inputFiles():
+        return stored
+    times = new.select(column).dropna()
+    days = DaySpans.of(times, column)
+    return _among(stored.where(days.contain(column, "TIMESTAMP_NTZ")), times, days.n_rows)
 
 
 def at_same_time_texts(stored: DataFrame, new: DataFrame, column: str) -> DataFrame:
@@ -40,19 +71,18 @@ def at_same_time_texts(stored: DataFrame, new: DataFrame, column: str) -> DataFr
             return f"{column} = {text_literal(start)}"
         return f"startswith({column}, {text_literal(start)})"
 
-    return _narrow(stored, new, column, f"left({column}, {_DATE_LENGTH})", on_day)
-
-
-def _narrow(
-    stored: DataFrame, new: DataFrame, column: str, day: str, on_day: Callable[..., str]
-) -> DataFrame:
     if not stored.inputFiles():
         return stored
     times = new.select(column).dropna()
-    days = dict(aggregate(times, [day], "count(*)").take(MAX_DAYS + 1))
+    starts = aggregate(times, [f"left({column}, {_DATE_LENGTH})"], "count(*)")
+    days = dict(starts.take(MAX_DAYS + 1))
     if len(days) > MAX_DAYS:
-        return stored
+        return _among(stored, times, times.count())
     stored = stored.where(" OR ".join(map(on_day, sorted(days))) or "false")
-    if sum(days.values()) > MAX_BROADCAST_ROWS:
+    return _among(stored, times, sum(days.values()))
+
+
+def _among(stored: DataFrame, times: DataFrame, n_times: int) -> DataFrame:
+    if n_times > MAX_BROADCAST_ROWS:
         return stored
-    return stored.join(F.broadcast(times.distinct()), column, "left_semi")
+    return stored.join(F.broadcast(times.distinct()), times.columns, "left_semi")

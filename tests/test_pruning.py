@@ -12,3 +12,12 @@ def test_archived_trips_are_recognised_past_a_limit(spark, awkward_dir, monkeypa
     monkeypatch.setattr(pruning, limit, 2)
     expected = duck(awkward_dir).sql(defining_sql("append_unseen_trips"))
     assert_same_rows(upkeep.append_unseen_trips(spark, awkward_dir), expected)
+
+
+def test_too_many_days_are_covered_by_closing_the_narrowest_gaps(spark, monkeypatch):
+    monkeypatch.setattr(pruning, "MAX_DAYS", 3)
+    days = "explode(array(-9, 1, 2, 4, 50, 53, NULL))"
+    rows = spark.sql(f"SELECT date_from_unix_date(col) AS day FROM {days}")
+    spans = pruning.DaySpans.of(rows, "day")
+    assert spans.spans == ((-9, -9), (1, 4), (50, 53))
+    assert rows.where(spans.contain("day")).count() == spans.n_rows == 7
