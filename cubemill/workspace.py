@@ -50,11 +50,12 @@ def iterate(
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute rows once for the several actions inside the ``with`` block.
 
-    They are kept on the executors, where lost partitions are recomputed. Rows that would swamp the
-    executors' disks go to the shared folder as Parquet instead, until the block ends.
+    They are kept on the executors, where lost partitions are recomputed. Rows that could swamp the
+    executors' disks, being large or of unknown size, go to the shared folder as Parquet instead,
+    until the block ends.
     """
-    spark = rows.sparkSession
-    if (estimated_bytes(rows) or 0) <= CACHE_BYTES_PER_CORE * spark.sparkContext.defaultParallelism:
+    spark, size = rows.sparkSession, estimated_bytes(rows)
+    if size is not None and size <= CACHE_BYTES_PER_CORE * spark.sparkContext.defaultParallelism:
         try:
             yield rows.persist()
         finally:

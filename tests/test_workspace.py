@@ -37,6 +37,12 @@ def test_rows_too_large_to_cache_pass_through_the_shared_folder(
     assert not any(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/cached-*"))
 
 
+def test_rows_of_unknown_size_are_not_cached(spark, monkeypatch):
+    monkeypatch.setattr(workspace, "estimated_bytes", lambda rows: None)
+    with workspace.cached(spark.range(3)) as rows:
+        assert not rows.is_cached and rows.inputFiles() and rows.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_gets_a_local_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
