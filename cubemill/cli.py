@@ -12,7 +12,7 @@ from cubemill.jobs.catalog import JOBS
 from cubemill.plans.config import load_config
 from cubemill.schema import BATCH_SECONDS
 from cubemill.session import session_builder
-from cubemill.sinks.serving import CassandraStore
+from cubemill.sinks.serving import CassandraStore, ParquetStore, ServingStore
 from cubemill.sources.files import CsvFolder
 from cubemill.sources.messages import DEFAULT_TOPICS, KafkaTopics, MessageLog
 from cubemill.streaming.deployment import Deployment, Locations
@@ -20,6 +20,7 @@ from cubemill.streaming.file_loader import FileLoader
 from cubemill.streaming.gates import BadLineError
 from cubemill.streaming.history import ToConsole
 from cubemill.streaming.keyed_trips import KeyedTrips
+from cubemill.streaming.status import status
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -38,16 +39,13 @@ def _session() -> SparkSession:
 
 def _stream(arguments: argparse.Namespace) -> None:
     """Archive a topic's trips and keep the cubes up to date."""
-    spark = _session()
     source = _source(arguments)
-    store = None
-    if arguments.keyspace:
-        store = CassandraStore(spark, arguments.keyspace, replication_factor=arguments.replication)
     deployment = _deployment(
         arguments,
         strict=arguments.strict,
         drop_resent=arguments.drop_resent,
-        store=store,
+        keep_trips=arguments.keep_trips,
+        store=_store(arguments),
         after=[ToConsole()] if arguments.preview else [],
     )
     if arguments.once:
@@ -58,7 +56,7 @@ def _stream(arguments: argparse.Namespace) -> None:
 
 def _keep_trips(arguments: argparse.Namespace) -> None:
     """Keep a topic's whole trips in a table keyed by total amount and pickup time."""
-    trips = KeyedTrips(_session(), arguments.root)
+    trips = KeyedTrips(_session(), arguments.root, _store(arguments))
     trips.start(_source(arguments), _trigger(arguments), arguments.drop).awaitTermination()
 
 
@@ -69,6 +67,21 @@ def _load_files(arguments: argparse.Namespace) -> None:
     loader.watch(folder, _trigger(arguments)).awaitTermination()
 
 
+def _status(arguments: argparse.Namespace) -> None:
+    """Show what a deployment has archived, rejected and saved, and what waits in its source."""
+    spark = _session()
+    deployment = Deployment.existing(spark, _locations(arguments))
+    figures = status(deployment, _source(arguments).snapshot(spark))
+    for row in figures.orderBy("topic", "partition_no", "metric").toLocalIterator():
+        place = "" if row.topic is None else f"{row.topic}/{row.partition_no} "
+        print(f"{place + row.metric:40} {row.metric_value}")
+    if arguments.batches:
+        cells = deployment.cell_counts.report().groupBy("batch_start")
+        per_cube = cells.pivot("cube_name", list(deployment.cubes)).sum("n_cells")
+        batches = deployment.batch_counts.report().join(per_cube, "batch_start", "left").fillna(0)
+        batches.orderBy("batch_start", ascending=False).show(arguments.batches)
+
+
 def _compact(arguments: argparse.Namespace) -> None:
     """Merge the parts of a stopped deployment's cubes, and list the folders no longer in use."""
     deployment = _deployment(arguments)
@@ -97,9 +110,27 @@ def _jobs(arguments: argparse.Namespace) -> None:
 
 
 def _source(arguments: argparse.Namespace) -> KafkaTopics | MessageLog:
+    topics, limit = arguments.topics, arguments.max_per_read
+    slice_bytes = arguments.slice_mb and int(arguments.slice_mb * 2**20)
     if arguments.brokers:
-        return KafkaTopics(arguments.brokers, arguments.topics, arguments.max_per_read)
-    return MessageLog(arguments.log, arguments.topics, max_files_per_read=arguments.max_per_read)
+        return KafkaTopics(arguments.brokers, topics, limit, dict(arguments.kafka), slice_bytes)
+    return MessageLog(arguments.log, topics, max_files_per_read=limit, slice_bytes=slice_bytes)
+
+
+def _store(arguments: argparse.Namespace) -> ServingStore | None:
+    naming = {"table_names": dict(arguments.table), "labelled_measures": arguments.labelled_measures}
+    if arguments.keyspace:
+        return CassandraStore(
+            _session(), arguments.keyspace, arguments.catalog, arguments.replication, **naming
+        )
+    return ParquetStore(_session(), arguments.store_dir, **naming) if arguments.store_dir else None
+
+
+def _name_and_value(text: str) -> tuple[str, str]:
+    name, sign, value = text.partition("=")
+    if not name or not sign:
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, not {text!r}")
+    return name, value
 
 
 def _trigger(arguments: argparse.Namespace) -> float | None:
@@ -130,6 +161,20 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--brokers", help="Kafka brokers, as host:port separated by commas")
     source.add_argument("--log", help="a retained log kept as Parquet")
     feed.add_argument("--topics", default=DEFAULT_TOPICS, help="separated by commas")
+    feed.add_argument("--slice-mb", type=float, help="the size of the slices of a large backlog")
+    pairs = {"type": _name_and_value, "action": "append", "default": [], "metavar": "NAME=VALUE"}
+    feed.add_argument("--kafka", help="a source option, such as kafka.security.protocol=SSL", **pairs)
+
+    serving = argparse.ArgumentParser(add_help=False)
+    store = serving.add_mutually_exclusive_group()
+    store.add_argument("--keyspace", help="also publish to this Cassandra keyspace")
+    store.add_argument("--store-dir", help="also publish to keyed Parquet tables in this folder")
+    serving.add_argument("--catalog", default="cassandra", help="the name of the Cassandra catalog")
+    serving.add_argument("--replication", type=int, default=1, help="of a keyspace that is created")
+    serving.add_argument("--table", help="the store's table for payment, location or trips", **pairs)
+    serving.add_argument(
+        "--labelled-measures", action="store_true", help="columns are named like avg(total_amount)"
+    )
 
     places = argparse.ArgumentParser(add_help=False)
     places.add_argument("--root", required=True, help="the folder under which all stores lie")
@@ -153,19 +198,21 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=function)
         return added
 
-    stream = command("stream", _stream, feed, places, cubes, pace)
+    stream = command("stream", _stream, feed, places, cubes, pace, serving)
     stream.add_argument("--replay", action="store_true", help="start from the earliest message")
     stream.add_argument("--strict", action="store_true", help="stop at the first bad line")
     stream.add_argument("--drop-resent", action="store_true", help="discard repeated trips")
     stream.add_argument("--preview", action="store_true", help="print some cells of every read")
-    stream.add_argument("--keyspace", help="also publish the cubes to this Cassandra keyspace")
-    stream.add_argument("--replication", type=int, default=1, help="of a keyspace that is created")
+    stream.add_argument("--keep-trips", action="store_true", help="also keep the keyed trip table")
 
-    keep = command("keep-trips", _keep_trips, feed, pace)
+    keep = command("keep-trips", _keep_trips, feed, pace, serving)
     keep.add_argument("--root", required=True, help="a folder for the table and its progress alone")
     keep.add_argument("--drop", action="store_true", help="empty the table and load it afresh")
 
     command("load-files", _load_files, places, pace).add_argument("folder")
+    report = command("status", _status, feed, places)
+    report.add_argument("--batches", type=int, default=10, help="how many of the latest to list")
+    report.set_defaults(max_per_read=None)
     command("compact", _compact, places, cubes)
 
     run = command("run", _run)

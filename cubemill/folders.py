@@ -1,5 +1,7 @@
 """Folders on whatever file system the session reaches: HDFS, an object store or a local disk."""
 
+import json
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -54,14 +56,19 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Add a small file, which appears whole or not at all."""
-        draft = self._entry(f"{name}.draft")
-        stream = self._fs.create(draft)
+        stream = self._fs.create(self._entry(f"{name}.draft"))
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._fs.rename(draft, self._entry(name)):
-            raise OSError(f"could not create {self.path}/{name}")
+        self.rename(f"{name}.draft", name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that is not taken, which may lie in sub-folders."""
+        target = self._entry(new_name)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._entry(name), target):
+            raise OSError(f"could not create {self.path}/{new_name}")
 
     def new_name(self, prefix: str) -> str:
         """An unused name for an entry that the caller is about to write."""
@@ -84,3 +91,29 @@ class Folder:
 
     def _entry(self, name: str):
         return self._new_path(f"{self.path}/{name}")
+
+
+class Note:
+    """A few durable values, replaced as a whole: the highest-numbered file of a folder counts."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._folder = Folder(spark, path)
+        self._name: str | None = None
+        self._values: dict = {}
+
+    def get(self) -> dict:
+        """The values; none if the note was never set."""
+        names = (name for name in self._folder.names() if re.fullmatch(r"\d+-\w+", name))
+        latest = max(names, default=None)
+        if latest != self._name:
+            self._name = latest
+            self._values = json.loads(self._folder.read_text(latest)) if latest else {}
+        return self._values
+
+    def set(self, values: dict) -> None:
+        self.get()
+        previous = self._name
+        name = self._folder.new_name(f"{int(previous.split('-')[0]) + 1 if previous else 0:012d}")
+        self._folder.write_text(name, json.dumps(values))
+        self._name, self._values = name, values
+        self._folder.remove_if_own(previous)

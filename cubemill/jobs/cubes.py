@@ -14,6 +14,7 @@ from cubemill.sinks.cubes import LatestCube, RunningCube
 from cubemill.sinks.serving import ParquetStore
 from cubemill.sources.tables import read_table
 from cubemill.streaming.configured import ConfiguredCubes
+from cubemill.streaming.deployment import Locations
 from cubemill.streaming.history import CubeHistory
 from cubemill.streaming.metrics import BatchCounts, CellOverwrites
 from cubemill.streaming.outputs import ToCube
@@ -169,13 +170,13 @@ def stream_cubes_from_config(
 ) -> DataFrame:
     """Keep every valid cube of the table ``cube_specs``; one row per cube, cell and measure.
 
-    Adding a cube then takes a row in that table and no code. Invalid rows are logged with their
-    reason and left out.
+    Adding a cube then takes a row in that table and no code; it is filled from the trips that were
+    streamed before. Invalid rows are logged with their reason and left out.
     """
     config = load_config(read_table(spark, data_dir, "cube_specs"))
-    root = output_dir or new_folder(spark, "configured")
-    cubes = ConfiguredCubes(spark, f"{root}/cubes", config)
-    catch_up(spark, feed(spark, data_dir), [cubes], f"{root}/progress")
+    locations = Locations.under(output_dir or new_folder(spark, "configured"))
+    cubes = ConfiguredCubes(spark, locations, config)
+    cubes.catch_up(feed(spark, data_dir))
     return cubes.measures()
 
 

@@ -37,7 +37,7 @@ def stream_archive_and_cubes(
     """
     locations = Locations.under(output_dir or new_folder(spark, "deployment"))
     deployment = Deployment(spark, locations)
-    deployment.catch_up(feed(spark, data_dir))
+    deployment.catch_up(ordered_feed(data_dir))
     return deployment.serving_cells()
 
 
@@ -47,7 +47,7 @@ def stream_accumulated_cubes(
     """Run the application with cubes that are running totals, so late trips add to their cells."""
     locations = Locations.under(output_dir or new_folder(spark, "totals"))
     deployment = Deployment(spark, locations, accumulate=True)
-    deployment.catch_up(feed(spark, data_dir))
+    deployment.catch_up(ordered_feed(data_dir))
     return deployment.serving_cells()
 
 
@@ -58,7 +58,7 @@ def stream_fan_out(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     locations = Locations.under(output_dir or new_folder(spark, "deployment"))
     deployment = Deployment(spark, locations)
-    deployment.catch_up(feed(spark, data_dir))
+    deployment.catch_up(ordered_feed(data_dir))
     return deployment.reconcile()
 
 
@@ -75,7 +75,7 @@ def live_broker_to_keyed_store(
     a ``keyspace`` is given, and else to keyed Parquet tables of the same layout.
     """
     root = output_dir or new_folder(spark, "live")
-    source = KafkaTopics(brokers) if brokers else feed(spark, data_dir)
+    source = KafkaTopics(brokers) if brokers else ordered_feed(data_dir)
     store = CassandraStore(spark, keyspace) if keyspace else ParquetStore(spark, f"{root}/serving")
     deployment = Deployment(spark, Locations.under(root), store=store)
     query = deployment.start(source, BATCH_SECONDS)
@@ -195,7 +195,7 @@ def replay_from_earliest(
     if there had been a single run.
     """
     locations = Locations.under(output_dir or new_folder(spark, "replay"))
-    log_now = feed(spark, data_dir)
+    log_now = ordered_feed(data_dir)
     Deployment(spark, locations).catch_up(replace(log_now, until=stop_at))
     deployment = Deployment(spark, locations)
     deployment.catch_up(log_now, replay=True)

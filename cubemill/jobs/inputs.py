@@ -5,12 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from cubemill.operators.frames import spread
 from cubemill.operators.parsing import parse_messages
 from cubemill.operators.trips import usable_trips
-from cubemill.sources.messages import DEFAULT_TOPICS, MessageLog
+from cubemill.sources.messages import DEFAULT_TOPICS, MessageLog, default_read_bytes
 from cubemill.sources.tables import read_table, table_path
 
-# Small enough for the parsed lines of one read to be cached.
-_READ_BYTES_PER_CORE = 64 * 2**20
-
 
 def archived_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the archive, repeats included."""
@@ -24,15 +21,15 @@ def usable_archived_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed(spark: SparkSession, data_dir: str, topics: str = DEFAULT_TOPICS) -> MessageLog:
     """The retained log in reads of bounded size, for outputs that take messages in any order."""
-    limit = _READ_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    limit = default_read_bytes(spark)
     return MessageLog(table_path(data_dir, "trip_messages"), topics, max_bytes_per_read=limit)
 
 
 def ordered_feed(data_dir: str) -> MessageLog:
     """The retained log for outputs that rely on arrival order.
 
-    Its files need not be in that order, so whatever is retained comes in one read. If that is
-    too large to cache, its parsed lines pass through the shared folder.
+    Its files need not be in that order, so all that is retained is fetched at once, and the stream
+    works through it in bounded slices of arrival time.
     """
     return MessageLog(table_path(data_dir, "trip_messages"))
 

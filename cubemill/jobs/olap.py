@@ -8,15 +8,25 @@ from pyspark.sql import DataFrame, SparkSession
 from cubemill.jobs.inputs import archived_trips, usable_archived_trips
 from cubemill.operators import reports, rollups
 from cubemill.operators.cubes import finish_cells
+from cubemill.operators.pruning import DaySpans
 from cubemill.operators.requests import answer_points, answer_ranges
 from cubemill.operators.trips import readable_trips
+from cubemill.plans.config import load_config
+from cubemill.plans.navigator import CubeNavigator
 from cubemill.plans.presets import LOCATION, PAYMENT, SERVING_CUBES, TRIP_COUNT
-from cubemill.plans.spec import CubeSpec
+from cubemill.plans.spec import CubeSpec, Measure, TimeAxis
 from cubemill.schema import ROUTE
-from cubemill.sinks.cubes import RunningCube
+from cubemill.sinks.cubes import RunningCube, add_to_all
 from cubemill.sources.tables import read_table
 from cubemill.workspace import at_once, new_folder
 
+_DAILY_MEASURES = (
+    Measure("count"),
+    Measure("avg", "total_amount"),
+    Measure("sum", "fare_amount"),
+    Measure("max", "trip_distance"),
+)
+
 
 def ordered_cube_slice(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -26,7 +36,9 @@ def ordered_cube_slice(
     A request that matches no cell gives no rows.
     """
     cubes = _store_cubes(readable_trips(archived_trips(spark, data_dir)), output_dir)
-    return answer_points(read_table(spark, data_dir, "cube_requests"), cubes)
+    requests = read_table(spark, data_dir, "cube_requests")
+    days = DaySpans.of(requests.where("to_time IS NULL"), "from_time")
+    return answer_points(requests, {spec: cube.read_days(days) for spec, cube in cubes.items()})
 
 
 def answer_range_requests(
@@ -38,7 +50,39 @@ def answer_range_requests(
     range is answered as ``invalid``.
     """
     cubes = _store_cubes(usable_archived_trips(spark, data_dir), output_dir)
-    return answer_ranges(read_table(spark, data_dir, "cube_requests"), cubes)
+    blocks = dict(zip(cubes, at_once(spark, RunningCube.blocks, cubes.values())))
+    cells = {spec: cube.read() for spec, cube in cubes.items()}
+    return answer_ranges(read_table(spark, data_dir, "cube_requests"), cells, blocks)
+
+
+def answer_from_best_cube(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Answer a dashboard's daily questions, each from the smallest configured cube that can.
+
+    Trips, mean total, fares and the longest distance are asked by vendor, by payment type and by
+    either zone. ``source_cube`` is null where the archive had to be scanned, which shows the cubes
+    that are worth configuring.
+    """
+    trips = usable_archived_trips(spark, data_dir)
+    config = load_config(read_table(spark, data_dir, "cube_specs"))
+    root = output_dir or new_folder(spark, "configured")
+    cubes = [RunningCube(spark, root, spec) for spec in config.cubes]
+    add_to_all(cubes, trips, "archive")
+    questions = [
+        CubeSpec(dimension, TimeAxis("period_start", "day"), (dimension,), (measure,))
+        for dimension in ("vendorid", "payment_type", *ROUTE)
+        for measure in _DAILY_MEASURES
+    ]
+    answers = CubeNavigator(cubes, trips).answer(questions)
+    return answers.selectExpr(
+        "question AS dimension_name",
+        "measure_name",
+        "CAST(period_start AS DATE) AS pickup_day",
+        "CAST(coords AS INT) AS dim_code",
+        "source_cube",
+        "measure_value",
+    )
 
 
 def time_rollup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -46,8 +90,8 @@ def time_rollup(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
     Every trip weighs the same in a mean, at every grain. Weeks start on Monday.
     """
-    cells = _store_cubes(usable_archived_trips(spark, data_dir), output_dir, [PAYMENT])[PAYMENT]
-    periods = rollups.roll_up_time(cells, PAYMENT, ("minute", "hour", "day", "week", "month"))
+    cube = _store_cubes(usable_archived_trips(spark, data_dir), output_dir, [PAYMENT])[PAYMENT]
+    periods = rollups.roll_up_time(cube.read(), PAYMENT, ("minute", "hour", "day", "week", "month"))
     layout = replace(
         PAYMENT,
         time=None,
@@ -65,18 +109,18 @@ def drill_across_cubes(
     There is one row per hour and rate code. A ratio is null unless its divisor is above zero.
     """
     cubes = _store_cubes(usable_archived_trips(spark, data_dir), output_dir)
-    return rollups.drill_across(cubes[PAYMENT], cubes[LOCATION])
+    return rollups.drill_across(cubes[PAYMENT].read(), cubes[LOCATION].read())
 
 
 def _store_cubes(
     trips: DataFrame, output_dir: str | None, specs: Sequence[CubeSpec] = SERVING_CUBES
-) -> dict[CubeSpec, DataFrame]:
-    """The stored partials of each cube, which is built from the trips unless it exists."""
+) -> dict[CubeSpec, RunningCube]:
+    """Each stored cube, which is built from the trips unless it exists."""
     spark = trips.sparkSession
     root = output_dir or new_folder(spark, "cubes")
     cubes = [RunningCube(spark, root, spec) for spec in specs]
     at_once(spark, lambda cube: cube.seed(trips), cubes)
-    return {cube.spec: cube.read() for cube in cubes}
+    return {cube.spec: cube for cube in cubes}
 
 
 def merge_pickup_spellings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,23 +4,25 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cubemill.functions.numbers import all_finite
 from cubemill.jobs.inputs import archived_trips, retained_lines, usable_archived_trips
 from cubemill.operators.archive import count_copies, describe_days
 from cubemill.operators.cubes import finish_cells, stack_serving_cubes
 from cubemill.operators.frames import spread
 from cubemill.operators.parsing import bad_lines, valid_trips
-from cubemill.operators.trips import usable_trips
+from cubemill.operators.trips import readable_trips, usable_trips
 from cubemill.plans.presets import LOCATION, PAYMENT, SERVING_CUBES
 from cubemill.plans.spec import CubeSpec
-from cubemill.schema import POSITION, TRIP_COLUMNS
+from cubemill.schema import DOUBLE_COLUMNS, POSITION, TRIP_COLUMNS, TRIP_TYPES
 from cubemill.sinks.cubes import LatestCube
-from cubemill.sinks.parquet import save
+from cubemill.sinks.parquet import ParquetTable, save
 from cubemill.sinks.trips import archive_table, daily_archive_table, quarantine_table
 from cubemill.sources.tables import read_table
 from cubemill.streaming.runner import new_run_id
 from cubemill.upkeep.archive import append_unseen, load_by_header, rewrite_by_day, salvage
 from cubemill.upkeep.cubes import AgeingCube, PiecewiseCube, repair_cells
-from cubemill.workspace import cached, new_folder
+from cubemill.upkeep.retraction import CorrectableCube, retract
+from cubemill.workspace import at_once, cached, new_folder
 
 
 def dedupe_archive(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -116,6 +118,36 @@ def _describe_repairs(repairs: DataFrame, spec: CubeSpec) -> DataFrame:
     )
 
 
+def retract_archived_trips(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    condition: str = f"NOT {all_finite(DOUBLE_COLUMNS)} OR trip_distance > 100 OR fare_amount > 500",
+) -> DataFrame:
+    """Withdraw the trips that meet a condition from a copy of the archive and from both cubes.
+
+    Only the cells that held them are computed again. Returns every cell with ``n_retracted``; one
+    that lost all its trips is gone from its cube, and is listed with ``n_trips`` 0.
+    """
+    root = output_dir or new_folder(spark, "retracted")
+    archive = ParquetTable(spark, f"{root}/archive", TRIP_TYPES)
+    archive.append(archived_trips(spark, data_dir), "copy")
+    cubes = [CorrectableCube(spark, f"{root}/cubes", spec) for spec in SERVING_CUBES]
+    at_once(spark, lambda cube: cube.seed(readable_trips(archive.read())), cubes)
+    retract(archive, cubes, condition)
+    return stack_serving_cubes({cube.spec: cube.read_with_deleted() for cube in cubes}).selectExpr(
+        "cube_name",
+        "pickup_time",
+        "dim_code",
+        "ratecodeid",
+        "n_retracted",
+        "n_rows AS n_trips",
+        "try_divide(sum_total_amount, n_rows) AS avg_total_amount",
+        "sum_passenger_count",
+        "sum_trip_distance",
+    )
+
+
 def fold_finished_batches(
     spark: SparkSession,
     data_dir: str,

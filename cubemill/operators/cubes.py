@@ -77,36 +77,59 @@ def list_measures(spark: SparkSession, cubes: Mapping[CubeSpec, DataFrame]) -> D
     return union_all([no_rows(spark, _MEASURE_TYPES), *listed])
 
 
+class CubeSet:
+    """Many cubes over the same facts, aggregated in one scan and one shuffle by grouping sets."""
+
+    def __init__(self, specs: Sequence[CubeSpec]):
+        self.specs = specs
+        self._periods = {s.time: f"{s.time.field}_{s.time.grain}" for s in specs if s.time}
+        self._groupings = dict.fromkeys(map(self._grouped_by, specs))
+        self._columns = sorted(frozenset().union(*self._groupings))
+
+    def aggregate(self, facts: DataFrame) -> DataFrame:
+        """The partials of all cubes in one table. ``left_out`` tells their groupings apart."""
+        for axis, name in self._periods.items():
+            facts = facts.withColumn(name, F.expr(truncate(axis.field, axis.grain)))
+        columns = {name: F.col(name) for name in self._columns}
+        sets = [[columns[name] for name in sorted(names)] for names in self._groupings]
+        partials = dict.fromkeys(partial for spec in self.specs for partial in spec.partials)
+        return (
+            facts.withColumn("always", F.lit(True))
+            .groupingSets(sets, *columns.values())
+            .agg(
+                F.grouping_id().alias("left_out"),
+                *(F.expr(f"{p.merged_by}({p.of_one_fact}) AS {p.name}") for p in partials),
+            )
+        )
+
+    def cells_of(self, aggregated: DataFrame, spec: CubeSpec) -> DataFrame:
+        """One cube's key and partials, taken from the result of :meth:`aggregate`."""
+        key = list(spec.key)
+        if spec.time:
+            key[0] = f"{self.period(spec)} AS {spec.time.name}"
+        return aggregated.where(f"left_out = {self.left_out(spec)}").selectExpr(*key, *spec.merges)
+
+    def period(self, spec: CubeSpec) -> str | None:
+        return self._periods.get(spec.time)
+
+    def left_out(self, spec: CubeSpec) -> int:
+        names = self._grouped_by(spec)
+        return int("".join("0" if name in names else "1" for name in self._columns), 2)
+
+    def _grouped_by(self, spec: CubeSpec) -> frozenset[str]:
+        # With a constant in every grouping, a cube without key has no cell when there are no facts.
+        return frozenset({"always", self.period(spec), *spec.dimensions} - {None})
+
+
 def measure_cubes(facts: DataFrame, specs: Sequence[CubeSpec]) -> DataFrame:
     """Many cubes from one scan and one shuffle, in the layout of :func:`list_measures`."""
     if not specs:
         return no_rows(facts.sparkSession, _MEASURE_TYPES)
-    periods = {s.time: f"{s.time.field}_{s.time.grain}" for s in specs if s.time}
-    for axis, name in periods.items():
-        facts = facts.withColumn(name, F.expr(truncate(axis.field, axis.grain)))
-
-    # With a constant in every grouping, a cube without key has no cell when there are no facts.
-    def grouped_by(spec: CubeSpec) -> frozenset[str]:
-        return frozenset({"always", periods.get(spec.time), *spec.dimensions} - {None})
-
-    groupings = dict.fromkeys(map(grouped_by, specs))
-    columns = {name: F.col(name) for name in sorted(frozenset().union(*groupings))}
-    sets = [[columns[name] for name in sorted(names)] for names in groupings]
-    partials = dict.fromkeys(partial for spec in specs for partial in spec.partials)
-    cells = (
-        facts.withColumn("always", F.lit(True))
-        .groupingSets(sets, *columns.values())
-        .agg(
-            F.grouping_id().alias("left_out"),
-            *(F.expr(f"{p.merged_by}({p.of_one_fact}) AS {p.name}") for p in partials),
-        )
-    )
-    cases = []
-    for names in groupings:
-        left_out = int("".join("0" if name in names else "1" for name in columns), 2)
-        rows = (_measure_rows(s, periods.get(s.time)) for s in specs if grouped_by(s) == names)
-        cases.append(f"WHEN {left_out} THEN concat({', '.join(rows)})")
-    return cells.selectExpr(f"inline(CASE left_out {' '.join(cases)} END)")
+    cubes, rows = CubeSet(specs), {}
+    for spec in specs:
+        rows.setdefault(cubes.left_out(spec), []).append(_measure_rows(spec, cubes.period(spec)))
+    cases = (f"WHEN {left_out} THEN concat({', '.join(own)})" for left_out, own in rows.items())
+    return cubes.aggregate(facts).selectExpr(f"inline(CASE left_out {' '.join(cases)} END)")
 
 
 def _measure_rows(spec: CubeSpec, period: str | None) -> str:

@@ -9,8 +9,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from cubemill.functions.times import to_seconds, to_seconds_up
-from cubemill.operators.cubes import finish_cells, merge_cells, merges_of, stack_serving_cubes
-from cubemill.operators.frames import aggregate, aggregate_subsets
+from cubemill.operators.cubes import finish_cells, merge_cells, stack_serving_cubes
+from cubemill.operators.frames import aggregate, union_all
 from cubemill.plans.presets import own_dimension
 from cubemill.plans.spec import CubeSpec
 from cubemill.workspace import materialize
@@ -51,7 +51,23 @@ def answer_points(requests: DataFrame, cubes: Mapping[CubeSpec, DataFrame]) -> D
     )
 
 
-def answer_ranges(requests: DataFrame, cubes: Mapping[CubeSpec, DataFrame]) -> DataFrame:
+def block_sums(cells: DataFrame, spec: CubeSpec) -> DataFrame:
+    """A per-second cube's partials by ``level`` and ``block``, each level summed from the one below.
+
+    Every level comes again with null for the cube's own dimension, which stands for any value. The
+    cells themselves are level 0 and are not repeated.
+    """
+    levels = [_as_blocks(cells, spec)]
+    for level in range(1, _LEVELS):
+        keys = (f"shiftright(block, {_LEVEL_BITS}) AS block", *spec.dimensions)
+        levels.append(merge_cells(levels[-1], spec, keys).selectExpr(f"{level} AS level", "*"))
+    of_any = merge_cells(union_all(levels), spec, ("level", "block", "ratecodeid"))
+    return union_all([*levels[1:], of_any])
+
+
+def answer_ranges(
+    requests: DataFrame, cubes: Mapping[CubeSpec, DataFrame], blocks: Mapping[CubeSpec, DataFrame]
+) -> DataFrame:
     """For each request with ``to_time``, the totals of the pickups in its range, end excluded.
 
     Joining ranges to cells would cost requests times cells. Instead, each distinct question is cut
@@ -62,7 +78,8 @@ def answer_ranges(requests: DataFrame, cubes: Mapping[CubeSpec, DataFrame]) -> D
 
     Args:
         requests: The requests.
-        cubes: The stored partials of each serving cube.
+        cubes: The stored partials of each serving cube, which serve the edges of ranges.
+        blocks: The stored :func:`block_sums` of each, which serve the rest.
     """
     names = ", ".join(f"'{spec.name}'" for spec in cubes)
     asked = requests.where("to_time IS NOT NULL").selectExpr(
@@ -74,15 +91,12 @@ def answer_ranges(requests: DataFrame, cubes: Mapping[CubeSpec, DataFrame]) -> D
     )
     questions = asked.where("is_valid").select("question").distinct()
     runs = materialize(_runs_of_blocks(questions), "block-runs")
-    blocks = stack_serving_cubes(
-        {
-            spec: _block_sums(cells, spec, runs.where(f"cube_name = '{spec.name}'"))
-            for spec, cells in cubes.items()
-        }
-    )
-    same_filters = " AND ".join(f"question.{name} <=> {name}" for name in _FILTERS)
-    pieces = runs.join(blocks, ["cube_name", "parent"]).where(
-        f"{same_filters} AND block >= from_block AND block < to_block"
+    sums = stack_serving_cubes(
+        {spec: union_all([_as_blocks(cells, spec), blocks[spec]]) for spec, cells in cubes.items()}
+    ).selectExpr("* EXCEPT (level)", f"{_parent_of('block')} AS parent")
+    pieces = runs.join(sums, ["cube_name", "parent"]).where(
+        "question.dim_code <=> dim_code AND ratecodeid = coalesce(question.ratecodeid, ratecodeid) "
+        "AND block >= from_block AND block < to_block"
     )
     answers = aggregate(pieces, ["question"], *(f"sum({name}) AS {name}" for name in _SUMS))
     return asked.join(answers, "question", "left").selectExpr(
@@ -127,16 +141,9 @@ def _runs_of_blocks(questions: DataFrame) -> DataFrame:
     )
 
 
-def _block_sums(cells: DataFrame, spec: CubeSpec, runs: DataFrame) -> DataFrame:
-    """The partials of the blocks that runs may need, a null dimension standing for any value."""
-    parents = materialize(runs.select("parent").distinct(), "parent-blocks")
-    timed = cells.selectExpr("*", f"{to_seconds('pickup_time')} AS second")
-    enclosing = ", ".join(f"shiftright(second, {level * _LEVEL_BITS})" for level in range(_LEVELS))
-    copies = timed.selectExpr("*", f"posexplode(array({enclosing})) AS (level, block)")
-    keys = (f"{_parent_of('block')} AS parent", "block", *spec.dimensions)
-    # If the parents are few enough to be broadcast, Catalyst moves this join below the merge.
-    needed = merge_cells(copies, spec, keys).join(parents, "parent", "left_semi")
-    return aggregate_subsets(needed, spec.dimensions, *merges_of(spec), within=("parent", "block"))
+def _as_blocks(cells: DataFrame, spec: CubeSpec) -> DataFrame:
+    second = f"{to_seconds('pickup_time')} AS block"
+    return cells.selectExpr("0 AS level", second, *spec.dimensions, *spec.merges)
 
 
 def _parent_of(block: str) -> str:

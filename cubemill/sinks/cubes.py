@@ -1,16 +1,22 @@
-"""Stored cubes. Files are in serving order, and the cells of one second share a file."""
+"""Stored cubes. Files are in serving order, and the cells of one second share a file.
+
+The history of a cube by second or minute lies in a folder per day.
+"""
 
 import hashlib
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cubemill.operators.cubes import finish_cells, single_fact_cells
+from cubemill.operators.cubes import CubeSet, finish_cells, single_fact_cells
+from cubemill.operators.requests import block_sums
 from cubemill.plans.spec import CubeSpec
 from cubemill.schema import BATCH_TYPES, RUN_TYPES, TRIP_TYPES
-from cubemill.sinks.parquet import KeyedTable
+from cubemill.sinks.declared import stored_types
+from cubemill.sinks.parquet import KeyedTable, ParquetTable
+from cubemill.workspace import at_once, cached
 
 
 class CubeTable(KeyedTable, ABC):
@@ -40,6 +46,7 @@ class CubeTable(KeyedTable, ABC):
             version=tuple(self.version_types),
             combine={**spec.merges, **dict.fromkeys(self.tally_types, "sum")},
             together=spec.key[:1] if spec.time and spec.time.grain == "second" else (),
+            by_day=bool(spec.time) and spec.time.grain in ("second", "minute"),
             meaning=f"{spec.time.field} by {spec.time.grain}" if spec.time else "",
         )
 
@@ -47,6 +54,13 @@ class CubeTable(KeyedTable, ABC):
         """The key and the measures of every cell, then the ``extra`` expressions."""
         return finish_cells(self.read(), self.spec, *extra)
 
+    def blocks(self) -> DataFrame:
+        """The sums by blocks of time, stored beside the cube and renewed when it has changed."""
+        sums = block_sums(self.read(), self.spec)
+        table = ParquetTable(self.spark, f"{self.path}.blocks", dict(sums.dtypes))
+        table.replace(sums, self.state_id())
+        return table.read()
+
     @abstractmethod
     def seed(self, facts: DataFrame, write_id: str = "seed", run_id: int = 0) -> None:
         """Load the history that precedes the stream."""
@@ -65,10 +79,14 @@ class RunningCube(CubeTable):
     tally_types = {"n_seeded": "bigint"}
 
     def seed(self, facts: DataFrame, write_id: str = "seed", run_id: int = 0) -> None:
-        self.append(single_fact_cells(facts, self.spec, "1L AS n_seeded"), write_id)
+        self.load(single_fact_cells(facts, self.spec, "1L AS n_seeded"), write_id)
 
     def add(self, facts: DataFrame, write_id: str, run_id: int = 0) -> None:
-        self.append(single_fact_cells(facts, self.spec, "0L AS n_seeded"), write_id)
+        self.add_cells(single_fact_cells(facts, self.spec), write_id)
+
+    def add_cells(self, partials: DataFrame, write_id: str) -> None:
+        """Like :meth:`add`, for facts that are already aggregated to the cube's partials."""
+        self.append(partials.selectExpr("*", "0L AS n_seeded"), write_id)
 
 
 class LatestCube(CubeTable):
@@ -84,11 +102,31 @@ class LatestCube(CubeTable):
     def seed(self, facts: DataFrame, write_id: str = "seed", run_id: int = 0) -> None:
         if "batch_start" not in facts.columns:
             facts = facts.selectExpr("*", "CAST(NULL AS TIMESTAMP_NTZ) AS batch_start")
-        self.add(facts, write_id, run_id)
+        self.load(self._versioned_cells(facts, run_id), write_id)
 
     def add(self, facts: DataFrame, write_id: str, run_id: int) -> None:
-        cells = single_fact_cells(facts, self.spec, "batch_start", f"{run_id}L AS run_id")
-        self.append(cells, write_id)
+        self.append(self._versioned_cells(facts, run_id), write_id)
+
+    def _versioned_cells(self, facts: DataFrame, run_id: int) -> DataFrame:
+        return single_fact_cells(facts, self.spec, "batch_start", f"{run_id}L AS run_id")
+
+
+def add_to_all(cubes: Sequence[RunningCube], facts: DataFrame, write_id: str) -> None:
+    """Add facts to any number of cubes, in a single pass over them."""
+    if due := [cube for cube in cubes if not cube.holds(write_id)]:
+        together = CubeSet([cube.spec for cube in due])
+        with cached(together.aggregate(facts)) as cells:
+            at_once(
+                facts.sparkSession,
+                lambda cube: cube.add_cells(together.cells_of(cells, cube.spec), write_id),
+                due,
+            )
+
+
+def stored_kind(spark: SparkSession, folder: str, spec: CubeSpec) -> type[CubeTable] | None:
+    """The class with which a cube in the folder was created, or None if it is not there."""
+    types = stored_types(spark, f"{folder}/{_folder_name(spec.name)}")
+    return types and (LatestCube if "batch_start" in types else RunningCube)
 
 
 def _folder_name(cube_name: str) -> str:

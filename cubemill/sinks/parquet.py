@@ -8,23 +8,26 @@ deletion. Nothing is overwritten in place. A table has one writer at a time.
 """
 
 import hashlib
-import json
 import re
 import time
-import uuid
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import dropwhile, takewhile
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cubemill.folders import Folder
+from cubemill.folders import Note
 from cubemill.operators.frames import aggregate, first_per_group, no_rows, union_all
+from cubemill.operators.pruning import DaySpans
 from cubemill.schema import ddl
+from cubemill.sinks.declared import DeclaredTable
+from cubemill.sinks.write_ids import AppliedWrites, checked_or_new
 
-_DEFINITION = "_table.json"
-_PART_NAME = re.compile(r"part-(?P<number>\d+)-(?P<since>\d+)-(?P<write_id>\w+)-\w+")
+_PART_NAME = re.compile(
+    r"part-(?P<number>\d+)-(?P<since>\d+)-(?P<write_id>\w+)(?P<bulk>-bulk)?-\w+"
+)
+_DAY = "stored_day"
 
 
 @dataclass(frozen=True)
@@ -35,25 +38,29 @@ class _Part:
     number: int
     since: int
     write_id: str
+    is_bulk: bool
 
+    @classmethod
+    def named(cls, name: str) -> "_Part":
+        number, since, write_id, bulk = _PART_NAME.fullmatch(name).groups()
+        return cls(name, int(number), int(since), write_id, bool(bulk))
 
-class ParquetTable:
-    """A table of appended rows. Opening it creates it if absent and keeps any rows it holds.
+
+class ParquetTable(DeclaredTable):
+    """A table whose rows can be added to or replaced as a whole.
 
     Args:
         spark: The session.
         path: The table's folder.
-        types: The columns and their types. They must match those of an existing table.
+        types: The columns and their types.
         partition_by: Columns by which each part is laid out in sub-folders.
-        sort_by: Columns by which each file is sorted, so that filters on them skip pages.
-        optional: Columns that written rows may lack. They are then null.
-        meaning: Whatever else must match for old and new rows to be comparable.
+        **options: As for :class:`DeclaredTable`.
     """
 
-    # A stream writes many small parts. This many of one generation are merged into one, unless
-    # they are so large that merging would hold up the stream.
+    # A stream writes many small parts. This many of one generation are merged into one if the
+    # cluster can do so in about a second. Larger ones wait for compact().
     merge_fan_in = 32
-    merge_limit_bytes = 4 * 2**30
+    merge_bytes_per_core = 8 * 2**20
     # How long superseded parts stay, so that queries which are reading them can finish.
     grace_seconds = 3_600
 
@@ -64,80 +71,85 @@ class ParquetTable:
         types: Mapping[str, str],
         *,
         partition_by: Sequence[str] = (),
-        sort_by: Sequence[str] = (),
-        optional: Collection[str] = (),
-        meaning: str = "",
+        **options,
     ):
-        self.spark = spark
-        self.types = dict(types)
+        super().__init__(spark, path, types, **options)
         self._partition_by = tuple(partition_by)
-        self._sort_by = tuple(sort_by)
-        self._optional = frozenset(optional)
-        self._folder = Folder(spark, path)
         self._complete: dict[str, _Part] = {}
         self._superseded_at: dict[str, float] = {}
-        self._create_if_absent({"columns": self.types, "meaning": meaning})
-
-    @property
-    def path(self) -> str:
-        return self._folder.path
+        self._removed_writes = Note(spark, f"{self.path}/_writes")
 
     def read(self, before: str | None = None) -> DataFrame:
         """The rows as they are now, or as they were before the write with the id ``before``.
 
         The latter lets a retried read see the same state as its first attempt did.
         """
-        return self._read(self._live_parts(before))
+        return self._read(_live(self._parts(), before))
 
     def written_by(self, write_id: str) -> DataFrame:
-        """The rows that one write brought."""
-        return self._read([part for part in self._parts() if part.write_id == write_id][:1])
+        """The rows that one recent write brought."""
+        return self._scan([part for part in self._parts() if part.write_id == write_id][:1])
 
-    def appended_after(self, write_id: str) -> DataFrame:
-        """The rows that were appended after a given write."""
-        parts = list(dropwhile(lambda part: part.write_id != write_id, self._parts()))
-        if not parts or parts[-1].number - parts[0].number >= len(parts):
-            raise LookupError(f"{self.path} no longer tells what was appended after {write_id}")
-        return self._read([part for part in parts[1:] if part.since == part.number])
+    def appended_since(self, revision: int) -> DataFrame | None:
+        """The rows appended since a :meth:`revision`; None if the table can no longer tell."""
+        later = [part for part in self._parts() if part.number > revision]
+        if later and (later[-1].number - revision > len(later) or min(p.since for p in later) == 0):
+            return None
+        return self._scan([part for part in later if part.since == part.number])
 
     def append(self, rows: DataFrame, write_id: str | None = None) -> None:
         """Add rows, unless a write with this id has already succeeded."""
-        if not self.holds(write_id):
-            self._merge_small_parts()
-            self._write(rows, write_id)
+        parts = self._parts()
+        if write_id not in self._applied(parts):
+            self._write(rows, write_id, self._with_small_parts_merged(_live(parts)))
+
+    def load(self, rows: DataFrame, write_id: str | None = None) -> None:
+        """Like :meth:`append`, for so many rows that it pays to lay them out with more care."""
+        parts = self._parts()
+        if write_id not in self._applied(parts):
+            self._write(rows, write_id, _live(parts), is_bulk=True)
 
     def replace(self, rows: DataFrame, write_id: str | None = None) -> None:
         """Swap the whole content for these rows, which may be derived from the table itself."""
-        if not self.holds(write_id):
-            self._write(rows, write_id, since=0)
+        parts = self._parts()
+        if write_id not in self._applied(parts):
+            self._write(rows, write_id, _live(parts), since=0)
 
     def clear(self) -> None:
         """Drop all rows."""
         self.replace(no_rows(self.spark, self.types))
 
-    def compact(self) -> None:
-        """Merge all parts into one, which makes reading cheapest."""
-        parts = self._live_parts()
-        if len(parts) > 1:
-            self._merge(parts)
+    def compact(self, min_parts: int = 2) -> None:
+        """Merge all parts into one, which makes reading cheapest, if there are at least so many."""
+        live = _live(self._parts())
+        if len(live) >= min_parts:
+            self._merge(live, live, is_bulk=True)
+
+    def applied_writes(self) -> AppliedWrites:
+        """The ids of all writes that have succeeded, however long ago."""
+        return self._applied(self._parts())
 
     def holds(self, write_id: str | None) -> bool:
         """Whether a write with this id has succeeded."""
-        return write_id is not None and any(part.write_id == write_id for part in self._parts())
+        return write_id in self.applied_writes()
 
     def last_write_id(self) -> str | None:
         """The id of the latest write, or None if the table was never written."""
         parts = self._parts()
         return parts[-1].write_id if parts else None
 
+    def revision(self) -> int:
+        """A number that starts at 0 and grows with every write."""
+        return max((part.number for part in self._parts()), default=0)
+
     def state_id(self) -> str:
         """A token that changes with every write, from which other writes can derive their ids."""
-        names = " ".join(part.name for part in self._live_parts())
+        names = " ".join(part.name for part in _live(self._parts()))
         return hashlib.sha256(names.encode()).hexdigest()[:16]
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned parts. Those left by earlier runs are the owner's to remove."""
-        live = self._live_parts()
+        live = _live(self._parts())
         names = {part.name for part in live}
         return [
             f"{self.path}/{match.string}"
@@ -146,31 +158,22 @@ class ParquetTable:
             if int(match["number"]) <= live[-1].number
         ]
 
-    def _create_if_absent(self, definition: dict) -> None:
-        if not self._folder.holds(_DEFINITION):
-            self._folder.write_text(_DEFINITION, json.dumps(definition))
-        elif (stored := json.loads(self._folder.read_text(_DEFINITION))) != definition:
-            raise ValueError(f"{self.path} holds a different table: {stored}")
-
     def _parts(self) -> list[_Part]:
-        complete = {}
-        for name in self._folder.names():
-            match = _PART_NAME.fullmatch(name)
-            if match and (name in self._complete or self._folder.holds(f"{name}/_SUCCESS")):
-                number, since = int(match["number"]), int(match["since"])
-                complete[name] = _Part(name, number, since, match["write_id"])
-        self._complete = complete
-        return sorted(complete.values(), key=lambda part: part.number)
-
-    def _live_parts(self, before: str | None = None) -> list[_Part]:
-        live: list[_Part] = []
-        for part in takewhile(lambda part: part.write_id != before, self._parts()):
-            while live and part.since <= live[-1].number < part.number:
-                live.pop()
-            live.append(part)
-        return live
+        self._complete = {
+            name: self._complete.get(name) or _Part.named(name)
+            for name in filter(_PART_NAME.fullmatch, self._folder.names())
+            if name in self._complete or self._folder.holds(f"{name}/_SUCCESS")
+        }
+        return sorted(self._complete.values(), key=lambda part: part.number)
+
+    def _applied(self, parts: Sequence[_Part]) -> AppliedWrites:
+        recorded = self._removed_writes.get().get("ids", [])
+        return AppliedWrites([*recorded, *(part.write_id for part in parts)])
 
     def _read(self, parts: Sequence[_Part]) -> DataFrame:
+        return self._scan(parts)
+
+    def _scan(self, parts: Sequence[_Part]) -> DataFrame:
         if not parts:
             return no_rows(self.spark, self.types)
         reader = self.spark.read.schema(ddl(self.types))
@@ -179,59 +182,75 @@ class ParquetTable:
             return union_all(reader.parquet(path) for path in paths).selectExpr(*self.types)
         return reader.parquet(*paths)
 
-    def _own_columns(self, rows: DataFrame) -> DataFrame:
-        absent = self._optional and self._optional.difference(rows.columns)
-        return rows.selectExpr(
-            *(
-                f"CAST({'NULL' if name in absent else name} AS {kind}) AS {name}"
-                for name, kind in self.types.items()
-            )
-        )
+    def _arrange(self, rows: DataFrame, is_bulk: bool) -> DataFrame:
+        # Few files per partition, yet a very large partition is split among tasks.
+        columns = map(F.col, self._partition_by)
+        return rows.hint("rebalance", *columns) if self._partition_by else rows
 
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        if self._partition_by:
-            # Few files per partition, yet a very large partition is split among tasks.
-            rows = rows.hint("rebalance", *map(F.col, self._partition_by))
-        if self._sort_by:
-            rows = rows.sortWithinPartitions(*self._partition_by, *self._sort_by)
-        return rows
-
-    def _write(self, rows: DataFrame, write_id: str | None, since: int | None = None) -> None:
-        write_id = write_id or uuid.uuid4().hex
-        if not re.fullmatch(r"\w+", write_id):
-            raise ValueError(f"a write id may hold only letters, digits and _: {write_id!r}")
-        live = self._live_parts()
+    def _folder_columns(self, is_bulk: bool) -> tuple[str, ...]:
+        return self._partition_by
+
+    def _write(
+        self,
+        rows: DataFrame,
+        write_id: str | None,
+        live: Sequence[_Part],
+        since: int | None = None,
+        is_bulk: bool = False,
+    ) -> list[_Part]:
+        """Add a part after the live ones, and return those that are live then."""
         number = live[-1].number + 1 if live else 1
         since = number if since is None else since
-        name = self._folder.new_name(f"part-{number:08d}-{since:08d}-{write_id}")
-        writer = self._arrange(self._own_columns(rows)).write
+        label = checked_or_new(write_id) + ("-bulk" if is_bulk else "")
+        part = _Part.named(self._folder.new_name(f"part-{number:08d}-{since:08d}-{label}"))
+        writer = self._arrange(self._own_columns(rows), is_bulk).write
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.path}/{name}", partitionBy=self._partition_by or None)
-        self._retire([part for part in live if part.number >= since])
+        writer.parquet(f"{self.path}/{part.name}", partitionBy=self._folder_columns(is_bulk) or None)
+        self._complete[part.name] = part
+        self._retire([earlier for earlier in live if earlier.number >= since])
+        return _live([*live, part])
 
-    def _merge(self, parts: Sequence[_Part]) -> None:
-        self._write(self._rows_to_merge(parts), parts[-1].write_id, since=parts[0].since)
+    def _merge(
+        self, parts: Sequence[_Part], live: Sequence[_Part], is_bulk: bool = False
+    ) -> list[_Part]:
+        rows = self._rows_to_merge(parts)
+        return self._write(rows, parts[-1].write_id, live, parts[0].since, is_bulk)
 
     def _rows_to_merge(self, parts: Sequence[_Part]) -> DataFrame:
-        return self._read(parts).hint("rebalance")
-
-    def _merge_small_parts(self) -> None:
-        while len(newest := self._live_parts()[-self.merge_fan_in :]) == self.merge_fan_in:
-            if len({part.number - part.since for part in newest}) > 1:
-                return
-            if sum(self._folder.size_of(part.name) for part in newest) > self.merge_limit_bytes:
-                return
-            self._merge(newest)
+        return self._scan(parts).hint("rebalance")
+
+    def _with_small_parts_merged(self, live: list[_Part]) -> list[_Part]:
+        while len(newest := live[-self.merge_fan_in :]) == self.merge_fan_in:
+            if newest[0].is_bulk or len({part.number - part.since for part in newest}) > 1:
+                break
+            limit = self.merge_bytes_per_core * self.spark.sparkContext.defaultParallelism
+            if sum(self._folder.size_of(part.name) for part in newest) > limit:
+                break
+            live = self._merge(newest, live)
+        return live
 
     def _retire(self, parts: Sequence[_Part]) -> None:
         now = time.monotonic()
-        for name, moment in list(self._superseded_at.items()):
-            if now - moment >= self.grace_seconds:
-                self._folder.remove_if_own(name)
-                del self._superseded_at[name]
+        due = [name for name, at in self._superseded_at.items() if now - at >= self.grace_seconds]
+        if due:
+            # A part's name is the only trace of its write, so the ids are recorded first.
+            applied = self._applied(list(self._complete.values()))
+            self._removed_writes.set({"ids": applied.summary()})
+        for name in due:
+            self._folder.remove_if_own(name)
+            del self._superseded_at[name]
         self._superseded_at.update({part.name: now for part in parts})
 
 
+def _live(parts: Sequence[_Part], before: str | None = None) -> list[_Part]:
+    live: list[_Part] = []
+    for part in takewhile(lambda part: part.write_id != before, parts):
+        while live and part.since <= live[-1].number < part.number:
+            live.pop()
+        live.append(part)
+    return live
+
+
 class KeyedTable(ParquetTable):
     """A table with one row per key, in which appending is an upsert.
 
@@ -248,6 +267,9 @@ class KeyedTable(ParquetTable):
         combine: For the other columns, the aggregate that combines rows of equal key and version.
         together: Leading key columns. Rows that agree in them go to the same file.
         in_ranges: Sort across files too, at the cost of a pass that samples the keys.
+        by_day: Lay loaded and compacted parts out in a folder per day of the first key column, a
+            time. Reading then skips the days not asked for, and reconciles only those that later
+            parts touch.
         **options: As for :class:`ParquetTable`. Partition columns must lead the key.
     """
 
@@ -263,6 +285,7 @@ class KeyedTable(ParquetTable):
         combine: Mapping[str, str] | None = None,
         together: Sequence[str] = (),
         in_ranges: bool = False,
+        by_day: bool = False,
         **options,
     ):
         if not version and not combine:
@@ -274,6 +297,7 @@ class KeyedTable(ParquetTable):
         self._combine = dict(combine or {})
         self._together = tuple(together)
         self._in_ranges = in_ranges
+        self._by_day = by_day
 
     def read_some(
         self, narrow: Callable[[DataFrame], DataFrame], before: str | None = None
@@ -282,10 +306,31 @@ class KeyedTable(ParquetTable):
 
         For a key that it keeps, ``narrow`` may drop only versions that cannot win.
         """
-        return self._read(self._live_parts(before), narrow)
+        parts = _live(self._parts(), before)
+        return self._reconciled(narrow(self._scan(parts)), parts)
+
+    def read_days(self, days: DaySpans) -> DataFrame:
+        """The rows whose first key column, a time, lies on the given days."""
+        parts = _live(self._parts())
+        return self._reconciled(self._scan(parts, days.contain(_DAY)), parts)
 
-    def _read(self, parts: Sequence[_Part], narrow=lambda rows: rows) -> DataFrame:
-        rows = narrow(super()._read(parts))
+    def _read(self, parts: Sequence[_Part]) -> DataFrame:
+        if not (self._by_day and len(parts) > 1 and parts[0].is_bulk):
+            return self._reconciled(self._scan(parts), parts)
+        is_touched = DaySpans.of(self._scan(parts[1:]), self.key[0]).contain(_DAY)
+        settled = self._scan(parts[:1], f"{is_touched} IS NOT TRUE")
+        return settled.unionByName(self._reconciled(self._scan(parts, is_touched), parts))
+
+    def _scan(self, parts: Sequence[_Part], on_days: str | None = None) -> DataFrame:
+        in_folders = [part for part in parts if self._by_day and part.is_bulk]
+        rows = super()._scan([part for part in parts if part not in in_folders])
+        if not in_folders and not on_days:
+            return rows
+        reader = self.spark.read.schema(ddl({**self.types, _DAY: "date"}))
+        by_day = (reader.parquet(f"{self.path}/{part.name}") for part in in_folders)
+        return union_all([self._with_day(rows), *by_day]).where(on_days or "true").drop(_DAY)
+
+    def _reconciled(self, rows: DataFrame, parts: Sequence[_Part]) -> DataFrame:
         if len(parts) <= 1:
             return rows
         if self._combine and self._version and self.key:
@@ -293,17 +338,27 @@ class KeyedTable(ParquetTable):
             rows = rows.repartition(*self.key)
         return self._newest(self._combined(rows))
 
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        rows = self._newest(self._combined(rows))
+    def _arrange(self, rows: DataFrame, is_bulk: bool) -> DataFrame:
         order = [F.desc(name) if name in self._descending else F.asc(name) for name in self.key]
+        # Combining comes first, so that a very common key shrinks before it meets in one task. The
+        # shuffle that brings rows together then also serves the choice of the newest.
+        rows = self._combined(rows)
+        if self._by_day and is_bulk:
+            rows = self._with_day(self._newest(rows.repartitionByRange(self.key[0])))
+            return rows.sortWithinPartitions(_DAY, *order)
+        rows = self._newest(rows.repartition(*self._together) if self._together else rows)
         if self._in_ranges:
             rows = rows.repartitionByRange(*order)
-        elif self._together:
-            rows = rows.repartition(*self._together)
         return rows.sortWithinPartitions(*order) if order else rows
 
+    def _folder_columns(self, is_bulk: bool) -> tuple[str, ...]:
+        return (_DAY,) if self._by_day and is_bulk else self._partition_by
+
+    def _with_day(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", f"CAST({self.key[0]} AS DATE) AS {_DAY}")
+
     def _rows_to_merge(self, parts: Sequence[_Part]) -> DataFrame:
-        return super()._read(parts)
+        return self._scan(parts)
 
     def _combined(self, rows: DataFrame) -> DataFrame:
         if not self._combine:

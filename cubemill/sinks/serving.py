@@ -1,4 +1,4 @@
-"""Keyed stores from which dashboards read finished cells, one pickup time at a time."""
+"""Keyed stores from which dashboards read finished cells and whole trips by their keys."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -6,9 +6,12 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cubemill.folders import Folder
 from cubemill.plans.spec import CubeSpec
 from cubemill.schema import PICKUP, TRIP_TYPES, ddl
+from cubemill.sinks.declared import stored_types
 from cubemill.sinks.parquet import KeyedTable
+from cubemill.sinks.trips import TRIP_KEY
 
 
 def serving_types(spec: CubeSpec) -> dict[str, str]:
@@ -27,41 +30,103 @@ def serving_types(spec: CubeSpec) -> dict[str, str]:
     }
 
 
+@dataclass(frozen=True, eq=False)
+class Layout:
+    """A serving table as the library names it.
+
+    Rows that agree in the first column of the ``key`` lie together, descending by the second and
+    ascending by any others. ``labels`` are the other names by which measures may be stored.
+    """
+
+    name: str
+    types: Mapping[str, str]
+    key: tuple[str, ...]
+    labels: Mapping[str, str] = field(default_factory=dict)
+
+    def stored_names(self, labelled: bool) -> dict[str, str]:
+        """Each column's name in a store, quoted for SQL where it needs to be."""
+        labels = self.labels if labelled else {}
+        return {name: f"`{labels[name]}`" if name in labels else name for name in self.types}
+
+
+TRIPS = Layout("trips", {**TRIP_TYPES, PICKUP: "timestamp_ntz"}, TRIP_KEY)
+
+Served = CubeSpec | Layout
+
+
+def layout_of(served: Served) -> Layout:
+    if isinstance(served, Layout):
+        return served
+    labels = {measure.name: measure.label for measure in served.measures}
+    return Layout(served.name, serving_types(served), (PICKUP, *served.dimensions), labels)
+
+
 class ServingStore(Protocol):
-    """Holds one table per cube, with the columns of :func:`serving_types`."""
+    """Holds one table per cube or layout. Rows come and go under the layout's column names."""
 
-    def create_if_absent(self, spec: CubeSpec) -> None: ...
+    def create_if_absent(self, served: Served) -> None: ...
 
-    def upsert(self, spec: CubeSpec, rows: DataFrame, write_id: str) -> None: ...
+    def address(self, served: Served) -> str:
+        """Tells the table apart from those of any other store."""
 
-    def read(self, spec: CubeSpec) -> DataFrame: ...
+    def upsert(self, served: Served, rows: DataFrame, write_id: str | None) -> None: ...
+
+    def read(self, served: Served) -> DataFrame: ...
+
+    def clear(self, served: Served) -> None: ...
 
 
 class ParquetStore:
-    """Serving tables as keyed Parquet tables in one folder. The latest write of a key wins."""
+    """Serving tables as keyed Parquet tables in one folder. The latest write of a key wins.
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
-        self._tables: dict[CubeSpec, KeyedTable] = {}
+    A table that exists keeps its column types. The options are those of :class:`CassandraStore`.
+    """
 
-    def create_if_absent(self, spec: CubeSpec) -> None:
-        self._tables[spec] = KeyedTable(
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        table_names: Mapping[str, str] | None = None,
+        labelled_measures: bool = False,
+    ):
+        self.spark = spark
+        self.folder = Folder(spark, folder).uri()
+        self.table_names = table_names or {}
+        self.labelled_measures = labelled_measures
+        self._tables: dict[str, KeyedTable] = {}
+
+    def create_if_absent(self, served: Served) -> None:
+        layout, path = layout_of(served), self.address(served)
+        types = {stored: layout.types[name] for name, stored in self._names(served).items()}
+        self._tables[served.name] = KeyedTable(
             self.spark,
-            f"{self.folder}/{spec.name}",
-            {**serving_types(spec), "written_at": "timestamp"},
-            (PICKUP, *spec.dimensions),
-            descending=spec.dimensions[:1],
+            path,
+            stored_types(self.spark, path) or {**types, "written_at": "timestamp"},
+            layout.key,
+            descending=layout.key[1:2],
             version=["written_at"],
-            together=[PICKUP],
+            # A pickup's cells are few, but a common amount would fill a task with its trips.
+            together=[PICKUP] if layout.key[0] == PICKUP else [],
+            in_ranges=layout.key[0] != PICKUP,
         )
 
-    def upsert(self, spec: CubeSpec, rows: DataFrame, write_id: str) -> None:
-        stamped = rows.selectExpr("*", "current_timestamp() AS written_at")
-        self._tables[spec].append(stamped, write_id)
+    def address(self, served: Served) -> str:
+        return f"{self.folder}/{self.table_names.get(served.name, served.name)}"
+
+    def upsert(self, served: Served, rows: DataFrame, write_id: str | None) -> None:
+        columns = (f"{name} AS {stored}" for name, stored in self._names(served).items())
+        stamped = rows.selectExpr(*columns, "current_timestamp() AS written_at")
+        self._tables[served.name].append(stamped, write_id)
 
-    def read(self, spec: CubeSpec) -> DataFrame:
-        return self._tables[spec].read().drop("written_at")
+    def read(self, served: Served) -> DataFrame:
+        columns = (f"{stored} AS {name}" for name, stored in self._names(served).items())
+        return self._tables[served.name].read().selectExpr(*columns)
+
+    def clear(self, served: Served) -> None:
+        self._tables[served.name].clear()
+
+    def _names(self, served: Served) -> dict[str, str]:
+        return layout_of(served).stored_names(self.labelled_measures)
 
 
 @dataclass(frozen=True)
@@ -81,7 +146,7 @@ class CassandraStore:
         keyspace: The keyspace, which is created if absent.
         catalog: The name under which the connector is registered.
         replication_factor: That of a keyspace which has to be created.
-        table_names: The table of each cube that is not simply named after it.
+        table_names: The table of each cube, or of ``trips``, that is not simply named after it.
         labelled_measures: Name measure columns like ``avg(total_amount)``, as tables do that were
             made for Spark's unaliased aggregates, instead of ``avg_total_amount``.
     """
@@ -93,43 +158,43 @@ class CassandraStore:
     table_names: Mapping[str, str] = field(default_factory=dict)
     labelled_measures: bool = False
 
-    def create_if_absent(self, spec: CubeSpec) -> None:
-        columns = ddl({self._column(spec, name): kind for name, kind in self._types(spec).items()})
-        first, *others = spec.dimensions
+    def create_if_absent(self, served: Served) -> None:
+        names, types = self._names(served), self._types(served)
+        columns = ddl({names[name]: kind for name, kind in types.items()})
+        partition, first, *others = layout_of(served).key
         clustering = ",".join([f"{first}.desc", *(f"{name}.asc" for name in others)])
         self.spark.sql(
             f"CREATE NAMESPACE IF NOT EXISTS {self.catalog}.{self.keyspace} WITH DBPROPERTIES "
             f"(class = 'SimpleStrategy', replication_factor = '{self.replication_factor}')"
         )
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._table(spec)} ({columns}) "
-            f"USING cassandra PARTITIONED BY ({PICKUP}) "
+            f"CREATE TABLE IF NOT EXISTS {self.address(served)} ({columns}) "
+            f"USING cassandra PARTITIONED BY ({partition}) "
             f"TBLPROPERTIES (clustering_key = '{clustering}')"
         )
 
-    def upsert(self, spec: CubeSpec, rows: DataFrame, write_id: str) -> None:
-        columns = (
-            f"CAST({name} AS {kind}) AS {self._column(spec, name)}"
-            for name, kind in self._types(spec).items()
-        )
-        writer = rows.selectExpr(*columns).writeTo(self._table(spec))
+    def address(self, served: Served) -> str:
+        return f"{self.catalog}.{self.keyspace}.{self.table_names.get(served.name, served.name)}"
+
+    def upsert(self, served: Served, rows: DataFrame, write_id: str | None) -> None:
+        names, types = self._names(served), self._types(served)
+        columns = (f"CAST({name} AS {kind}) AS {names[name]}" for name, kind in types.items())
+        writer = rows.selectExpr(*columns).writeTo(self.address(served))
         # Leaving nulls unset keeps the never-written columns from piling up tombstones.
         writer.option("spark.cassandra.output.ignoreNulls", "true").append()
 
-    def read(self, spec: CubeSpec) -> DataFrame:
-        columns = (
-            f"CAST({self._column(spec, name)} AS {kind}) AS {name}"
-            for name, kind in serving_types(spec).items()
-        )
-        return self.spark.table(self._table(spec)).selectExpr(*columns)
+    def read(self, served: Served) -> DataFrame:
+        names, types = self._names(served), layout_of(served).types
+        columns = (f"CAST({names[name]} AS {kind}) AS {name}" for name, kind in types.items())
+        return self.spark.table(self.address(served)).selectExpr(*columns)
 
-    def _table(self, spec: CubeSpec) -> str:
-        return f"{self.catalog}.{self.keyspace}.{self.table_names.get(spec.name, spec.name)}"
+    def clear(self, served: Served) -> None:
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.address(served)}")
+        self.create_if_absent(served)
 
-    def _column(self, spec: CubeSpec, name: str) -> str:
-        labels = {measure.name: f"`{measure.label}`" for measure in spec.measures}
-        return labels.get(name, name) if self.labelled_measures else name
+    def _names(self, served: Served) -> dict[str, str]:
+        return layout_of(served).stored_names(self.labelled_measures)
 
     @staticmethod
-    def _types(spec: CubeSpec) -> dict[str, str]:
-        return {**serving_types(spec), PICKUP: "timestamp"}
+    def _types(served: Served) -> dict[str, str]:
+        return {**layout_of(served).types, PICKUP: "timestamp"}

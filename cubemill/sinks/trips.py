@@ -3,6 +3,7 @@
 from pyspark.sql import SparkSession
 
 from cubemill.schema import ARRIVAL_ORDER, ARRIVAL_TYPES, ORIGIN_TYPES, PICKUP, TRIP_TYPES
+from cubemill.sinks.archive import Archive
 from cubemill.sinks.parquet import KeyedTable, ParquetTable
 
 # Streamed and loaded lines share their tables; what is not known of a line's origin is null.
@@ -12,13 +13,13 @@ _ANY_ORIGIN = {**ORIGIN_TYPES, "file_name": "string", "file_line_no": "bigint"}
 TRIP_KEY = ("total_amount", PICKUP)
 
 
-def archive_table(spark: SparkSession, path: str, searchable: bool = False) -> ParquetTable:
-    """An append-only table of trips and of where each came from.
+def archive_table(spark: SparkSession, path: str, searchable: bool = False) -> Archive:
+    """A plain Parquet dataset of trips and of where each came from.
 
     If it is to be ``searchable`` by pickup, the files that it writes are sorted by that.
     """
     types, order = {**TRIP_TYPES, **_ANY_ORIGIN}, [PICKUP] if searchable else []
-    return ParquetTable(spark, path, types, sort_by=order, optional=_ANY_ORIGIN)
+    return Archive(spark, path, types, sort_by=order, optional=_ANY_ORIGIN)
 
 
 def daily_archive_table(spark: SparkSession, path: str) -> ParquetTable:

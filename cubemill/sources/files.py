@@ -38,6 +38,9 @@ class CsvFolder:
     def parse(self, lines: DataFrame) -> DataFrame:
         return parse_lines(lines).selectExpr("*", "CAST(NULL AS TIMESTAMP_NTZ) AS batch_start")
 
+    def slice_limit(self, spark: SparkSession) -> None:
+        """Files have no arrival order to be sliced by."""
+
 
 def _export_name() -> str:
     """The name of the export that a line belongs to, from the URI of its file."""

@@ -15,6 +15,13 @@ from cubemill.sources.files import ANY_FILE_AGE
 
 DEFAULT_TOPICS = "yellow"
 
+# Small enough for the parsed lines of one read to be cached.
+READ_BYTES_PER_CORE = 64 * 2**20
+
+
+def default_read_bytes(spark: SparkSession) -> int:
+    return READ_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
 
 @dataclass(frozen=True)
 class MessageLog:
@@ -28,6 +35,8 @@ class MessageLog:
         max_bytes_per_read: Cut a backlog into reads of about this size instead. Files are taken
             oldest first, so leave both limits unset for outputs that rely on arrival order unless
             the files were written in that order.
+        slice_bytes: Whatever is fetched at once is worked through in slices of about this size, in
+            arrival order. The default follows the size of the cluster.
     """
 
     path: str
@@ -35,6 +44,7 @@ class MessageLog:
     until: datetime | None = None
     max_files_per_read: int | None = None
     max_bytes_per_read: int | None = None
+    slice_bytes: int | None = None
 
     def stream(self, spark: SparkSession) -> DataFrame:
         reader = spark.readStream.schema(ddl(MESSAGE_TYPES)).option("maxFileAge", ANY_FILE_AGE)
@@ -55,6 +65,9 @@ class MessageLog:
     def parse(self, messages: DataFrame) -> DataFrame:
         return parse_messages(messages)
 
+    def slice_limit(self, spark: SparkSession) -> int:
+        return self.slice_bytes or default_read_bytes(spark)
+
     def _subscribed(self, messages: DataFrame) -> DataFrame:
         if self.until:
             messages = messages.where(f"arrived_at < {time_literal(self.until)}")
@@ -71,12 +84,14 @@ class KafkaTopics:
         max_messages_per_read: Cut a backlog into reads of at most this many messages. Partitions
             then advance unevenly, so leave it unset for outputs that rely on arrival order.
         extra_options: Further source options, such as ``kafka.security.protocol``.
+        slice_bytes: As for :class:`MessageLog`.
     """
 
     brokers: str
     topics: str = DEFAULT_TOPICS
     max_messages_per_read: int | None = None
     extra_options: Mapping[str, str] = field(default_factory=dict)
+    slice_bytes: int | None = None
 
     def options(self) -> dict[str, str]:
         options = {
@@ -93,9 +108,16 @@ class KafkaTopics:
     def stream(self, spark: SparkSession) -> DataFrame:
         return from_kafka_records(spark.readStream.format("kafka").options(**self.options()).load())
 
+    def snapshot(self, spark: SparkSession) -> DataFrame:
+        """The messages retained now, as a batch DataFrame."""
+        return from_kafka_records(spark.read.format("kafka").options(**self.options()).load())
+
     def parse(self, messages: DataFrame) -> DataFrame:
         return parse_messages(messages)
 
+    def slice_limit(self, spark: SparkSession) -> int:
+        return self.slice_bytes or default_read_bytes(spark)
+
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Rename Kafka's columns. Arrival is read on the clock of the session's time zone."""

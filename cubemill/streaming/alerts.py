@@ -10,6 +10,7 @@ from cubemill.operators.pruning import at_same_times
 from cubemill.operators.running import running_sum
 from cubemill.operators.trips import picked_up_between, usable_trips
 from cubemill.sinks.parquet import KeyedTable, ParquetTable, totals_table
+from cubemill.streaming.order import Frontier
 from cubemill.streaming.runner import Read
 from cubemill.workspace import cached
 
@@ -39,6 +40,7 @@ class DemandAlerts:
     def __init__(self, spark: SparkSession, folder: str, min_trips: int = 5, factor: float = 3):
         self._needed = f"greatest({min_trips}, floor({factor} * usual_trips) + 1)"
         self.usual = ParquetTable(spark, f"{folder}/usual", _USUAL)
+        self._frontier = Frontier(spark, f"{folder}/frontier")
         self._counts = totals_table(spark, f"{folder}/counts", _CELL, {"n_trips": "bigint"})
         self.table = KeyedTable(
             spark,
@@ -51,6 +53,7 @@ class DemandAlerts:
     def write(self, read: Read) -> None:
         if not read.n_trips:
             return
+        self._frontier.advance_in_order(read)
         trips = usable_trips(read.trips)
         self._counts.append(trips.selectExpr(*_CELL, "1L AS n_trips"), read.write_id)
         with cached(self._alerting_cells(read.write_id)) as alerting:

@@ -3,22 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cubemill.operators.cubes import list_measures
-from cubemill.operators.trips import usable_trips
 from cubemill.plans.config import CubeConfig
 from cubemill.sinks.cubes import RunningCube
-from cubemill.streaming.outputs import ToCube
-from cubemill.streaming.runner import Concurrently, Read
+from cubemill.sinks.trips import archive_table
+from cubemill.streaming import runner
+from cubemill.streaming.deployment import Locations
+from cubemill.streaming.outputs import ToArchive, ToCubes, fill_from_archive
 
 
 class ConfiguredCubes:
-    """Running totals of the usable trips, in one table per valid cube, all fed by one stream."""
+    """Running totals of the usable trips, in one table per valid cube, all fed by one stream.
 
-    def __init__(self, spark: SparkSession, folder: str, config: CubeConfig):
+    The trips are archived too, so that a cube which is configured later gets its whole history.
+    """
+
+    def __init__(self, spark: SparkSession, locations: Locations, config: CubeConfig):
         self.spark = spark
-        self.cubes = [RunningCube(spark, folder, spec) for spec in config.cubes]
+        self.archive = archive_table(spark, locations.archive)
+        self.cubes = [RunningCube(spark, locations.cubes, spec) for spec in config.cubes]
+        self._progress = locations.progress
 
-    def write(self, read: Read) -> None:
-        Concurrently(*(ToCube(cube, usable_trips) for cube in self.cubes)).write(read)
+    def catch_up(self, source: runner.Source) -> None:
+        """Fill the cubes that lag behind the archive, then stream all that the source holds now."""
+        to_cubes = ToCubes(self.cubes)
+        fill_from_archive(self.archive, to_cubes.each())
+        outputs = runner.Concurrently(ToArchive(self.archive), to_cubes)
+        runner.catch_up(self.spark, source, [outputs], self._progress)
 
     def measures(self) -> DataFrame:
         """One row per cube, cell and measure."""

@@ -9,21 +9,25 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cubemill.functions.times import truncate
 from cubemill.operators.cubes import stack_serving_cubes
-from cubemill.operators.frames import sum_side_by_side
-from cubemill.operators.trips import readable_trips, usable_trips, with_pickup_time
+from cubemill.operators.frames import sum_side_by_side, union_all
+from cubemill.operators.trips import readable_trips, with_pickup_time
 from cubemill.plans.presets import SERVING_CUBES
 from cubemill.plans.spec import CubeSpec
 from cubemill.schema import BATCH_SECONDS
-from cubemill.sinks.cubes import LatestCube, RunningCube
+from cubemill.sinks.cubes import LatestCube, RunningCube, stored_kind
 from cubemill.sinks.serving import ServingStore
 from cubemill.sinks.trips import archive_table, quarantine_table
 from cubemill.streaming import runner
 from cubemill.streaming.gates import BatchGate, ResendGate
-from cubemill.streaming.metrics import BatchCounts, CellCounts
-from cubemill.streaming.outputs import ToArchive, ToCube, ToQuarantine
-from cubemill.streaming.publishing import ServingTable, ToServingTable
+from cubemill.streaming.keyed_trips import KeyedTrips
+from cubemill.streaming.metrics import BatchCounts, CellCounts, PartitionCounts
+from cubemill.streaming.outputs import ToArchive, ToCube, ToCubes, ToQuarantine, fill_from_archive
+from cubemill.streaming.publishing import Publisher, ServingTable
 from cubemill.streaming.runner import Concurrently, InOrder, Output, Progress, Source
 
+# Parts that were too large to merge within a trigger are compacted at start-up once they are many.
+_MAX_PARTS_AT_START = 128
+
 
 @dataclass(frozen=True)
 class Locations:
@@ -56,7 +60,10 @@ class Deployment:
             replace a cell.
         strict: Stop at the first batch with a bad line, instead of quarantining the line.
         drop_resent: Discard every trip that equals an earlier one.
-        store: A keyed store to which the serving cubes' cells are published as they change.
+        keep_trips: Also keep whole trips in a table keyed by total amount and pickup.
+        store: A keyed store to which the serving cubes and the keyed trips are published as they
+            change. At start-up it is given whatever it lacks.
+        after_archive: Further outputs, written between the archive and the cubes.
         after: Further outputs, written once the cubes hold the read.
     """
 
@@ -69,7 +76,9 @@ class Deployment:
         accumulate: bool = False,
         strict: bool = False,
         drop_resent: bool = False,
+        keep_trips: bool = False,
         store: ServingStore | None = None,
+        after_archive: Sequence[Output] = (),
         after: Sequence[Output] = (),
     ):
         self.spark = spark
@@ -83,27 +92,46 @@ class Deployment:
         self.extra_cubes = {
             spec.name: RunningCube(spark, f"{locations.cubes}/extra", spec) for spec in extra_cubes
         }
-        self._to_cubes = [
-            *(ToCube(cube, readable_trips) for cube in self.cubes.values()),
-            *(ToCube(cube, usable_trips) for cube in self.extra_cubes.values()),
-        ]
+        to_serving = [ToCube(cube, readable_trips) for cube in self.cubes.values()]
+        to_extra = ToCubes(list(self.extra_cubes.values()))
+        self._to_cubes = [*to_serving, *to_extra.each()]
         self.batch_counts = BatchCounts(spark, f"{locations.metrics}/batches")
-        self.cell_counts = CellCounts(spark, f"{locations.metrics}/cells")
-        self.serving_tables = {
-            spec: ServingTable(spark, store, spec, f"{locations.metrics}/rejected_cells")
-            for spec in (SERVING_CUBES if store else ())
-        }
-        publishers = [ToServingTable(self.cubes[s.name], t) for s, t in self.serving_tables.items()]
+        self.cell_counts = CellCounts(spark, f"{locations.metrics}/cells", self.archive)
+        self.partition_counts = PartitionCounts(spark, f"{locations.metrics}/partitions")
+
+        self._publishers = [
+            Publisher.of_cube(
+                cube,
+                ServingTable(spark, store, cube.spec, f"{locations.metrics}/rejected_cells"),
+                f"{locations.progress}/published",
+            )
+            for cube in (self.cubes.values() if store else ())
+        ]
+        stores = [ToArchive(self.archive), *after_archive, *to_serving, to_extra, *self._publishers]
+        self.trips = KeyedTrips(spark, f"{locations.cubes}/keyed", store) if keep_trips else None
+        if self.trips:
+            stores.append(self.trips)
+            self._publishers += [self.trips.publisher] if store else []
+        self.serving_tables = {each.table.served: each.table for each in self._publishers}
 
         output: Output = Concurrently(
-            InOrder(ToArchive(self.archive), *self._to_cubes, *publishers, *after),
+            InOrder(*stores, *after),
             InOrder(ToQuarantine(self.quarantine), self.batch_counts),
             self.cell_counts,
         )
         if drop_resent:
             output = ResendGate(self.archive, output)
+        output = Concurrently(output, self.partition_counts)
         self._gate = BatchGate(spark, f"{locations.progress}/waiting", output, strict)
 
+    @classmethod
+    def existing(cls, spark: SparkSession, locations: Locations) -> "Deployment":
+        """Open a deployment, whichever way it merges cells, without creating anything."""
+        kind = stored_kind(spark, locations.cubes, SERVING_CUBES[0])
+        if kind is None or Progress(spark, locations.progress).current_run() is None:
+            raise FileNotFoundError(f"no stream was ever started into {locations.cubes}")
+        return cls(spark, locations, accumulate=kind is RunningCube)
+
     def start(
         self, source: Source, trigger_seconds: float | None = BATCH_SECONDS, replay: bool = False
     ) -> StreamingQuery:
@@ -112,15 +140,17 @@ class Deployment:
         With ``replay`` the source is read from its earliest message again. The archive and any
         running totals then gain copies, so a replay never happens unasked.
         """
-        archived = self.archive.last_write_id()
         run_id = self.progress.current_run()
         if run_id is None and not replay and self.batch_counts.table.last_write_id():
             raise RuntimeError(
                 f"messages were streamed before, but {self.locations.progress} holds no progress; "
                 "ask for a replay to read the source from its start again"
             )
-        if archived:
-            self._fill_cubes(archived, run_id or 0)
+        fill_from_archive(self.archive, self._to_cubes)
+        for publisher in self._publishers:
+            publisher.attach()
+        for to in self._to_cubes:
+            to.cube.compact(min_parts=_MAX_PARTS_AT_START)
         progress = self.locations.progress
         return runner.start(self.spark, source, [self._gate], progress, trigger_seconds, replay)
 
@@ -142,6 +172,13 @@ class Deployment:
         """The stored cells of the payment and location cubes in one table."""
         return stack_serving_cubes({s: self.cubes[s.name].cells() for s in SERVING_CUBES})
 
+    def published_rows(self) -> DataFrame:
+        """All rows of the serving store with their ``table_kind``; a column it lacks is null."""
+        return union_all(
+            table.read().selectExpr(f"'{served.name}' AS table_kind", "*")
+            for served, table in self.serving_tables.items()
+        )
+
     def reconcile(self) -> DataFrame:
         """Per pickup hour, what the archive holds beside what each serving cube covers.
 
@@ -157,17 +194,3 @@ class Deployment:
             payment.selectExpr(hour, "1L payment_cells", "sum_passenger_count payment_passengers"),
             location.selectExpr(hour, "1L location_cells", "n_rows location_trips"),
         )
-
-    def _fill_cubes(self, archived: str, run_id: int) -> None:
-        """Give a new cube, or one that was left out for a while, the archived trips that it lacks.
-
-        They are written under the id of the archive's latest write. If that belongs to a read which
-        is about to be retried, the cube then skips the read just as the archive does, so there is
-        neither a gap nor an overlap.
-        """
-        for to in self._to_cubes:
-            applied = to.cube.last_write_id()
-            if applied is None:
-                to.cube.seed(to.admit(self.archive.read()), archived, run_id)
-            elif applied != archived and to.cube in self.extra_cubes.values():
-                to.cube.seed(to.admit(self.archive.appended_after(applied)), archived, run_id)

@@ -10,7 +10,7 @@ from cubemill.operators.parsing import IS_TRIP
 from cubemill.plans.presets import SERVING_CUBES
 from cubemill.plans.spec import CubeSpec
 from cubemill.schema import BATCH_SECONDS, PICKUP
-from cubemill.sinks.cubes import RunningCube
+from cubemill.sinks.cubes import RunningCube, stored_kind
 from cubemill.sinks.parquet import KeyedTable
 from cubemill.sinks.trips import archive_table, quarantine_table
 from cubemill.sources.files import CsvFolder
@@ -52,10 +52,13 @@ class FileLedger:
 
 
 class FileLoader:
-    """Archives the trips of CSV files, adds them to running cubes and keeps a ledger.
+    """Archives the trips of CSV files, adds them to the cubes and keeps a ledger.
 
     Spark's file source records which files are done. So a load can be repeated, resumed after a
     crash or continued when more files have come, and no file counts twice.
+
+    Cubes that are absent are created as running totals. In those where the latest batch wins, loaded
+    trips are history: they add up with each other, and any streamed batch takes precedence.
     """
 
     def __init__(
@@ -64,7 +67,8 @@ class FileLoader:
         self.spark = spark
         self.archive = archive_table(spark, locations.archive)
         self.quarantine = quarantine_table(spark, locations.quarantine)
-        self.cubes = {spec: RunningCube(spark, locations.cubes, spec) for spec in cubes}
+        kinds = {spec: stored_kind(spark, locations.cubes, spec) or RunningCube for spec in cubes}
+        self.cubes = {spec: kind(spark, locations.cubes, spec) for spec, kind in kinds.items()}
         self.ledger = FileLedger(spark, f"{locations.metrics}/files")
         self._progress = f"{locations.progress}/files"
 

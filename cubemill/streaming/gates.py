@@ -1,4 +1,4 @@
-"""Outputs that decide which lines reach other outputs. Both rely on reads in arrival order."""
+"""Outputs that decide which lines reach other outputs."""
 
 from pyspark.sql import Row, SparkSession
 
@@ -6,8 +6,10 @@ from cubemill.functions.times import time_literal
 from cubemill.operators.archive import unseen_trips
 from cubemill.operators.parsing import IS_BAD_LINE, IS_TRIP
 from cubemill.schema import ARRIVAL_ORDER, ORIGIN_TYPES, RUN_TYPES, TRIP_TYPES
+from cubemill.sinks.archive import Archive
 from cubemill.sinks.parquet import ParquetTable
-from cubemill.streaming.runner import Output, Read, deliver
+from cubemill.streaming.order import Frontier
+from cubemill.streaming.runner import InOrder, Output, Read, deliver
 
 _LINE_TYPES = {
     **ORIGIN_TYPES,
@@ -35,10 +37,12 @@ class BatchGate:
     The last batch of a read may go on in the next, so its lines wait in a table until a later batch
     begins or :meth:`finish` says that none will. After a stop, ``error`` tells why. A strict
     restart meets the same line and stops again. A lenient one takes up exactly where that left off.
+    A read that goes back before a batch which was let through stops a strict stream too.
     """
 
     def __init__(self, spark: SparkSession, path: str, output: Output, strict: bool):
-        self.output = output
+        self._released = Frontier(spark, f"{path}/_released")
+        self.output = InOrder(output, self._released) if strict else output
         self.strict = strict
         self.error: BadLineError | None = None
         self._waiting = ParquetTable(spark, path, {**_LINE_TYPES, **RUN_TYPES})
@@ -60,17 +64,21 @@ class BatchGate:
 
     def _write_by_batch(self, read: Read) -> None:
         run_id, write_id = read.run_id, read.write_id
-        lines = read.of_this_run(self._waiting.read(before=write_id)).unionByName(read.lines)
+        if self.strict:
+            self._released.check(read)
+        waiting = read.of_this_run(self._waiting.read(before=write_id))
         culprit = None
         if read.n_bad_lines:
             culprit = read.lines.where(IS_BAD_LINE).orderBy(*ARRIVAL_ORDER).first()
         held = time_literal(culprit.batch_start if culprit else read.last_batch)
 
-        self._waiting.replace(read.with_run_id(lines.where(f"batch_start = {held}")), write_id)
+        lines = waiting.unionByName(read.lines.where(f"batch_start <= {held}"))
+        self._waiting.replace(read.with_run_id(lines.where(f"batch_start >= {held}")), write_id)
         deliver(lines.where(f"batch_start < {held}"), run_id, write_id, self.output)
         if not self.strict:
             self.finish(run_id)
-            deliver(lines.where(f"batch_start > {held}"), run_id, f"{write_id}_rest", self.output)
+            rest = read.lines.where(f"batch_start > {held}")
+            deliver(rest, run_id, f"{write_id}_rest", self.output)
         elif culprit:
             self.error = BadLineError(culprit)
             raise self.error
@@ -81,15 +89,16 @@ class ResendGate:
 
     The archive that ``output`` appends to serves as the memory, so trips are still recognised
     after a restart and even after progress was lost. Only the pickups of a read are looked up.
+    Reads that are out of order let the same trips through, but not always from their first message.
     """
 
-    def __init__(self, archive: ParquetTable, output: Output):
+    def __init__(self, archive: Archive, output: Output):
         self.archive = archive
         self.output = output
 
     def write(self, read: Read) -> None:
         lines = read.lines.where(f"({IS_TRIP}) IS NOT TRUE")
         if read.n_trips:
-            seen = self.archive.read(before=read.write_id)
+            seen = self.archive.read(without=read.write_id)
             lines = lines.unionByName(unseen_trips(read.lines.where(IS_TRIP), seen, ARRIVAL_ORDER))
         deliver(lines, read.run_id, read.write_id, self.output)

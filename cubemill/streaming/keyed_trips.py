@@ -6,22 +6,27 @@ from pyspark.sql.streaming import StreamingQuery
 from cubemill.operators.trips import readable_trips
 from cubemill.schema import BATCH_TYPES, TRIP_COLUMNS
 from cubemill.sinks.parquet import totals_table
+from cubemill.sinks.serving import TRIPS, ServingStore
 from cubemill.sinks.trips import TRIP_KEY, keyed_trip_table
 from cubemill.streaming import runner
+from cubemill.streaming.publishing import Publisher, ServingTable
 from cubemill.streaming.runner import Read, Source
 
 
 class KeyedTrips:
     """Upserts the trips with a readable pickup; of those that share a key, the last one stays.
 
-    ``saved`` tells how many trips each batch wrote.
+    ``saved`` tells how many trips each batch wrote. With a ``store``, the table is published too.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, store: ServingStore | None = None):
         self.spark = spark
         self.folder = folder
         self.table = keyed_trip_table(spark, f"{folder}/trips")
         self.saved = totals_table(spark, f"{folder}/saved", BATCH_TYPES, {"n_saved": "bigint"})
+        self.publisher = store and Publisher(
+            self.table, ServingTable(spark, store, TRIPS, f"{folder}/rejects"), f"{folder}/published"
+        )
 
     def load(self, trips: DataFrame) -> None:
         """Upsert trips from an archive. Streamed trips take precedence over them."""
@@ -30,11 +35,15 @@ class KeyedTrips:
     def start(
         self, source: Source, trigger_seconds: float | None = None, drop: bool = False
     ) -> StreamingQuery:
-        """Start streaming. ``drop`` first empties the table and reloads from the first message."""
+        """Start streaming. ``drop`` empties the table, in the store too, and reloads it."""
         if drop:
             for table in (self.table, self.saved):
                 if table.last_write_id():
                     table.clear()
+        if self.publisher:
+            if drop:
+                self.publisher.table.store.clear(TRIPS)
+            self.publisher.attach()
         progress = f"{self.folder}/progress"
         return runner.start(self.spark, source, [self], progress, trigger_seconds, replay=drop)
 
@@ -43,6 +52,8 @@ class KeyedTrips:
             trips = readable_trips(read.trips)
             self.table.append(trips, read.write_id)
             self.saved.append(trips.selectExpr("batch_start", "1L AS n_saved"), read.write_id)
+            if self.publisher:
+                self.publisher.write(read)
 
     def trips(self) -> DataFrame:
         """The stored trips, key columns first."""

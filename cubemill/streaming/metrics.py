@@ -1,5 +1,6 @@
 """What each batch brought and wrote, kept in metrics tables. A replay counts its batches afresh."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,19 +16,24 @@ from cubemill.operators.trips import readable_trips
 from cubemill.plans.presets import SERVING_CUBES
 from cubemill.plans.spec import CubeSpec
 from cubemill.schema import BATCH_SECONDS, BATCH_TYPES, RUN_TYPES
+from cubemill.sinks.archive import Archive
 from cubemill.sinks.cubes import LatestCube
-from cubemill.sinks.parquet import ParquetTable, totals_table
+from cubemill.sinks.parquet import KeyedTable, ParquetTable, totals_table
+from cubemill.streaming.order import Frontier
 from cubemill.streaming.outputs import ToCube
 from cubemill.streaming.runner import Read
 
+log = logging.getLogger(__name__)
+
 _CUBE_BATCH_TYPES = {"cube_name": "string", **BATCH_TYPES}
+_STARTS_MESSAGE = "coalesce(line_no, 1) = 1"
 
 
 class BatchCounts:
     """Messages, headers, bad lines and trips per batch, also for batches without trips."""
 
     _COUNTED = {
-        "n_messages": "coalesce(line_no, 1) = 1",
+        "n_messages": _STARTS_MESSAGE,
         "n_headers": "kind = 'header'",
         "n_bad_lines": IS_BAD_LINE,
         "n_trips": IS_TRIP,
@@ -61,11 +67,36 @@ class BatchCounts:
         )
 
 
+class PartitionCounts:
+    """Per partition of each topic, the messages that are done and the highest of their offsets."""
+
+    _KEY = {"topic": "string", "partition_no": "bigint"}
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = KeyedTable(
+            spark,
+            path,
+            {**self._KEY, "messages_done": "bigint", "last_offset": "bigint", **RUN_TYPES},
+            tuple(self._KEY),
+            version=tuple(RUN_TYPES),
+            combine={"messages_done": "sum", "last_offset": "max"},
+        )
+
+    def write(self, read: Read) -> None:
+        messages = read.lines.where(_STARTS_MESSAGE)
+        done = messages.selectExpr(*self._KEY, "1L AS messages_done", "msg_offset AS last_offset")
+        self.table.append(read.with_run_id(done), read.write_id)
+
+    def report(self) -> DataFrame:
+        return self.table.read().drop("run_id")
+
+
 class CellCounts:
     """The cells that each batch writes to each serving cube.
 
     The stored cubes are not consulted, which keeps this cheap enough for every trigger. Only the
-    keys of the last batch are remembered, in case that batch goes on in the next read.
+    keys of the last batch are remembered, in case that batch goes on in the next read. A read that
+    goes further back is checked against the archive, so the counts are exact in any order.
     """
 
     _CELL = {
@@ -75,31 +106,49 @@ class CellCounts:
         "ratecodeid": "int",
     }
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, archive: Archive):
         counts = {"n_cells": "bigint"}
         self.table = totals_table(spark, f"{folder}/counts", _CUBE_BATCH_TYPES, counts, RUN_TYPES)
         self._last_batch = ParquetTable(spark, f"{folder}/last_batch", {**self._CELL, **RUN_TYPES})
+        self._frontier = Frontier(spark, f"{folder}/frontier")
+        self._archive = archive
 
     def write(self, read: Read) -> None:
         if not read.n_trips:
             return
-        trips = readable_trips(read.trips)
-        cells = stack_serving_cubes({spec: _batch_keys(trips, spec) for spec in SERVING_CUBES})
-        counted = read.of_this_run(self._last_batch.read(before=read.write_id))
+        reached = self._frontier.before(read) or read.first_batch
+        self._frontier.write(read)
+        cells = self._cells_of(read.trips)
+        counted = remembered = read.of_this_run(self._last_batch.read(before=read.write_id))
+        if read.first_batch < reached:
+            span = f"{time_literal(read.first_batch)} AND {time_literal(read.last_batch)}"
+            earlier = self._archive.read(without=read.write_id, run_id=read.run_id)
+            counted = self._cells_of(earlier.where(f"batch_start BETWEEN {span}")).distinct()
         new = cells.distinct().join(counted, list(self._CELL), "left_anti")
         self.table.append(read.with_run_id(new.selectExpr("*", "1L AS n_cells")), read.write_id)
-        last = union_all([cells, counted]).where(f"batch_start = {time_literal(read.last_batch)}")
-        self._last_batch.replace(read.with_run_id(last.distinct()), read.write_id)
+
+        is_last = f"batch_start = {time_literal(max(reached, read.last_batch))}"
+        last = union_all([cells, remembered]).where(is_last).distinct()
+        self._last_batch.replace(read.with_run_id(last), read.write_id)
+        if log.isEnabledFor(logging.INFO):
+            saved = aggregate(self.table.written_by(read.write_id), ["cube_name"], "sum(n_cells)")
+            for cube_name, n_cells in sorted(saved.collect()):
+                log.info("%s: %d cells saved in the %s cube", read.write_id, n_cells, cube_name)
 
     def report(self) -> DataFrame:
         return self.table.read().drop("run_id")
 
+    @staticmethod
+    def _cells_of(trips: DataFrame) -> DataFrame:
+        trips = readable_trips(trips)
+        return stack_serving_cubes({spec: _batch_keys(trips, spec) for spec in SERVING_CUBES})
+
 
 class CellOverwrites:
     """How many cells each batch has in each cube, how many are new and how many replace one.
 
     Each read is checked against the stored cells of the pickup times that it touches, so a batch
-    that comes in several reads is counted exactly.
+    that comes in several reads is counted exactly. Reads must follow arrival order.
     """
 
     def __init__(self, spark: SparkSession, path: str, cubes: Sequence[ToCube]):
@@ -108,9 +157,11 @@ class CellOverwrites:
         self.cubes = cubes
         counts = {"n_cells": "bigint", "n_inserted": "bigint"}
         self.table = totals_table(spark, path, _CUBE_BATCH_TYPES, counts, RUN_TYPES)
+        self._frontier = Frontier(spark, f"{path}/_frontier")
 
     def write(self, read: Read) -> None:
         if read.n_trips and not self.table.holds(read.write_id):
+            self._frontier.advance_in_order(read)
             counts = union_all(self._count(to, read) for to in self.cubes)
             self.table.append(read.with_run_id(counts), read.write_id)
 

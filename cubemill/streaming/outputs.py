@@ -1,14 +1,16 @@
 """The basic outputs of a trip stream. None writes anything for a read that has nothing for it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from cubemill.operators.parsing import bad_lines
-from cubemill.operators.trips import readable_trips
-from cubemill.sinks.cubes import CubeTable
+from cubemill.operators.trips import readable_trips, usable_trips
+from cubemill.sinks.archive import Archive
+from cubemill.sinks.cubes import CubeTable, RunningCube, add_to_all
 from cubemill.sinks.parquet import ParquetTable
+from cubemill.sinks.write_ids import by_series, run_of
 from cubemill.streaming.runner import Read
 
 TripFilter = Callable[[DataFrame], DataFrame]
@@ -18,7 +20,7 @@ TripFilter = Callable[[DataFrame], DataFrame]
 class ToArchive:
     """Appends every valid trip."""
 
-    table: ParquetTable
+    table: Archive
 
     def write(self, read: Read) -> None:
         if read.n_trips:
@@ -46,3 +48,32 @@ class ToCube:
     def write(self, read: Read) -> None:
         if read.n_trips:
             self.cube.add(self.admit(read.trips), read.write_id, read.run_id)
+
+
+@dataclass(frozen=True)
+class ToCubes:
+    """Adds the usable trips to any number of running cubes, in a single pass over the read."""
+
+    cubes: Sequence[RunningCube]
+
+    def write(self, read: Read) -> None:
+        if read.n_trips and self.cubes:
+            add_to_all(self.cubes, usable_trips(read.trips), read.write_id)
+
+    def each(self) -> list[ToCube]:
+        return [ToCube(cube, usable_trips) for cube in self.cubes]
+
+
+def fill_from_archive(archive: Archive, outputs: Sequence[ToCube]) -> None:
+    """Give a new cube, or one that was left out for a while, the archived trips that it lacks.
+
+    The trips of each run are written under the id of its latest archived read. If that read is
+    about to be retried, the cube then skips it just as the archive does, so there is neither a gap
+    nor an overlap.
+    """
+    archived = archive.write_ids()
+    for to in outputs:
+        applied = to.cube.applied_writes()
+        for lacking in by_series(w for w in archived if w not in applied).values():
+            latest = lacking[-1]
+            to.cube.seed(to.admit(archive.written_by(*lacking)), latest, run_of(latest) or 0)

@@ -1,70 +1,108 @@
-"""Copying finished cells to a serving store."""
+"""Copying finished cells and keyed trips to a serving store."""
+
+import hashlib
+import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cubemill.functions.times import time_literal
+from cubemill.folders import Note
 from cubemill.operators.conform import FITS, conform
 from cubemill.operators.cubes import finish_cells
-from cubemill.operators.pruning import at_same_times
-from cubemill.plans.spec import CubeSpec
+from cubemill.operators.pruning import at_same_time_texts, at_same_times
 from cubemill.schema import PICKUP
-from cubemill.sinks.cubes import CubeTable, LatestCube
-from cubemill.sinks.parquet import ParquetTable
-from cubemill.sinks.serving import ServingStore
+from cubemill.sinks.cubes import CubeTable
+from cubemill.sinks.parquet import KeyedTable, ParquetTable
+from cubemill.sinks.serving import Served, ServingStore
 from cubemill.streaming.runner import Read
 from cubemill.workspace import cached
 
+log = logging.getLogger(__name__)
+
 
 class ServingTable:
-    """One cube's table in a serving store, created if absent.
+    """One table in a serving store, created if absent.
 
-    Cells are fitted to the columns that the table declares. Those that do not fit go to
-    ``rejects`` with their ``status``, instead of failing the write.
+    Rows are fitted to the columns that the table declares. Those that do not fit go to ``rejects``
+    with their ``status``, instead of failing the write.
     """
 
-    def __init__(self, spark: SparkSession, store: ServingStore, spec: CubeSpec, rejects_dir: str):
-        store.create_if_absent(spec)
+    def __init__(self, spark: SparkSession, store: ServingStore, served: Served, rejects_dir: str):
+        store.create_if_absent(served)
         self.store = store
-        self.spec = spec
-        self.types = dict(store.read(spec).dtypes)
+        self.served = served
+        self.address = store.address(served)
+        self.types = dict(store.read(served).dtypes)
         reject_types = {"pickup_text": "string", **self.types, "status": "string"}
-        self.rejects = ParquetTable(spark, f"{rejects_dir}/{spec.name}", reject_types)
+        self.rejects = ParquetTable(spark, f"{rejects_dir}/{served.name}", reject_types)
 
-    def upsert(self, cells: DataFrame, write_id: str) -> None:
-        """Write finished cells whose pickup, as text or as a time, is ``tpep_pickup_datetime``."""
-        labelled = cells.selectExpr(f"STRING({PICKUP}) AS pickup_text", "*")
+    def upsert(self, rows: DataFrame, write_id: str | None = None) -> None:
+        """Write finished rows whose pickup, as text or as a time, is ``tpep_pickup_datetime``."""
+        labelled = rows.selectExpr(f"STRING({PICKUP}) AS pickup_text", "*")
         with cached(conform(labelled, self.types)) as fitted:
-            self.store.upsert(self.spec, fitted.where(FITS), write_id)
-            misfits = fitted.where(f"NOT {FITS}")
-            if not misfits.isEmpty():
-                self.rejects.append(misfits.hint("rebalance"), write_id)
+            n_rows, n_fitting = fitted.selectExpr("count(*)", f"count_if({FITS})").first()
+            if n_fitting:
+                self.store.upsert(self.served, fitted.where(FITS), write_id)
+            if n_fitting < n_rows:
+                self.rejects.append(fitted.where(f"NOT {FITS}").hint("rebalance"), write_id)
+        log.info("%d rows saved in %s, %d set aside", n_fitting, self.address, n_rows - n_fitting)
 
     def read(self) -> DataFrame:
-        return self.store.read(self.spec)
+        return self.store.read(self.served)
 
 
-class ToServingTable:
-    """Publishes the present value of every cell that a read touched.
+class Publisher:
+    """Keeps a serving table abreast of a keyed table, whoever writes to that and whenever.
 
-    A keyed store cannot add, so whole values are sent. Sending them again changes nothing.
+    It notes the revision that it last published, and sends the present row of every key written
+    since. A keyed store cannot add, so whole rows are sent, and sending them again changes nothing.
     """
 
-    def __init__(self, cube: CubeTable, table: ServingTable):
-        self.cube = cube
+    def __init__(
+        self,
+        source: KeyedTable,
+        table: ServingTable,
+        progress_dir: str,
+        finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
+        self.source = source
         self.table = table
+        self._finish = finish
+        target = hashlib.sha256(table.address.encode()).hexdigest()[:16]
+        self._published = Note(source.spark, f"{progress_dir}/{table.served.name}-{target}")
+
+    @classmethod
+    def of_cube(cls, cube: CubeTable, table: ServingTable, progress_dir: str) -> "Publisher":
+        def finish(partials: DataFrame) -> DataFrame:
+            return finish_cells(partials, cube.spec).withColumnRenamed(cube.spec.time.name, PICKUP)
+
+        return cls(cube, table, progress_dir, finish)
+
+    def attach(self) -> None:
+        """Publish all that the serving table lacks, which is everything if it is found empty."""
+        if self._published.get().get("revision") and self.table.read().isEmpty():
+            self._published.set({"revision": 0})
+        self._publish()
 
     def write(self, read: Read) -> None:
-        if not read.n_trips:
-            return
-        spec = self.cube.spec
-        touched = self.cube.written_by(read.write_id).select(*spec.key)
+        self._publish()
+
+    def _publish(self) -> None:
+        published, revision = self._published.get().get("revision", 0), self.source.revision()
+        if revision != published:
+            self.table.upsert(self._finish(self._changed_since(published)))
+            self._published.set({"revision": revision})
+
+    def _changed_since(self, revision: int) -> DataFrame:
+        appended = self.source.appended_since(revision) if revision else None
+        if appended is None:
+            return self.source.read()
+        key = list(self.source.key)
+        touched = appended.select(*key)
 
         def only_touched(stored: DataFrame) -> DataFrame:
-            if isinstance(self.cube, LatestCube):
-                stored = stored.where(f"batch_start >= {time_literal(read.first_batch)}")
-            else:
-                stored = at_same_times(stored, touched, spec.time.name)
-            return stored.join(touched, list(spec.key), "left_semi")
-
-        cells = finish_cells(self.cube.read_some(only_touched), spec)
-        self.table.upsert(cells.withColumnRenamed(spec.time.name, PICKUP), read.write_id)
+            if PICKUP in key:
+                return at_same_time_texts(stored, touched, PICKUP).join(touched, key, "left_semi")
+            return at_same_times(stored, touched, key[0]).join(touched, key, "left_semi")
+
+        return self.source.read_some(only_touched)

@@ -16,7 +16,9 @@ from cubemill.schema import (
     ROUTE,
     TRIP_TYPES,
 )
+from cubemill.sinks.archive import Archive
 from cubemill.sinks.parquet import KeyedTable, ParquetTable
+from cubemill.streaming.order import Frontier
 from cubemill.streaming.runner import Read
 
 _SAME = ("vendorid", *ROUTE, PICKUP, DROPOFF)
@@ -70,12 +72,13 @@ class ReversalMatches:
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, archive: ParquetTable, reach_seconds: int = 86_400
+        self, spark: SparkSession, folder: str, archive: Archive, reach_seconds: int = 86_400
     ):
         self.archive = archive
         self.reach_seconds = reach_seconds
         known_types = {**TRIP_TYPES, **ARRIVAL_TYPES}
         original_types = {name: known_types[own] for name, own in _ORIGINAL.items()}
+        self._frontier = Frontier(spark, f"{folder}/frontier")
         self._open = ParquetTable(spark, f"{folder}/open", _REVERSAL_TYPES)
         self.table = KeyedTable(
             spark,
@@ -88,6 +91,7 @@ class ReversalMatches:
     def write(self, read: Read) -> None:
         if not read.n_trips:
             return
+        self._frontier.advance_in_order(read)
         since = f"{time_literal(read.first_batch)} - INTERVAL {self.reach_seconds} SECONDS"
         in_reach = f"arrived_at >= {since}"
         trips = usable_trips(read.trips)
@@ -95,7 +99,7 @@ class ReversalMatches:
         # Written down, the open reversals have a known size and are broadcast if they are few.
         self._open.replace(union_all([trips.where("total_amount < 0"), waiting]), read.write_id)
 
-        earlier = usable_trips(self.archive.read(before=read.write_id).where(in_reach))
+        earlier = usable_trips(self.archive.read(without=read.write_id).where(in_reach))
         candidates = union_all([trips, earlier])
         matches = match_reversals(self._open.read(), candidates, self.reach_seconds)
         self.table.append(matches, read.write_id)

@@ -1,7 +1,8 @@
 """Runs a source into a list of outputs, one read (micro-batch) at a time.
 
-A *read* is whatever Spark fetches on one trigger. A *batch* is five seconds of arrivals and
-belongs to the data. A read may hold many batches or a piece of one, and no output depends on that.
+A *read* is whatever Spark fetches on one trigger, or a slice of that if it is a large backlog. A
+*batch* is five seconds of arrivals and belongs to the data. A read may hold many batches or a piece
+of one, and no output depends on that.
 """
 
 import logging
@@ -18,6 +19,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from cubemill.folders import Folder
 from cubemill.operators.frames import spread
 from cubemill.operators.parsing import IS_BAD_LINE, IS_TRIP, valid_trips
+from cubemill.sinks.write_ids import id_of_read
+from cubemill.streaming.backlog import Backlog
 from cubemill.workspace import at_once, cached
 
 log = logging.getLogger(__name__)
@@ -30,6 +33,9 @@ class Source(Protocol):
 
     def parse(self, rows: DataFrame) -> DataFrame: ...
 
+    def slice_limit(self, spark: SparkSession) -> int | None:
+        """The most bytes of messages per read, or None if the rows are not messages."""
+
 
 @dataclass(frozen=True)
 class Read:
@@ -141,12 +147,15 @@ def start(
     """
     progress = Progress(spark, progress_dir)
     run_id = progress.open_run(replay)
+    limit = source.slice_limit(spark)
+    backlog = limit and Backlog(spark, f"{progress.checkpoint(run_id)}/backlog", limit)
 
     def on_read(rows: DataFrame, read_no: int) -> None:
         # This is the stream's own session. A read is cached too briefly to repay compression.
         rows.sparkSession.conf.set("spark.sql.inMemoryColumnarStorage.compressed", False)
-        lines = source.parse(spread(rows))
-        deliver(lines, run_id, f"run{run_id}_read{read_no}", InOrder(*outputs))
+        for slice_no, piece in backlog.slices(rows, read_no) if backlog else [(None, rows)]:
+            write_id = id_of_read(run_id, read_no, slice_no)
+            deliver(source.parse(spread(piece)), run_id, write_id, InOrder(*outputs))
 
     writer = source.stream(spark).writeStream.foreachBatch(on_read)
     return launch(writer, progress.checkpoint(run_id), trigger_seconds)
@@ -181,7 +190,7 @@ def start_upserts(
             # Counting also commits every state partition, even if the write is then skipped.
             if rows.count():
                 versioned = rows.selectExpr("*", f"{run_id}L AS run_id", f"{read_no}L AS read_no")
-                upsert(versioned, f"run{run_id}_read{read_no}")
+                upsert(versioned, id_of_read(run_id, read_no))
 
     writer = changes.writeStream.outputMode("update").foreachBatch(on_read)
     return launch(writer, progress.checkpoint(run_id), trigger_seconds)

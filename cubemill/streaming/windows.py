@@ -11,6 +11,7 @@ from cubemill.operators.trips import usable_trips
 from cubemill.schema import BATCH_SECONDS, BATCH_TYPES
 from cubemill.sinks.parquet import KeyedTable, ParquetTable, totals_table
 from cubemill.sinks.trips import archive_table
+from cubemill.streaming.order import Frontier
 from cubemill.streaming.runner import Read, Source, start_upserts
 
 
@@ -46,10 +47,12 @@ class ClosingWindows:
         self.table = totals_table(spark, f"{folder}/windows", self._KEY, self._SUMS)
         self.late_trips = archive_table(spark, f"{folder}/late_trips")
         self._clock = ParquetTable(spark, f"{folder}/clock", self._CLOCK)
+        self._frontier = Frontier(spark, f"{folder}/frontier")
 
     def write(self, read: Read) -> None:
         if not read.n_trips:
             return
+        self._frontier.advance_in_order(read)
         trips = usable_trips(read.trips)
         self._clock.replace(self._advance_clock(trips, read.write_id), read.write_id)
         closes_at = f"window_start + INTERVAL {self.window_seconds + self.delay_seconds} SECONDS"

@@ -7,15 +7,16 @@ from cubemill.operators.parsing import IS_TRIP, bad_lines, valid_trips
 from cubemill.operators.recovery import parse_by_header, reparse_repaired
 from cubemill.operators.trips import with_pickup_time
 from cubemill.schema import ARRIVAL_ORDER
+from cubemill.sinks.archive import Archive
 from cubemill.sinks.parquet import ParquetTable
 from cubemill.workspace import cached
 
 
-def append_unseen(archive: ParquetTable, streamed_trips: DataFrame) -> DataFrame:
+def append_unseen(archive: Archive, streamed_trips: DataFrame) -> DataFrame:
     """Append, once each, the trips that the archive does not hold yet, and return them."""
     with cached(streamed_trips) as trips:
-        archive.append(unseen_trips(trips, archive.read(), ARRIVAL_ORDER))
-    return archive.written_by(archive.last_write_id())
+        write_id = archive.append(unseen_trips(trips, archive.read(), ARRIVAL_ORDER))
+    return archive.written_by(write_id)
 
 
 def rewrite_by_day(trips: DataFrame, daily_archive: ParquetTable) -> None:
@@ -23,7 +24,7 @@ def rewrite_by_day(trips: DataFrame, daily_archive: ParquetTable) -> None:
     daily_archive.replace(with_pickup_time(trips))
 
 
-def salvage(quarantine: ParquetTable, archive: ParquetTable) -> DataFrame:
+def salvage(quarantine: ParquetTable, archive: Archive) -> DataFrame:
     """Move the lines that can be repaired from the quarantine to the archive, and return them.
 
     The write id comes from the state of the quarantine, so a salvage that broke off between its two
@@ -37,7 +38,7 @@ def salvage(quarantine: ParquetTable, archive: ParquetTable) -> DataFrame:
 
 
 def load_by_header(
-    file_lines: DataFrame, archive: ParquetTable, quarantine: ParquetTable, load_id: str
+    file_lines: DataFrame, archive: Archive, quarantine: ParquetTable, load_id: str
 ) -> None:
     """Archive the lines of exports whose columns may be reordered or extended.
 

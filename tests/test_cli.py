@@ -3,12 +3,16 @@
 import re
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
+from cubemill import cli
 from cubemill.cli import main
 from cubemill.jobs import defining_sql
 from cubemill.jobs.catalog import JOBS
+from cubemill.sinks.declared import stored_types
+from cubemill.sinks.serving import TRIPS, ParquetStore
 from cubemill.sinks.trips import archive_table
 from cubemill.streaming.deployment import Deployment, Locations
 from cubemill.streaming.keyed_trips import KeyedTrips
@@ -71,3 +75,62 @@ def test_files_are_loaded_into_a_chosen_archive(spark, tmp_path):
     (exports / "day.csv").write_text(line())
     main(["load-files", str(exports), "--root", str(tmp_path), "--archive", archive, "--once"])
     assert archive_table(spark, archive).read().count() == 1
+
+
+@pytest.fixture
+def places(tmp_path):
+    """The options that name a log of one made-up message, and stores beside it."""
+    lines = [line(total_amount=8), line(total_amount=6, pulocationid=7), "not a trip"]
+    add_to_log(tmp_path / "log", [message(40, datetime(2016, 1, 1), "\n".join(lines))])
+    return ["--log", str(tmp_path / "log"), "--root", str(tmp_path / "stores")]
+
+
+def test_broker_and_store_options_reach_the_connectors(spark):
+    options = "--kafka kafka.sasl.jaas.config=a=b --table payment=paid --labelled-measures"
+    with mock.patch.object(cli, "Deployment") as deployment:
+        main(f"stream --root unused --brokers b:1 --keyspace old --once {options}".split())
+    source = deployment.return_value.catch_up.call_args.args[0]
+    store = deployment.call_args.kwargs["store"]
+    assert source.options()["kafka.sasl.jaas.config"] == "a=b"
+    assert (store.keyspace, store.table_names, store.labelled_measures) == ("old", {"payment": "paid"}, True)
+
+
+def test_saved_cells_are_logged_published_and_reported(spark, places, tmp_path, caplog, capsys):
+    store = ["--store-dir", str(tmp_path / "serving"), "--table", "payment=paid"]
+    main(["stream", *places, *store, "--labelled-measures", "--once"])
+    assert "1 cells saved in the payment cube" in caplog.text
+    assert "2 cells saved in the location cube" in caplog.text
+    assert "`avg(total_amount)`" in stored_types(spark, str(tmp_path / "serving" / "paid"))
+
+    add_to_log(tmp_path / "log", [message(50, datetime(2016, 1, 2), line())])
+    files = set(tmp_path.rglob("*"))
+    main(["status", *places])
+    shown = dict(re.findall(r"^([\w/ ]+?) +(\d+)$", capsys.readouterr().out, re.MULTILINE))
+    assert set(tmp_path.rglob("*")) == files
+    assert {name: int(value) for name, value in shown.items()} == {
+        "trips_archived": 2,
+        "lines_quarantined": 1,
+        "payment_cells_saved": 1,
+        "payment_cells_stored": 1,
+        "location_cells_saved": 2,
+        "location_cells_stored": 2,
+        "yellow/0 messages_done": 1,
+        "yellow/0 messages_waiting": 1,
+        "yellow/0 last_offset": 40,
+    }
+
+
+def test_keyed_trips_are_published(spark, places, tmp_path):
+    main(["keep-trips", *places, "--store-dir", str(tmp_path / "serving"), "--once", "--drop"])
+    store = ParquetStore(spark, str(tmp_path / "serving"))
+    store.create_if_absent(TRIPS)
+    assert sorted(row.total_amount for row in store.read(TRIPS).collect()) == [6, 8]
+
+
+def test_files_are_history_where_the_latest_batch_wins(spark, places, tmp_path):
+    (tmp_path / "exports").mkdir()
+    (tmp_path / "exports" / "day.csv").write_text("\n".join([line(), line(payment_type=2)]))
+    main(["stream", *places, "--once"])
+    main(["load-files", str(tmp_path / "exports"), *places[2:], "--once"])
+    cells = Deployment.existing(spark, Locations.under(places[3])).cubes["payment"].cells()
+    assert dict(cells.select("payment_type", "avg_total_amount").collect()) == {1: 8, 2: 10}

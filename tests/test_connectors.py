@@ -5,7 +5,7 @@ from unittest import mock
 
 from cubemill.plans.presets import LOCATION, PAYMENT
 from cubemill.schema import MESSAGE_TYPES, ddl
-from cubemill.sinks.serving import CassandraStore, serving_types
+from cubemill.sinks.serving import TRIPS, CassandraStore, serving_types
 from cubemill.sources.messages import KafkaTopics, from_kafka_records
 from cubemill.streaming.deployment import Deployment, Locations
 from tests.compare import assert_same_rows
@@ -46,6 +46,14 @@ def test_keyspace_and_table_are_created_only_if_absent():
     ]
 
 
+def test_trips_are_kept_by_amount_with_the_newest_pickup_first():
+    session = mock.Mock()
+    CassandraStore(session, "cubes").create_if_absent(TRIPS)
+    assert session.sql.call_args.args[0].endswith(
+        "PARTITIONED BY (total_amount) TBLPROPERTIES (clustering_key = 'tpep_pickup_datetime.desc')"
+    )
+
+
 def test_spark_can_parse_the_statements_for_cassandra(spark):
     parser = spark._jsparkSession.sessionState().sqlParser()
     session = mock.Mock(sql=parser.parsePlan)

@@ -8,10 +8,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cubemill.plans.presets import HOURLY_DROPOFF, PAYMENT
-from cubemill.sinks.serving import ParquetStore
+from cubemill.sinks.parquet import ParquetTable
+from cubemill.sinks.serving import TRIPS, ParquetStore
+from cubemill.sources.files import CsvFolder
 from cubemill.sources.messages import MessageLog
 from cubemill.streaming.deployment import Deployment, Locations
+from cubemill.streaming.file_loader import FileLoader
 from cubemill.streaming.gates import BadLineError
+from cubemill.streaming.order import OutOfOrderError
 from tests.made_up import HEADER, add_to_log, line, message
 
 START = datetime(2016, 1, 1, 1)
@@ -245,3 +249,52 @@ def test_a_running_stream_publishes_whole_cells(spark, site, tmp_path):
     assert set(published) == {
         (*cell[1:4], None, None, *cell[4:6]) for cell in ACCUMULATED if cell[0] == "payment"
     }
+
+
+def test_strict_mode_loses_nothing_to_reads_out_of_order(site):
+    def send_together(*batch_nos):
+        arrivals = (message(no, START + timedelta(seconds=5 * no), line()) for no in batch_nos)
+        add_to_log(Path(site.log.path), list(arrivals))
+
+    send_together(1, 3)
+    send_together(2)
+    assert site.run(strict=True).archive.read().count() == 3
+    send_together(0)
+    with pytest.raises(StreamingQueryException, match=OutOfOrderError.__name__):
+        site.run(strict=True)
+    assert site.run().archive.read().count() == 4
+
+
+def test_a_cube_left_out_across_a_clean_up_catches_up(site, monkeypatch):
+    monkeypatch.setattr(ParquetTable, "merge_fan_in", 3)
+    monkeypatch.setattr(ParquetTable, "grace_seconds", 0)
+    site.send(0, SECOND)
+    site.run(extra_cubes=[HOURLY_DROPOFF])
+    for batch_no in range(1, 6):
+        site.send(batch_no, SECOND)
+    site.run()
+    cube = site.run(extra_cubes=[HOURLY_DROPOFF]).extra_cubes[HOURLY_DROPOFF.name]
+    assert cube.cells().first().n_trips == 12
+
+
+def test_a_store_gets_all_that_it_missed(spark, site, tmp_path):
+    def assert_store_is_whole(folder, n_trips):
+        store = ParquetStore(spark, str(tmp_path / folder))
+        deployment = site.run(accumulate=True, keep_trips=True, store=store)
+        published = store.read(PAYMENT).drop("total_amount", "passenger_count")
+        assert set(published.collect()) == set(deployment.cubes["payment"].cells().collect())
+        assert store.read(TRIPS).count() == n_trips
+
+    site.send(0, FIRST)
+    site.run(accumulate=True, keep_trips=True)
+    assert_store_is_whole("attached late", 4)
+
+    (tmp_path / "exports").mkdir()
+    (tmp_path / "exports" / "day.csv").write_text("\n".join([line(), line(payment_type=4)]))
+    FileLoader(spark, site.locations).load(CsvFolder(str(tmp_path / "exports")))
+    site.send(1, SECOND)
+    lost = mock.patch.object(ParquetStore, "upsert", side_effect=OSError("store is down"))
+    with lost, pytest.raises(OSError):
+        assert_store_is_whole("attached late", 5)
+    assert_store_is_whole("attached late", 5)
+    assert_store_is_whole("another", 5)

@@ -6,6 +6,7 @@ from cubemill.jobs import defining_sql, has_defining_sql
 from cubemill.jobs.catalog import JOBS
 from cubemill.workspace import new_folder
 from tests.compare import assert_same_rows, duck
+from tests.made_up import trip, write_tables
 
 DEFINED = [name for name in JOBS if has_defining_sql(name)]
 REPEATED = [
@@ -17,6 +18,8 @@ REPEATED = [
     "conform_to_table",
     "fold_finished_batches",
     "dedupe_archive",
+    "retract_archived_trips",
+    "answer_range_requests",
 ]
 
 
@@ -64,3 +67,14 @@ def test_other_jobs_cope_with_empty_tables(result, name):
 @pytest.mark.parametrize("name", REPEATED)
 def test_running_again_on_the_same_stores_changes_nothing(result, awkward_dir, name):
     assert_same_rows(result, duck(awkward_dir).sql(defining_sql(name)))
+
+
+def test_huge_amounts_add_up_in_cents_or_fail_loudly(spark, tmp_path):
+    def cell_cents(*amounts):
+        tables = write_tables(tmp_path, trip_archive=[trip(total_amount=each) for each in amounts])
+        return {row.cell_cents for row in JOBS["drill_through_top_cells"](spark, tables).collect()}
+
+    assert cell_cents(2e16, 1.0) == {2 * 10**18 + 100}
+    assert cell_cents(1e20, -1e20, 1.0) == {100}
+    with pytest.raises(Exception, match="does not fit"):
+        cell_cents(9e16, 9e16)

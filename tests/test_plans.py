@@ -2,18 +2,21 @@
 
 import re
 from datetime import date
+from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from cubemill.jobs import audits, cubes, olap, stages
 from cubemill.jobs.inputs import archived_trips
 from cubemill.operators.pruning import at_same_time_texts, at_same_times
 from cubemill.operators.sampling import stratified_sample
 from cubemill.operators.trips import readable_trips
+from cubemill.plans.config import load_config
 from cubemill.plans.presets import PAYMENT
 from cubemill.schema import PICKUP
-from cubemill.sinks.cubes import LatestCube
-from cubemill.sources.tables import with_row_id
+from cubemill.sinks.cubes import LatestCube, RunningCube, add_to_all
+from cubemill.sources.tables import read_table, with_row_id
 from cubemill.streaming.alerts import usual_demand
 
 # The JVM does not compile longer methods, and interpreting them is several times slower.
@@ -29,6 +32,19 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """The DataFrames that are written as Parquet during a test, with their optimized plans."""
+    writes, parquet = [], DataFrameWriter.parquet
+
+    def spy(writer, *arguments, **options):
+        writes.append((writer._df, writer._df._jdf.queryExecution().optimizedPlan()))
+        parquet(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", spy)
+    return writes
+
+
 def steps(plan):
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
 
@@ -75,6 +91,57 @@ def test_time_filters_reach_the_files_of_a_cube_in_several_parts(
     assert "Exchange" in steps(lookup)[steps(lookup).index("BroadcastHashJoin") :]
 
 
+def test_a_cube_write_shuffles_twice_and_combines_first(
+    spark, awkward_dir, tmp_path, plan_of, written
+):
+    trips = readable_trips(archived_trips(spark, awkward_dir))
+    cube = LatestCube(spark, str(tmp_path), PAYMENT)
+    cube.seed(trips)
+    cube.add(trips.selectExpr("*", "pickup_time AS batch_start"), "read", 1)
+    assert len(written) == 2
+    for found in (steps(plan_of(rows)) for rows, _ in written):
+        assert found.count("Exchange") == 2 and found.index("HashAggregate") < found.index("Exchange")
+
+
+def test_reading_a_cube_shuffles_only_the_days_that_changed(spark, awkward_dir, tmp_path, plan_of):
+    trips = readable_trips(archived_trips(spark, awkward_dir))
+    cube = RunningCube(spark, str(tmp_path), PAYMENT)
+    cube.seed(trips)
+    cube.add(trips.where("pickup_day = DATE '2016-01-04'"), "read")
+    plan = plan_of(cube.read())
+    settled, changed = re.findall(r"PartitionFilters: (.*)", plan)
+    assert "NOT" in settled and "NOT" not in changed and "2016-01-04" in changed
+    tree = plan.split("\n\n")[0]
+    assert tree.index("Scan parquet") < tree.index("Exchange")
+
+
+def test_point_reads_open_only_the_days_asked_for(spark, awkward_dir, plan_of):
+    plan = plan_of(olap.ordered_cube_slice(spark, awkward_dir))
+    assert len(re.findall(r"PartitionFilters: .*stored_day", plan)) == 2
+
+
+def test_further_range_requests_reuse_the_stored_blocks(spark, awkward_dir, tmp_path, plan_of):
+    olap.answer_range_requests(spark, awkward_dir, str(tmp_path))
+    files = set(Path(tmp_path).rglob("*"))
+    found = steps(plan_of(olap.answer_range_requests(spark, awkward_dir, str(tmp_path))))
+    assert not {"Generate", "Expand"} & set(found) and set(Path(tmp_path).rglob("*")) == files
+
+
+def test_stored_cubes_share_one_pass_over_their_facts(spark, awkward_dir, tmp_path, written):
+    specs = load_config(read_table(spark, awkward_dir, "cube_specs")).cubes
+    stored = [RunningCube(spark, str(tmp_path), spec) for spec in specs]
+    add_to_all(stored, readable_trips(archived_trips(spark, awkward_dir)), "read")
+    inputs = [plan.collectLeaves().head() for _, plan in written]
+    assert len(inputs) == len(specs) > 2
+    assert all(leaf.cacheBuilder().equals(inputs[0].cacheBuilder()) for leaf in inputs)
+
+
+def test_junk_pickups_do_not_keep_a_lookup_from_being_narrowed(spark, sample_dir, plan_of):
+    junk = spark.range(300).selectExpr(f"concat(id, ' is no time') AS {PICKUP}")
+    lookup = at_same_time_texts(archived_trips(spark, sample_dir), junk, PICKUP)
+    assert "BroadcastHashJoin LeftSemi" in plan_of(lookup) and lookup.count() == 0
+
+
 def test_day_filters_reach_the_files_of_the_archive(spark, sample_dir, plan_of):
     archive = archived_trips(spark, sample_dir)
     week = usual_demand(archive, date(2016, 1, 4), date(2016, 1, 10))

@@ -10,6 +10,7 @@ from cubemill.operators.trips import readable_trips
 from cubemill.plans.presets import PAYMENT
 from cubemill.sinks.cubes import LatestCube
 from cubemill.sinks.parquet import KeyedTable, ParquetTable, totals_table
+from cubemill.sinks.write_ids import id_of_read
 from cubemill.sources.tables import read_table
 from cubemill.streaming.keyed_trips import KeyedTrips
 
@@ -92,6 +93,17 @@ def test_compaction_keeps_the_last_write_recognisable(spark, table):
     assert ids(table.read(before="second")) == [0]
 
 
+def test_write_ids_outlive_their_parts(spark, table):
+    table.merge_fan_in, table.grace_seconds = 3, 0
+    write_ids = ["seed", *(id_of_read(1, read_no) for read_no in range(8, 15))]
+    for write_id in write_ids:
+        table.append(spark.range(1), write_id)
+    assert not any("seed" in folder or "read8" in folder for folder in part_folders(table))
+    reopened = ParquetTable(spark, table.path, IDS)
+    assert all(map(reopened.holds, write_ids))
+    assert not any(map(reopened.holds, [id_of_read(1, 15), id_of_read(2, 0), "other", None]))
+
+
 def test_the_highest_version_wins_whatever_the_order_of_writes(spark, tmp_path):
     types = {"id": "int", "version": "int", "text": "string"}
     table = KeyedTable(spark, str(tmp_path), types, ["id"], version=["version"])

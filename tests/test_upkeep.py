@@ -10,14 +10,16 @@ from cubemill.jobs import defining_sql, upkeep
 from cubemill.jobs.inputs import archived_trips, retained_lines
 from cubemill.operators.cubes import build_cube, merge_cells, partial_cells
 from cubemill.operators.parsing import bad_lines, valid_trips
-from cubemill.operators.trips import usable_trips
+from cubemill.operators.trips import readable_trips, usable_trips
 from cubemill.plans.presets import LOCATION, PAYMENT
-from cubemill.schema import TRIP_COLUMNS
+from cubemill.schema import TRIP_COLUMNS, TRIP_TYPES
 from cubemill.sinks.cubes import LatestCube
+from cubemill.sinks.parquet import ParquetTable
 from cubemill.sinks.trips import archive_table, daily_archive_table, quarantine_table
 from cubemill.sources.tables import read_table
 from cubemill.upkeep.archive import append_unseen, load_by_header, rewrite_by_day, salvage
 from cubemill.upkeep.cubes import AgeingCube, PiecewiseCube, repair_cells
+from cubemill.upkeep.retraction import CorrectableCube, retract
 from tests.compare import ask, assert_same_rows, duck
 
 
@@ -137,3 +139,19 @@ def test_ageing_again_or_with_earlier_dates_changes_nothing(spark, awkward_dir,
     cube.age(date(2016, 1, 18), date(2016, 1, 29))
     cube.age(date(2016, 1, 1), date(2016, 1, 12))
     assert_same_rows(cube.table.read(), aged)
+
+
+def test_an_interrupted_retraction_ends_as_a_rebuild_would(spark, awkward_dir, tmp_path):
+    trips, faulty = archived_trips(spark, awkward_dir), "isnan(total_amount) OR pulocationid = 77"
+    archive = ParquetTable(spark, str(tmp_path / "archive"), TRIP_TYPES)
+    archive.append(trips)
+    cube = CorrectableCube(spark, str(tmp_path), LOCATION)
+    cube.seed(readable_trips(trips))
+    with failing(archive, "replace"), pytest.raises(OSError):
+        retract(archive, [cube], faulty)
+    retract(archive, [cube], faulty)
+    assert_same_rows(archive.read(), trips.where(f"NOT ({faulty})"))
+    assert_same_rows(cube.cells(), build_cube(readable_trips(archive.read()), LOCATION))
+
+    cube.add(readable_trips(trips.where(faulty)), "sent_again")
+    assert_same_rows(cube.cells(), build_cube(readable_trips(trips), LOCATION))
