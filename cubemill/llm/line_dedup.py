@@ -65,7 +65,8 @@ def drop_similar_lines(
 
     rows = keyed_rows(documents).join(_surplus_lines(lines, groups), "key", "left")
     rows = rows.withColumn("dropped_lines", F.coalesce("dropped_lines", F.array()))
-    rows = compute_once(rows, {"lines": r"IF(size(dropped_lines) > 0, split(row.text, '\n'), NULL)"})
+    lines_if_affected = r"IF(size(dropped_lines) > 0, split(row.text, '\n'), NULL)"
+    rows = compute_once(rows, {"lines": lines_if_affected})
     kept = "array_except(sequence(0, size(lines) - 1), dropped_lines.line_no)"
     rejoined = F.expr(rf"array_join(transform({kept}, line_no -> lines[line_no]), '\n')")
     text = F.when(F.col("lines").isNull(), F.col("row.text")).otherwise(rejoined)
@@ -88,7 +89,7 @@ def _shingles(line: str, chars: int) -> str:
 
 
 def _about_n_shingles(chars: int) -> str:
-    """The length of ``line`` tells its distinct shingles, unless a few probes show that it repeats."""
+    """The length of ``line`` tells its distinct shingles, unless probes show that it repeats."""
     places = (f"octet_length(line) DIV {_PROBES} * {i} + 1" for i in range(_PROBES))
     recurs = (
         f"contains(STRING(substring(BINARY(line), {place} + 1)), "
@@ -103,18 +104,18 @@ def _buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """For each distinct line and each band of its MinHash signature, the digest and a ``bucket``.
 
     Instead of one hash per shingle and value, a shingle's hash names one bin of the signature and a
-    rank, and each bin keeps its least rank (Dahlgaard et al., 2017). A short line throws its shingles
-    several times, at ever higher ranks, to fill the bins. In a long one only low ranks have a chance,
-    so the others are left out ahead of the aggregate. The minimum of ``(bin XOR i, rank)`` makes a
-    bin i that stays empty borrow from another of its band.
+    rank, and each bin keeps its least rank (Dahlgaard et al., 2017). A short line throws its
+    shingles several times, at ever higher ranks, to fill the bins. In a long one only low ranks
+    have a chance, so the others are left out ahead of the aggregate. The minimum of
+    ``(bin XOR i, rank)`` makes a bin i that stays empty borrow from another of its band.
     """
     chars, bands, rows = similarity.shingle_chars, similarity.bands, similarity.rows_per_band
     contenders = _CONTENDERS_PER_BIN * bands * rows
+    # Never null, and said so: else Catalyst would work it out a second time in a filter for nulls.
+    last_rank = f"coalesce({(contenders << _RANK_BITS) - 1}L DIV {_about_n_shingles(chars)}, 0)"
     # At two bytes per character, a shingle is cut out without scanning the line up to it.
     wide = lines.dropDuplicates(_DIGEST).selectExpr(
-        *_DIGEST,
-        "encode(line, 'UTF-16BE') AS wide",
-        f"{(contenders << _RANK_BITS) - 1}L DIV {_about_n_shingles(chars)} AS last_rank",
+        *_DIGEST, "encode(line, 'UTF-16BE') AS wide", f"{last_rank} AS last_rank"
     )
     throws = wide.selectExpr("*", f"explode(sequence(0, INT(last_rank >> {_RANK_BITS}))) AS throw")
     starts = f"explode(sequence(1, greatest(length(wide) - {2 * chars - 1}, 1), 2)) AS start"
@@ -125,7 +126,8 @@ def _buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     tickets = hashed.where(f"{rank} <= last_rank").selectExpr(
         *_DIGEST,
         f"((hash >>> 44) * {bands}) >> 20 AS band",
-        f"(((((hash >> {_RANK_BITS}) & {2**20 - 1}) * {rows}) >> 20) << {_BIN_SHIFT}) | {rank} ticket",
+        f"(((hash >> {_RANK_BITS}) & {2**20 - 1}) * {rows}) >> 20 AS bin",
+        f"(bin << {_BIN_SHIFT}) | {rank} AS ticket",
     )
     minima = (F.expr(f"min(ticket ^ {i << _BIN_SHIFT}L)") for i in range(rows))
     buckets = tickets.groupBy(*_DIGEST, "band").agg(F.xxhash64("band", *minima).alias("bucket"))
@@ -151,7 +153,7 @@ def _suspects(lines: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _parity_masks(lines: DataFrame, chars: int) -> DataFrame:
-    """``node``, ``n_shingles`` and a ``mask`` in which each distinct shingle has flipped one bit."""
+    """``node``, ``n_shingles`` and a ``mask`` in which each distinct shingle flips one bit."""
     shingle = f"explode_outer(array_distinct({_shingles('line', chars)})) AS shingle"
     flips = lines.selectExpr("node", shingle).selectExpr(
         "node",
@@ -160,7 +162,8 @@ def _parity_masks(lines: DataFrame, chars: int) -> DataFrame:
         "1L << (hash & 63) AS flip",
     )
     words = (F.expr(f"bit_xor(flip * BIGINT(word = {i}))") for i in range(_PARITY_WORDS))
-    return flips.groupBy("node").agg(F.count("*").alias("n_shingles"), F.array(*words).alias("mask"))
+    mask = F.array(*words).alias("mask")
+    return flips.groupBy("node").agg(F.count("*").alias("n_shingles"), mask)
 
 
 def _may_be_similar(similarity: LineSimilarity) -> Column:
@@ -174,7 +177,7 @@ def _may_be_similar(similarity: LineSimilarity) -> Column:
 
 
 def _allowed_difference(n_both: Column, similarity: LineSimilarity) -> Column:
-    """The most shingles that may be in just one of two similar sets whose sizes add to ``n_both``."""
+    """How many shingles two similar sets, of ``n_both`` in all, may fail to share."""
     return n_both * ((1 - similarity.threshold) / (1 + similarity.threshold)) + _ROUNDING
 
 
@@ -198,11 +201,14 @@ def _similar_groups(
     return stage(suspects.join(components, "node").select(*_DIGEST, "component"), "groups")
 
 
-def _pairs_with_pivots(members: DataFrame, masks: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Each line as ``one`` with the most central of its bucket as ``other``, if they may be similar."""
+def _pairs_with_pivots(
+    members: DataFrame, masks: DataFrame, similarity: LineSimilarity
+) -> DataFrame:
+    """Each line as ``one`` and its bucket's most central as ``other``, if they may be similar."""
     pivot = F.max(F.struct("centrality", "node")).node.alias("pivot")
     pivots = stage(members.groupBy("bucket").agg(pivot), "pivots")
-    spokes = members.join(pivots, "bucket").where("node <> pivot").select("node", "pivot").distinct()
+    spokes = members.join(pivots, "bucket").where("node <> pivot")
+    spokes = spokes.select("node", "pivot").distinct()
     return (
         spokes.join(masks.selectExpr("node", "struct(*) AS one"), "node")
         .join(masks.selectExpr("node AS pivot", "struct(*) AS other"), "pivot")
@@ -213,7 +219,7 @@ def _pairs_with_pivots(members: DataFrame, masks: DataFrame, similarity: LineSim
 def _pairs_still_apart(
     members: DataFrame, families: DataFrame, masks: DataFrame, similarity: LineSimilarity
 ) -> DataFrame:
-    """Lines ``one`` and ``other`` that share a bucket, are of different families and may be similar.
+    """Lines ``one`` and ``other`` of one bucket and different families that may be similar.
 
     Only lines outside a bucket's largest family look for partners, and a large bucket is searched
     in slices.
@@ -242,7 +248,7 @@ def _pairs_still_apart(
 
 
 def _verified(pairs: DataFrame, suspects: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The nodes ``a`` and ``b`` of the distinct pairs whose full shingle sets reach the threshold."""
+    """The nodes ``a`` and ``b`` of the pairs whose full shingle sets reach the threshold."""
     pairs = pairs.selectExpr(
         "least(one.node, other.node) AS a",
         "greatest(one.node, other.node) AS b",
@@ -270,7 +276,8 @@ def _surplus_lines(lines: DataFrame, groups: DataFrame) -> DataFrame:
     places = stage(places, "places")
     repeated = stage(places.groupBy(*_DIGEST).count().where("count > 1"), "repeated")
     copies = stage(places.join(repeated, _DIGEST, "left_semi").distinct(), "copies")
-    firsts = stage(copies.groupBy(*_DIGEST).agg(F.min(seniority("line_no")).alias("kept")), "firsts")
+    first = F.min(seniority("line_no")).alias("kept")
+    firsts = stage(copies.groupBy(*_DIGEST).agg(first), "firsts")
     surplus = copies.join(firsts, _DIGEST).where(seniority("line_no") != F.col("kept"))
     entry = F.expr("struct(line_no, kept.key.doc_id AS kept_doc_id, kept.line_no AS kept_line_no)")
     listed = surplus.groupBy("key").agg(F.sort_array(F.collect_list(entry)).alias("dropped_lines"))
