@@ -53,9 +53,9 @@ _ROWS_PER_BATCH = 1000
 class Escaper:
     """Keeps data from spelling a control string, in a way that can be undone.
 
-    A backslash is doubled, and ``\\&``, which stands for nothing, is put after the first character of
-    every control string, in any letter case, and of any start of one that ends the text. In a role,
-    a line feed becomes ``\\/``.
+    A backslash is doubled, and ``\\&``, which stands for nothing, is put after the first character
+    of every control string, in any letter case, and of any start of one that ends the text. In a
+    role, a line feed becomes ``\\/``.
     """
 
     def __init__(self, controls: Sequence[str]):
@@ -90,10 +90,10 @@ def format_conversations(
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text`` with a template.
 
     Returns ``conv_id``, ``part``, ``text`` and ``loss_spans``, the ranges of code points that the
-    template marks as generated. A conversation of more than ``turns_per_part`` turns comes in several
-    parts, numbered from 0 and rendered by different tasks, which joined give the same text. Roles and
-    texts are escaped so that they cannot hold one of the ``controls``. The ``constants`` are known to
-    the template; ``add_generation_prompt`` is false unless given.
+    template marks as generated. A conversation of more than ``turns_per_part`` turns comes in
+    several parts, numbered from 0 and rendered by different tasks, which joined give the same text.
+    Roles and texts are escaped so that they cannot hold one of the ``controls``. The ``constants``
+    are known to the template; ``add_generation_prompt`` is false unless given.
 
     Turns are ordered by ``turn``, null last, and ties by role and text. Repeated rows are rendered
     each. A null role or text is empty, and the rows with a null id form one conversation.

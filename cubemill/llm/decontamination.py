@@ -15,7 +15,7 @@ from cubemill.llm.hamming import HammingIndex, SlidingSimHash
 from cubemill.llm.tasks import expand_ranges, portions
 from cubemill.operators.frames import no_rows, union_all
 
-_MATCH_TYPES = {"key": KEY_TYPE, "item_id": "bigint", "first_word": "bigint", "similarity": "double"}
+_MATCH_TYPES = dict(key=KEY_TYPE, item_id="bigint", first_word="bigint", similarity="double")
 
 _WINDOWS_AT_ONCE = 2**13
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -71,7 +71,7 @@ def find_contamination(
 def flag_contaminated(
     documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
-    """Per row: ``doc_id``, ``contaminated``, ``n_items`` found and their best ``similarity`` or 0."""
+    """Per row: ``doc_id``, ``contaminated``, ``n_items`` and their best ``similarity``, or 0."""
     matches = find_contamination(documents, benchmark, matching)
     found = matches.groupBy("key").agg(
         F.count_distinct(F.struct("item_id")).alias("n_items"), F.max("similarity").alias("best")

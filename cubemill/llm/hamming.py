@@ -47,7 +47,7 @@ class HammingIndex:
         self._offsets = np.append(0, np.cumsum(counts)).astype(np.int32)
 
     def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Positions of queries and stored fingerprints that are near; a pair may come repeatedly."""
+        """Positions of queries and stored fingerprints that are near; pairs may repeat."""
         slots = _slots(queries)
         hits = np.flatnonzero(self._is_filled.take(slots))
         starts = self._offsets[slots[hits]]

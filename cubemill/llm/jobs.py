@@ -1,8 +1,8 @@
 """Ready-made jobs over the ``documents`` and ``benchmark`` tables of a data folder.
 
 Each takes ``(spark, data_dir)``, applies one operator with its usual settings to all documents, and
-returns a row per document. Those that write files do so under ``output_dir``, by default a temporary
-folder of the shared workspace, and report what they read back.
+returns a row per document. Those that write files do so under ``output_dir``, by default a
+temporary folder of the shared workspace, and report what they read back.
 """
 
 import os
@@ -39,7 +39,7 @@ def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
 
 
 def tiered_curriculum(sources: list[str | None]) -> Schedules:
-    """Deal sources into three tiers. Training starts near an even mix and leans ever more by tier."""
+    """Deal sources into three tiers. Training starts near an even mix and leans ever more."""
     return {source: _TIER_SCHEDULES[i % len(_TIER_SCHEDULES)] for i, source in enumerate(sources)}
 
 

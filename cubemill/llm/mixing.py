@@ -31,7 +31,7 @@ _PLAN_SCHEMA = pa.schema(
 
 @dataclass(frozen=True)
 class Mix:
-    """``documents`` in training order, and ``sources`` with their ``source_size`` and ``target``."""
+    """``documents`` in training order, and ``sources`` with ``source_size`` and ``target``."""
 
     documents: DataFrame
     sources: DataFrame
@@ -59,8 +59,9 @@ def mix_sources(
     returned with their ``epoch`` and ``position``, the tokens trained on by then, and sorted by it.
     These two replace input columns of their names.
 
-    ``size`` defaults to the words of ``text``; a null or negative one is 0. Null is a source like any
-    other, and a source without a schedule or without tokens gives nothing. Repeated rows count each.
+    ``size`` defaults to the words of ``text``; a null or negative one is 0. Null is a source like
+    any other, and a source without a schedule or without tokens gives nothing. Repeated rows count
+    each.
     """
     size = F.greatest(word_count() if size is None else size.cast("bigint"), F.lit(0))
     content = [name for name in ("doc_id", "text") if name in documents.columns]
@@ -183,7 +184,7 @@ def _with_offsets(rows: DataFrame, sizes: DataFrame, plan: DataFrame) -> DataFra
 
 
 def _with_position(copies: DataFrame, total_rates: np.ndarray) -> DataFrame:
-    """Solve a source's demand, quadratic within a step, for the moment when it equals ``middle``."""
+    """Solve a source's demand, quadratic within a step, for when it equals ``middle``."""
     step = "greatest(least(size(filter(demand, d -> d <= middle)), size(demand) - 1), 1) - 1"
     solved = copies.selectExpr(
         "*",

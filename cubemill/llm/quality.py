@@ -89,10 +89,11 @@ def drop_low_quality(
 
 
 def measure(documents: DataFrame, peers: Sequence[str]) -> DataFrame:
-    """Per row: ``key``, the values of its ``peers`` columns as a list, counts and ``base_failed``."""
+    """Per row: ``key``, its values in the ``peers`` columns, counts and ``base_failed``."""
+    values = F.array(*(F.col(name).cast("string") for name in peers))
     texts = documents.select(
         row_key(*peers).alias("key"),
-        F.array(*(F.col(name).cast("string") for name in peers)).cast("array<string>").alias("peers"),
+        values.cast("array<string>").alias("peers"),
         text_or_empty().cast("binary").alias("text"),
     )
     counts = ", ".join(f"{name} bigint" for name in _ALL_COUNTS)
@@ -101,7 +102,7 @@ def measure(documents: DataFrame, peers: Sequence[str]) -> DataFrame:
 
 
 def quantile_sketches(measured: DataFrame, signals: Sequence[Signal] = SIGNALS) -> DataFrame:
-    """A DDSketch (Masson et al., 2019) per ``peers`` and ``signal``, as rows of ``value`` and ``n``.
+    """A DDSketch (Masson et al., 2019) per ``peers`` and ``signal``: rows of ``value`` and ``n``.
 
     Values are counted in buckets of equal relative width, so a sketch has at most a few hundred
     rows. Sketches merge by union, in any order and without loss, whether they come from tasks, from
@@ -120,7 +121,7 @@ def quantile_sketches(measured: DataFrame, signals: Sequence[Signal] = SIGNALS)
 def learn_fences(
     sketches: DataFrame, signals: Sequence[Signal] = SIGNALS, min_peers: int = 100
 ) -> DataFrame:
-    """Per ``peers``: ``fences``, a map from each signal's name to its ``low`` and ``high`` limit."""
+    """Per ``peers``: ``fences``, a map from each signal to its ``low`` and ``high`` limit."""
     sketches = stage(sketches, "sketches")
     scopes = "explode(transform(sequence(0, size(peers)), n -> slice(peers, 1, n))) AS scope"
     merged = aggregate(

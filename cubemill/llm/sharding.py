@@ -22,11 +22,11 @@ def write_shuffled_shards(
 ) -> DataFrame:
     """Write all rows in a uniformly random order to ``path``, in a Parquet folder per ``shard``.
 
-    The first pass scatters rows by a seeded hash into buckets of about ``bucket_bytes`` of text. The
-    second shuffles each bucket in memory by Fisher-Yates and writes it. End to end the buckets form
-    one random sequence, which is cut into shards whose row counts are at most one apart. ``slot``
-    numbers a shard's rows from 0, in the order of its files. Returns the rows as read back; input
-    columns called ``shard`` or ``slot`` are replaced.
+    The first pass scatters rows by a seeded hash into buckets of about ``bucket_bytes`` of text.
+    The second shuffles each bucket in memory by Fisher-Yates and writes it. End to end the buckets
+    form one random sequence, which is cut into shards whose row counts are at most one apart.
+    ``slot`` numbers a shard's rows from 0, in the order of its files. Returns the rows as read
+    back; input columns called ``shard`` or ``slot`` are replaced.
 
     The order depends on the seed, the bucket size and the ids and texts, not on the input's layout.
     Null ids and texts are placed like any other. Rows equal in both are all kept and are scattered
@@ -48,6 +48,7 @@ def write_shuffled_shards(
     bucket_starts = spark.sparkContext.broadcast(np.cumsum(counts) - counts)
     n_rows = int(counts.sum())
     shard_starts = np.array([shard * n_rows // n_shards for shard in range(n_shards)])
+    schema = StructType([rows.schema["row"]]).add("shard", "integer").add("slot", "long")
 
     def shuffle(rows: pa.Table) -> pa.Table:
         number = rows["bucket"][0].as_py()
@@ -55,9 +56,8 @@ def write_shuffled_shards(
         positions = bucket_starts.value[number] + np.arange(len(rows))
         shards = np.searchsorted(shard_starts, positions, "right") - 1
         slots = positions - shard_starts[shards]
-        return pa.table({"row": rows["row"].take(order), "shard": shards.astype("i4"), "slot": slots})
+        return pa.table([rows["row"].take(order), shards.astype(np.int32), slots], schema.names)
 
-    schema = StructType([rows.schema["row"]]).add("shard", "integer").add("slot", "long")
     scattered = rows.select("row", "lot", bucket).repartitionById(n_buckets, "bucket")
     placed = unpack_rows(scattered.groupBy("bucket").applyInArrow(shuffle, schema), "slot", "shard")
     placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
@@ -76,7 +76,8 @@ def fisher_yates(items: list, seed: list[int]) -> list:
 def _with_unique_lots(documents: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     """Each ``row`` with a random ``lot``, and a table of just the lots and the rows' ``bytes``.
 
-    Repeats of a row would draw one lot and overflow one bucket, so they are numbered and draw again.
+    Repeats of a row would draw one lot and overflow one bucket, so they are numbered and draw
+    again.
     """
     rows = documents.select(
         F.struct("*").alias("row"),
@@ -89,7 +90,8 @@ def _with_unique_lots(documents: DataFrame, seed: int) -> tuple[DataFrame, DataF
         return rows, lots
     repeats = stage_with_ordinal(rows.join(shared, "lot", "left_semi"), "repeats")
     numbered = running_sum(repeats, ["lot"], "ordinal", "shiftright(ordinal, 16)", "1")
-    redrawn = stage(numbered.selectExpr("row", "xxhash64(lot, running_sum) AS lot", "bytes"), "lots")
+    redrawn = numbered.selectExpr("row", "xxhash64(lot, running_sum) AS lot", "bytes")
+    redrawn = stage(redrawn, "redrawn")
     return (
         rows.join(shared, "lot", "left_anti").unionByName(redrawn),
         lots.join(shared, "lot", "left_anti").unionByName(redrawn.drop("row")),

@@ -5,8 +5,8 @@ value. If a value is sent to every anchor within that covering radius plus a thr
 every value within the threshold at that value's nearest anchor (Afrati et al., 2014).
 
 A code over all 64 bits would need thousands of copies of each fingerprint. So each half has its own
-anchors: fingerprints that differ in at most 4 bits differ in at most 2 in the lower half, or else in
-at most 1 in the upper. That takes about 172 copies and spreads them over 2 ** 27 anchors.
+anchors: fingerprints that differ in at most 4 bits differ in at most 2 in the lower half, or else
+in at most 1 in the upper. That takes about 172 copies and spreads them over 2 ** 27 anchors.
 """
 
 import json
@@ -165,7 +165,7 @@ def _flips_by_syndrome(reach: int) -> Column:
 
 
 def _crowded_anchors(distinct: DataFrame, max_distance: int, slice_size: int) -> DataFrame:
-    """``anchor`` and ``n_slices``, estimated as a range partitioner would. No link depends on it."""
+    """``anchor`` and ``n_slices``, estimated as a range partitioner does. No link depends on it."""
     one_in = max(slice_size // _SAMPLED_PER_SLICE, 1)
     probes = distinct.where(F.xxhash64("fingerprint") % one_in == 0)
     n_slices = F.ceil(F.count("*") * one_in / slice_size).alias("n_slices")

@@ -12,6 +12,7 @@ from xxhash import xxh3_128_digest, xxh64_intdigest
 
 from cubemill.llm.corpus import KEY_TYPE, keyed_bytes, keyed_rows, stage, unpack_rows
 from cubemill.llm.tasks import portions
+from cubemill.operators.frames import aggregate
 
 _DIGEST = ["digest_high", "digest_low"]
 
@@ -30,8 +31,8 @@ class Chunking:
 
     A text may be cut before any word, and before any character of three bytes or more, since many
     such scripts have no spaces. It is cut where the gear hash of the preceding 16 bytes is no
-    greater than at the ``horizon`` such places on either side. Chunks so average ``2 * horizon + 1``
-    words, and an insertion moves only the cuts next to it.
+    greater than at the ``horizon`` such places on either side. Chunks so average
+    ``2 * horizon + 1`` words, and an insertion moves only the cuts next to it.
 
     A passage is a run of repeated chunks with at least ``min_words`` words. It is some 15 words
     shorter than the repeat itself, whose ends share their chunks with other text.
@@ -44,22 +45,22 @@ class Chunking:
 def drop_repeated_passages(documents: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """Cut from each text the passages that an earlier document, or its own earlier part, holds.
 
-    Returns every row with its ``text`` rewritten, and two lists of UTF-8 byte ranges in the original
-    text, which replace input columns of their names: ``repeated_spans`` for all passages that occur
-    more than once, and ``removed_spans`` for those that were cut. Every distinct chunk survives at
-    its first place in the document with the least ``doc_id``, null last.
+    Returns every row with its ``text`` rewritten, and two lists of UTF-8 byte ranges in the
+    original text, which replace input columns of their names: ``repeated_spans`` for all passages
+    that occur more than once, and ``removed_spans`` for those that were cut. Every distinct chunk
+    survives at its first place in the document with the least ``doc_id``, null last.
 
     Null and empty texts stay as they are. Rows that tie for the least id, such as repeated rows,
     all keep a passage that they share.
     """
     chunks = content_chunks(documents, chunking.horizon)
-    owners = chunks.groupBy(*_DIGEST).agg(F.min("key.doc_id").alias("owner"), F.count("*").alias("n"))
+    owners = aggregate(chunks, _DIGEST, "min(key.doc_id) AS owner", "count(*) AS n")
     repeated = chunks.join(stage(owners.where("n > 1").drop("n"), "owners"), _DIGEST)
     entry = F.expr("struct(start, stop, n_words, owner <=> key.doc_id AS is_owner)")
     listed = repeated.groupBy("key").agg(
         F.sort_array(F.collect_set(entry)).alias("chunks"), F.sum("n_words").alias("n_words")
     )
-    affected = stage(listed.where(F.col("n_words") >= chunking.min_words).drop("n_words"), "repeats")
+    affected = stage(listed.where(f"n_words >= {chunking.min_words}").drop("n_words"), "repeats")
 
     @F.arrow_udf(from_arrow_type(_OUTCOME))
     def rewrite(texts: pa.Array, chunk_lists: pa.Array) -> pa.Array:
@@ -78,7 +79,7 @@ def drop_repeated_passages(documents: DataFrame, chunking: Chunking = Chunking()
 
 
 def content_chunks(documents: DataFrame, horizon: int = 3) -> DataFrame:
-    """Per chunk: ``key``, its byte range ``start`` to ``stop``, ``n_words`` and a 128-bit digest."""
+    """Per chunk: ``key``, its bytes from ``start`` to ``stop``, ``n_words`` and its digest."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches, "text"):

@@ -1,8 +1,8 @@
 """A compiler for chat templates, in a small sandboxed language that reads like Jinja.
 
 A template is text with ``{{ value }}``, ``{# comment #}``, ``{% if %}``, ``{% elif %}``,
-``{% else %}`` and ``{% generation %}``, which marks what a model is to learn. A ``-`` inside a tag's
-bracket strips the white space on that side. At its top level stands one loop,
+``{% else %}`` and ``{% generation %}``, which marks what a model is to learn. A ``-`` inside a
+tag's bracket strips the white space on that side. At its top level stands one loop,
 ``{% for message in messages %}``, whose body may use the ``TURN_FIELDS``. It cannot look at other
 turns, so any stretch of a conversation can be rendered on its own.
 
@@ -24,7 +24,7 @@ TURN_FIELDS = {
 
 _QUOTED = r""""(?:\\.|[^"\\])*"|'(?:\\.|[^'\\])*'"""
 _OPENING = re.compile(r"\{([{%#])(-?)")
-# By the second character of a tag's bracket: its content, and its end with any white space it strips.
+# By the second character of a tag: its content, and its end with any white space that it strips.
 _RESTS = {
     "{": re.compile(rf"""((?:{_QUOTED}|[^"'])*?)(?:-\}}\}}\s*|\}}\}})"""),
     "%": re.compile(rf"""((?:{_QUOTED}|[^"'])*?)(?:-%\}}\s*|%\}})"""),

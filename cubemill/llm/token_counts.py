@@ -19,10 +19,10 @@ _WORD_START_MARK = "\u2581"
 class PieceAutomaton:
     """Counts the pieces into which greedy longest-match-first cuts a word, without making them.
 
-    The vocabulary is a trie with two roots, for the pieces that start a word and those that continue
-    one. When the next character leads nowhere, the greedy rule has to take some pieces off the front
-    of what it has matched. Each node knows how many, and links to the node for what is left, so no
-    character is read twice.
+    The vocabulary is a trie with two roots, for the pieces that start a word and those that
+    continue one. When the next character leads nowhere, the greedy rule has to take some pieces off
+    the front of what it has matched. Each node knows how many, and links to the node for what is
+    left, so no character is read twice.
     """
 
     def __init__(self, starting: Iterable[str], continuing: Iterable[str]):
@@ -39,7 +39,7 @@ class PieceAutomaton:
         pieces = Path(path).read_text(encoding="utf-8").split("\n")
         return cls(
             (piece for piece in pieces if not piece.startswith(_CONTINUATION_MARK)),
-            (p.removeprefix(_CONTINUATION_MARK) for p in pieces if p.startswith(_CONTINUATION_MARK)),
+            (piece[2:] for piece in pieces if piece.startswith(_CONTINUATION_MARK)),
         )
 
     @classmethod
@@ -92,7 +92,8 @@ class PieceAutomaton:
                 while rest is not None and character not in self._children[rest]:
                     rest, popped = self._failure[rest], popped + self._popped[rest]
                 if rest is not None:
-                    self._failure[node], self._popped[node] = self._children[rest][character], popped
+                    self._failure[node] = self._children[rest][character]
+                    self._popped[node] = popped
 
 
 def count_tokens(documents: DataFrame, automaton: PieceAutomaton) -> DataFrame:

@@ -1,9 +1,9 @@
 """Writing a corpus as binary files of token ids, and reading them back.
 
 A token folder holds the files of :mod:`cubemill.llm.token_format`, whose names sort in the order of
-the documents, and ``ranks.bin``, the id of each rank as 32 bits. The Parquet table ``manifest`` lists
-every ``file`` with its ``n_tokens`` and the ``start`` of its first token. It is written last, so a
-folder without it is unfinished.
+the documents, and ``ranks.bin``, the id of each rank as 32 bits. The Parquet table ``manifest``
+lists every ``file`` with its ``n_tokens`` and the ``start`` of its first token. It is written last,
+so a folder without it is unfinished.
 """
 
 import uuid
@@ -44,7 +44,8 @@ def write_token_files(
     written each time. No documents give a folder with an empty manifest.
 
     A file's name and content follow from the staged ids alone and it appears by renaming, so a task
-    that is lost or run twice does no harm. The folder must be on a file system that PyArrow reaches.
+    that is lost or run twice does no harm. The folder must be on a file system that PyArrow
+    reaches.
     """
     folder = Folder(documents.sparkSession, path)
     if folder.names():
@@ -64,10 +65,11 @@ def write_token_files(
 
 
 def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
-    """Per document of a token folder: ``doc_id``, ``start``, ``n_tokens``, ``ids_crc32`` and ``ids``.
+    """Per document of a folder: ``doc_id``, ``start``, ``n_tokens``, ``ids_crc32`` and ``ids``.
 
-    ``start`` counts the ids of all earlier documents. The checksum is taken over a document's ids as
-    little-endian unsigned 32-bit integers, which is enough to verify a folder ``with_ids=False``.
+    ``start`` counts the ids of all earlier documents. The checksum is taken over a document's ids
+    as little-endian unsigned 32-bit integers, which is enough to verify a folder
+    ``with_ids=False``.
     """
     folder = Folder(spark, path).uri()
     names = ["doc_id", "start", "n_tokens", "ids_crc32"]

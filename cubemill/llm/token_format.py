@@ -1,8 +1,8 @@
 """The binary token file, which a trainer can decode with numpy alone.
 
 Ids are replaced by their rank in frequency and coded as in Stream VByte (Lemire et al., 2018): a
-rank takes one to four bytes, and the lengths of four ranks share a control byte that is stored apart
-from the data. All numbers are little-endian. A file holds, in this order:
+rank takes one to four bytes, and the lengths of four ranks share a control byte that is stored
+apart from the data. All numbers are little-endian. A file holds, in this order:
 
 - 8 bytes of magic, then the number of documents as 64 bits;
 - for the documents, their ids (64 bits), their token counts (64 bits) and a byte each that is 1 if

@@ -54,7 +54,7 @@ class TextEncoder:
         return array(self._type_code, encoding.ids).tobytes()
 
     def _encode_after_blank(self, word: str) -> bytes:
-        """A blank and the letters after it are merged on their own, apart from what follows them."""
+        """A blank and the letters after it are merged on their own, apart from what follows."""
         if word.isalpha():
             if not word.isascii():
                 word = word.encode().decode("latin-1").translate(_BYTE_SPELLING)

@@ -19,7 +19,8 @@ def test_chains_stars_and_random_graphs(spark):
     for node, component in connected_components(frame).collect():
         found.setdefault(component, []).append(node)
     expected = components({node for link in links for node in link}, links).values()
-    assert sorted(map(sorted, found.values())) == sorted(sorted(g) for g in set(expected) if len(g) > 1)
+    linked = (group for group in set(expected) if len(group) > 1)
+    assert sorted(map(sorted, found.values())) == sorted(map(sorted, linked))
     assert all(name in nodes for name, nodes in found.items())
 
 

@@ -66,15 +66,17 @@ def test_verbatim_items_are_found_wherever_and_however_they_stand(spark, slice_b
     rows = [*enumerate(text for _, text in planted), *clean, *odd_rows()]
     known = benchmark(spark, [*ITEMS, *ODD_ITEMS, (99, ITEMS[0][1])])
     found = find_contamination(documents(spark, rows), known, slice_bytes=slice_bytes).collect()
-    assert Counter((row.key.doc_id, row.item_id, row.first_word, row.similarity) for row in found) == (
+    assert Counter((row.key.doc_id, *row[1:]) for row in found) == (
         Counter((i, item_id, [0, 40, 8185, 0][i % 4], 1) for i, (item_id, _) in enumerate(planted))
     )
 
 
 def test_edited_items_are_mostly_found_and_scored_exactly(spark):
     items = [(i, prose(f"item {i}", 35 + i % 25)) for i in range(200)]
-    texts = [f"{prose(i, 9)} {edited(text, i, 1 + i % 4 // 3 * 3)} {prose(-i, 9)}" for i, text in items]
-    flagged = flag_contaminated(documents(spark, enumerate(texts)), benchmark(spark, items)).collect()
+    copies = (edited(text, i, 1 if i % 4 < 3 else 4) for i, text in items)
+    texts = [f"{prose(i, 9)} {copy} {prose(-i, 9)}" for i, copy in enumerate(copies)]
+    frame = documents(spark, enumerate(texts))
+    flagged = flag_contaminated(frame, benchmark(spark, items)).collect()
     true_scores = [best_similarity(item, text) for (_, item), text in zip(items, texts)]
     caught = [row for row in flagged if row.contaminated]
     assert all(0.8 <= row.similarity == pytest.approx(true_scores[row.doc_id]) for row in caught)
@@ -90,5 +92,6 @@ def test_only_contaminated_rows_are_dropped(spark):
 def test_empty_tables(spark):
     assert flag_contaminated(documents(spark, []), benchmark(spark, ITEMS)).count() == 0
     for items in ([], ODD_ITEMS[:2]):
-        flagged = flag_contaminated(documents(spark, [(1, "text"), (2, "")]), benchmark(spark, items))
+        frame = documents(spark, [(1, "text"), (2, "")])
+        flagged = flag_contaminated(frame, benchmark(spark, items))
         assert sorted(flagged.collect()) == [(1, False, 0, 0), (2, False, 0, 0)]

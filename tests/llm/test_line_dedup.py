@@ -27,7 +27,8 @@ def by_all_pairs(rows):
         if line.encode().split()
     )
     sets = {line: shingles(line) for *_, line in places}
-    groups = components(sets, (p for p in combinations(sets, 2) if jaccard(*map(sets.get, p)) >= 0.8))
+    links = ((a, b) for a, b in combinations(sets, 2) if jaccard(sets[a], sets[b]) >= 0.8)
+    groups = components(sets, links)
     firsts = {groups[line]: tuple(place) for *place, line in reversed(places)}
 
     def cleaned(doc_id, text):
@@ -75,11 +76,12 @@ def test_lines_go_exactly_as_all_pairs_would_have_it(spark, monkeypatch, staged_
     dropped = {row.doc_id: row.dropped_lines for row in found}
     assert (dropped[500], dropped[600], dropped[9000]) == ([(0, 488, 0)], [(1, 600, 0)], [])
     assert all(row[name] == name for row in found for name in CLASHING)
-    assert not any(word in plan for plan in staged_plans for word in ("Python", "Arrow", "Cartesian"))
+    assert not any(word in "".join(staged_plans) for word in ("Python", "Arrow", "Cartesian"))
 
 
 def test_the_usual_bands_find_nearly_all_pairs_just_above_the_threshold(spark):
-    pairs = [(line := prose(i, 18 + i % 150), edited(line, i, 1 + i % 150 // 19)) for i in range(2500)]
+    lines = [prose(i, 18 + i % 150) for i in range(2500)]
+    pairs = [(line, edited(line, i, 1 + i % 150 // 19)) for i, line in enumerate(lines)]
     scored = [(jaccard(*map(shingles, pair)), "\n".join(pair)) for pair in pairs]
     result = drop_similar_lines(documents(spark, [(i, text) for i, (_, text) in enumerate(scored)]))
     caught = {row.doc_id for row in result.where("size(dropped_lines) = 1").collect()}

@@ -16,8 +16,8 @@ SCHEDULES = {"fading": (4, 0, 0), "steady": 1, "late": (0, 0, 6), None: (0, 9, 0
 
 @pytest.fixture(scope="module")
 def sized(spark):
-    source = "CASE WHEN id < 60 THEN NULL ELSE array('fading', 'steady', 'late', 'unused')[id % 4] END"
-    return spark.range(6000).selectExpr("id AS doc_id", f"{source} AS source", "id * 7 % 50 AS tokens")
+    source = "IF(id < 60, NULL, array('fading', 'steady', 'late', 'unused')[id % 4]) AS source"
+    return spark.range(6000).selectExpr("id AS doc_id", source, "id * 7 % 50 AS tokens")
 
 
 def test_excess_is_shared_anew_until_none_is_left():
@@ -61,7 +61,8 @@ def test_odd_rows_keep_their_columns(spark):
     mixed = in_training_order(frame, tiered_curriculum)
     uses, given = Counter(mixed.collect()), Counter(frame.collect())
     assert mixed.dtypes == frame.dtypes
-    assert all(uses[row] == 3 * n for row, n in given.items() if row.source != "b" and row.text and row.text.strip())
+    scarce = [row for row in given if row.source != "b" and (row.text or "").strip()]
+    assert all(uses[row] == 3 * given[row] for row in scarce)
     assert all(n <= 3 * given[row] for row, n in uses.items())
 
 

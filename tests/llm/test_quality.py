@@ -26,7 +26,7 @@ def with_symbols(seed):
 
 
 def test_counts_match_their_sql(spark, sample_dir):
-    tricky = [(1, "a a a a"), (2, "a b c\na b c\n \n \na b c\r"), (3, "x y z q x y z"), (4, "<a> b")]
+    tricky = enumerate(["a a a a", "a b c\na b c\n \n \na b c\r", "x y z q x y z", "<a> b"])
     frame = read_table(spark, sample_dir, "documents").drop("n_chars")
     frame = frame.union(documents(spark, [*tricky, *odd_rows()]).select(*frame.columns))
     connection = duckdb.connect()
@@ -37,7 +37,8 @@ def test_counts_match_their_sql(spark, sample_dir):
 
 def test_verdicts_agree_with_labels_that_the_rules_never_saw(spark, sample_dir):
     judged = judge_quality(read_table(spark, sample_dir, "documents")).where("n_words >= 50")
-    labelled = judged.select("key.doc_id", "kept").join(read_table(spark, sample_dir, "labels"), "doc_id")
+    labels = read_table(spark, sample_dir, "labels")
+    labelled = judged.select("key.doc_id", "kept").join(labels, "doc_id")
     outcomes = Counter((row.quality, row.kept) for row in labelled.collect())
     assert outcomes[1, False] <= 0.01 * outcomes[1, True]
     assert outcomes[0, True] <= 0.02 * outcomes[0, False]
@@ -76,4 +77,5 @@ def test_the_filter_hands_on_whole_rows(spark):
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "too short")]])
 def test_nothing_to_learn_from(spark, rows):
-    assert [row.kept for row in judge_quality(documents(spark, rows)).collect()] == [False] * len(rows)
+    judged = judge_quality(documents(spark, rows)).collect()
+    assert [row.kept for row in judged] == [False] * len(rows)

@@ -23,7 +23,8 @@ def test_rows_are_spread_evenly_even_if_a_third_are_one_row(spark, tmp_path):
     assert Counter(row[:-2] for row in found) == Counter(map(tuple, frame.collect()))
     sizes = Counter(row.shard for row in found)
     assert sorted(sizes) == list(range(7)) and max(sizes.values()) - min(sizes.values()) == 1
-    assert all(45 < n < 100 for n in Counter(row.shard for row in found if row.doc_id == 5000).values())
+    repeats = Counter(row.shard for row in found if row.doc_id == 5000)
+    assert all(45 < n < 100 for n in repeats.values())
     for shard, size in sizes.items():
         paths = sorted((tmp_path / "out" / f"shard={shard}").glob("*.parquet"))
         slots = [pq.ParquetFile(path).read()["slot"].to_pylist() for path in paths]

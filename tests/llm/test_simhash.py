@@ -30,7 +30,8 @@ def fingerprint(text):
 
 def by_all_pairs(values, distance):
     pairs = combinations(set(values), 2)
-    return components(values, ((a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance))
+    links = ((a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance)
+    return components(values, links)
 
 
 @pytest.fixture(scope="module")
@@ -44,7 +45,9 @@ def expected():
     ]
 
 
-@pytest.mark.parametrize(("distance", "slice_size"), [(0, 64), (1, 64), (4, 2**16), (4, 8), (5, 64)])
+@pytest.mark.parametrize(
+    ("distance", "slice_size"), [(0, 64), (1, 64), (4, 2**16), (4, 8), (5, 64)]
+)
 def test_anchors_lose_no_link_and_invent_none(spark, distance, slice_size):
     chance = random.Random(distance)
 
@@ -69,7 +72,8 @@ def test_a_dense_cluster_gives_far_fewer_links_than_pairs(spark):
 
 def test_groups_match_all_pairs(spark, expected):
     found = simhash_groups(documents(spark, ROWS)).collect()
-    assert Counter((r.key.doc_id, r.fingerprint % 2**64, r.component_id) for r in found) == Counter(expected)
+    unsigned = [(row.key.doc_id, row.fingerprint % 2**64, row.component_id) for row in found]
+    assert Counter(unsigned) == Counter(expected)
     assert len({value for _, value, first in expected if first == 0}) > 1
 
 

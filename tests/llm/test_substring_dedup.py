@@ -40,7 +40,9 @@ def test_every_chunk_survives_exactly_at_its_first_place(spark):
     texts = [edited(prose(i % 7, 150), i, 3) + " " + prose(i % 7, 40) for i in range(40)]
     seen, expected = set(), []
     for doc_id, text in enumerate(texts):
-        expected.append((doc_id, "".join(c for c in chunks(text) if not (c in seen or seen.add(c)))))
+        new = [chunk for chunk in dict.fromkeys(chunks(text)) if chunk not in seen]
+        expected.append((doc_id, "".join(new)))
+        seen.update(new)
     frame = documents(spark, reversed(list(enumerate(texts))))
     result = drop_repeated_passages(frame, Chunking(min_words=1))
     assert sorted(result.select("doc_id", "text").collect()) == expected
@@ -65,7 +67,8 @@ def test_passages_of_fifty_words_go_and_short_phrases_stay(spark):
 def test_odd_rows(spark):
     rows = [*odd_rows(), (None, odd_rows()[5][1])]
     found = drop_repeated_passages(documents(spark, rows)).collect()
-    assert Counter(row[:2] for row in found) == Counter([*(row[:2] for row in odd_rows()), (None, "")])
+    expected = [*odd_rows(), (None, "")]
+    assert Counter(row[:2] for row in found) == Counter(row[:2] for row in expected)
     assert Counter(row.doc_id for row in found if row.repeated_spans) == {9005: 2, None: 1}
     assert all(row[name] == name for row in found for name in CLASHING)
     assert drop_repeated_passages(documents(spark, [])).count() == 0

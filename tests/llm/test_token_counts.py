@@ -15,7 +15,7 @@ PIECES = st.sets(st.text("abc", min_size=1, max_size=5), max_size=14)
 def greedy_count(word, starting, continuing):
     n_pieces = 0
     while word:
-        fitting = [piece for piece in (continuing if n_pieces else starting) if word.startswith(piece)]
+        fitting = list(filter(word.startswith, continuing if n_pieces else starting))
         if not fitting:
             return 0
         word, n_pieces = word[max(map(len, fitting)) :], n_pieces + 1

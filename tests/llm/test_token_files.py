@@ -76,8 +76,10 @@ def test_files_hold_all_ids_in_order_even_if_every_task_runs_twice(spark, tmp_pa
 
 def test_the_stored_order_of_a_table_can_be_kept(spark, tmp_path):
     table, folder = str(tmp_path / "table"), str(tmp_path / "tokens")
-    spark.range(300, 0, -1, 7).selectExpr("id doc_id", "repeat('a ', int(id % 7 * id)) text").write.parquet(table)
-    write_token_files(spark.read.parquet(table), folder, tokenizer_file(BYTE_LEVEL), 70_000, stored_order())
+    uneven = "repeat('a ', INT(id % 7 * id)) AS text"
+    spark.range(300, 0, -1, 7).selectExpr("id AS doc_id", uneven).write.parquet(table)
+    tokenizer = tokenizer_file(BYTE_LEVEL)
+    write_token_files(spark.read.parquet(table), folder, tokenizer, 70_000, stored_order())
     found = read_token_files(spark, folder).orderBy("start").collect()
     assert [(row.doc_id, row.ids[-1]) for row in found] == [(i, 70_000) for i in range(300, 0, -1)]
 
