@@ -23,7 +23,7 @@ from cubemill.workspace import new_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, repetitive, or out of line with their language and source."""
+    """Drop documents that are short, repetitive, or out of line with their language and source."""
     return drop_low_quality(docs)
 
 
@@ -45,9 +45,10 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(
     spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write token files in the order of the mix; give each document's place and checksum in them."""
+    """Write token files in the order of the mix; give each document's place and checksum."""
     path = output_dir or new_folder(spark, "tokens")
-    write_token_files(docs, path, tokenizer_path(TOKENIZER_FILE), END_OF_DOCUMENT_ID, stored_order())
+    tokenizer = tokenizer_path(TOKENIZER_FILE)
+    write_token_files(docs, path, tokenizer, END_OF_DOCUMENT_ID, stored_order())
     return read_token_files(spark, path, with_ids=False)
 
 
