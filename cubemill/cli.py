@@ -118,7 +118,7 @@ def _source(arguments: argparse.Namespace) -> KafkaTopics | MessageLog:
 
 
 def _store(arguments: argparse.Namespace) -> ServingStore | None:
-    naming = {"table_names": dict(arguments.table), "labelled_measures": arguments.labelled_measures}
+    naming = dict(table_names=dict(arguments.table), labelled_measures=arguments.labelled_measures)
     if arguments.keyspace:
         return CassandraStore(
             _session(), arguments.keyspace, arguments.catalog, arguments.replication, **naming
@@ -163,7 +163,7 @@ def _parser() -> argparse.ArgumentParser:
     feed.add_argument("--topics", default=DEFAULT_TOPICS, help="separated by commas")
     feed.add_argument("--slice-mb", type=float, help="the size of the slices of a large backlog")
     pairs = {"type": _name_and_value, "action": "append", "default": [], "metavar": "NAME=VALUE"}
-    feed.add_argument("--kafka", help="a source option, such as kafka.security.protocol=SSL", **pairs)
+    feed.add_argument("--kafka", help="a source option, like kafka.security.protocol=SSL", **pairs)
 
     serving = argparse.ArgumentParser(add_help=False)
     store = serving.add_mutually_exclusive_group()
@@ -171,7 +171,7 @@ def _parser() -> argparse.ArgumentParser:
     store.add_argument("--store-dir", help="also publish to keyed Parquet tables in this folder")
     serving.add_argument("--catalog", default="cassandra", help="the name of the Cassandra catalog")
     serving.add_argument("--replication", type=int, default=1, help="of a keyspace that is created")
-    serving.add_argument("--table", help="the store's table for payment, location or trips", **pairs)
+    serving.add_argument("--table", help="the table for payment, location or trips", **pairs)
     serving.add_argument(
         "--labelled-measures", action="store_true", help="columns are named like avg(total_amount)"
     )

@@ -24,6 +24,8 @@ from cubemill.upkeep.cubes import AgeingCube, PiecewiseCube, repair_cells
 from cubemill.upkeep.retraction import CorrectableCube, retract
 from cubemill.workspace import at_once, cached, new_folder
 
+_IS_FAULTY = f"NOT {all_finite(DOUBLE_COLUMNS)} OR trip_distance > 100 OR fare_amount > 500"
+
 
 def dedupe_archive(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the archive anew with each distinct trip once, and ``n_copies``, how often it stood.
@@ -122,7 +124,7 @@ def retract_archived_trips(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    condition: str = f"NOT {all_finite(DOUBLE_COLUMNS)} OR trip_distance > 100 OR fare_amount > 500",
+    condition: str = _IS_FAULTY,
 ) -> DataFrame:
     """Withdraw the trips that meet a condition from a copy of the archive and from both cubes.
 

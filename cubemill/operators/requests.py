@@ -52,7 +52,7 @@ def answer_points(requests: DataFrame, cubes: Mapping[CubeSpec, DataFrame]) -> D
 
 
 def block_sums(cells: DataFrame, spec: CubeSpec) -> DataFrame:
-    """A per-second cube's partials by ``level`` and ``block``, each level summed from the one below.
+    """A per-second cube's partials by ``level`` and ``block``, each summed from the level below.
 
     Every level comes again with null for the cube's own dimension, which stands for any value. The
     cells themselves are level 0 and are not repeated.

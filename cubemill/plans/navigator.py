@@ -15,7 +15,7 @@ from cubemill.workspace import at_once
 
 
 def covers(cube: CubeSpec, question: CubeSpec) -> bool:
-    """Whether a cube lists a question's dimensions and measures, and its periods nest in those asked.
+    """Whether a cube has a question's dimensions and measures, and periods that nest in its own.
 
     Every cube can count.
     """
@@ -45,8 +45,8 @@ class CubeNavigator:
     def answer(self, questions: Sequence[CubeSpec]) -> DataFrame:
         """One row per ``question``, cell and measure, with the ``source_cube`` that gave it.
 
-        A question is the specification of the cube that one would like to read. Those that no stored
-        cube covers share a single scan of the facts, and their source is null.
+        A question is the specification of the cube that one would like to read. Those that no
+        stored cube covers share a single scan of the facts, and their source is null.
         """
         chosen = {question: self.choose(question) for question in questions}
         uncovered = [question for question, cube in chosen.items() if cube is None]

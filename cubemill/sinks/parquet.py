@@ -205,7 +205,8 @@ class ParquetTable(DeclaredTable):
         part = _Part.named(self._folder.new_name(f"part-{number:08d}-{since:08d}-{label}"))
         writer = self._arrange(self._own_columns(rows), is_bulk).write
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.path}/{part.name}", partitionBy=self._folder_columns(is_bulk) or None)
+        folders = self._folder_columns(is_bulk) or None
+        writer.parquet(f"{self.path}/{part.name}", partitionBy=folders)
         self._complete[part.name] = part
         self._retire([earlier for earlier in live if earlier.number >= since])
         return _live([*live, part])

@@ -21,7 +21,7 @@ class Crash:
 def crash_and_resume(
     spark: SparkSession, locations: Locations, source: Source, **options
 ) -> Deployment:
-    """Fail between the archive write and the cube writes of the next read, then restart and catch up.
+    """Fail between the archive and the cubes in the next read, then restart and catch up.
 
     Returns the restarted deployment, which is opened with the given options.
 

@@ -57,8 +57,8 @@ class FileLoader:
     Spark's file source records which files are done. So a load can be repeated, resumed after a
     crash or continued when more files have come, and no file counts twice.
 
-    Cubes that are absent are created as running totals. In those where the latest batch wins, loaded
-    trips are history: they add up with each other, and any streamed batch takes precedence.
+    Cubes that are absent are created as running totals. In those where the latest batch wins,
+    loaded trips are history: they add up with each other, and any streamed batch takes precedence.
     """
 
     def __init__(

@@ -16,8 +16,8 @@ def visit_archive(spark: SparkSession, archive_dir: str, own_dir: str, visit_no:
     """Take in the trips archived since the last visit, and check them against the whole folder.
 
     A plain Parquet file stream finds the new files, and keeps its copy and its progress in
-    ``own_dir``. Returns, per pickup hour, what this visit brought and ``n_archived``, the trips that
-    the archive holds at this moment.
+    ``own_dir``. Returns, per pickup hour, what this visit brought and ``n_archived``, the trips
+    that the archive holds at this moment.
     """
     stream = spark.readStream.schema(ddl(TRIP_TYPES)).options(**_WHOLE_FOLDER).parquet(archive_dir)
     taken = land(stream.selectExpr("*", f"{visit_no} AS visit_no"), own_dir)

@@ -25,7 +25,9 @@ class KeyedTrips:
         self.table = keyed_trip_table(spark, f"{folder}/trips")
         self.saved = totals_table(spark, f"{folder}/saved", BATCH_TYPES, {"n_saved": "bigint"})
         self.publisher = store and Publisher(
-            self.table, ServingTable(spark, store, TRIPS, f"{folder}/rejects"), f"{folder}/published"
+            self.table,
+            ServingTable(spark, store, TRIPS, f"{folder}/rejects"),
+            f"{folder}/published",
         )
 
     def load(self, trips: DataFrame) -> None:

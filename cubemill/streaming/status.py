@@ -39,7 +39,8 @@ def _partition_figures(deployment: Deployment, messages: DataFrame) -> DataFrame
     done = materialize(deployment.partition_counts.report(), "partitions")
     positions = messages.select(*partition, "msg_offset").join(done, partition, "left")
     surplus = "count(*) - coalesce(max(messages_done), 0)"
-    waiting = aggregate(positions, partition, f"greatest(count_if(msg_offset > last_offset), {surplus}) n")
+    n_waiting = f"greatest(count_if(msg_offset > last_offset), {surplus}) AS n"
+    waiting = aggregate(positions, partition, n_waiting)
     return waiting.join(done, partition, "full").selectExpr(
         *partition,
         "stack(3, 'messages_done', coalesce(messages_done, 0), 'messages_waiting', coalesce(n, 0), "

@@ -30,13 +30,15 @@ class CorrectableCube(CubeTable):
         """New facts join the latest statement of their cell."""
         corrected = super().read().where("correction > 0").select(*self.key, "correction")
         cells = single_fact_cells(facts, self.spec, "0L AS n_retracted")
-        self.append(cells.join(corrected, list(self.key), "left").fillna({"correction": 0}), write_id)
+        versioned = cells.join(corrected, list(self.key), "left").fillna({"correction": 0})
+        self.append(versioned, write_id)
 
     def restate(self, retracted: DataFrame, remaining: DataFrame) -> None:
         """Compute the cells of the retracted facts afresh from the remaining ones."""
         keys = retracted.selectExpr(*self.spec.key_of_one_fact)
         affected = materialize(aggregate(keys, self.key, "count(*) AS n_retracted"), "affected")
-        staying = single_fact_cells(remaining, self.spec).join(affected, list(self.key), "left_semi")
+        staying = single_fact_cells(remaining, self.spec)
+        staying = staying.join(affected, list(self.key), "left_semi")
         cells = union_all([staying, affected.selectExpr("*", "0L AS n_rows")])
         self.append(cells.selectExpr("*", f"{self.revision() + 1}L AS correction"))
 

@@ -17,7 +17,7 @@ def archive(spark, tmp_path):
 
 
 def test_every_reader_finds_each_row_once_after_many_reads_and_a_retry(spark, archive):
-    with mock.patch.object(Folder, "names", side_effect=AssertionError("an append listed a folder")):
+    with mock.patch.object(Folder, "names", side_effect=AssertionError("a folder was listed")):
         for read_no in [*range(980, 1020), 1019]:
             archive.append(spark.range(read_no, read_no + 1, 1, 1), id_of_read(7, read_no))
     failing = spark.range(0, 80, 1, 8).where("assert_true(id < 79, 'task lost') IS NULL")

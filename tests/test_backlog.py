@@ -60,7 +60,8 @@ def results(spark, awkward_dir, shuffled_log, run_ahead):
     with pytest.MonkeyPatch.context() as patch:
         feeding(patch, shuffled_log)
         futures = run_ahead(
-            test_slices_give_the_result_of_one_read, lambda name: JOBS[name](spark, awkward_dir).toArrow()
+            test_slices_give_the_result_of_one_read,
+            lambda name: JOBS[name](spark, awkward_dir).toArrow(),
         )
         return {case: future.result() for case, future in futures.items()}
 
@@ -76,11 +77,12 @@ def test_the_application_counts_cells_exactly_in_any_order(spark, awkward_dir, s
     deployment.catch_up(replace(shuffled_log, **cut))
     expected = duck(awkward_dir).sql(defining_sql("cube_cell_counts"))
     assert len(deployment.archive.write_ids()) >= 3
-    assert_same_rows(deployment.cell_counts.report(), expected.select("cube_name, batch_start, n_cells"))
+    counted = deployment.cell_counts.report()
+    assert_same_rows(counted, expected.select("cube_name, batch_start, n_cells"))
 
 
 @pytest.mark.parametrize("name", STRICT_ABOUT_ORDER)
-def test_a_read_that_goes_back_in_time_is_refused(spark, awkward_dir, shuffled_log, monkeypatch, name):
+def test_a_read_that_goes_back_is_refused(spark, awkward_dir, shuffled_log, monkeypatch, name):
     feeding(monkeypatch, replace(shuffled_log, max_files_per_read=1, slice_bytes=None))
     with pytest.raises(StreamingQueryException, match="OutOfOrderError"):
         JOBS[name](spark, awkward_dir)

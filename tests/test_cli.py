@@ -11,6 +11,7 @@ from cubemill import cli
 from cubemill.cli import main
 from cubemill.jobs import defining_sql
 from cubemill.jobs.catalog import JOBS
+from cubemill.plans.presets import PAYMENT
 from cubemill.sinks.declared import stored_types
 from cubemill.sinks.serving import TRIPS, ParquetStore
 from cubemill.sinks.trips import archive_table
@@ -92,7 +93,7 @@ def test_broker_and_store_options_reach_the_connectors(spark):
     source = deployment.return_value.catch_up.call_args.args[0]
     store = deployment.call_args.kwargs["store"]
     assert source.options()["kafka.sasl.jaas.config"] == "a=b"
-    assert (store.keyspace, store.table_names, store.labelled_measures) == ("old", {"payment": "paid"}, True)
+    assert store.address(PAYMENT) == "cassandra.old.paid" and store.labelled_measures
 
 
 def test_saved_cells_are_logged_published_and_reported(spark, places, tmp_path, caplog, capsys):

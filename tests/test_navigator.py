@@ -18,7 +18,12 @@ def cube(name, grain, *dimensions, measure=MEAN_TIP):
 
 @pytest.mark.parametrize(
     ("stored", "asked", "expected"),
-    [("hour", "month", True), ("week", "month", False), ("day", "hour", False), (None, "day", False)],
+    [
+        ("hour", "month", True),
+        ("week", "month", False),
+        ("day", "hour", False),
+        (None, "day", False),
+    ],
 )
 def test_periods_must_nest(stored, asked, expected):
     assert covers(cube("stored", stored), cube("asked", asked)) == expected
@@ -29,7 +34,8 @@ def test_covered_questions_read_no_trip(spark, awkward_dir, tmp_path):
     specs = [cube("fine", "minute", "vendorid", "payment_type"), cube("small", "day", "vendorid")]
     stored = [RunningCube(spark, str(tmp_path), spec) for spec in specs]
     add_to_all(stored, trips, "archive")
-    questions = [cube("weekly", "week", "vendorid"), cube("all", None, "payment_type", measure=Measure("count"))]
+    counts = cube("all", None, "payment_type", measure=Measure("count"))
+    questions = [cube("weekly", "week", "vendorid"), counts]
     answers = CubeNavigator(stored, trips).answer(questions)
 
     sources = answers.select("question", "source_cube").distinct()

@@ -100,7 +100,8 @@ def test_a_cube_write_shuffles_twice_and_combines_first(
     cube.add(trips.selectExpr("*", "pickup_time AS batch_start"), "read", 1)
     assert len(written) == 2
     for found in (steps(plan_of(rows)) for rows, _ in written):
-        assert found.count("Exchange") == 2 and found.index("HashAggregate") < found.index("Exchange")
+        assert found.count("Exchange") == 2
+        assert found.index("HashAggregate") < found.index("Exchange")
 
 
 def test_reading_a_cube_shuffles_only_the_days_that_changed(spark, awkward_dir, tmp_path, plan_of):

@@ -48,7 +48,8 @@ def test_a_crash_a_new_cube_and_a_follower(spark, awkward_dir, messages, tmp_pat
     assert_same_rows(resumed.extra_cubes[HOURLY_DROPOFF.name].cells(), ask(awkward_dir, dropoffs))
     hours = ask(awkward_dir, "SELECT pickup_hour, count(*) FROM streamed GROUP BY ALL").fetchall()
     taken = first.union(second).groupBy("pickup_hour").sum("n_new_trips")
-    assert dict(taken.collect()) == dict(second["pickup_hour", "n_archived"].collect()) == dict(hours)
+    archived = second.select("pickup_hour", "n_archived")
+    assert dict(taken.collect()) == dict(archived.collect()) == dict(hours)
 
 
 def test_a_rehearsal_in_which_nothing_crashes_is_an_error(spark, messages, tmp_path, monkeypatch):
@@ -99,7 +100,8 @@ def test_a_cube_configured_later_has_its_whole_history(spark, awkward_dir, messa
         add_to_log(tmp_path / "log", arriving)
         kept = ConfiguredCubes(spark, Locations.under(str(tmp_path)), CubeConfig(configured, {}))
         kept.catch_up(MessageLog(str(tmp_path / "log")))
-    assert_same_rows(kept.measures(), duck(awkward_dir).sql(defining_sql("stream_cubes_from_config")))
+    expected = duck(awkward_dir).sql(defining_sql("stream_cubes_from_config"))
+    assert_same_rows(kept.measures(), expected)
 
 
 def test_the_mirror_holds_the_same_bytes_and_can_be_replayed(spark, awkward_dir, tmp_path):
