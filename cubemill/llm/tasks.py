@@ -8,16 +8,20 @@ import pyarrow.compute as pc
 
 
 class Memo(dict):
-    """Results of a function by argument. It starts afresh when full, which bounds its memory."""
+    """Results of a function by word. It skips long words and starts afresh when it is full."""
+
+    _LONGEST_WORD = 64
 
     def __init__(self, compute: Callable, capacity: int = 1_000_000):
         self._compute = compute
         self._capacity = capacity
 
-    def __missing__(self, argument):
-        if len(self) >= self._capacity:
-            self.clear()
-        result = self[argument] = self._compute(argument)
+    def __missing__(self, word: str | bytes):
+        result = self._compute(word)
+        if len(word) <= self._LONGEST_WORD:
+            if len(self) >= self._capacity:
+                self.clear()
+            self[word] = result
         return result
 
 
