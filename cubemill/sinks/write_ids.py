@@ -36,29 +36,33 @@ def place_in_run(write_id: str) -> tuple[int, int, str]:
     return (int(match["read"]), int(match["slice"] or 0), match["rest"]) if match else (0, 0, "")
 
 
-def by_series(write_ids: Iterable[str]) -> dict[int | str, list[str]]:
-    """The ids of each run in order. Any other id is a series of its own."""
-    series: dict[int | str, list[str]] = {}
-    for write_id in sorted(write_ids, key=place_in_run):
-        series.setdefault(_series_of(write_id), []).append(write_id)
-    return series
-
-
 class AppliedWrites:
     """A set of write ids that also holds every earlier read of their runs."""
 
     def __init__(self, write_ids: Iterable[str]):
-        self._highest = {name: ids[-1] for name, ids in by_series(write_ids).items()}
+        self._highest = {name: ids[-1] for name, ids in _by_series(write_ids).items()}
 
     def __contains__(self, write_id: str | None) -> bool:
         highest = write_id and self._highest.get(_series_of(write_id))
         return bool(highest) and place_in_run(write_id) <= place_in_run(highest)
 
+    def lacking(self, write_ids: Iterable[str]) -> list[list[str]]:
+        """The ids that are not applied, by run and in order. The last stands for its list."""
+        return list(_by_series(each for each in write_ids if each not in self).values())
+
     def summary(self) -> list[str]:
         """The fewest ids from which the same set follows."""
         return list(self._highest.values())
 
 
+def _by_series(write_ids: Iterable[str]) -> dict[int | str, list[str]]:
+    """The ids of each run in order. Any other id is a series of its own."""
+    series: dict[int | str, list[str]] = {}
+    for write_id in sorted(write_ids, key=place_in_run):
+        series.setdefault(_series_of(write_id), []).append(write_id)
+    return series
+
+
 def _series_of(write_id: str) -> int | str:
     run_id = run_of(write_id)
     return write_id if run_id is None else run_id

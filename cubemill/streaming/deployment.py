@@ -60,7 +60,8 @@ class Deployment:
             replace a cell.
         strict: Stop at the first batch with a bad line, instead of quarantining the line.
         drop_resent: Discard every trip that equals an earlier one.
-        keep_trips: Also keep whole trips in a table keyed by total amount and pickup.
+        keep_trips: Also keep whole trips in a table keyed by total amount and pickup. It too is
+            first filled from the archive.
         store: A keyed store to which the serving cubes and the keyed trips are published as they
             change. At start-up it is given whatever it lacks.
         after_archive: Further outputs, written between the archive and the cubes.
@@ -147,6 +148,8 @@ class Deployment:
                 "ask for a replay to read the source from its start again"
             )
         fill_from_archive(self.archive, self._to_cubes)
+        if self.trips:
+            self.trips.fill_from(self.archive)
         for publisher in self._publishers:
             publisher.attach()
         for to in self._to_cubes:

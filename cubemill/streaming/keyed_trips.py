@@ -5,6 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cubemill.operators.trips import readable_trips
 from cubemill.schema import BATCH_TYPES, TRIP_COLUMNS
+from cubemill.sinks.archive import Archive
 from cubemill.sinks.parquet import totals_table
 from cubemill.sinks.serving import TRIPS, ServingStore
 from cubemill.sinks.trips import TRIP_KEY, keyed_trip_table
@@ -34,6 +35,11 @@ class KeyedTrips:
         """Upsert trips from an archive. Streamed trips take precedence over them."""
         self.table.append(readable_trips(trips))
 
+    def fill_from(self, archive: Archive) -> None:
+        """Upsert the trips that the same stream archived while this table was not kept."""
+        for lacking in self.saved.applied_writes().lacking(archive.write_ids()):
+            self._upsert(archive.written_by(*lacking), lacking[-1])
+
     def start(
         self, source: Source, trigger_seconds: float | None = None, drop: bool = False
     ) -> StreamingQuery:
@@ -51,12 +57,15 @@ class KeyedTrips:
 
     def write(self, read: Read) -> None:
         if read.n_trips:
-            trips = readable_trips(read.trips)
-            self.table.append(trips, read.write_id)
-            self.saved.append(trips.selectExpr("batch_start", "1L AS n_saved"), read.write_id)
+            self._upsert(read.trips, read.write_id)
             if self.publisher:
                 self.publisher.write(read)
 
     def trips(self) -> DataFrame:
         """The stored trips, key columns first."""
         return self.table.read().selectExpr(*dict.fromkeys((*TRIP_KEY, *TRIP_COLUMNS)))
+
+    def _upsert(self, trips: DataFrame, write_id: str) -> None:
+        trips = readable_trips(trips)
+        self.table.append(trips, write_id)
+        self.saved.append(trips.selectExpr("batch_start", "1L AS n_saved"), write_id)

@@ -10,7 +10,7 @@ from cubemill.operators.trips import readable_trips, usable_trips
 from cubemill.sinks.archive import Archive
 from cubemill.sinks.cubes import CubeTable, RunningCube, add_to_all
 from cubemill.sinks.parquet import ParquetTable
-from cubemill.sinks.write_ids import by_series, run_of
+from cubemill.sinks.write_ids import run_of
 from cubemill.streaming.runner import Read
 
 TripFilter = Callable[[DataFrame], DataFrame]
@@ -73,7 +73,6 @@ def fill_from_archive(archive: Archive, outputs: Sequence[ToCube]) -> None:
     """
     archived = archive.write_ids()
     for to in outputs:
-        applied = to.cube.applied_writes()
-        for lacking in by_series(w for w in archived if w not in applied).values():
+        for lacking in to.cube.applied_writes().lacking(archived):
             latest = lacking[-1]
             to.cube.seed(to.admit(archive.written_by(*lacking)), latest, run_of(latest) or 0)

@@ -134,4 +134,4 @@ def test_files_are_history_where_the_latest_batch_wins(spark, places, tmp_path):
     main(["stream", *places, "--once"])
     main(["load-files", str(tmp_path / "exports"), *places[2:], "--once"])
     cells = Deployment.existing(spark, Locations.under(places[3])).cubes["payment"].cells()
-    assert dict(cells.select("payment_type", "avg_total_amount").collect()) == {1: 8, 2: 10}
+    assert dict(cells.select("payment_type", "avg_total_amount").collect()) == {1: 7, 2: 10}

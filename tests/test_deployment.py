@@ -286,7 +286,7 @@ def test_a_store_gets_all_that_it_missed(spark, site, tmp_path):
         assert store.read(TRIPS).count() == n_trips
 
     site.send(0, FIRST)
-    site.run(accumulate=True, keep_trips=True)
+    site.run(accumulate=True)
     assert_store_is_whole("attached late", 4)
 
     (tmp_path / "exports").mkdir()
