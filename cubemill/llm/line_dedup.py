@@ -8,17 +8,19 @@ from pyspark.sql import functions as F
 
 from cubemill.llm.components import connected_components, relabel
 from cubemill.llm.corpus import keyed_rows, row_key, seniority, stage, unpack_rows
-from cubemill.operators.frames import compute_once
+from cubemill.operators.frames import aggregate, compute_once
 
 # 128 bits that stand for the text of a line.
 _DIGEST = ["digest_high", "digest_low"]
+# 1,024 bits that bound how far the shingles of two lines differ.
+_MASK = [f"mask_{i}" for i in range(16)]
 
 _RANK_BITS = 24
 _BIN_SHIFT = 48
 _CONTENDERS_PER_BIN = 3
-_PROBES, _PROBE_BYTES = 4, 12
-_PARITY_WORDS = 16
+_PROBE_BYTES = 12
 _LINES_PER_SLICE = 512
+_SHINGLES_PER_BLOCK = 32
 _ROUNDING = 1e-9
 
 
@@ -63,7 +65,7 @@ def drop_similar_lines(
     numbered = members.join(suspects.select(*_DIGEST, "node", "centrality"), _DIGEST).drop(*_DIGEST)
     groups = _similar_groups(stage(numbered, "members"), suspects, similarity)
 
-    rows = keyed_rows(documents).join(_surplus_lines(lines, groups), "key", "left")
+    rows = keyed_rows(documents).join(_lookup(_surplus_lines(lines, groups)), "key", "left")
     rows = rows.withColumn("dropped_lines", F.coalesce("dropped_lines", F.array()))
     lines_if_affected = r"IF(size(dropped_lines) > 0, split(row.text, '\n'), NULL)"
     rows = compute_once(rows, {"lines": lines_if_affected})
@@ -82,22 +84,24 @@ def _lines(documents: DataFrame) -> DataFrame:
     return lines.where(F.ltrim("line", F.lit(string.whitespace)) != "").withColumns(digest)
 
 
-def _shingles(line: str, chars: int) -> str:
-    """Every run of ``chars`` characters, or the whole line if it is shorter."""
-    pattern = rf"(?s)(?=(.{{{chars}}}|\A.+))."
-    return f"regexp_extract_all({line}, r'{pattern}', 1)"
+def _lookup(rows: DataFrame) -> DataFrame:
+    """Marks the much smaller side of a join, whose keys are unique, so the other is not sorted."""
+    return rows.hint("shuffle_hash")
 
 
 def _about_n_shingles(chars: int) -> str:
-    """The length of ``line`` tells its distinct shingles, unless probes show that it repeats."""
-    places = (f"octet_length(line) DIV {_PROBES} * {i} + 1" for i in range(_PROBES))
+    """The length of ``line`` tells its distinct shingles well enough, unless it keeps repeating.
+
+    It is taken to do so if the text at its middle, or at three quarters of it, comes again later.
+    """
+    places = (f"octet_length(line) DIV 4 * {quarters} + 1" for quarters in (2, 3))
     recurs = (
         f"contains(STRING(substring(BINARY(line), {place} + 1)), "
         f"STRING(substring(BINARY(line), {place}, {_PROBE_BYTES})))"
         for place in places
     )
-    counted = f"size(array_distinct({_shingles('line', chars)}))"
-    return f"IF({' OR '.join(recurs)}, {counted}, greatest(length(wide) DIV 2 - {chars - 1}, 1))"
+    counted = f"size(array_distinct(regexp_extract_all(line, '(?s)(?=({'.' * chars})).', 1)))"
+    return f"greatest(IF({' OR '.join(recurs)}, {counted}, length(wide) DIV 2 - {chars - 1}), 1)"
 
 
 def _buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -123,7 +127,9 @@ def _buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
         "*", f"xxhash64(substring(wide, start, {2 * chars}), throw) AS hash"
     )
     rank = f"((BIGINT(throw) << {_RANK_BITS}) | (hash & {2**_RANK_BITS - 1}))"
-    tickets = hashed.where(f"{rank} <= last_rank").selectExpr(
+    # A filter would be pushed below the hash, which would then be computed twice.
+    contending = f"explode(IF({rank} <= last_rank, array(hash), NULL)) AS hash"
+    tickets = hashed.selectExpr(*_DIGEST, "throw", contending).selectExpr(
         *_DIGEST,
         f"((hash >>> 44) * {bands}) >> 20 AS band",
         f"(((hash >> {_RANK_BITS}) & {2**20 - 1}) * {rows}) >> 20 AS bin",
@@ -138,7 +144,7 @@ def _shared_buckets(members: DataFrame) -> DataFrame:
     """``bucket``, its ``bucket_size`` and a member's digest, for buckets of two lines or more."""
     sizes = members.groupBy("bucket").agg(F.count("*").alias("bucket_size"))
     shared = stage(sizes.where("bucket_size > 1"), "buckets")
-    return stage(members.join(shared, "bucket"), "members")
+    return stage(members.join(_lookup(shared), "bucket"), "members")
 
 
 def _suspects(lines: DataFrame, members: DataFrame) -> DataFrame:
@@ -148,30 +154,49 @@ def _suspects(lines: DataFrame, members: DataFrame) -> DataFrame:
     """
     centrality = F.sum("bucket_size").alias("centrality")
     wanted = stage(members.groupBy(*_DIGEST).agg(centrality), "wanted")
-    texts = lines.select(*_DIGEST, "line").join(wanted, _DIGEST).distinct()
+    texts = lines.select(*_DIGEST, "line").join(_lookup(wanted), _DIGEST).distinct()
     return stage(texts.withColumn("node", F.monotonically_increasing_id()), "suspects")
 
 
+def _shingle_sets(lines: DataFrame, owner: list[str], chars: int) -> DataFrame:
+    """Per ``owner``: ``shingles``, the distinct 64-bit hashes of all shingles of its lines.
+
+    A lambda over the positions would be interpreted, and a regular expression is nearly as slow. So
+    shingles are hashed in blocks by generated code, and the blocks are put together again.
+    """
+    wide = lines.selectExpr(
+        *owner,
+        "encode(line, 'UTF-32') AS wide",
+        f"greatest(length(wide) - {4 * chars - 1}, 1) AS last_start",
+    )
+    starts = f"explode(sequence(1, last_start, {4 * _SHINGLES_PER_BLOCK})) AS start"
+    block = ", ".join(
+        f"xxhash64(substring(wide, least(start + {4 * i}, last_start), {4 * chars}))"
+        for i in range(_SHINGLES_PER_BLOCK)
+    )
+    blocks = compute_once(wide.selectExpr("*", starts), {"block": f"array({block})"})
+    return aggregate(blocks, owner, "array_distinct(flatten(collect_list(block))) AS shingles")
+
+
 def _parity_masks(lines: DataFrame, chars: int) -> DataFrame:
-    """``node``, ``n_shingles`` and a ``mask`` in which each distinct shingle flips one bit."""
-    shingle = f"explode_outer(array_distinct({_shingles('line', chars)})) AS shingle"
-    flips = lines.selectExpr("node", shingle).selectExpr(
-        "node",
-        "hash(shingle) AS hash",
-        f"(hash >> 6) & {_PARITY_WORDS - 1} AS word",
-        "1L << (hash & 63) AS flip",
+    """``node``, ``n_shingles`` and a mask in which each distinct shingle flips one bit."""
+    sets = _shingle_sets(lines.repartition("node"), ["node"], chars)
+    words = aggregate(
+        sets.selectExpr("node", "explode_outer(shingles) AS shingle"),
+        ["node", f"(shingle >> 6) & {len(_MASK) - 1} AS word"],
+        "bit_xor(1L << INT(shingle & 63)) AS flips",
+        "count(*) AS n",
     )
-    words = (F.expr(f"bit_xor(flip * BIGINT(word = {i}))") for i in range(_PARITY_WORDS))
-    mask = F.array(*words).alias("mask")
-    return flips.groupBy("node").agg(F.count("*").alias("n_shingles"), mask)
+    mask = (f"bit_xor(IF(word = {i}, flips, 0)) AS {name}" for i, name in enumerate(_MASK))
+    return aggregate(words, ["node"], "sum(n) AS n_shingles", *mask)
 
 
 def _may_be_similar(similarity: LineSimilarity) -> Column:
-    """Compares the masks in the structs ``one`` and ``other``, and never rules out a similar pair.
+    """Compares the masks of the sides ``one`` and ``other``, and never rules out a similar pair.
 
     Each bit in which two masks differ proves a shingle that only one of the lines has.
     """
-    words = (f"bit_count(one.mask[{i}] ^ other.mask[{i}])" for i in range(_PARITY_WORDS))
+    words = (f"bit_count(one.{name} ^ other.{name})" for name in _MASK)
     at_least = F.expr(f"greatest(abs(one.n_shingles - other.n_shingles), {' + '.join(words)})")
     return at_least <= _allowed_difference(F.expr("one.n_shingles + other.n_shingles"), similarity)
 
@@ -209,11 +234,9 @@ def _pairs_with_pivots(
     pivots = stage(members.groupBy("bucket").agg(pivot), "pivots")
     spokes = members.join(pivots, "bucket").where("node <> pivot")
     spokes = spokes.select("node", "pivot").distinct()
-    return (
-        spokes.join(masks.selectExpr("node", "struct(*) AS one"), "node")
-        .join(masks.selectExpr("node AS pivot", "struct(*) AS other"), "pivot")
-        .where(_may_be_similar(similarity))
-    )
+    pairs = spokes.join(masks, "node").alias("one")
+    pairs = pairs.join(masks.alias("other"), F.expr("one.pivot = other.node"))
+    return pairs.where(_may_be_similar(similarity))
 
 
 def _pairs_still_apart(
@@ -229,22 +252,14 @@ def _pairs_still_apart(
     largest = F.max(F.struct("count", "family")).family.alias("largest")
     mixed = counts.groupBy("bucket").agg(largest, F.count("*").alias("n")).where("n > 1").drop("n")
     unsettled = stage(placed.join(stage(mixed, "mixed"), "bucket"), "unsettled")
-    masked = unsettled.join(masks, "node").selectExpr(
-        "bucket",
-        "largest",
-        f"INT(bucket_size DIV {_LINES_PER_SLICE} + 1) AS n_slices",
-        "struct(node, family, n_shingles, mask) AS line",
-    )
-    seekers = masked.where("line.family <> largest").selectExpr(
-        "bucket", "explode(sequence(0, n_slices - 1)) AS slice", "line AS one"
-    )
-    sought = masked.selectExpr(
-        "bucket", "pmod(hash(line.node), n_slices) AS slice", "largest", "line AS other"
-    )
-    pairs = seekers.join(sought, ["bucket", "slice"])
-    return pairs.where("other.family = largest OR other.family > one.family").where(
-        _may_be_similar(similarity)
-    )
+    n_slices = F.expr(f"INT(bucket_size DIV {_LINES_PER_SLICE} + 1)")
+    masked = unsettled.join(masks, "node").withColumn("n_slices", n_slices)
+    seekers = masked.where("family <> largest")
+    seekers = seekers.selectExpr("*", "explode(sequence(0, n_slices - 1)) AS slice")
+    sought = masked.selectExpr("*", "pmod(hash(node), n_slices) AS slice")
+    pairs = seekers.alias("one").join(sought.alias("other"), ["bucket", "slice"])
+    is_apart = F.expr("other.family = other.largest OR other.family > one.family")
+    return pairs.where(is_apart & _may_be_similar(similarity))
 
 
 def _verified(pairs: DataFrame, suspects: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -254,31 +269,24 @@ def _verified(pairs: DataFrame, suspects: DataFrame, similarity: LineSimilarity)
         "greatest(one.node, other.node) AS b",
         "one.n_shingles + other.n_shingles AS n_both",
     )
-    pairs = stage(pairs.distinct(), "candidates")
-    for side in "ab":
-        pairs = pairs.join(suspects.selectExpr(f"node AS {side}", f"line AS line_{side}"), side)
-    shingles = (_shingles(f"line_{side}", similarity.shingle_chars) for side in "ab")
-    n_different = F.expr(f"2 * size(array_union({', '.join(shingles)})) - n_both")
-    similar = pairs.where(n_different <= _allowed_difference(F.col("n_both"), similarity))
+    sides = stage(pairs.distinct(), "candidates").selectExpr("*", "explode(array(a, b)) AS node")
+    both = sides.join(suspects, "node").repartition("a", "b")
+    unions = _shingle_sets(both, ["a", "b", "n_both"], similarity.shingle_chars)
+    n_different = F.expr("2 * size(shingles) - n_both")
+    similar = unions.where(n_different <= _allowed_difference(F.col("n_both"), similarity))
     return stage(similar.select("a", "b"), "links")
 
 
 def _surplus_lines(lines: DataFrame, groups: DataFrame) -> DataFrame:
     """``key`` and ``dropped_lines`` of each document that loses a line."""
-    # Equal lines that resemble no other are a group too, named by their digest.
-    places = lines.drop("line").join(groups, _DIGEST, "left")
-    places = places.selectExpr(
-        "key",
-        "line_no",
-        "coalesce(component, digest_high) AS digest_high",
-        "IF(component IS NULL, digest_low, 0) AS digest_low",
-    )
-    places = stage(places, "places")
-    repeated = stage(places.groupBy(*_DIGEST).count().where("count > 1"), "repeated")
-    copies = stage(places.join(repeated, _DIGEST, "left_semi").distinct(), "copies")
-    first = F.min(seniority("line_no")).alias("kept")
-    firsts = stage(copies.groupBy(*_DIGEST).agg(first), "firsts")
-    surplus = copies.join(firsts, _DIGEST).where(seniority("line_no") != F.col("kept"))
+    places = stage(lines.drop("line"), "places")
+    repeated = places.groupBy(*_DIGEST).count().where("count > 1")
+    # Equal lines that resemble no other are a group too. Components are never negative.
+    group = "coalesce(component, -1 - monotonically_increasing_id()) AS group"
+    involved = stage(repeated.join(groups, _DIGEST, "full").selectExpr(*_DIGEST, group), "involved")
+    copies = stage(places.join(_lookup(involved), _DIGEST).drop(*_DIGEST), "copies")
+    firsts = stage(copies.groupBy("group").agg(F.min(seniority("line_no")).alias("kept")), "firsts")
+    surplus = copies.join(firsts, "group").where(seniority("line_no") != F.col("kept"))
     entry = F.expr("struct(line_no, kept.key.doc_id AS kept_doc_id, kept.line_no AS kept_line_no)")
-    listed = surplus.groupBy("key").agg(F.sort_array(F.collect_list(entry)).alias("dropped_lines"))
+    listed = surplus.groupBy("key").agg(F.sort_array(F.collect_set(entry)).alias("dropped_lines"))
     return stage(listed, "surplus")
