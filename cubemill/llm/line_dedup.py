@@ -23,6 +23,10 @@ _LINES_PER_SLICE = 512
 _SHINGLES_PER_BLOCK = 32
 _ROUNDING = 1e-9
 
+# A bucket with more lines than the number takes as a pivot the most central one that is highest in
+# that order: the original of many edits, the barest form of a shared passage, and one at random.
+_PIVOT_ORDERS = {1: "n_copies, -n_chars", 8: "-n_chars", 64: "hash(bucket, node)"}
+
 
 @dataclass(frozen=True)
 class LineSimilarity:
@@ -62,7 +66,7 @@ def drop_similar_lines(
     lines = _lines(documents)
     members = _shared_buckets(stage(_buckets(lines, similarity), "bands"))
     suspects = _suspects(lines, members)
-    numbered = members.join(suspects.select(*_DIGEST, "node", "centrality"), _DIGEST).drop(*_DIGEST)
+    numbered = members.join(suspects.drop("line"), _DIGEST).drop(*_DIGEST)
     groups = _similar_groups(stage(numbered, "members"), suspects, similarity)
 
     rows = keyed_rows(documents).join(_lookup(_surplus_lines(lines, groups)), "key", "left")
@@ -148,14 +152,16 @@ def _shared_buckets(members: DataFrame) -> DataFrame:
 
 
 def _suspects(lines: DataFrame, members: DataFrame) -> DataFrame:
-    """The distinct lines that share a bucket: digest, ``line``, ``node`` and ``centrality``.
+    """The distinct lines that share a bucket, each as a ``node`` with what pivots are chosen by.
 
-    Of many variants of one line, the most central is the one that meets the most others.
+    Of many variants of one line, the most central are those that meet the most others.
     """
     centrality = F.sum("bucket_size").alias("centrality")
     wanted = stage(members.groupBy(*_DIGEST).agg(centrality), "wanted")
-    texts = lines.select(*_DIGEST, "line").join(_lookup(wanted), _DIGEST).distinct()
-    return stage(texts.withColumn("node", F.monotonically_increasing_id()), "suspects")
+    copies = lines.select(*_DIGEST, "line").join(_lookup(wanted), _DIGEST)
+    texts = aggregate(copies, copies.columns, "count(*) AS n_copies")
+    measured = texts.selectExpr("*", "length(line) AS n_chars")
+    return stage(measured.withColumn("node", F.monotonically_increasing_id()), "suspects")
 
 
 def _shingle_sets(lines: DataFrame, owner: list[str], chars: int) -> DataFrame:
@@ -212,8 +218,9 @@ def _similar_groups(
     """The digest and ``component`` of each line that is similar to another one.
 
     The components are those of all similar pairs within buckets, but not all pairs are formed.
-    Lines are first compared with the most central line of their bucket, which settles most of any
-    large family. Only lines that are still apart after that are compared with each other.
+    Lines are first compared with a few central lines of their bucket, its pivots, which settles
+    most of any large family. Only lines that are still apart after that are compared with each
+    other.
     """
     masks = stage(_parity_masks(suspects, similarity.shingle_chars), "masks")
     spokes = _verified(_pairs_with_pivots(members, masks, similarity), suspects, similarity)
@@ -229,13 +236,17 @@ def _similar_groups(
 def _pairs_with_pivots(
     members: DataFrame, masks: DataFrame, similarity: LineSimilarity
 ) -> DataFrame:
-    """Each line as ``one`` and its bucket's most central as ``other``, if they may be similar."""
-    pivot = F.max(F.struct("centrality", "node")).node.alias("pivot")
-    pivots = stage(members.groupBy("bucket").agg(pivot), "pivots")
-    spokes = members.join(pivots, "bucket").where("node <> pivot")
-    spokes = spokes.select("node", "pivot").distinct()
-    pairs = spokes.join(masks, "node").alias("one")
-    pairs = pairs.join(masks.alias("other"), F.expr("one.pivot = other.node"))
+    """Each line and each pivot of its buckets, as ``one`` and ``other``, if they may be similar."""
+    choices = (
+        f"IF(count(*) > {size}, max(struct(centrality, {order}, node)).node, NULL)"
+        for size, order in _PIVOT_ORDERS.items()
+    )
+    pivots = aggregate(members, ["bucket"], f"array({', '.join(choices)}) AS pivots")
+    spokes = members.join(stage(pivots, "pivots"), "bucket")
+    spokes = spokes.selectExpr("node AS own", "explode(pivots) AS chosen").where("own <> chosen")
+    spokes = spokes.selectExpr("least(own, chosen) AS node", "greatest(own, chosen) AS partner")
+    pairs = spokes.distinct().join(masks, "node").alias("one")
+    pairs = pairs.join(masks.alias("other"), F.expr("one.partner = other.node"))
     return pairs.where(_may_be_similar(similarity))
 
 
