@@ -84,8 +84,11 @@ def _lines(documents: DataFrame) -> DataFrame:
     """Every line with a word: ``key``, ``line_no``, ``line`` and its digest."""
     texts = documents.select(row_key().alias("key"), "text")
     lines = texts.select("key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    digest = {name: F.xxhash64(F.lit(name), "line") for name in _DIGEST}
-    return lines.where(F.ltrim("line", F.lit(string.whitespace)) != "").withColumns(digest)
+    return _with_digest(lines.where(F.ltrim("line", F.lit(string.whitespace)) != ""))
+
+
+def _with_digest(lines: DataFrame) -> DataFrame:
+    return lines.withColumns({name: F.xxhash64(F.lit(name), "line") for name in _DIGEST})
 
 
 def _lookup(rows: DataFrame) -> DataFrame:
@@ -159,8 +162,9 @@ def _suspects(lines: DataFrame, members: DataFrame) -> DataFrame:
     centrality = F.sum("bucket_size").alias("centrality")
     wanted = stage(members.groupBy(*_DIGEST).agg(centrality), "wanted")
     copies = lines.select(*_DIGEST, "line").join(_lookup(wanted), _DIGEST)
-    texts = aggregate(copies, copies.columns, "count(*) AS n_copies")
-    measured = texts.selectExpr("*", "length(line) AS n_chars")
+    # Grouping by the join's key would keep Spark from splitting a very common line among tasks.
+    texts = aggregate(copies, ["line", "centrality"], "count(*) AS n_copies")
+    measured = _with_digest(texts).selectExpr("*", "length(line) AS n_chars")
     return stage(measured.withColumn("node", F.monotonically_increasing_id()), "suspects")
 
 
