@@ -6,14 +6,14 @@ from collections.abc import Iterable, Iterator, Sequence
 from itertools import groupby
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cubemill.llm.corpus import stage, stage_with_ordinal, text_or_empty
 from cubemill.llm.tasks import portions
 from cubemill.llm.templates import CompiledTemplate, Output, compile_template
-from cubemill.operators.frames import aggregate
+from cubemill.operators.frames import aggregate, union_all
 from cubemill.operators.running import running_sum
 
 CHATML = (
@@ -33,6 +33,7 @@ _RENDERED = pa.schema(
     {
         "conv_id": pa.int64(),
         "part": pa.int64(),
+        "n_parts": pa.int64(),
         "text": pa.string(),
         "loss_spans": pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64()})),
     }
@@ -89,11 +90,11 @@ def format_conversations(
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text`` with a template.
 
-    Returns ``conv_id``, ``part``, ``text`` and ``loss_spans``, the ranges of code points that the
-    template marks as generated. A conversation of more than ``turns_per_part`` turns comes in
-    several parts, numbered from 0 and rendered by different tasks, which joined give the same text.
-    Roles and texts are escaped so that they cannot hold one of the ``controls``. The ``constants``
-    are known to the template; ``add_generation_prompt`` is false unless given.
+    Returns ``conv_id``, ``part``, ``n_parts``, ``text`` and ``loss_spans``, the ranges of code
+    points that the template marks as generated. A conversation of more than ``turns_per_part``
+    turns comes in several parts, numbered from 0 and rendered by different tasks, which joined give
+    the same text. Roles and texts are escaped so that they cannot hold one of the ``controls``. The
+    ``constants`` are known to the template; ``add_generation_prompt`` is false unless given.
 
     Turns are ordered by ``turn``, null last, and ties by role and text. Repeated rows are rendered
     each. A null role or text is empty, and the rows with a null id form one conversation.
@@ -119,7 +120,7 @@ def chatml_digests(formatted: DataFrame) -> DataFrame:
 
     ``turns_sha256`` covers role, line feed, text and line feed of each of the ``n_turns``.
     ``loss_chars`` and ``loss_sha256`` cover the unescaped text under the mask. A hash can only be
-    taken in order, so a conversation's parts stream through one task, a few at a time.
+    taken in order, so the parts of a long conversation stream through one task, a few at a time.
     """
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,20 +128,17 @@ def chatml_digests(formatted: DataFrame) -> DataFrame:
         conversations = groupby(parts, lambda part: part["conv_id"])
         return _batched((_digest(*conversation) for conversation in conversations), _DIGESTS)
 
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return ordered.mapInArrow(digest, from_arrow_schema(_DIGESTS))
+    scattered = formatted.where("n_parts > 1").repartition("conv_id")
+    groups = [formatted.where("n_parts = 1"), scattered.sortWithinPartitions("conv_id", "part")]
+    return union_all(parts.mapInArrow(digest, from_arrow_schema(_DIGESTS)) for parts in groups)
 
 
 def _parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
     """``conv_id``, ``part``, its ``messages`` in order, and ``n_turns`` if there are more parts."""
-    role = F.make_valid_utf8(F.coalesce("role", F.lit("")))
-    text = F.make_valid_utf8(text_or_empty())
-    # Sort keys are sampled to plan ranges, so a text takes part only by its start and its hash.
-    place = F.struct(F.isnull("turn"), "turn", role, F.left(text, F.lit(64)), F.xxhash64(text))
+    role = F.make_valid_utf8(F.coalesce("role", F.lit(""))).alias("role")
     rows = turns.select(
         F.struct(F.col("conv_id").cast("bigint").alias("id")).alias("conversation"),
-        place.alias("place"),
-        F.struct(role.alias("role"), text.alias("text")).alias("message"),
+        F.struct("turn", role, F.make_valid_utf8(text_or_empty()).alias("text")).alias("message"),
     )
     lengths = aggregate(rows, ["conversation"], "count(*) AS n_turns")
     long_ones = stage(lengths.where(F.col("n_turns") > turns_per_part), "long-conversations")
@@ -150,15 +148,24 @@ def _parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
     if not long_ones.isEmpty():
         long_turns = rows.join(long_ones, "conversation", "left_semi")
         parted = parted.unionByName(_cut_into_parts(long_turns, turns_per_part))
-    messages = "sort_array(collect_list(struct(place, message))).message AS messages"
-    listed = aggregate(parted, ["conversation", "part", "n_turns"], messages)
+    placed = F.transform(
+        F.collect_list("message"), lambda each: F.struct(_place(each), each.alias("message"))
+    )
+    messages = F.sort_array(placed).message.alias("messages")
+    listed = parted.groupBy("conversation", "part", "n_turns").agg(messages)
     return listed.selectExpr("conversation.id AS conv_id", "part", "n_turns", "messages")
 
 
+def _place(message: Column) -> Column:
+    """Sort keys are sampled to plan ranges, so a text takes part only by its start and its hash."""
+    turn, text = message.turn, message.text
+    return F.struct(turn.isNull(), turn, message.role, F.left(text, F.lit(64)), F.xxhash64(text))
+
+
 def _cut_into_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
     """Number the turns by a range sort, which spreads even equal rows over many tasks."""
-    distinguished = stage_with_ordinal(rows, "turns")
-    ordered = stage_with_ordinal(distinguished.orderBy("conversation", "place", "ordinal"), "turns")
+    order = ["conversation", _place(F.col("message")), "ordinal"]
+    ordered = stage_with_ordinal(stage_with_ordinal(rows, "turns").orderBy(*order), "turns")
     numbered = running_sum(ordered, ["conversation"], "ordinal", "shiftright(ordinal, 16)", "1")
     return numbered.selectExpr(
         *rows.columns, f"(running_sum - 1) DIV {turns_per_part} AS part", "group_sum AS n_turns"
@@ -183,7 +190,8 @@ def _render(part: dict, template: CompiledTemplate, escaper: Escaper, turns_per_
         template.turn(turn, output)
     if first + len(part["messages"]) == n_turns:
         template.closing({}, output)
-    return part["conv_id"], part["part"], "".join(output.pieces), output.loss_spans
+    n_parts = -(-n_turns // turns_per_part)
+    return part["conv_id"], part["part"], n_parts, "".join(output.pieces), output.loss_spans
 
 
 def _digest(conv_id: int | None, parts: Iterable[dict]) -> tuple:
