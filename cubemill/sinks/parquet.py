@@ -4,7 +4,8 @@ Plain Parquet has no ``MERGE`` and no transactions, and ``foreachBatch`` may run
 twice. So each write goes to a new sub-folder, a *part*, which counts once Spark has left its
 ``_SUCCESS`` mark there. The part's name carries the caller's write id, so a repeated write is
 skipped, and the number of the oldest part that it stands in for, so replacing rows needs no
-deletion. Nothing is overwritten in place. A table has one writer at a time.
+deletion. The ids of parts that are cleaned up stay on record. Nothing is overwritten in place.
+A table has one writer at a time.
 """
 
 import hashlib
@@ -12,6 +13,7 @@ import re
 import time
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +30,7 @@ _PART_NAME = re.compile(
     r"part-(?P<number>\d+)-(?P<since>\d+)-(?P<write_id>\w+)(?P<bulk>-bulk)?-\w+"
 )
 _DAY = "stored_day"
+_REMOVED_WRITES = "_writes"
 
 
 @dataclass(frozen=True)
@@ -77,7 +80,7 @@ class ParquetTable(DeclaredTable):
         self._partition_by = tuple(partition_by)
         self._complete: dict[str, _Part] = {}
         self._superseded_at: dict[str, float] = {}
-        self._removed_writes = Note(spark, f"{self.path}/_writes")
+        self._has_removed_parts = False
 
     def read(self, before: str | None = None) -> DataFrame:
         """The rows as they are now, or as they were before the write with the id ``before``.
@@ -158,16 +161,22 @@ class ParquetTable(DeclaredTable):
             if int(match["number"]) <= live[-1].number
         ]
 
+    @cached_property
+    def _removed_writes(self) -> Note:
+        return Note(self.spark, f"{self.path}/{_REMOVED_WRITES}")
+
     def _parts(self) -> list[_Part]:
+        names = self._folder.names()
+        self._has_removed_parts = _REMOVED_WRITES in names
         self._complete = {
             name: self._complete.get(name) or _Part.named(name)
-            for name in filter(_PART_NAME.fullmatch, self._folder.names())
+            for name in filter(_PART_NAME.fullmatch, names)
             if name in self._complete or self._folder.holds(f"{name}/_SUCCESS")
         }
         return sorted(self._complete.values(), key=lambda part: part.number)
 
     def _applied(self, parts: Sequence[_Part]) -> AppliedWrites:
-        recorded = self._removed_writes.get().get("ids", [])
+        recorded = self._removed_writes.get().get("ids", []) if self._has_removed_parts else []
         return AppliedWrites([*recorded, *(part.write_id for part in parts)])
 
     def _read(self, parts: Sequence[_Part]) -> DataFrame:
@@ -299,6 +308,7 @@ class KeyedTable(ParquetTable):
         self._together = tuple(together)
         self._in_ranges = in_ranges
         self._by_day = by_day
+        self._listed: dict[_Part, DataFrame] = {}
 
     def read_some(
         self, narrow: Callable[[DataFrame], DataFrame], before: str | None = None
@@ -327,10 +337,16 @@ class KeyedTable(ParquetTable):
         rows = super()._scan([part for part in parts if part not in in_folders])
         if not in_folders and not on_days:
             return rows
-        reader = self.spark.read.schema(ddl({**self.types, _DAY: "date"}))
-        by_day = (reader.parquet(f"{self.path}/{part.name}") for part in in_folders)
+        by_day = map(self._day_folders, in_folders)
         return union_all([self._with_day(rows), *by_day]).where(on_days or "true").drop(_DAY)
 
+    def _day_folders(self, part: _Part) -> DataFrame:
+        """A part never changes, so its many folders are listed only once."""
+        if part not in self._listed:
+            reader = self.spark.read.schema(ddl({**self.types, _DAY: "date"}))
+            self._listed[part] = reader.parquet(f"{self.path}/{part.name}")
+        return self._listed[part]
+
     def _reconciled(self, rows: DataFrame, parts: Sequence[_Part]) -> DataFrame:
         if len(parts) <= 1:
             return rows
