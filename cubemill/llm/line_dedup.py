@@ -10,7 +10,8 @@ from cubemill.llm.components import connected_components, relabel
 from cubemill.llm.corpus import keyed_rows, row_key, seniority, stage, unpack_rows
 from cubemill.operators.frames import aggregate, compute_once
 
-# 128 bits that stand for the text of a line.
+# 128 bits that stand for the text of a line. The search for candidates carries only the first half,
+# since a collision there can add or hide a candidate but never make two lines one.
 _DIGEST = ["digest_high", "digest_low"]
 # 1,024 bits that bound how far the shingles of two lines differ.
 _MASK = [f"mask_{i}" for i in range(16)]
@@ -23,6 +24,9 @@ _LINES_PER_SLICE = 512
 _SHINGLES_PER_BLOCK = 32
 _ROUNDING = 1e-9
 
+# Catalyst does not copy an expression that holds this into a filter, so it is computed only once.
+_OPAQUE_ZERO = "(spark_partition_id() & 0)"
+
 # A bucket with more lines than the number takes as a pivot the most central one that is highest in
 # that order: the original of many edits, the barest form of a shared passage, and one at random.
 _PIVOT_ORDERS = {1: "n_copies, -n_chars", 8: "-n_chars", 64: "hash(bucket, node)"}
@@ -66,7 +70,7 @@ def drop_similar_lines(
     lines = _lines(documents)
     members = _shared_buckets(stage(_buckets(lines, similarity), "bands"))
     suspects = _suspects(lines, members)
-    numbered = members.join(suspects.drop("line"), _DIGEST).drop(*_DIGEST)
+    numbered = members.join(suspects.drop("line"), "digest_high").drop(*_DIGEST)
     groups = _similar_groups(stage(numbered, "members"), suspects, similarity)
 
     rows = keyed_rows(documents).join(_lookup(_surplus_lines(lines, groups)), "key", "left")
@@ -100,6 +104,7 @@ def _about_n_shingles(chars: int) -> str:
     """The length of ``line`` tells its distinct shingles well enough, unless it keeps repeating.
 
     It is taken to do so if the text at its middle, or at three quarters of it, comes again later.
+    Its distinct words then tell, or if it has hardly any, the shingles are counted.
     """
     places = (f"octet_length(line) DIV 4 * {quarters} + 1" for quarters in (2, 3))
     recurs = (
@@ -107,12 +112,16 @@ def _about_n_shingles(chars: int) -> str:
         f"STRING(substring(BINARY(line), {place}, {_PROBE_BYTES})))"
         for place in places
     )
+    n_words = "size(array_distinct(split(line, ' ')))"
     counted = f"size(array_distinct(regexp_extract_all(line, '(?s)(?=({'.' * chars})).', 1)))"
-    return f"greatest(IF({' OR '.join(recurs)}, {counted}, length(wide) DIV 2 - {chars - 1}), 1)"
+    return (
+        f"greatest(CASE WHEN NOT ({' OR '.join(recurs)}) THEN length(wide) DIV 2 - {chars - 1} "
+        f"WHEN {n_words} > 4 THEN {chars} * {n_words} ELSE {counted} END, 1)"
+    )
 
 
 def _buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """For each distinct line and each band of its MinHash signature, the digest and a ``bucket``.
+    """For each distinct line and band of its MinHash signature, ``digest_high`` and a ``bucket``.
 
     Instead of one hash per shingle and value, a shingle's hash names one bin of the signature and a
     rank, and each bin keeps its least rank (Dahlgaard et al., 2017). A short line throws its
@@ -125,26 +134,23 @@ def _buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     # Never null, and said so: else Catalyst would work it out a second time in a filter for nulls.
     last_rank = f"coalesce({(contenders << _RANK_BITS) - 1}L DIV {_about_n_shingles(chars)}, 0)"
     # At two bytes per character, a shingle is cut out without scanning the line up to it.
-    wide = lines.dropDuplicates(_DIGEST).selectExpr(
-        *_DIGEST, "encode(line, 'UTF-16BE') AS wide", f"{last_rank} AS last_rank"
+    wide = lines.dropDuplicates(["digest_high"]).selectExpr(
+        "digest_high", "encode(line, 'UTF-16BE') AS wide", f"{last_rank} AS last_rank"
     )
     throws = wide.selectExpr("*", f"explode(sequence(0, INT(last_rank >> {_RANK_BITS}))) AS throw")
     starts = f"explode(sequence(1, greatest(length(wide) - {2 * chars - 1}, 1), 2)) AS start"
-    hashed = throws.selectExpr("*", starts).selectExpr(
-        "*", f"xxhash64(substring(wide, start, {2 * chars}), throw) AS hash"
-    )
+    shingle = f"xxhash64(substring(wide, start, {2 * chars}), nullif(throw, 0))"
+    hashed = throws.selectExpr("*", starts).selectExpr("*", f"{shingle} | {_OPAQUE_ZERO} AS hash")
     rank = f"((BIGINT(throw) << {_RANK_BITS}) | (hash & {2**_RANK_BITS - 1}))"
-    # A filter would be pushed below the hash, which would then be computed twice.
-    contending = f"explode(IF({rank} <= last_rank, array(hash), NULL)) AS hash"
-    tickets = hashed.selectExpr(*_DIGEST, "throw", contending).selectExpr(
-        *_DIGEST,
+    tickets = hashed.where(f"{rank} <= last_rank").selectExpr(
+        "digest_high",
         f"((hash >>> 44) * {bands}) >> 20 AS band",
         f"(((hash >> {_RANK_BITS}) & {2**20 - 1}) * {rows}) >> 20 AS bin",
         f"(bin << {_BIN_SHIFT}) | {rank} AS ticket",
     )
     minima = (F.expr(f"min(ticket ^ {i << _BIN_SHIFT}L)") for i in range(rows))
-    buckets = tickets.groupBy(*_DIGEST, "band").agg(F.xxhash64("band", *minima).alias("bucket"))
-    return buckets.drop("band")
+    bucket = F.xxhash64("band", *minima).alias("bucket")
+    return tickets.groupBy("digest_high", "band").agg(bucket).drop("band")
 
 
 def _shared_buckets(members: DataFrame) -> DataFrame:
@@ -160,8 +166,8 @@ def _suspects(lines: DataFrame, members: DataFrame) -> DataFrame:
     Of many variants of one line, the most central are those that meet the most others.
     """
     centrality = F.sum("bucket_size").alias("centrality")
-    wanted = stage(members.groupBy(*_DIGEST).agg(centrality), "wanted")
-    copies = lines.select(*_DIGEST, "line").join(_lookup(wanted), _DIGEST)
+    wanted = stage(members.groupBy("digest_high").agg(centrality), "wanted")
+    copies = lines.select("digest_high", "line").join(_lookup(wanted), "digest_high")
     # Grouping by the join's key would keep Spark from splitting a very common line among tasks.
     texts = aggregate(copies, ["line", "centrality"], "count(*) AS n_copies")
     measured = _with_digest(texts).selectExpr("*", "length(line) AS n_chars")
@@ -262,7 +268,8 @@ def _pairs_still_apart(
     Only lines outside a bucket's largest family look for partners, and a large bucket is searched
     in slices.
     """
-    placed = relabel(members.withColumn("family", F.col("node")), "family", families)
+    beyond_pivot = members.where("bucket_size > 2").select("bucket", "bucket_size", "node")
+    placed = relabel(beyond_pivot.withColumn("family", F.col("node")), "family", families)
     counts = placed.groupBy("bucket", "family").count()
     largest = F.max(F.struct("count", "family")).family.alias("largest")
     mixed = counts.groupBy("bucket").agg(largest, F.count("*").alias("n")).where("n > 1").drop("n")
