@@ -61,8 +61,9 @@ def drop_near_duplicates(
     """Exactly one row of each of the :func:`simhash_groups`: one with the least id, null last."""
     groups = simhash_groups(documents, shingle_words, max_distance)
     firsts = stage(groups.where("is_first").select("key"), "kept")
-    kept = keyed_rows(documents).join(firsts, "key", "left_semi")
-    return unpack_rows(kept.dropDuplicates(["key"]))
+    # With exactly the stored key's type, the join's shuffle also serves to drop repeated rows.
+    rows = keyed_rows(documents).withColumn("key", F.col("key").cast(KEY_TYPE))
+    return unpack_rows(rows.join(firsts, "key", "left_semi").dropDuplicates(["key"]))
 
 
 def fingerprints(documents: DataFrame, shingle_words: int = 4) -> DataFrame:

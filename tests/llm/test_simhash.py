@@ -85,3 +85,11 @@ def test_one_row_of_each_group_stays(spark, expected):
 
 def test_no_documents_give_no_rows(spark):
     assert drop_near_duplicates(documents(spark, [])).count() == 0
+
+
+def test_the_filter_shuffles_the_texts_once(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    kept = drop_near_duplicates(documents(session, ROWS[:2]))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and plan.count("Exchange") == 2
