@@ -34,12 +34,15 @@ class Matching:
     if it holds at least ``threshold`` of the weight of the item's ``shingle_words``-word shingles,
     a shingle weighing its bytes each time that it occurs. A shorter item is a single shingle.
 
-    A verbatim copy is at distance 0 and is always found. A wider radius finds more edited ones.
+    A verbatim copy is at distance 0 and is always found. An edited one can lie beyond the radius,
+    so windows up to ``slack`` bits further are candidates too if the index comes across them. That
+    costs a few more comparisons, whereas a wider radius would multiply the size of the index.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
     radius: int = 7
+    slack: int = 5
 
 
 def find_contamination(
@@ -197,7 +200,7 @@ class _ItemIndex:
                 origins[size] += [(item, offset) for offset in range(stop - first - size + 1)]
         self._origins = {size: np.array(origins[size]) for size in origins}
         self._indexes = {
-            size: HammingIndex(np.concatenate(fingerprints[size]), matching.radius)
+            size: HammingIndex(np.concatenate(fingerprints[size]), matching.radius, matching.slack)
             for size in fingerprints
         }
 

@@ -34,10 +34,13 @@ class HammingIndex:
 
     Fingerprints that differ in at most r bits differ in at most r // 4 bits in one of their four
     16-bit blocks. Each is filed under all block values that near, so a search takes four lookups.
+
+    The same lookups also meet most fingerprints just beyond the radius. Of these, a search returns
+    the ones that are at most ``slack`` bits beyond it.
     """
 
-    def __init__(self, fingerprints: np.ndarray, radius: int):
-        self._fingerprints, self._radius = fingerprints, radius
+    def __init__(self, fingerprints: np.ndarray, radius: int, slack: int = 0):
+        self._fingerprints, self._reach = fingerprints, radius + slack
         values = np.arange(_BLOCK_VALUES)
         flips = values[np.bitwise_count(values) <= radius // _BLOCKS]
         slots = (_slots(fingerprints)[:, None] ^ flips).ravel()
@@ -53,7 +56,7 @@ class HammingIndex:
         starts = self._offsets[slots[hits]]
         owners, places = expand_ranges(starts, self._offsets[slots[hits] + 1] - starts)
         asked, stored = hits[owners] // _BLOCKS, self._entries[places]
-        is_near = np.bitwise_count(queries[asked] ^ self._fingerprints[stored]) <= self._radius
+        is_near = np.bitwise_count(queries[asked] ^ self._fingerprints[stored]) <= self._reach
         return asked[is_near], stored[is_near]
 
 

@@ -49,6 +49,9 @@ def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius):
     queries = chance.choice(stored, 3000) ^ np.array(flips, np.uint64)
     expected = np.nonzero(np.bitwise_count(queries[:, None] ^ stored) <= radius)
     assert set(zip(*HammingIndex(stored, radius).search(queries))) == set(zip(*expected))
+    allowed = np.nonzero(np.bitwise_count(queries[:, None] ^ stored) <= radius + 2)
+    generous = set(zip(*HammingIndex(stored, radius, slack=2).search(queries)))
+    assert set(zip(*expected)) < generous <= set(zip(*allowed))
 
 
 @pytest.mark.parametrize("slice_bytes", [2**23, 1000])
@@ -80,7 +83,7 @@ def test_edited_items_are_mostly_found_and_scored_exactly(spark):
     true_scores = [best_similarity(item, text) for (_, item), text in zip(items, texts)]
     caught = [row for row in flagged if row.contaminated]
     assert all(0.8 <= row.similarity == pytest.approx(true_scores[row.doc_id]) for row in caught)
-    assert len(caught) >= 0.8 * sum(score >= 0.8 for score in true_scores) > 100
+    assert len(caught) >= 0.95 * sum(score >= 0.8 for score in true_scores) > 100
 
 
 def test_only_contaminated_rows_are_dropped(spark):
