@@ -8,7 +8,10 @@ import pyarrow.compute as pc
 
 
 class Memo(dict):
-    """Results of a function by word. It skips long words and starts afresh when it is full."""
+    """Results of a function by word. It skips long words.
+
+    When it is full it forgets the newer half, since common words are among the first to come.
+    """
 
     _LONGEST_WORD = 64
 
@@ -20,7 +23,8 @@ class Memo(dict):
         result = self._compute(word)
         if len(word) <= self._LONGEST_WORD:
             if len(self) >= self._capacity:
-                self.clear()
+                while len(self) > self._capacity // 2:
+                    self.popitem()
             self[word] = result
         return result
 

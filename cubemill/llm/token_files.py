@@ -13,6 +13,7 @@ from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,9 @@ from cubemill.operators.running import running_sum
 _RANKS = "ranks.bin"
 _MANIFEST = "manifest"
 
+# The more text is encoded at once, the fewer of its words are distinct.
+_BYTES_AT_ONCE = 2**23
+
 
 def write_token_files(
     documents: DataFrame,
@@ -102,15 +106,17 @@ def _in_order(documents: DataFrame, order: Sequence[Column]) -> DataFrame:
 
 
 def _encoded(texts: DataFrame, definition: str, end_id: int, n_ids: int) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(definition)
+    # A worker keeps its copy from task to task, and in it the encoder with the words that it knows.
+    shared = texts.sparkSession.sparkContext.broadcast({"definition": definition})
     end = np.array([end_id], id_type(n_ids)).tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
-        for batch in portions(batches, "text"):
-            encoder = encoder or TextEncoder(shared.value, id_type(n_ids))
-            ids = [encoder.encode(text) + end for text in batch["text"].to_pylist()]
-            yield pa.record_batch([batch["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "ids"])
+        for batch in portions(batches, "text", _BYTES_AT_ONCE):
+            if "encoder" not in shared.value:
+                shared.value["encoder"] = TextEncoder(shared.value["definition"], id_type(n_ids))
+            ids = shared.value["encoder"].encode(batch["text"])
+            ended = pc.binary_join_element_wise(ids, end, b"")
+            yield pa.record_batch([batch["doc_id"], ended], ["doc_id", "ids"])
 
     return texts.mapInArrow(encode, "doc_id bigint, ids binary")
 

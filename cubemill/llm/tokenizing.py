@@ -5,14 +5,22 @@ import re
 import string
 from array import array
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from cubemill.llm.tasks import Memo
 
-# A byte-level tokenizer always starts a new token at a blank that something visible follows.
-_WORD_BOUNDARY = re.compile(r" (?=\S)")
+_SPACES = string.whitespace.encode()
+_LETTERS = string.ascii_letters.encode()
+_NOT_LETTERS = _SPACES + (string.digits + string.punctuation).encode()
+# In UTF-8, all white space beyond ASCII starts with one of these bytes.
+_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
+_SURELY_VISIBLE = bytes(byte for byte in range(33, 256) if byte not in _SPACE_LEADS)
 
-# It spells printable bytes as themselves, and the others, in order, as the characters from U+0100.
+# A byte-level tokenizer spells printable bytes as themselves, and the others, in order, as the
+# characters from U+0100.
 _UNPRINTABLE_BYTES = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
 _BYTE_SPELLING = {byte: 256 + i for i, byte in enumerate(_UNPRINTABLE_BYTES)}
 _BLANK = " ".translate(_BYTE_SPELLING)
@@ -39,33 +47,60 @@ class TextEncoder:
         self._merge = self._tokenizer.model.tokenize
         settings = json.loads(definition)
         self._is_plain = _is_plain_byte_level(settings)
-        self._added_tokens = [token["content"] for token in settings["added_tokens"]]
-        self._after_blank = Memo(self._encode_after_blank)
-        self._alone = Memo(self._encode_whole, capacity=50_000)
-
-    def encode(self, text: str) -> bytes:
-        if not self._is_plain or any(token in text for token in self._added_tokens):
-            return self._encode_whole(text)
-        first, *others = _WORD_BOUNDARY.split(text)
-        return self._alone[first] + b"".join(map(self._after_blank.__getitem__, others))
-
-    def _encode_whole(self, text: str) -> bytes:
-        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return array(self._type_code, encoding.ids).tobytes()
-
-    def _encode_after_blank(self, word: str) -> bytes:
-        """A blank and the letters after it are merged on their own, apart from what follows."""
-        if word.isalpha():
-            if not word.isascii():
-                word = word.encode().decode("latin-1").translate(_BYTE_SPELLING)
-            ids = [token.id for token in self._merge(_BLANK + word)]
-            return array(self._type_code, ids).tobytes()
-        line_end, line_feed, line_start = word.partition("\n")
-        letters = line_end.rstrip(string.punctuation)
-        if not letters.isalpha():
-            return self._encode_whole(f" {word}")
-        marks = line_end[len(letters) :]
-        return self._after_blank[letters] + self._alone[marks] + self._alone[line_feed + line_start]
+        added_tokens = (re.escape(token["content"]) for token in settings["added_tokens"])
+        self._added_token = re.compile("|".join(added_tokens) or "(?!)")
+        self._known = Memo(self._encode_word)
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The packed ids of each of the texts, which must not be null."""
+        is_whole = np.array([self._must_stay_whole(text) for text in texts.to_pylist()], bool)
+        words = _cut_into_words(texts, is_whole)
+        coded = words.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        ids = pa.array(list(map(self._known.__getitem__, distinct)), pa.binary())
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids.take(coded.indices)), b"")
+
+    def _must_stay_whole(self, text: str) -> bool:
+        return not self._is_plain or self._added_token.search(text) is not None
+
+    def _encode_word(self, word: str) -> bytes:
+        """Letters, with or without a blank before them, are merged without further splitting."""
+        if word.removeprefix(" ").isalpha() and not self._must_stay_whole(word):
+            ids = [token.id for token in self._merge(_spelled(word))]
+        else:
+            ids = self._tokenizer.encode_batch_fast([word], add_special_tokens=False)[0].ids
+        return array(self._type_code, ids).tobytes()
+
+
+def _cut_into_words(texts: pa.Array, is_whole: np.ndarray) -> pa.ListArray:
+    """Cut texts at places where a byte-level tokenizer always starts a new token.
+
+    These are before white space that something visible follows, and at the end of a run of letters.
+    Only those that single bytes give away are taken, since a missed one just leaves a longer word.
+    """
+    data = b"".join(texts.cast("binary").to_pylist())
+    lengths = pc.binary_length(texts).to_numpy()
+    bounds = np.append(0, np.cumsum(lengths))
+
+    def is_among(chosen: bytes) -> np.ndarray:
+        return np.frombuffer(data.translate(bytes(byte in chosen for byte in range(256))), bool)
+
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[:-2] = is_among(_SPACES)[:-1] & is_among(_SURELY_VISIBLE)[1:]
+    # What follows the last byte of a text belongs to the next one.
+    is_cut[bounds - 1] = False
+    is_cut[1:-1] |= is_among(_LETTERS)[:-1] & is_among(_NOT_LETTERS)[1:]
+    is_cut[:-1] &= np.repeat(~is_whole, lengths)
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return pa.ListArray.from_arrays(np.searchsorted(cuts, bounds), words)
+
+
+def _spelled(word: str) -> str:
+    if word.isascii():
+        return word.replace(" ", _BLANK)
+    return word.encode().decode("latin-1").translate(_BYTE_SPELLING)
 
 
 def _is_plain_byte_level(settings: dict) -> bool:

@@ -1,10 +1,11 @@
 """Token files give back exactly the ids of the tokenizer library."""
 
 import zlib
-from itertools import accumulate
+from itertools import accumulate, product
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,6 +13,7 @@ from tokenizers import Tokenizer
 
 from cubemill.llm import token_files
 from cubemill.llm.corpus import stored_order
+from cubemill.llm.tasks import Memo
 from cubemill.llm.token_files import read_token_files, write_token_files
 from cubemill.llm.token_format import TokenFile, pack, unpack
 from cubemill.llm.tokenizing import TextEncoder
@@ -27,12 +29,35 @@ def encoders(request):
     return tokenizer, TextEncoder(tokenizer.to_str(), "I")
 
 
+def assert_same_ids(tokenizer, encoder, texts):
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    packed = encoder.encode(pa.array(texts, pa.string())).to_pylist()
+    assert [np.frombuffer(ids, "I").tolist() for ids in packed] == expected
+
+
 @settings(max_examples=1500, deadline=None, database=None)
-@given(st.lists(st.sampled_from(PIECES)).map("".join) | st.text())
-def test_remembering_words_changes_no_id(encoders, text):
-    tokenizer, encoder = encoders
-    expected = tokenizer.encode(text, add_special_tokens=False).ids
-    assert np.frombuffer(encoder.encode(text), "I").tolist() == expected
+@given(st.lists(st.lists(st.sampled_from(PIECES)).map("".join) | st.text(), max_size=4))
+def test_remembering_words_changes_no_id(encoders, texts):
+    assert_same_ids(*encoders, texts)
+
+
+def test_no_kind_of_white_space_is_cut_wrongly(encoders):
+    spaces = [chr(point) for point in range(0x10000) if chr(point).isspace()]
+    around = ["", "a", " ", "\n", "\n\n", "'s", "é"]
+    assert_same_ids(*encoders, list(map("".join, product(around, spaces, around, around))))
+
+
+def test_an_added_token_may_be_a_plain_word():
+    tokenizer = Tokenizer.from_file(tokenizer_file(BYTE_LEVEL))
+    tokenizer.add_tokens(["kilo", "mu na"])
+    encoder = TextEncoder(tokenizer.to_str(), "I")
+    assert_same_ids(tokenizer, encoder, ["kilo", " bakilo", "de mu na", "mu", "de na"])
+
+
+def test_a_full_memo_keeps_the_words_that_came_first():
+    memo = Memo(str.upper, capacity=4)
+    assert [memo[word] for word in "abcdefg"] == list("ABCDEFG")
+    assert list(memo) == ["a", "b", "g"]
 
 
 def test_the_coding_of_a_known_group():
