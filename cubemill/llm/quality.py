@@ -3,7 +3,7 @@
 import math
 import string
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,8 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cubemill.llm.corpus import KEY_TYPE, keyed_rows, row_key, stage, text_or_empty, unpack_rows
-from cubemill.llm.tasks import portions
+from cubemill.llm.corpus import row_key, stage, text_or_empty, unpack_rows
 from cubemill.operators.frames import aggregate
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -67,13 +66,8 @@ def judge_quality(
     columns is given up, until the whole corpus serves. A null or empty text has all counts zero and
     fails the base rules. Repeated rows each count and are judged alike; a value on a fence passes.
     """
-    measured = stage(measure(documents, peers), "signals")
-    fences = stage(learn_fences(quantile_sketches(measured, signals), signals, min_peers), "fences")
-    judged = measured.join(fences, "peers", "left").withColumn(
-        "failed_signals", F.array_compact(F.array(*map(_name_if_failed, signals)))
-    )
-    kept = F.expr("NOT base_failed AND size(failed_signals) = 0 AS kept")
-    return judged.select("key", *COUNTS, "base_failed", kept, "failed_signals")
+    judged = _with_verdicts(measure(documents, peers).drop("row"), signals, min_peers)
+    return judged.select("key", *COUNTS, "base_failed", "kept", "failed_signals")
 
 
 def drop_low_quality(
@@ -82,22 +76,26 @@ def drop_low_quality(
     signals: Sequence[Signal] = SIGNALS,
     min_peers: int = 100,
 ) -> DataFrame:
-    """The rows that :func:`judge_quality` keeps, unchanged."""
-    judged = judge_quality(documents, peers, signals, min_peers)
-    rejected = stage(judged.where("NOT kept").select("key"), "rejected")
-    return unpack_rows(keyed_rows(documents, *peers).join(rejected, "key", "left_anti"))
+    """The rows that :func:`judge_quality` keeps, unchanged.
+
+    Rows wait beside their counts while the fences are learned, and then join just the fences. So
+    texts are measured once and need no shuffle to find their verdicts.
+    """
+    judged = _with_verdicts(measure(documents, peers).drop("key"), signals, min_peers)
+    return unpack_rows(judged.where("kept"))
 
 
 def measure(documents: DataFrame, peers: Sequence[str]) -> DataFrame:
-    """Per row: ``key``, its values in the ``peers`` columns, counts and ``base_failed``."""
+    """Each ``row`` with ``key``, its values in the ``peers`` columns, counts, ``base_failed``."""
     values = F.array(*(F.col(name).cast("string") for name in peers))
-    texts = documents.select(
+    count = F.arrow_udf(_count_texts, ", ".join(f"{name} bigint" for name in _ALL_COUNTS))
+    counted = documents.select(
         row_key(*peers).alias("key"),
+        F.struct("*").alias("row"),
         values.cast("array<string>").alias("peers"),
-        text_or_empty().cast("binary").alias("text"),
+        count(text_or_empty().cast("binary")).alias("counts"),
     )
-    counts = ", ".join(f"{name} bigint" for name in _ALL_COUNTS)
-    measured = texts.mapInArrow(_count_batches, f"key {KEY_TYPE}, peers array<string>, {counts}")
+    measured = counted.select("key", "row", "peers", "counts.*")
     return measured.withColumn("base_failed", F.expr(_BASE_FAILED))
 
 
@@ -143,6 +141,15 @@ def learn_fences(
     return narrowest.select("peers", F.create_map(*entries).alias("fences"))
 
 
+def _with_verdicts(measured: DataFrame, signals: Sequence[Signal], min_peers: int) -> DataFrame:
+    measured = stage(measured, "signals")
+    fences = stage(learn_fences(quantile_sketches(measured, signals), signals, min_peers), "fences")
+    judged = measured.join(fences, "peers", "left").withColumn(
+        "failed_signals", F.array_compact(F.array(*map(_name_if_failed, signals)))
+    )
+    return judged.withColumn("kept", F.expr("NOT base_failed AND size(failed_signals) = 0"))
+
+
 def _fence(signal: Signal) -> Column:
     lower, upper = (F.col("quartiles")[signal.name][i] for i in (0, 1))
     margin = signal.reach * (upper - lower) + signal.slack
@@ -156,11 +163,9 @@ def _name_if_failed(signal: Signal) -> Column:
     return F.when(~F.col("base_failed"), F.when(~is_inside, signal.name))
 
 
-def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in portions(batches, "text"):
-        counts = np.array([_count(text) for text in batch["text"].to_pylist()], np.int64)
-        columns = [batch["key"], batch["peers"], *map(pa.array, counts.T)]
-        yield pa.record_batch(columns, ["key", "peers", *_ALL_COUNTS])
+def _count_texts(texts: pa.Array) -> pa.Array:
+    counts = [_count(text.as_py()) for text in texts]
+    return pa.array(counts, pa.struct(dict.fromkeys(_ALL_COUNTS, pa.int64())))
 
 
 def _count(text: bytes) -> tuple[int, ...]:
