@@ -10,13 +10,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from cubemill.llm.corpus import KEY_TYPE, keyed_rows, row_key, stage, text_or_empty, unpack_rows
+from cubemill.llm.corpus import KEY_TYPE, row_key, stage, text_or_empty
 from cubemill.llm.hamming import HammingIndex, SlidingSimHash
 from cubemill.llm.tasks import expand_ranges, portions
 from cubemill.operators.frames import no_rows, union_all
 
 _MATCH_TYPES = dict(key=KEY_TYPE, item_id="bigint", first_word="bigint", similarity="double")
 
+_SLICE_BYTES = 2**23
 _WINDOWS_AT_ONCE = 2**13
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([2 ** (8 * n) - 1 for n in range(9)], np.uint64)
@@ -49,7 +50,7 @@ def find_contamination(
     documents: DataFrame,
     benchmark: DataFrame,
     matching: Matching = Matching(),
-    slice_bytes: int = 2**23,
+    slice_bytes: int = _SLICE_BYTES,
 ) -> DataFrame:
     """The best match of each item (``item_id``, ``text``) in each document that holds it.
 
@@ -63,11 +64,7 @@ def find_contamination(
     """
     spark = documents.sparkSession
     texts = documents.select(row_key().alias("key"), _valid_text().alias("text"))
-    items = benchmark.groupBy(_valid_text().alias("text")).agg(F.min("item_id").alias("item_id"))
-    found = [
-        _search(texts, _ItemIndex(chosen, matching))
-        for chosen in _slices(stage(items, "items"), slice_bytes)
-    ]
+    found = [_search(texts, index) for index in _indexes(benchmark, matching, slice_bytes)]
     return union_all(found) if found else no_rows(spark, _MATCH_TYPES)
 
 
@@ -89,17 +86,30 @@ def flag_contaminated(
 
 
 def drop_contaminated(
-    documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
+    documents: DataFrame,
+    benchmark: DataFrame,
+    matching: Matching = Matching(),
+    slice_bytes: int = _SLICE_BYTES,
 ) -> DataFrame:
-    """The rows in which :func:`find_contamination` finds no item, unchanged."""
-    matches = find_contamination(documents, benchmark, matching)
-    return unpack_rows(keyed_rows(documents).join(matches, "key", "left_anti"))
+    """The rows in which :func:`find_contamination` finds no item, unchanged.
+
+    Rows are filtered as they are scanned, without a join. Those that pass a slice of the benchmark
+    are written out before the next, so a task holds one index at a time.
+    """
+    for number, index in enumerate(_indexes(benchmark, matching, slice_bytes)):
+        documents = (stage(documents, "clean") if number else documents).where(_is_clean(index))
+    return documents
 
 
 def _valid_text() -> Column:
     return F.make_valid_utf8(text_or_empty())
 
 
+def _indexes(benchmark: DataFrame, matching: Matching, slice_bytes: int) -> Iterator["_ItemIndex"]:
+    items = benchmark.groupBy(_valid_text().alias("text")).agg(F.min("item_id").alias("item_id"))
+    return (_ItemIndex(chosen, matching) for chosen in _slices(stage(items, "items"), slice_bytes))
+
+
 def _slices(items: DataFrame, slice_bytes: int) -> Iterator[list[Row]]:
     chosen, filled = [], 0
     for item in items.toLocalIterator():
@@ -129,6 +139,18 @@ def _search(texts: DataFrame, index: "_ItemIndex") -> DataFrame:
     return stage(texts.mapInArrow(search, schema), "matches")
 
 
+def _is_clean(index: "_ItemIndex") -> Column:
+    @F.arrow_udf("boolean")
+    def is_clean(texts: pa.Array) -> pa.Array:
+        verdicts = []
+        for batch in portions([pa.record_batch([texts], ["text"])], "text"):
+            leaking = {row for row, *_ in index.matches(_Words(batch["text"]))}
+            verdicts += [row not in leaking for row in range(len(batch))]
+        return pa.array(verdicts, pa.bool_())
+
+    return is_clean(_valid_text())
+
+
 class _Words:
     """The normalized words of several texts, end to end. Text i has ``bounds[i]:bounds[i + 1]``."""
 

@@ -86,9 +86,10 @@ def test_edited_items_are_mostly_found_and_scored_exactly(spark):
     assert len(caught) >= 0.95 * sum(score >= 0.8 for score in true_scores) > 100
 
 
-def test_only_contaminated_rows_are_dropped(spark):
+@pytest.mark.parametrize("slice_bytes", [2**23, 200])
+def test_only_contaminated_rows_are_dropped(spark, slice_bytes):
     frame = documents(spark, [*odd_rows(), (9006, ITEMS[2][1]), (None, ITEMS[1][1])])
-    kept = drop_contaminated(frame, benchmark(spark, ITEMS))
+    kept = drop_contaminated(frame, benchmark(spark, ITEMS), slice_bytes=slice_bytes)
     assert Counter(kept.collect()) == Counter(documents(spark, odd_rows()).collect())
 
 
