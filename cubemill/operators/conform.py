@@ -33,3 +33,8 @@ def conform(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     status = f"CASE {' '.join(failures)} ELSE 'stored' END" if failures else "'stored'"
     others = (name for name in present if name not in types)
     return rows.selectExpr(*others, *columns, f"{status} AS status")
+
+
+def may_misfit(rows: DataFrame, types: Mapping[str, str]) -> bool:
+    """Whether :func:`conform` has to convert a column. If not, every row fits."""
+    return any(types.get(name, kind) != kind for name, kind in rows.dtypes)

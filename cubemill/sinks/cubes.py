@@ -47,6 +47,7 @@ class CubeTable(KeyedTable, ABC):
             combine={**spec.merges, **dict.fromkeys(self.tally_types, "sum")},
             together=spec.key[:1] if spec.time and spec.time.grain == "second" else (),
             by_day=bool(spec.time) and spec.time.grain in ("second", "minute"),
+            time=spec.time.name if spec.time else None,
             meaning=f"{spec.time.field} by {spec.time.grain}" if spec.time else "",
         )
 

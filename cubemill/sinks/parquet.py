@@ -31,6 +31,7 @@ _PART_NAME = re.compile(
 )
 _DAY = "stored_day"
 _REMOVED_WRITES = "_writes"
+_MAX_SHARED_DAYS = 10_000
 
 
 @dataclass(frozen=True)
@@ -280,9 +281,16 @@ class KeyedTable(ParquetTable):
         by_day: Lay loaded and compacted parts out in a folder per day of the first key column, a
             time. Reading then skips the days not asked for, and reconciles only those that later
             parts touch.
+        time: A key column that holds a time, or its text. Large parts are then reconciled only on
+            the days that several of them share.
         **options: As for :class:`ParquetTable`. Partition columns must lead the key.
     """
 
+    # Finding the shared days takes a pass over one column of the table. That pays if the rows that
+    # it may spare a shuffle have at least this size, and this share of the table.
+    sift_bytes = 2**20
+    sift_share = 0.05
+
     def __init__(
         self,
         spark: SparkSession,
@@ -296,6 +304,7 @@ class KeyedTable(ParquetTable):
         together: Sequence[str] = (),
         in_ranges: bool = False,
         by_day: bool = False,
+        time: str | None = None,
         **options,
     ):
         if not version and not combine:
@@ -308,6 +317,7 @@ class KeyedTable(ParquetTable):
         self._together = tuple(together)
         self._in_ranges = in_ranges
         self._by_day = by_day
+        self._time = time
         self._listed: dict[_Part, DataFrame] = {}
 
     def read_some(
@@ -325,9 +335,43 @@ class KeyedTable(ParquetTable):
         parts = _live(self._parts())
         return self._reconciled(self._scan(parts, days.contain(_DAY)), parts)
 
+    def contested_since(self, revision: int) -> str | None:
+        """A condition that an appended row meets if another write may hold its key.
+
+        It covers the rows appended since a :meth:`revision`. None stands for all of them.
+        """
+        parts = self._parts()
+        later = [part for part in parts if part.number > revision]
+        return self._on_shared_days(later, [part for part in _live(parts) if part not in later])
+
+    def _on_shared_days(self, parts: Sequence[_Part], others: Sequence[_Part] = ()) -> str | None:
+        """A condition for the days on which several parts have rows, if it pays to find them."""
+        if not self._time or len(parts) + len(others) < 2:
+            return None
+        size = self._size_of(parts)
+        if size < self.sift_bytes or size < self.sift_share * (size + self._size_of(others)):
+            return None
+        day = f"coalesce(unix_date(try_cast({self._time} AS DATE)), 0)"
+        days = union_all(
+            self._scan([part]).selectExpr(f"{day} AS day", f"{place} AS place")
+            for place, part in enumerate((*parts, *others))
+        )
+        shared = aggregate(days, ["day"], "min(place) < max(place) AS is_shared").where("is_shared")
+        found = [str(row.day) for row in shared.coalesce(1).take(_MAX_SHARED_DAYS + 1)]
+        if len(found) > _MAX_SHARED_DAYS:
+            return None
+        return f"({day} IN ({', '.join(found)}))" if found else "false"
+
+    def _size_of(self, parts: Sequence[_Part]) -> int:
+        return sum(self._folder.size_of(part.name) for part in parts)
+
     def _read(self, parts: Sequence[_Part]) -> DataFrame:
         if not (self._by_day and len(parts) > 1 and parts[0].is_bulk):
-            return self._reconciled(self._scan(parts), parts)
+            rows, is_shared = self._scan(parts), self._on_shared_days(parts)
+            if not is_shared:
+                return self._reconciled(rows, parts)
+            contested = self._reconciled(rows.where(is_shared), parts)
+            return rows.where(f"NOT {is_shared}").unionByName(contested)
         is_touched = DaySpans.of(self._scan(parts[1:]), self.key[0]).contain(_DAY)
         settled = self._scan(parts[:1], f"{is_touched} IS NOT TRUE")
         return settled.unionByName(self._reconciled(self._scan(parts, is_touched), parts))

@@ -69,7 +69,8 @@ class ServingStore(Protocol):
     def address(self, served: Served) -> str:
         """Tells the table apart from those of any other store."""
 
-    def upsert(self, served: Served, rows: DataFrame, write_id: str | None) -> None: ...
+    def upsert(self, served: Served, rows: DataFrame, write_id: str | None) -> int | None:
+        """Write rows, and tell how many were saved if the store knows that."""
 
     def read(self, served: Served) -> DataFrame: ...
 
@@ -108,15 +109,20 @@ class ParquetStore:
             # A pickup's cells are few, but a common amount would fill a task with its trips.
             together=[PICKUP] if layout.key[0] == PICKUP else [],
             in_ranges=layout.key[0] != PICKUP,
+            time=PICKUP if PICKUP in layout.key else None,
         )
 
     def address(self, served: Served) -> str:
         return f"{self.folder}/{self.table_names.get(served.name, served.name)}"
 
-    def upsert(self, served: Served, rows: DataFrame, write_id: str | None) -> None:
+    def upsert(self, served: Served, rows: DataFrame, write_id: str | None) -> int | None:
         columns = (f"{name} AS {stored}" for name, stored in self._names(served).items())
         stamped = rows.selectExpr(*columns, "current_timestamp() AS written_at")
-        self._tables[served.name].append(stamped, write_id)
+        table = self._tables[served.name]
+        revision = table.revision()
+        table.append(stamped, write_id)
+        saved = table.appended_since(revision)
+        return None if saved is None else saved.count()
 
     def read(self, served: Served) -> DataFrame:
         columns = (f"{stored} AS {name}" for name, stored in self._names(served).items())

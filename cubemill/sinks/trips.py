@@ -48,5 +48,6 @@ def keyed_trip_table(spark: SparkSession, path: str) -> KeyedTable:
         descending=[PICKUP],
         version=ARRIVAL_ORDER,
         in_ranges=True,
+        time=PICKUP,
         optional=ARRIVAL_ORDER,
     )

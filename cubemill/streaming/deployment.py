@@ -24,6 +24,7 @@ from cubemill.streaming.metrics import BatchCounts, CellCounts, PartitionCounts
 from cubemill.streaming.outputs import ToArchive, ToCube, ToCubes, ToQuarantine, fill_from_archive
 from cubemill.streaming.publishing import Publisher, ServingTable
 from cubemill.streaming.runner import Concurrently, InOrder, Output, Progress, Source
+from cubemill.workspace import at_once
 
 # Parts that were too large to merge within a trigger are compacted at start-up once they are many.
 _MAX_PARTS_AT_START = 128
@@ -48,8 +49,9 @@ class Deployment:
     """The stores of the application. Opening it creates those that are absent.
 
     Each read goes to the archive and then to each cube in turn, while bad lines and metrics are
-    written alongside. The writes are not atomic together, but each happens exactly once: after a
-    crash, the restart completes the read where it broke off.
+    written alongside. The keyed trips follow the archive without waiting for the cubes. The writes
+    are not atomic together, but each happens exactly once: after a crash, the restart completes the
+    read where it broke off.
 
     Args:
         spark: The session.
@@ -108,15 +110,15 @@ class Deployment:
             )
             for cube in (self.cubes.values() if store else ())
         ]
-        stores = [ToArchive(self.archive), *after_archive, *to_serving, to_extra, *self._publishers]
+        derived: list[Output] = [InOrder(*to_serving, to_extra, Concurrently(*self._publishers))]
         self.trips = KeyedTrips(spark, f"{locations.cubes}/keyed", store) if keep_trips else None
         if self.trips:
-            stores.append(self.trips)
+            derived.append(self.trips)
             self._publishers += [self.trips.publisher] if store else []
         self.serving_tables = {each.table.served: each.table for each in self._publishers}
 
         output: Output = Concurrently(
-            InOrder(*stores, *after),
+            InOrder(ToArchive(self.archive), *after_archive, Concurrently(*derived), *after),
             InOrder(ToQuarantine(self.quarantine), self.batch_counts),
             self.cell_counts,
         )
@@ -150,8 +152,7 @@ class Deployment:
         fill_from_archive(self.archive, self._to_cubes)
         if self.trips:
             self.trips.fill_from(self.archive)
-        for publisher in self._publishers:
-            publisher.attach()
+        at_once(self.spark, Publisher.attach, self._publishers)
         for to in self._to_cubes:
             to.cube.compact(min_parts=_MAX_PARTS_AT_START)
         progress = self.locations.progress

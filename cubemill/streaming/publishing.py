@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from cubemill.folders import Note
-from cubemill.operators.conform import FITS, conform
+from cubemill.operators.conform import FITS, conform, may_misfit
 from cubemill.operators.cubes import finish_cells
 from cubemill.operators.pruning import at_same_time_texts, at_same_times
 from cubemill.schema import PICKUP
@@ -39,16 +39,28 @@ class ServingTable:
     def upsert(self, rows: DataFrame, write_id: str | None = None) -> None:
         """Write finished rows whose pickup, as text or as a time, is ``tpep_pickup_datetime``."""
         labelled = rows.selectExpr(f"STRING({PICKUP}) AS pickup_text", "*")
-        with cached(conform(labelled, self.types)) as fitted:
+        fitted = conform(labelled, self.types)
+        if may_misfit(rows, self.types):
+            n_saved, n_rejected = self._upsert_fitting(fitted, write_id)
+        else:
+            n_saved, n_rejected = self.store.upsert(self.served, fitted, write_id), 0
+            if n_saved is None:
+                n_saved = fitted.count()
+        log.info("%d rows saved in %s, %d set aside", n_saved, self.address, n_rejected)
+
+    def read(self) -> DataFrame:
+        return self.store.read(self.served)
+
+    def _upsert_fitting(self, fitted: DataFrame, write_id: str | None) -> tuple[int, int]:
+        """Write the rows that fit and set the others aside. Returns how many there are of each."""
+        text_if_rejected = f"IF({FITS}, NULL, pickup_text) AS pickup_text"
+        with cached(fitted.selectExpr(text_if_rejected, *self.types, "status")) as fitted:
             n_rows, n_fitting = fitted.selectExpr("count(*)", f"count_if({FITS})").first()
             if n_fitting:
                 self.store.upsert(self.served, fitted.where(FITS), write_id)
             if n_fitting < n_rows:
                 self.rejects.append(fitted.where(f"NOT {FITS}").hint("rebalance"), write_id)
-        log.info("%d rows saved in %s, %d set aside", n_fitting, self.address, n_rows - n_fitting)
-
-    def read(self) -> DataFrame:
-        return self.store.read(self.served)
+        return n_fitting, n_rows - n_fitting
 
 
 class Publisher:
@@ -97,12 +109,13 @@ class Publisher:
         appended = self.source.appended_since(revision) if revision else None
         if appended is None:
             return self.source.read()
-        key = list(self.source.key)
-        touched = appended.select(*key)
+        key, is_contested = list(self.source.key), self.source.contested_since(revision) or "true"
+        touched = appended.where(is_contested).select(*key)
 
         def only_touched(stored: DataFrame) -> DataFrame:
             if PICKUP in key:
                 return at_same_time_texts(stored, touched, PICKUP).join(touched, key, "left_semi")
             return at_same_times(stored, touched, key[0]).join(touched, key, "left_semi")
 
-        return self.source.read_some(only_touched)
+        settled = appended.where(f"NOT {is_contested}")
+        return settled.unionByName(self.source.read_some(only_touched))
