@@ -7,24 +7,47 @@ run again, and repeated rows, having different ids, are drawn independently.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cubemill.functions.numbers import uniform
 from cubemill.operators.frames import aggregate, top_per_group
+from cubemill.operators.pruning import MAX_BROADCAST_ROWS
+from cubemill.workspace import materialize
+
+# Lots fall into bands 0, -1, -2 and so on, each half as wide as the one above it.
+_BAND = "ceil(log2(greatest(lot, 1e-18)))"
 
 
 def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int, seed: int) -> DataFrame:
     """``size`` rows of each stratum, or all that it has, drawn with equal chances.
 
     Adds ``draw_no``, ``stratum_rows`` and ``sample_weight``, the rows that a drawn one stands for.
+    The lowest lots win. A first pass only counts them, which tells exactly how low a lot must be to
+    stand a chance. So fewer than about twice ``size`` whole rows per stratum are ever sorted.
     """
     lots = rows.selectExpr("*", f"{uniform(seed, 'row_id')} AS lot")
-    drawn = top_per_group(lots, strata, ["lot", "row_id"], size, "draw_no")
-    sizes = aggregate(rows, strata, "count(*) AS stratum_rows")
+    limits = materialize(_last_bands(lots, strata, size), "strata")
+    if limits.count() <= MAX_BROADCAST_ROWS:
+        limits = F.broadcast(limits)
+    candidates = lots.join(limits, list(strata)).where(f"{_BAND} <= last_band")
+    drawn = top_per_group(candidates, strata, ["lot", "row_id"], size, "draw_no")
     lead = (*strata, "draw_no", "stratum_rows")
-    return drawn.join(sizes, list(strata)).selectExpr(
+    return drawn.selectExpr(
         *lead,
         f"stratum_rows / least(stratum_rows, {size}) AS sample_weight",
-        f"* EXCEPT (lot, row_id, {', '.join(lead)})",
+        f"* EXCEPT (lot, row_id, last_band, {', '.join(lead)})",
+    )
+
+
+def _last_bands(lots: DataFrame, strata: Sequence[str], size: int) -> DataFrame:
+    """Per stratum, ``stratum_rows`` and the ``last_band`` that its ``size`` lowest lots reach."""
+    bands = aggregate(lots, [*strata, f"{_BAND} AS lot_band"], "count(*) AS n_lots")
+    so_far = f"sum(n_lots) OVER (PARTITION BY {', '.join(strata)} ORDER BY lot_band)"
+    return aggregate(
+        bands.selectExpr("*", f"{so_far} AS n_lots_so_far"),
+        strata,
+        "sum(n_lots) AS stratum_rows",
+        f"min(IF(n_lots_so_far >= {size}, lot_band, 0)) AS last_band",
     )
 
 

@@ -7,7 +7,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from cubemill.functions.numbers import uniform
 from cubemill.jobs import estimates
+from cubemill.operators import sampling
+from cubemill.operators.frames import top_per_group
 from cubemill.operators.sampling import stratified_sample
 from cubemill.plans.sizing import choose_greedily, exact_sizes
 from cubemill.schema import ROUTE, TRIP_COLUMNS
@@ -152,6 +155,24 @@ def test_sample_depends_on_the_seed_but_not_on_partitioning(spark):
     assert draw(rows, 1) == draw(rows.repartition(5), 1) != draw(rows, 2)
 
 
+def test_sample_takes_the_lowest_lots_but_ranks_only_a_few_rows(spark, monkeypatch):
+    rows = spark.range(50_000).selectExpr("id AS row_id", "id", "length(STRING(id)) AS stratum")
+    lots = rows.selectExpr("*", f"{uniform(1, 'row_id')} AS lot")
+    lowest = top_per_group(lots, ["stratum"], ["lot", "row_id"], 20, "draw_no")
+    n_ranked = []
+
+    def spy(candidates, *arguments):
+        n_ranked.append(candidates.count())
+        return top_per_group(candidates, *arguments)
+
+    def draws(sample):
+        return sorted(sample.select("stratum", "draw_no", "id").collect())
+
+    monkeypatch.setattr(sampling, "top_per_group", spy)
+    assert draws(stratified_sample(rows, ["stratum"], 20, seed=1)) == draws(lowest)
+    assert max(n_ranked) < 250
+
+
 def test_sampled_estimates_lie_within_five_standard_errors(spark, data_dir):
     exact = ask(
         data_dir,
