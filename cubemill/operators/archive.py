@@ -13,6 +13,7 @@ from cubemill.operators.frames import aggregate, first_per_group
 from cubemill.operators.pruning import at_same_time_texts
 from cubemill.operators.trips import readable_trips
 from cubemill.schema import PICKUP, TRIP_COLUMNS
+from cubemill.task_sizes import summarize
 
 
 def count_copies(trips: DataFrame) -> DataFrame:
@@ -35,8 +36,9 @@ def key_collisions(trips: DataFrame) -> DataFrame:
         "count(*) AS n_distinct_trips",
         "count(DISTINCT pulocationid) AS n_zones",
     )
+    colliding = summarize(trips, keys.where("n_distinct_trips > 1"), "collisions")
     # A readable time has one spelling, so only the few colliding keys need to be parsed.
-    return readable_trips(keys.where("n_distinct_trips > 1")).selectExpr(
+    return readable_trips(colliding).selectExpr(
         "total_amount",
         "pickup_time",
         "n_rows",

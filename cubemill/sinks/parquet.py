@@ -25,6 +25,7 @@ from cubemill.operators.pruning import DaySpans
 from cubemill.schema import ddl
 from cubemill.sinks.declared import DeclaredTable
 from cubemill.sinks.write_ids import AppliedWrites, checked_or_new
+from cubemill.task_sizes import small_tasks
 
 _PART_NAME = re.compile(
     r"part-(?P<number>\d+)-(?P<since>\d+)-(?P<write_id>\w+)(?P<bulk>-bulk)?-\w+"
@@ -216,7 +217,8 @@ class ParquetTable(DeclaredTable):
         writer = self._arrange(self._own_columns(rows), is_bulk).write
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         folders = self._folder_columns(is_bulk) or None
-        writer.parquet(f"{self.path}/{part.name}", partitionBy=folders)
+        with small_tasks(rows):
+            writer.parquet(f"{self.path}/{part.name}", partitionBy=folders)
         self._complete[part.name] = part
         self._retire([earlier for earlier in live if earlier.number >= since])
         return _live([*live, part])
