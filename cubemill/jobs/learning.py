@@ -16,7 +16,8 @@ from cubemill.operators.parsing import parse_messages, valid_trips
 from cubemill.operators.trips import picked_up_between, usable_trips
 from cubemill.schema import CARD, CASH, PICKUP, POSITION, ROUTE, UNKNOWN_PAYMENT
 from cubemill.streaming.landing import land
-from cubemill.workspace import materialize, new_folder
+from cubemill.task_sizes import summarize
+from cubemill.workspace import new_folder
 
 # Models learn from earlier pickups and are applied from this day on.
 FIRST_SCORED_DAY = date(2016, 1, 25)
@@ -95,7 +96,7 @@ def zone_demand_forecast(
     horizon = (first_scored_day, first_scored_day + timedelta(days=6))
     trips = picked_up_between(archived_trips(spark, data_dir), history[0], horizon[1]).distinct()
     cell = ["pulocationid", "pickup_hour"]
-    hourly = materialize(aggregate(usable_trips(trips), cell, "count(*) AS n_trips"), "demand")
+    hourly = summarize(trips, aggregate(usable_trips(trips), cell, "count(*) AS n_trips"), "demand")
     return (
         forecast_demand(hourly, history, horizon)
         .join(hourly, cell, "left")

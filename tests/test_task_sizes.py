@@ -6,7 +6,7 @@ from uuid import uuid4
 import pytest
 
 from cubemill import task_sizes
-from cubemill.jobs import upkeep
+from cubemill.jobs import learning, upkeep
 from cubemill.jobs.inputs import archived_trips
 from cubemill.schema import PICKUP, TRIP_TYPES
 
@@ -77,3 +77,10 @@ def test_copies_are_counted_in_small_tasks(spark, data_dir):
         cleaned = upkeep.dedupe_archive(spark, data_dir)
     assert min(widths) > 8
     assert cleaned.groupBy("n_copies").count().collect() == [(2, N_TRIPS)]
+
+
+def test_demand_is_counted_in_small_tasks(spark, data_dir):
+    with stage_widths(spark) as widths:
+        forecast = learning.zone_demand_forecast(spark, data_dir)
+    assert min(widths[:2]) > 8
+    assert forecast.selectExpr("sum(actual_trips)").first()[0] == N_TRIPS - 2 * 4_320
