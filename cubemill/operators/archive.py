@@ -62,4 +62,5 @@ def describe_days(daily_archive: DataFrame) -> DataFrame:
         "max(pickup_time) AS last_pickup",
     )
     files = aggregate(rows, ["pickup_day AS day"], "count(DISTINCT file_id) AS n_files")
-    return contents.join(files, contents["pickup_day"].eqNullSafe(files["day"])).drop("day")
+    days = contents.join(files, contents["pickup_day"].eqNullSafe(files["day"])).drop("day")
+    return summarize(daily_archive, days, "days")

@@ -84,3 +84,11 @@ def test_demand_is_counted_in_small_tasks(spark, data_dir):
         forecast = learning.zone_demand_forecast(spark, data_dir)
     assert min(widths[:2]) > 8
     assert forecast.selectExpr("sum(actual_trips)").first()[0] == N_TRIPS - 2 * 4_320
+
+
+def test_days_are_written_and_described_in_small_tasks(spark, data_dir):
+    with stage_widths(spark) as widths:
+        days = upkeep.compact_archive_by_day(spark, data_dir).collect()
+    # Two stages write the days, two count their distinct trips and one counts their files.
+    assert sum(width > 8 for width in widths) >= 5
+    assert [day[1:3] for day in sorted(days)] == [(8_640, 4_320), (8_640, 4_320), (6_720, 3_360)]
