@@ -25,7 +25,7 @@ from cubemill.operators.pruning import DaySpans
 from cubemill.schema import ddl
 from cubemill.sinks.declared import DeclaredTable
 from cubemill.sinks.write_ids import AppliedWrites, checked_or_new
-from cubemill.task_sizes import small_tasks
+from cubemill.task_sizes import small_tasks, tasks_for
 
 _PART_NAME = re.compile(
     r"part-(?P<number>\d+)-(?P<since>\d+)-(?P<write_id>\w+)(?P<bulk>-bulk)?-\w+"
@@ -398,7 +398,8 @@ class KeyedTable(ParquetTable):
             return rows
         if self._combine and self._version and self.key:
             # A key has at most one row per part, so one plain shuffle can serve both steps.
-            rows = rows.repartition(*self.key)
+            n_tasks = tasks_for(rows, copies=2)
+            rows = rows.repartition(n_tasks, *self.key) if n_tasks else rows.repartition(*self.key)
         return self._newest(self._combined(rows))
 
     def _arrange(self, rows: DataFrame, is_bulk: bool) -> DataFrame:

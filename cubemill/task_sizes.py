@@ -28,9 +28,12 @@ _lock = Lock()
 _open_blocks: dict[SparkSession, tuple[dict[str, str | None], list[int]]] = {}
 
 
-def tasks_for(rows: DataFrame) -> int | None:
-    """How many small tasks the rows fill; None if one per core will do or the size is unknown."""
-    n_tasks = -(-(estimated_bytes(rows) or 0) // TASK_BYTES)
+def tasks_for(rows: DataFrame, copies: int = 1) -> int | None:
+    """How many small tasks the rows fill; None if one per core will do or the size is unknown.
+
+    ``copies`` is the number of sorts and hash tables in which a task holds each row at once.
+    """
+    n_tasks = -(-copies * (estimated_bytes(rows) or 0) // TASK_BYTES)
     return n_tasks if n_tasks > rows.sparkSession.sparkContext.defaultParallelism else None
 
 

@@ -92,3 +92,14 @@ def test_days_are_written_and_described_in_small_tasks(spark, data_dir):
     # Two stages write the days, two count their distinct trips and one counts their files.
     assert sum(width > 8 for width in widths) >= 5
     assert [day[1:3] for day in sorted(days)] == [(8_640, 4_320), (8_640, 4_320), (6_720, 3_360)]
+
+
+def test_corrected_cubes_are_written_and_read_in_small_tasks(spark, data_dir):
+    with stage_widths(spark) as widths:
+        cells = upkeep.retract_archived_trips(spark, data_dir)
+    assert min(widths[:3]) >= N_FILES
+    location = cells.where("cube_name = 'location'").selectExpr("*", "spark_partition_id() AS task")
+    assert max(n for _, n in location.groupBy("task").count().collect()) < N_TRIPS / 16
+    n_far = 2 * (N_TRIPS // 102)
+    totals = location.selectExpr("sum(n_retracted)", "sum(n_trips)").first()
+    assert totals == (n_far, 2 * N_TRIPS - n_far)
