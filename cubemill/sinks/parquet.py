@@ -396,10 +396,14 @@ class KeyedTable(ParquetTable):
     def _reconciled(self, rows: DataFrame, parts: Sequence[_Part]) -> DataFrame:
         if len(parts) <= 1:
             return rows
-        if self._combine and self._version and self.key:
-            # A key has at most one row per part, so one plain shuffle can serve both steps.
-            n_tasks = tasks_for(rows, copies=2)
-            rows = rows.repartition(n_tasks, *self.key) if n_tasks else rows.repartition(*self.key)
+        # A key has at most one row per part, so little would shrink ahead of a plain shuffle. That
+        # spares large scans their sorting, and it can serve both steps.
+        if self.key and (n_tasks := tasks_for(rows, copies=2)):
+            # Spark groups floats by a normalized value, for which it would shuffle once more.
+            exact = [name for name in self.key if self.types[name] not in ("float", "double")]
+            rows = rows.repartition(n_tasks, *(exact or self.key))
+        elif self._combine and self._version and self.key:
+            rows = rows.repartition(*self.key)
         return self._newest(self._combined(rows))
 
     def _arrange(self, rows: DataFrame, is_bulk: bool) -> DataFrame:

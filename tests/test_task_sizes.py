@@ -9,6 +9,7 @@ from cubemill import task_sizes
 from cubemill.jobs import learning, upkeep
 from cubemill.jobs.inputs import archived_trips
 from cubemill.schema import PICKUP, TRIP_TYPES
+from cubemill.streaming.keyed_trips import KeyedTrips
 
 N_TRIPS, N_FILES = 12_000, 24
 SCAN_BYTES = "spark.sql.files.maxPartitionBytes"
@@ -103,3 +104,14 @@ def test_corrected_cubes_are_written_and_read_in_small_tasks(spark, data_dir):
     n_far = 2 * (N_TRIPS // 102)
     totals = location.selectExpr("sum(n_retracted)", "sum(n_trips)").first()
     assert totals == (n_far, 2 * N_TRIPS - n_far)
+
+
+def test_keyed_trips_are_loaded_and_read_in_small_tasks(spark, data_dir, tmp_path):
+    store, trips = KeyedTrips(spark, str(tmp_path)), archived_trips(spark, data_dir)
+    with stage_widths(spark) as widths:
+        store.load(trips)
+    assert min(widths) > 8
+    store.load(trips.where("trip_distance = 0"))
+    tasks = store.trips().selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    sizes = [n for _, n in tasks.collect()]
+    assert sum(sizes) == N_TRIPS and max(sizes) < N_TRIPS / 16
